@@ -12,6 +12,9 @@ SYSTEM_PAIR = ["left_source_system", "right_source_system"]
 # A block is the records that share one value under one blocking rule.
 BLOCK = ["candidate_rule", "candidate_key"]
 
+# In a table that holds several runs, this tells them apart.
+RUN = ["run_ts"]
+
 # The attributes of a golden record, each of which survives on its own.
 ATTRIBUTES = [
     "first_name",

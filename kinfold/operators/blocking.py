@@ -6,7 +6,6 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 
 from kinfold.functions.cleaning import is_full_phone
-from kinfold.functions.identifiers import strict_hash
 from kinfold.functions.sql import first_case, literal, literals, total
 from kinfold.model import BLOCK, EMAIL_EXACT, KEY, LEFT_KEY, NAME_DOB, PAIR, PHONE_EXACT, RIGHT_KEY
 from kinfold.operators.joins import aggregate, lookup, prefixed, stacked, tiled_join, with_share
@@ -16,6 +15,13 @@ from kinfold.scratch import materialize
 type BlockingRules = Mapping[str, str]
 
 # On raw text: case and formatting matter, and empty or placeholder emails pair up.
+EXACT_VALUES = {
+    EMAIL_EXACT: "email",
+    PHONE_EXACT: f"if({is_full_phone('phone_norm')}, phone, NULL)",
+    NAME_DOB: "concat(ifnull(full_name, ''), string(date_of_birth))",
+}
+
+# The same blocks under their fingerprints, for keys that are stored or shown.
 EXACT_RULES = {
     EMAIL_EXACT: "if(email IS NULL, NULL, email_hash)",
     PHONE_EXACT: f"if({is_full_phone('phone_norm')}, phone_hash, NULL)",
@@ -26,7 +32,7 @@ EXACT_RULES = {
 NORMALIZED_RULES = {
     EMAIL_EXACT: "nullif(email_norm, '')",
     PHONE_EXACT: f"if({is_full_phone('phone_norm')}, phone_norm, NULL)",
-    NAME_DOB: strict_hash(["nullif(name_norm, '')", "date_of_birth"]),
+    NAME_DOB: "concat(nullif(name_norm, ''), string(date_of_birth))",
 }
 
 

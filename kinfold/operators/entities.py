@@ -23,9 +23,9 @@ _VIA_RULE = translated("via_rank", dict(enumerate(MATCH_RULES)))
 
 
 def automatic_links(records: DataFrame, settings: Settings, scope: Sequence[str] = ()) -> DataFrame:
-    """The link groups of all matches that merge without review, computed once."""
+    """The link groups of all matches that merge without review."""
     rules = settings.rules_graded(AUTO_MATCH)
-    return materialize(graph.link_groups(records, rules, settings.systems, scope))
+    return graph.link_groups(records, rules, settings.systems, scope)
 
 
 def entity_labels(links: DataFrame, settings: Settings, scope: Sequence[str] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from kinfold.operators.graph.links import of_other_systems, per_system
 from kinfold.operators.graph.paths import shortest_path_tree
 from kinfold.operators.joins import aggregate, lookup, stacked
-from kinfold.scratch import materialize, stash
+from kinfold.scratch import loop_state, materialize
 
 _SUMS = [
     "max(ancestor) AS ancestor",
@@ -90,8 +90,8 @@ def _subtree_sums(tree: DataFrame, digests: DataFrame) -> DataFrame:
     depth = tree.selectExpr("ifnull(max(hops), 0)").first()[0]
     own = stacked([tree.selectExpr("node", "via_node AS ancestor", "1L AS keys"), digests])
     sums = aggregate(own, ["node"], *_SUMS)
-    for _ in range(max(depth - 1, 0).bit_length()):
-        sums = stash(sums)
+    for step in range(max(depth - 1, 0).bit_length()):
+        sums = loop_state(sums, step)
         below = sums.where("ancestor IS NOT NULL")
         further = below.selectExpr("node AS ancestor", "ancestor AS further")
         parts = [

@@ -47,7 +47,7 @@ def link_groups(
     pairwise = [rule for rule in rules if rule not in whole]
     parts = []
     if whole:
-        keys = {rule: blocking.EXACT_RULES[rule] for rule in whole}
+        keys = {rule: blocking.EXACT_VALUES[rule] for rule in whole}
         carried = [*scope, "source_system", f"{node_id()} AS node"]
         rank = translated("candidate_rule", RULE_RANKS)
         parts.append(
@@ -62,7 +62,7 @@ def link_groups(
     if pairwise or not whole:
         versions = scoring.distinct_versions(records, scope)
         matches = scoring.matches_decided_by(versions, pairwise, systems, scope)
-        parts.append(pair_groups(matches, translated("match_rule", RULE_RANKS), scope))
+        parts.append(materialize(pair_groups(matches, translated("match_rule", RULE_RANKS), scope)))
     return stacked(parts)
 
 

@@ -1,8 +1,4 @@
-"""Updating golden records and review items for just what a batch touches.
-
-The small, touched side of each join is stored as Parquet first. Spark then knows its true size
-when planning, and can leave the large stored table unshuffled whenever the batch is small.
-"""
+"""Updating golden records and review items for just what a batch touches."""
 
 from datetime import datetime
 
@@ -10,23 +6,18 @@ from pyspark.sql import DataFrame
 
 from kinfold.model import BLOCK, KEY, SUSPECT
 from kinfold.operators import blocking, entities, history, scoring, stewardship, survivorship
-from kinfold.operators.joins import lookup, stacked
+from kinfold.operators.joins import lookup, narrowed
+from kinfold.operators.staging import superseding_versions
 from kinfold.scratch import materialize, stash
 from kinfold.settings import Settings
 from kinfold.sources.warehouse import Merge
 
-
-def moved_keys(assignments: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Add each key's ``old_golden_id`` in a crosswalk of one row per key, and ``has_moved``."""
-    stored = crosswalk.selectExpr(*KEY, "golden_id AS old_golden_id")
-    both = assignments.join(stored, KEY, "left")
-    return both.selectExpr("*", "NOT golden_id <=> old_golden_id AS has_moved")
+HAS_MOVED = "NOT golden_id <=> old_golden_id"
 
 
-def touched_ids(moves: DataFrame) -> DataFrame:
-    """The golden ids that some ``moved_keys`` rows had before or have now."""
-    ids = moves.selectExpr("explode(array(golden_id, old_golden_id)) AS golden_id")
-    return stash(ids.where("golden_id IS NOT NULL").distinct())
+def touched_ids(keys: DataFrame) -> DataFrame:
+    """The ids that some keys have now, and had before as their ``old_golden_id``."""
+    return keys.selectExpr("explode(array(golden_id, old_golden_id)) AS golden_id")
 
 
 def golden_changes(stored: DataFrame, rebuilt: DataFrame, touched: DataFrame) -> DataFrame:
@@ -34,10 +25,10 @@ def golden_changes(stored: DataFrame, rebuilt: DataFrame, touched: DataFrame) ->
 
     Each change also has the ``created_ts`` of the row it changes.
     """
-    before = materialize(stored.join(touched, "golden_id", "semi"))
-    feed = history.change_feed(before, rebuilt, ["golden_id"], survivorship.GOLDEN_VALUES)
-    created = before.selectExpr("golden_id", "created_ts")
-    return feed.join(created, "golden_id", "left").selectExpr(*feed.columns, "created_ts")
+    key = ["golden_id"]
+    before = narrowed(stored, touched, key)
+    feed = history.change_feed(before, rebuilt, key, survivorship.GOLDEN_VALUES, ["created_ts"])
+    return materialize(feed)
 
 
 def golden_merge(changes: DataFrame, run_ts: datetime) -> Merge:
@@ -47,17 +38,19 @@ def golden_merge(changes: DataFrame, run_ts: datetime) -> Merge:
     return Merge(rows, ["golden_id"], removed=changes.where("change_type = 'DELETE'"))
 
 
-def regrouped_by_email(current: DataFrame, changed: DataFrame, settings: Settings) -> DataFrame:
-    """The records whose entity the ``changed`` versions can affect, with their entities now.
+def regrouped_by_email(batch: DataFrame, current: DataFrame, settings: Settings) -> DataFrame:
+    """The latest versions whose entity a batch can affect, with their old and new golden ids.
 
-    Those are the changed keys and all holders of an email that a changed key had or has.
-    ``current`` is the stored table of latest versions, before the change.
+    Those are the keys that the batch changes, marked ``is_changed``, and all holders of an email
+    that such a key had or has. ``current`` holds the latest versions so far with their golden ids.
     """
-    replaced = current.join(changed, KEY, "semi")
-    emails = stacked(rows.selectExpr("email") for rows in (replaced, changed))
-    holders = lookup(current, stash(emails.distinct()), ["email"], "semi")
-    affected = stash(changed.unionByName(holders.join(changed, KEY, "anti")))
-    return entities.with_entities_by_value(affected, "email", settings)
+    changed = stash(superseding_versions(batch, current, remember=["email", "golden_id"]))
+    emails = changed.selectExpr("explode(array(email, old_email)) AS email").distinct()
+    holders = lookup(current, emails, ["email"], "semi").join(changed, KEY, "anti")
+    affected = changed.selectExpr(*batch.columns, "old_golden_id", "true AS is_changed").union(
+        holders.selectExpr(*batch.columns, "golden_id", "false")
+    )
+    return materialize(entities.with_entities_by_value(materialize(affected), "email", settings))
 
 
 def suspects_of(touched: DataFrame, current: DataFrame, settings: Settings) -> DataFrame:
@@ -65,7 +58,6 @@ def suspects_of(touched: DataFrame, current: DataFrame, settings: Settings) -> D
     marked = current.join(touched.selectExpr(*KEY, "true AS is_touched"), KEY, "left")
     values = marked.selectExpr(*current.columns, "is_touched IS TRUE AS is_new")
     members = scoring.agreement_blocks(values, settings.rules_graded(SUSPECT))
-    blocks = stash(members.where("is_new").selectExpr(*BLOCK).distinct())
-    nearby = materialize(lookup(members, blocks, BLOCK, "semi"))
+    nearby = materialize(narrowed(members, members.where("is_new"), BLOCK))
     pairs = scoring.decided_in_block(blocking.pairs_with_newcomers(nearby, settings.systems))
     return stewardship.suspect_items(scoring.grade(pairs.where("is_candidate"), settings))

@@ -13,6 +13,7 @@ from kinfold.scratch import materialize
 TILE_SIDE = 128
 # Beyond this many strips a side, tiles grow instead, which bounds how often a row is copied.
 MAX_STRIPS = 1024
+
 MAX_BROADCAST_KEYS = 200_000
 
 # Rows are repeated in runs of this length, so that no array grows with a hot key.
@@ -54,12 +55,34 @@ def with_pair_columns(pairs: DataFrame, keyed: DataFrame) -> DataFrame:
     return lookup(with_left, prefixed(keyed, "right_"), RIGHT_KEY)
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``wanted``.
+
+    The wanted keys are counted first. If they are few, the rows are filtered without a shuffle.
+    """
+    keys, _ = _counted(wanted.selectExpr(*on).distinct())
+    return lookup(rows, keys, on, "semi")
+
+
+def _counted(keys: DataFrame) -> tuple[DataFrame, int]:
+    """A narrow table, computed once and marked for broadcast if it proves small, and its size."""
+    keys = materialize(keys)
+    count = keys.count()
+    return (F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys), count
+
+
 def with_repeats(rows: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times, which must be at least once, and drop that column."""
-    runs = rows.selectExpr("*", f"explode(sequence(0L, copies - 1, {COPIES_PER_RUN}L)) AS made")
-    run_length = f"int(least(copies - made, {COPIES_PER_RUN}))"
-    repeated = runs.selectExpr("*", f"explode(array_repeat(true, {run_length})) AS one_copy")
-    return repeated.drop("copies", "made", "one_copy")
+    """Repeat each row ``copies`` times. Long runs of one row are spread over all tasks."""
+    rows = materialize(rows)
+    starts = f"explode(sequence(0L, copies - 1, {COPIES_PER_RUN}L)) AS made"
+    long_runs = (
+        rows.where(f"copies > {COPIES_PER_RUN}")
+        .selectExpr("*", starts)
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("copies", F.expr(f"least(copies - made, {COPIES_PER_RUN})"))
+    )
+    runs = rows.where(f"copies <= {COPIES_PER_RUN}").union(long_runs.drop("made"))
+    return runs.selectExpr("*", "explode(array_repeat(0, int(copies))) AS n").drop("copies", "n")
 
 
 def with_share(rows: DataFrame, amount: str, name: str, of: Sequence[str] = ()) -> DataFrame:
@@ -107,18 +130,15 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     """
     sides = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false"))
     sizes = aggregate(sides, on, "count_if(is_left) AS lefts", "count_if(NOT is_left) AS rights")
-    strips = materialize(
+    strips, large_keys = _counted(
         sizes.where(exceeds_tile("double(lefts) * rights")).selectExpr(
             *on,
             f"int(least(ceil(lefts / {TILE_SIDE}), {MAX_STRIPS})) AS left_strips",
             f"int(least(ceil(rights / {TILE_SIDE}), {MAX_STRIPS})) AS right_strips",
         )
     )
-    large_keys = strips.count()
     if large_keys == 0:
         return left.join(right, list(on))
-    if large_keys <= MAX_BROADCAST_KEYS:
-        strips = F.broadcast(strips)
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         return lookup(rows, strips, on, "left").selectExpr(

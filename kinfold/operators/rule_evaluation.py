@@ -25,6 +25,7 @@ from kinfold.operators.joins import aggregate, stacked
 from kinfold.operators.pair_counts import distinct_pair_counts
 from kinfold.operators.staging import record_keys
 from kinfold.scratch import materialize
+from kinfold.session import together
 from kinfold.settings import Settings
 
 _STRONGEST_RULE = first_case(
@@ -47,29 +48,34 @@ def _weakly_matched(versions: DataFrame, members: DataFrame, systems: Sequence[s
     return aggregate(weak.union(strong), PAIR, _RULE_LIST)
 
 
-def _census(weak: DataFrame, members: DataFrame, systems: Sequence[str]) -> DataFrame:
-    """Rows whose ``pairs`` add up to the candidate pairs of each system pair and set of ``rules``.
+def _census(
+    versions: DataFrame, members: DataFrame, systems: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Count the candidate pairs by their systems and by the set of ``rules`` that decide their rows.
 
     All pairs are first counted as if only email could decide them. The weakly matched ones are
-    then moved to their true set of rules.
+    then moved to their true set of rules. Returns rows whose ``pairs`` add up to the counts, and
+    the weakly matched pairs.
     """
-    email_only = f"array_intersect(rules, array('{EMAIL_EXACT}'))"
-    counted = distinct_pair_counts(members, systems)
-    moves = f"stack(2, rules, 1L, {email_only}, -1L) AS (rules, pairs)"
-    return counted.selectExpr(*SYSTEM_PAIR, f"{email_only} AS rules", "pairs").union(
-        weak.selectExpr(*SYSTEM_PAIR, moves)
+    weak, counted = together(
+        versions.sparkSession,
+        lambda: materialize(_weakly_matched(versions, members, systems)),
+        lambda: materialize(distinct_pair_counts(members, systems)),
     )
+    email_only = f"array_intersect(rules, array('{EMAIL_EXACT}'))"
+    moves = weak.selectExpr(*SYSTEM_PAIR, f"stack(2, rules, 1L, {email_only}, -1L)")
+    return counted.selectExpr(*SYSTEM_PAIR, f"{email_only} AS rules", "pairs").union(moves), weak
 
 
 def rule_precision(versions: DataFrame, verdicts: DataFrame, systems: Sequence[str]) -> DataFrame:
     """Candidate pairs and stewards' verdicts by pair of systems and strongest deciding rule."""
     members = materialize(scoring.version_blocks(versions))
-    census = _census(_weakly_matched(versions, members, systems), members, systems)
+    census, _ = _census(versions, members, systems)
     decided = verdicts.where(f"{stewardship.APPROVED} OR {stewardship.REJECTED}")
     judged = [*PAIR, "decision"]
     candidates = blocking.shared_blocks(decided.selectExpr(*judged), members)
-    evidence = scoring.match_evidence(candidates.selectExpr(*judged).distinct(), versions)
-    reviewed = aggregate(scoring.match_rule(evidence), judged, _RULE_LIST)
+    ruled = scoring.deciding_rules(candidates.selectExpr(*judged).distinct(), versions)
+    reviewed = aggregate(ruled, judged, _RULE_LIST)
     figures = aggregate(
         stacked([census, reviewed]),
         [*SYSTEM_PAIR, f"{_STRONGEST_RULE} AS match_rule"],
@@ -126,12 +132,12 @@ def rule_set_trials(
     Trials that merge on the same rules share one graph, and all graphs are solved in one run.
     """
     members = materialize(scoring.version_blocks(versions))
-    weak = materialize(_weakly_matched(versions, members, systems))
+    census, weak = _census(versions, members, systems)
     merging = {name: tuple(trial.rules_graded(AUTO_MATCH)) for name, trial in trials.items()}
     graphs = {rules: str(number) for number, rules in enumerate(sorted(set(merging.values())))}
     facts = stacked(
         [
-            _census(weak, members, systems),
+            census,
             _component_sizes(weak, members, graphs, systems),
             record_keys(versions).selectExpr("true AS is_key"),
         ]

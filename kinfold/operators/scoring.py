@@ -21,14 +21,15 @@ from kinfold.model import (
     SUSPECT,
 )
 from kinfold.operators import blocking
-from kinfold.operators.joins import aggregate, lookup, with_pair_columns
+from kinfold.operators.joins import aggregate, lookup, narrowed, with_pair_columns
 from kinfold.operators.staging import HAS_ID
 from kinfold.scratch import materialize
 from kinfold.settings import Settings
 
 ENGINE_VERSION = "v1"
 
-FLAGS = ["email_match", "phone_match", "name_match", "dob_match", "address_match"]
+RULE_FLAGS = ["email_match", "phone_match", "name_match", "dob_match"]
+FLAGS = [*RULE_FLAGS, "address_match"]
 
 _RULE_TESTS = {
     EMAIL_EXACT: "email_match",
@@ -36,12 +37,11 @@ _RULE_TESTS = {
     NAME_DOB: "name_match AND dob_match",
 }
 
-# A record reduced to what exact matching compares.
+# A record reduced to what the match rules compare.
 _COMPARED = {
-    "email_key": blocking.EXACT_RULES[EMAIL_EXACT],
-    "phone_key": blocking.EXACT_RULES[PHONE_EXACT],
-    "name_dob_key": blocking.EXACT_RULES[NAME_DOB],
-    "address_key": "if(address_line_1 IS NULL, NULL, address_hash)",
+    "email_key": blocking.EXACT_VALUES[EMAIL_EXACT],
+    "phone_key": blocking.EXACT_VALUES[PHONE_EXACT],
+    "name_dob_key": blocking.EXACT_VALUES[NAME_DOB],
     "has_phone": "phone IS NOT NULL",
     "name": "nullif(name_norm, '')",
     "born": "date_of_birth",
@@ -54,19 +54,18 @@ _EVIDENCE = [
     " AS phone_match",
     "(left_name = right_name) IS TRUE AS name_match",
     "if(left_born IS NULL, false, left_born = right_born) AS dob_match",
-    "(left_address_key = right_address_key) IS TRUE AS address_match",
 ]
 
 # The value on which two compared records agree exactly when a rule holds for them.
 _AGREEMENT_KEYS = {
     EMAIL_EXACT: "email_key",
     PHONE_EXACT: "phone_key",
-    NAME_DOB: strict_hash(["name", "born"]),
+    NAME_DOB: "concat(name, string(born))",
 }
 
 
 def compared_values(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Each record that has an id, reduced to its key and the values that scoring compares."""
+    """Each record that has an id, reduced to its key and the values that the rules compare."""
     values = (f"{sql} AS {name}" for name, sql in _COMPARED.items())
     return records.where(HAS_ID).selectExpr(*carry, *KEY, *values)
 
@@ -83,9 +82,16 @@ def version_blocks(versions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return blocking.block_rows(versions, rules, [*scope, *KEY]).distinct()
 
 
-def match_evidence(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """The five agreement flags for every combination of a pair's rows of ``compared_values``."""
-    return with_pair_columns(pairs, values).selectExpr(*pairs.columns, *_EVIDENCE)
+def match_evidence(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """The five agreement flags for every combination of the rows of each pair's two keys."""
+    values = compared_values(records, ["if(address_line_1 IS NULL, NULL, address_hash) AS address"])
+    same_address = "(left_address = right_address) IS TRUE AS address_match"
+    return with_pair_columns(pairs, values).selectExpr(*PAIR, *_EVIDENCE, same_address)
+
+
+def deciding_rules(pairs: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each pair once per combination of its keys' ``distinct_versions``, with its ``match_rule``."""
+    return match_rule(with_pair_columns(pairs, versions).selectExpr(*pairs.columns, *_EVIDENCE))
 
 
 def match_rule(evidence: DataFrame) -> DataFrame:
@@ -109,10 +115,9 @@ def grade(ruled: DataFrame, settings: Settings) -> DataFrame:
 
 def match_explanation(scores: DataFrame) -> DataFrame:
     """Add a sentence that states the rule and four flags; null if one of them is unknown."""
-    shown = ["email_match", "phone_match", "name_match", "dob_match"]
     template = "Matched on %s (email=%s, phone=%s, name=%s, dob=%s)"
-    known = " AND ".join(f"{flag} IS NOT NULL" for flag in shown)
-    sentence = f"format_string('{template}', match_rule, {', '.join(shown)})"
+    known = " AND ".join(f"{flag} IS NOT NULL" for flag in RULE_FLAGS)
+    sentence = f"format_string('{template}', match_rule, {', '.join(RULE_FLAGS)})"
     return scores.selectExpr("*", f"if({known}, {sentence}, NULL) AS match_explanation")
 
 
@@ -152,7 +157,7 @@ def matches_decided_by(
     pairs = blocking.cross_source_pairs(members, members, systems, [*scope, *BLOCK])
     pair = [*scope, *PAIR]
     found = decided_in_block(pairs).selectExpr(
-        *pair, *FLAGS, "match_rule", "left_copies * right_copies AS copies", "is_candidate"
+        *pair, *RULE_FLAGS, "match_rule", "left_copies * right_copies AS copies", "is_candidate"
     )
     if NAME_DOB not in rules:
         return found.drop("is_candidate")
@@ -160,8 +165,10 @@ def matches_decided_by(
     # Names that agree only once normalised count if some other block brings their keys together.
     found = materialize(found)
     doubtful = found.where("NOT is_candidate")
-    doubtful_pairs = doubtful.selectExpr(*pair).distinct()
-    blocked = blocking.shared_blocks(doubtful_pairs, version_blocks(versions, scope), scope)
+    ends = f"stack(2, {', '.join(PAIR)}) AS ({', '.join(KEY)})"
+    involved = narrowed(versions, doubtful.selectExpr(*scope, ends), [*scope, *KEY])
+    their_blocks = materialize(version_blocks(involved, scope))
+    blocked = blocking.shared_blocks(doubtful.selectExpr(*pair).distinct(), their_blocks, scope)
     confirmed = lookup(doubtful, blocked.selectExpr(*pair), pair, "semi")
     return found.where("is_candidate").unionByName(confirmed).drop("is_candidate")
 

@@ -137,10 +137,18 @@ def latest_versions(records: DataFrame) -> DataFrame:
     return last_rows(records.where(HAS_ID), KEY, VERSION_ORDER)
 
 
-def superseding_versions(batch: DataFrame, current: DataFrame) -> DataFrame:
-    """The rows of a batch that become current: replays and late, older versions drop out."""
+def superseding_versions(
+    batch: DataFrame, current: DataFrame, remember: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of a batch that become current: replays and late, older versions drop out.
+
+    The ``remember`` columns of the rows they replace are added as ``old_<column>``.
+    """
     version = f"struct({', '.join(VERSION_ORDER)})"
-    stored = current.selectExpr(*KEY, f"{version} AS stored_version")
+    # The semi-join lets a small batch be broadcast, which the outer join alone would not.
+    stored = current.join(record_keys(batch), KEY, "semi").selectExpr(
+        *KEY, f"{version} AS stored_version", *(f"{name} AS old_{name}" for name in remember)
+    )
     return (
         latest_versions(batch)
         .join(stored, KEY, "left")

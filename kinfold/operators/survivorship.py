@@ -30,12 +30,12 @@ ATTRIBUTE_GROUPS = {
 }
 
 # The columns that say where golden values came from. Of several names, the last system counts.
-_NAME_SOURCES = ", ".join(f"best_{name}.source_system" for name in NAME_ATTRIBUTES)
+_NAME_SOURCES = ", ".join(f"best_{name}.rank.source_system" for name in NAME_ATTRIBUTES)
 _PROVENANCE = {
-    "email_source_system": "best_email.source_system",
-    "phone_source_system": "best_phone.source_system",
+    "email_source_system": "best_email.rank.source_system",
+    "phone_source_system": "best_phone.rank.source_system",
     "name_source_system": f"greatest({_NAME_SOURCES})",
-    "address_source_system": "best_address_line_1.source_system",
+    "address_source_system": "best_address_line_1.rank.source_system",
 }
 
 GOLDEN_VALUES = [
@@ -60,37 +60,37 @@ def _priority(settings: Settings, attribute: str) -> str:
     return f"int({translated('source_system', settings.priorities_for(attribute))})"
 
 
-def _rank_terms(priority: str, settings: Settings) -> list[str]:
-    """What orders competing rows, best first: priority, recency, record id, system."""
-    return [
-        f"ifnull({priority}, {_UNRANKED}) AS priority",
-        f"{newest_first('source_updated_ts', settings.undated_first)} AS age",
-        "source_record_id",
-        "source_system",
-    ]
+def _rank(priority: str, settings: Settings) -> str:
+    """SQL for what orders competing rows, best first: priority, recency, record id, system."""
+    age = newest_first("source_updated_ts", settings.undated_first)
+    return f"struct(ifnull({priority}, {_UNRANKED}), {age} AS age, source_record_id, source_system)"
 
 
 def survivor_rank(settings: Settings) -> str:
     """SQL for a struct by which the best of some ``attribute_candidates`` rows sorts first."""
-    return f"struct({', '.join(_rank_terms('source_priority', settings))}, attribute_value)"
-
-
-def best_of(attribute: str, settings: Settings, carry: Sequence[str] = ()) -> str:
-    """SQL that aggregates members to an attribute's best non-null ``value``, with its origin."""
-    terms = [*_rank_terms(_priority(settings, attribute), settings), f"{attribute} AS value", *carry]
-    return f"(min(struct({', '.join(terms)})) FILTER (WHERE {attribute} IS NOT NULL))"
+    return f"struct({_rank('source_priority', settings)} AS rank, attribute_value)"
 
 
 def survivors(
     members: DataFrame, settings: Settings, scope: Sequence[str] = (), figures: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per entity with the winner of each attribute, as a struct ``best_<attribute>``.
+    """One row per entity with the ``rank`` and ``value`` of each winner, as ``best_<attribute>``.
 
     If the members have a ``row_id``, each winner names its row. ``figures`` are more aggregates.
     """
-    row_id = ["row_id"] if "row_id" in members.columns else []
-    winners = (f"{best_of(name, settings, row_id)} AS best_{name}" for name in ATTRIBUTES)
-    return aggregate(members, [*scope, "golden_id"], *winners, *figures)
+    attributes = [name for name in ATTRIBUTES if name in members.columns]
+    row_id = ", row_id" if "row_id" in members.columns else ""
+    # Attributes with the same priorities share one rank column, which is computed once per row.
+    rank_of = {_priority(settings, name): f"{name}_rank" for name in attributes}
+    ranked = members.selectExpr(
+        "*", *(f"{_rank(priority, settings)} AS {rank}" for priority, rank in rank_of.items())
+    )
+    winners = (
+        f"min(struct({rank_of[_priority(settings, name)]} AS rank, {name} AS value{row_id}))"
+        f" FILTER (WHERE {name} IS NOT NULL) AS best_{name}"
+        for name in attributes
+    )
+    return aggregate(ranked, [*scope, "golden_id"], *winners, *figures)
 
 
 def golden_values(winners: DataFrame) -> DataFrame:
@@ -206,7 +206,8 @@ def attribute_survivorship(
         winners.append(aggregate(values, CONTEST, "min(struct(-support, best)).best AS best"))
     return stacked(winners).selectExpr(
         *CONTEST,
-        *(f"best.base.{name}" for name in ("attribute_value", *KEY)),
+        "best.base.attribute_value",
+        *(f"best.base.rank.{name}" for name in KEY),
         f"{rule} AS survivorship_rule",
     )
 
@@ -217,8 +218,8 @@ def whole_addresses(members: DataFrame, settings: Settings) -> DataFrame:
     delivery = ["ingestion_ts", "row_hash", "file_id"]
     rows = members.where("trim(address_line_1) != ''").selectExpr(*shown, *delivery)
     versions = last_rows(rows, ["golden_id", *KEY, "source_updated_ts"], delivery)
-    order = _rank_terms(_priority(settings, "address_line_1"), settings)
-    return first_rows(versions.selectExpr(*shown), ["golden_id"], order)
+    rank = _rank(_priority(settings, "address_line_1"), settings)
+    return first_rows(versions.selectExpr(*shown), ["golden_id"], [rank])
 
 
 def attribute_conflicts(members: DataFrame, settings: Settings) -> DataFrame:
@@ -255,10 +256,10 @@ def survivor_source_share(members: DataFrame, settings: Settings) -> DataFrame:
         marked,
         settings,
         extra={
-            "winner": "best_{attribute}.source_system",
-            "is_overruled": "source_system != best_{attribute}.source_system"
+            "winner": "best_{attribute}.rank.source_system",
+            "is_overruled": "source_system != best_{attribute}.rank.source_system"
             " AND {attribute} != best_{attribute}.value AND source_updated_ts IS NOT NULL"
-            f" AND {age} < nullif(best_{{attribute}}.age, {undated})",
+            f" AND {age} < nullif(best_{{attribute}}.rank.age, {undated})",
         },
     )
     offering = ", ".join(

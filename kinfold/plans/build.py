@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.functions.sql import literal, literals
-from kinfold.model import ATTRIBUTES, KEY, SUSPECT
+from kinfold.model import ATTRIBUTES, KEY, RUN, SUSPECT
 from kinfold.operators import blocking, entities, identity, scoring, staging, survivorship
 from kinfold.operators.graph.links import graph_nodes
 from kinfold.operators.joins import with_repeats
@@ -18,9 +18,6 @@ from kinfold.session import in_parallel
 from kinfold.settings import STANDARD, Settings
 from kinfold.sources.inputs import read_raw
 
-# The column that keeps the runs of a backfill apart.
-_RUN = ["run_ts"]
-
 
 def read_staged(spark: SparkSession, input_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The staged rows of all the configured sources' raw tables."""
@@ -80,7 +77,7 @@ class Build:
     def scores(self) -> DataFrame:
         """Every combination of the rows of each candidate pair, graded."""
         pairs = blocking.candidate_pairs(self.candidates)
-        evidence = scoring.match_evidence(pairs, scoring.compared_values(self.records))
+        evidence = scoring.match_evidence(pairs, self.records)
         return scoring.match_scores(evidence, self.settings)
 
     @cached_property
@@ -121,6 +118,11 @@ class Build:
         """The entity of each key."""
         return entities.entity_assignments(self.staged, self.labels, self.settings)
 
+    @cached_property
+    def fixed_assignments(self) -> DataFrame:
+        """The assignments, computed once for a job that reads them several times."""
+        return materialize(self.assignments)
+
     @cached_property
     def members(self) -> DataFrame:
         """Every staged row that has an id, with its entity."""
@@ -179,43 +181,44 @@ class Backfill:
         """A backfill over the raw tables in a folder."""
         return cls(read_staged(spark, input_dir, settings), settings, sorted(set(run_times)))
 
-    def seen(self, run_ts: datetime) -> DataFrame:
-        """The staged rows of one run."""
-        return self.staged.where(self._is_seen(literal(run_ts)))
-
-    def assignments(self, run_ts: datetime) -> DataFrame:
-        """The entity of each key in one run."""
-        return _of_run(self._assignments, run_ts)
-
-    def golden(self, run_ts: datetime) -> DataFrame:
-        """The golden table of one run."""
-        return survivorship.golden_records(_of_run(self._golden_values, run_ts), run_ts)
-
-    def _is_seen(self, run: str) -> str:
-        return f"ingestion_ts < {run} OR {run} = {literal(max(self.run_times))}"
-
     @cached_property
-    def _rows(self) -> DataFrame:
+    def records(self) -> DataFrame:
+        """Every record once per run that sees it, under that ``run_ts``."""
         runs = f"explode(array({literals(self.run_times)})) AS run_ts"
-        return self.staged.selectExpr("*", runs).where(self._is_seen("run_ts"))
+        is_seen = f"ingestion_ts < run_ts OR run_ts = {literal(max(self.run_times))}"
+        return staging.normalized_records(self.staged).selectExpr("*", runs).where(is_seen)
 
     @cached_property
-    def _labels(self) -> DataFrame:
-        records = staging.normalized_records(self._rows)
-        links = entities.automatic_links(records, self.settings, _RUN)
-        return materialize(entities.entity_labels(links, self.settings, _RUN))
+    def labels(self) -> DataFrame:
+        """The entity key of each linked node in each run."""
+        links = entities.automatic_links(self.records, self.settings, RUN)
+        return materialize(entities.entity_labels(links, self.settings, RUN))
+
+    @cached_property
+    def members(self) -> DataFrame:
+        """The records that have an id, with their entity in their run."""
+        return entities.with_entities(self.records, self.labels, self.settings, RUN)
 
     @cached_property
-    def _assignments(self) -> DataFrame:
-        assigned = entities.entity_assignments(self._rows, self._labels, self.settings, _RUN)
+    def assignments(self) -> DataFrame:
+        """The entity of each key in each run."""
+        assigned = entities.entity_assignments(self.records, self.labels, self.settings, RUN)
         return materialize(assigned)
 
     @cached_property
-    def _golden_values(self) -> DataFrame:
-        members = entities.with_entities(self._rows, self._labels, self.settings, _RUN)
-        winners = survivorship.survivors(members, self.settings, _RUN)
+    def golden_values(self) -> DataFrame:
+        """The golden values of each entity in each run."""
+        winners = survivorship.survivors(self.members, self.settings, RUN)
         return materialize(survivorship.golden_values(winners))
 
+    def assignments_at(self, run_ts: datetime) -> DataFrame:
+        """The assignments of one run."""
+        return _of_run(self.assignments, run_ts)
+
+    def golden_at(self, run_ts: datetime) -> DataFrame:
+        """The golden table of one run."""
+        return survivorship.golden_records(_of_run(self.golden_values, run_ts), run_ts)
+
 
 def _of_run(rows: DataFrame, run_ts: datetime) -> DataFrame:
-    return rows.where(f"run_ts = {literal(run_ts)}").drop(*_RUN)
+    return rows.where(f"run_ts = {literal(run_ts)}").drop(*RUN)

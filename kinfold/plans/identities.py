@@ -55,9 +55,8 @@ def orders_by_golden_customer(
         "sum(price) AS total_price",
         "max(order_ts) AS last_order_ts",
     )
-    best_name = f"{survivorship.best_of('full_name', settings)}.value AS full_name"
-    named = totals.join(aggregate(members, ["golden_id"], best_name), "golden_id", "left")
-    return named.selectExpr("golden_id", "full_name", "* EXCEPT (golden_id, full_name)")
+    named = totals.join(survivorship.survivors(members, settings), "golden_id", "left")
+    return named.selectExpr("golden_id", "best_full_name.value AS full_name", *totals.columns[1:])
 
 
 def repair_crosswalk(
@@ -126,4 +125,4 @@ def entity_transitions(
 ) -> DataFrame:
     """Tell consumers which golden ids were kept, renamed, merged, split or added since a run."""
     runs = Backfill.read(spark, input_dir, settings, [since, datetime.max])
-    return identity.entity_transitions(runs.assignments(since), runs.assignments(datetime.max))
+    return identity.entity_transitions(*map(runs.assignments_at, runs.run_times))

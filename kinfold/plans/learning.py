@@ -49,6 +49,17 @@ def learned_match_model(
     return scored.selectExpr(*PAIR, "label", "data_split", "match_probability")
 
 
+def score_with_stored_model(
+    warehouse: Warehouse, current: DataFrame, settings: Settings = STANDARD
+) -> DataFrame:
+    """The normalised matches among some current records, scored by the model last stored."""
+    features = learning.record_features(current)
+    matches = scoring.match_normalized(features, settings).selectExpr(*PAIR)
+    model = MatchModel.from_table(warehouse.read(tables.MATCH_MODEL))
+    scored = model.score(learning.compare_pairs(matches, features))
+    return scored.selectExpr(*PAIR, "match_probability")
+
+
 def learned_entities(
     spark: SparkSession,
     input_dir: str,

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from kinfold.model import KEY
 from kinfold.operators import entities
 from kinfold.plans.build import Build
-from kinfold.scratch import materialize
 from kinfold.settings import PHONE_MERGES, STANDARD, Settings
 
 
@@ -51,8 +50,8 @@ def entity_cohesion(spark: SparkSession, input_dir: str, settings: Settings = ST
 
 def source_overlap(spark: SparkSession, input_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Summarise how many keys became how many customers, per combination of source systems."""
-    build = Build.read(spark, input_dir, settings)
-    return entities.source_overlap(materialize(build.assignments), build.suspects, settings)
+    build = Build.read(spark, input_dir, settings).prepare("fixed_assignments", "suspects")
+    return entities.source_overlap(build.fixed_assignments, build.suspects, settings)
 
 
 def golden_id_collisions(

@@ -1,13 +1,11 @@
 -- On a correct build only two tests can fail: those that see null ids and repeated keys.
-SELECT test_name,
-       CASE test_name
-           WHEN 'staged.source_record_id.not_null'
-           THEN (SELECT count(*) - count(source_record_id) FROM $stage_customers)
-           WHEN 'crosswalk.no_duplicates'
-           THEN (SELECT count(*) FROM (SELECT node FROM $keyed_records GROUP BY 1 HAVING count(*) > 1))
-           ELSE 0
-       END AS failures,
-       failures = 0 AS passed
+WITH offenders AS (
+    SELECT 'staged.source_record_id.not_null' AS failed_test
+    FROM $raw_customers
+    WHERE source_record_id IS NULL
+    UNION ALL
+    SELECT 'crosswalk.no_duplicates' FROM $keyed_records GROUP BY node HAVING count(*) > 1)
+SELECT test_name, count(failed_test) AS failures, failures = 0 AS passed
 FROM unnest([
     'staged.source_system.not_null', 'staged.source_record_id.not_null',
     'staged.source_system.accepted_values',
@@ -18,3 +16,5 @@ FROM unnest([
     'golden.golden_id.not_null', 'golden.golden_id.unique', 'golden.no_duplicates',
     'priority.source_system.not_null', 'priority.priority.not_null',
     'priority.source_system.unique']) AS tests (test_name)
+LEFT JOIN offenders ON failed_test = test_name
+GROUP BY test_name

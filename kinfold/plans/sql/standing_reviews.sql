@@ -1,7 +1,6 @@
 -- The latest review of each unordered pair of nodes.
-SELECT *,
-       least(system_a || ':' || record_id_a, system_b || ':' || record_id_b) AS left_node,
-       greatest(system_a || ':' || record_id_a, system_b || ':' || record_id_b) AS right_node
-FROM suspect_reviews
-QUALIFY 1 = row_number() OVER (
-    PARTITION BY left_node, right_node ORDER BY decided_ts DESC, review_id DESC)
+SELECT *, nodes[1] AS left_node, nodes[2] AS right_node
+FROM (
+    SELECT *, list_sort([system_a || ':' || record_id_a, system_b || ':' || record_id_b]) AS nodes
+    FROM suspect_reviews)
+QUALIFY 1 = row_number() OVER (PARTITION BY nodes ORDER BY decided_ts DESC, review_id DESC)

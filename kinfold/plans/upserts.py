@@ -8,6 +8,7 @@ from kinfold import tables
 from kinfold.functions.sql import literal
 from kinfold.model import KEY
 from kinfold.operators import identity, incremental, staging, survivorship
+from kinfold.operators.incremental import HAS_MOVED
 from kinfold.operators.joins import lookup
 from kinfold.plans.build import Build, read_staged
 from kinfold.plans.schedule import LAST_MONTH, YEAR_END, loaded_before
@@ -66,26 +67,26 @@ def upsert_golden(
     Entities are resolved again from the narrow link columns of all rows, since one row can join
     two of them. Survivorship, the wide step, runs only for entities that the batch touches.
     """
-    fresh = stash(_not_yet_stored(batch.where(staging.HAS_ID), warehouse, tables.RECORDS))
+    fresh = materialize(_not_yet_stored(batch.where(staging.HAS_ID), warehouse, tables.RECORDS))
     if warehouse.has(tables.RECORDS) and fresh.isEmpty():
         return
     build = Build(warehouse.read(tables.RECORDS, like=fresh).unionByName(fresh), settings, run_ts)
     crosswalk = warehouse.read(tables.CROSSWALK, like=build.assignments)
-    keys = materialize(incremental.moved_keys(build.assignments, crosswalk))
-    moved = keys.where("has_moved")
-    delivered = keys.join(staging.record_keys(fresh), KEY, "semi")
-    touched = incremental.touched_ids(moved.unionByName(delivered))
+    old_ids = crosswalk.selectExpr(*KEY, "golden_id AS old_golden_id")
+    delivered = staging.record_keys(fresh).selectExpr("*", "true AS is_delivered")
+    keys = materialize(build.assignments.join(old_ids, KEY, "left").join(delivered, KEY, "left"))
+    touched = incremental.touched_ids(keys.where(f"is_delivered OR {HAS_MOVED}"))
 
-    their_keys = lookup(keys, touched, ["golden_id"], "semi").selectExpr(*identity.LINK)
-    winners = survivorship.survivors(lookup(build.staged, their_keys, KEY), settings)
+    their_keys = lookup(keys.selectExpr(*identity.LINK), touched.distinct(), ["golden_id"], "semi")
+    winners = survivorship.survivors(lookup(build.staged, stash(their_keys), KEY), settings)
     rebuilt = survivorship.golden_records(survivorship.golden_values(winners), run_ts)
     stored = warehouse.read(tables.GOLDEN, like=rebuilt)
-    changes = materialize(incremental.golden_changes(stored, rebuilt, touched))
+    changes = incremental.golden_changes(stored, rebuilt, touched)
     logged = changes.selectExpr("* EXCEPT (created_ts)", f"{literal(run_ts)} AS changed_ts")
     warehouse.publish(
         {
             tables.RECORDS: Append(fresh),
-            tables.CROSSWALK: Merge(identity.crosswalk(moved, run_ts), KEY),
+            tables.CROSSWALK: Merge(identity.crosswalk(keys.where(HAS_MOVED), run_ts), KEY),
             tables.GOLDEN: incremental.golden_merge(changes, run_ts),
             tables.GOLDEN_CHANGES: Append(logged),
         }

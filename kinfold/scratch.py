@@ -1,7 +1,6 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import atexit
-import re
 import shutil
 import tempfile
 import threading
@@ -9,6 +8,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinfold.session import is_local
+
+_STEPS_PER_STASH = 4
 _SETUP_LOCK = threading.Lock()
 
 
@@ -26,7 +28,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def _temporary_folder(master: str) -> str:
-    if not re.fullmatch(r"local(\[.*\])?", master):
+    if not is_local(master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="kinfold-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -47,10 +49,18 @@ def materialize(frame: DataFrame) -> DataFrame:
 def stash(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write a frame to scratch Parquet and read it back, in its own session or the one given.
 
-    Loops of unknown length use this in place of ``materialize``: a checkpoint inherits its
-    plan's size estimate, which squares at every self-join, while files carry their true size.
+    This costs more than ``materialize``, but files have a true size, while a checkpoint inherits
+    its plan's estimate. Spark can then spare a large table its shuffle if this side is small.
     """
     spark = spark or frame.sparkSession
     folder = scratch_folder(spark)
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def loop_state(frame: DataFrame, step: int) -> DataFrame:
+    """Compute the state of a loop after some steps.
+
+    A size estimate squares at every self-join, so every few steps a ``stash`` resets it.
+    """
+    return stash(frame) if (step + 1) % _STEPS_PER_STASH == 0 else materialize(frame)

@@ -1,5 +1,6 @@
 """Session setup, and running independent Spark actions side by side."""
 
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -16,15 +17,28 @@ SESSION_OPTIONS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# On one machine the inputs are small. Spark's default memory pages then take longer to allocate
+# than to fill, and its default partition size leaves most cores idle.
+LOCAL_OPTIONS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.shuffle.partitions": "8",
+}
+
 CONCURRENT_ACTIONS = 6
 
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """Start or fetch a session suited to mastering. ``options`` override the defaults."""
-    builder = SparkSession.builder.appName("kinfold").config(map=SESSION_OPTIONS | (options or {}))
+    builder = SparkSession.builder.appName("kinfold").config(map=SESSION_OPTIONS)
     if master:
-        builder = builder.master(master)
-    return enable_skew_splitting(builder.getOrCreate())
+        builder = builder.master(master).config(map=LOCAL_OPTIONS if is_local(master) else {})
+    return enable_skew_splitting(builder.config(map=options or {}).getOrCreate())
+
+
+def is_local(master: str) -> bool:
+    """Whether a master URL runs Spark inside one process."""
+    return re.fullmatch(r"local(\[.*\])?", master) is not None
 
 
 def enable_skew_splitting(spark: SparkSession) -> SparkSession:
@@ -44,3 +58,8 @@ def in_parallel[T, R](spark: SparkSession, action: Callable[[T], R], items: Iter
         # Wrapping once per item gives each thread its own copy of the caller's job properties.
         started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in started]
+
+
+def together[R](spark: SparkSession, *steps: Callable[[], R]) -> list[R]:
+    """Run steps that don't depend on each other at once, and return their results in order."""
+    return in_parallel(spark, lambda step: step(), steps)

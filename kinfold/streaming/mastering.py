@@ -17,6 +17,7 @@ from kinfold.operators import (
     stewardship,
     survivorship,
 )
+from kinfold.operators.incremental import HAS_MOVED
 from kinfold.operators.joins import aggregate, last_rows, lookup, stacked
 from kinfold.operators.staging import HAS_ID, LACKS_ID
 from kinfold.plans.schedule import utc_now
@@ -94,24 +95,18 @@ def stream_golden_customers(
 
     def changes(batch: DataFrame) -> dict[str, Change]:
         now = utc_now()
-        current = warehouse.read(latest, like=batch)
-        changed = stash(staging.superseding_versions(batch, current))
-        members = materialize(incremental.regrouped_by_email(current, changed, settings))
+        current = warehouse.read(latest, like=batch.selectExpr("*", "'' AS golden_id"))
+        members = incremental.regrouped_by_email(batch, current, settings)
         winners = survivorship.survivors(members, settings)
         rebuilt = survivorship.golden_records(survivorship.golden_values(winners), now)
-
-        links = stash(members.selectExpr(*identity.LINK, "source_updated_ts"))
-        known = warehouse.read(tables.CROSSWALK, like=links).join(links, KEY, "semi")
-        keys = materialize(incremental.moved_keys(links, known))
         stored = warehouse.read(tables.GOLDEN, like=rebuilt)
-        golden = incremental.golden_changes(stored, rebuilt, incremental.touched_ids(keys))
-        moved = keys.where("has_moved")
-        redated = keys.where("NOT has_moved").join(changed, KEY, "semi")
+        golden = incremental.golden_changes(stored, rebuilt, incremental.touched_ids(members))
+        updated = members.where(f"is_changed OR {HAS_MOVED}")
         return {
-            latest: Merge(changed, KEY),
-            tables.IDENTITY: Merge(identity.identity(moved.unionByName(redated), now), KEY),
-            tables.CROSSWALK: Merge(identity.crosswalk(moved, now), KEY),
-            tables.GOLDEN: incremental.golden_merge(materialize(golden), now),
+            latest: Merge(updated.selectExpr(*current.columns), KEY),
+            tables.IDENTITY: Merge(identity.identity(updated, now), KEY),
+            tables.CROSSWALK: Merge(identity.crosswalk(members.where(HAS_MOVED), now), KEY),
+            tables.GOLDEN: incremental.golden_merge(golden, now),
         }
 
     job.run(job.staged(settings.sources).where(HAS_ID), changes)
