@@ -5,6 +5,9 @@ from datetime import datetime
 
 type Value = str | bool | int | float | datetime | None
 
+# Spark expands ``${name}`` even inside quotes, so the dollar sign is escaped too.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def literal(value: Value) -> str:
     """A value as a SQL literal. Times become zone-less timestamps."""
@@ -12,7 +15,7 @@ def literal(value: Value) -> str:
         case None:
             return "NULL"
         case str():
-            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            return f"'{value.translate(_ESCAPES)}'"
         case datetime():
             return f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'"
         case float():

@@ -43,3 +43,21 @@ def awkward_dir(data_dir, tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def session_options(spark):
+    """Set session options until the test ends."""
+    earlier = {}
+
+    def apply(options):
+        for name, value in options.items():
+            earlier.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield apply
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
