@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from kinfold.functions.cleaning import is_full_phone
 from kinfold.functions.sql import first_case, literal, literals, total
-from kinfold.model import BLOCK, EMAIL_EXACT, KEY, LEFT_KEY, NAME_DOB, PAIR, PHONE_EXACT, RIGHT_KEY
+from kinfold.model import BLOCK, EMAIL_EXACT, KEY, NAME_DOB, PAIR, PHONE_EXACT
 from kinfold.operators.joins import aggregate, lookup, prefixed, stacked, tiled_join, with_share
 from kinfold.scratch import materialize
 
@@ -131,10 +131,11 @@ def cluster_by_block_key(members: DataFrame) -> DataFrame:
 
 
 def shared_blocks(pairs: DataFrame, members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The candidates among some given pairs: one row per pair and block that holds both keys."""
-    block = [*scope, *BLOCK]
-    lefts = lookup(pairs, prefixed(members, "left_", block), [*scope, *LEFT_KEY])
-    return lookup(lefts, prefixed(members, "right_", block), [*RIGHT_KEY, *block])
+    """Each distinct row of some cross-source pairs, once per block that holds both its keys."""
+    ends = pairs.selectExpr("*", f"stack(2, {', '.join(PAIR)}) AS ({', '.join(KEY)})")
+    holds_both = "min(source_system) < max(source_system) AS holds_both"
+    blocks = aggregate(lookup(ends, members, [*scope, *KEY]), [*pairs.columns, *BLOCK], holds_both)
+    return blocks.where("holds_both").drop("holds_both")
 
 
 def size_by_system(members: DataFrame, by: Sequence[str], systems: Sequence[str]) -> DataFrame:

@@ -1,14 +1,13 @@
 """Clustering with cannot-link constraints."""
 
 from collections import defaultdict
-from collections.abc import Callable
 from itertools import combinations
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from kinfold.operators.graph.components import solve_by_component
-from kinfold.operators.graph.cuts import both_ways
+from kinfold.operators.graph.cuts import EDGE, both_ways
+from kinfold.operators.graph.dispatch import TaskSolver, solve_by_component
 from kinfold.operators.joins import aggregate, lookup, stacked
 from kinfold.scratch import materialize, stash
 
@@ -29,7 +28,7 @@ def constrained_clusters(links: DataFrame, forbidden: DataFrame) -> DataFrame:
         (``entity_key``).
     """
     components = materialize(links.selectExpr("node", "entity_key").distinct())
-    one_end = lookup(forbidden.where("node != neighbour"), components, ["node"])
+    one_end = lookup(both_ways(forbidden).where("node != neighbour"), components, ["node"])
     other_end = components.selectExpr("node AS neighbour", "entity_key")
     conflicts = materialize(lookup(one_end, other_end, ["neighbour", "entity_key"]))
     contested = lookup(links, conflicts.selectExpr("entity_key").distinct(), ["entity_key"], "semi")
@@ -43,7 +42,7 @@ def constrained_clusters(links: DataFrame, forbidden: DataFrame) -> DataFrame:
     )
 
 
-def _cluster_in_task() -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _cluster_in_task() -> TaskSolver:
     """Greedy merging over a bundle of whole components, as a self-contained closure."""
 
     def cluster(rows: pd.DataFrame) -> pd.DataFrame:
@@ -53,7 +52,6 @@ def _cluster_in_task() -> Callable[[pd.DataFrame], pd.DataFrame]:
         enemies = defaultdict(set)
         for one, other in rows.loc[is_conflict, ["node", "neighbour"]].to_numpy():
             enemies[one].add(other)
-            enemies[other].add(one)
 
         def find(node: str) -> str:
             while parent[node] != node:
@@ -94,7 +92,7 @@ def _cluster_with_joins(rows: DataFrame) -> DataFrame:
     hub that many nodes must avoid is settled once rather than once for each of them.
     """
     links = stash(rows.where("neighbour IS NULL").drop("neighbour"))
-    conflicts = stash(both_ways(rows.where("neighbour IS NOT NULL")).distinct())
+    conflicts = stash(rows.where("neighbour IS NOT NULL").selectExpr(*EDGE).distinct())
     standing = "struct(-count(neighbour) AS conflicts, xxhash64(node) AS lot, node) AS cluster"
     clusters = stash(aggregate(stacked([links, conflicts]), ["node"], standing))
 

@@ -1,6 +1,6 @@
 """Shortest chains of links from every node to its entity's anchor."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 from itertools import count
 
@@ -8,7 +8,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from kinfold.operators.graph.components import connected_components, solve_by_component
+from kinfold.operators.graph.components import connected_components
+from kinfold.operators.graph.dispatch import TaskSolver, solve_by_component
 from kinfold.operators.graph.links import of_other_systems, per_system, with_lowest_nodes
 from kinfold.operators.joins import aggregate, lookup, stacked
 from kinfold.scratch import materialize, stash
@@ -34,7 +35,7 @@ def shortest_path_tree(links: DataFrame, systems: Sequence[str]) -> DataFrame:
     return solve_by_component(links, _search_in_task(), with_joins, TREE_SCHEMA)
 
 
-def _search_in_task() -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _search_in_task() -> TaskSolver:
     """The search over a bundle of whole components, as a self-contained closure."""
 
     def search(links: pd.DataFrame) -> pd.DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from kinfold.functions.identifiers import golden_id
-from kinfold.functions.sql import literal
+from kinfold.functions.sql import first_case, literal
 from kinfold.functions.temporal import newest_first
 from kinfold.model import KEY
 from kinfold.operators.joins import aggregate, first_rows, lookup
@@ -103,6 +103,12 @@ def crosswalk_repairs(
     )
 
 
+def _main_heirs(old_links: DataFrame, keys: DataFrame, *entity: str) -> DataFrame:
+    """For each old golden id, the ``entity`` that has most of its keys, and how many are ``shared``."""
+    overlap = aggregate(lookup(old_links, keys, KEY), ["golden_id", *entity], "count(*) AS shared")
+    return first_rows(overlap, ["golden_id"], ["-shared", *entity])
+
+
 def stable_golden_ids(previous: DataFrame, members: DataFrame, run_ts: datetime) -> DataFrame:
     """The next identity table, with ids and first-seen times carried over from ``previous``.
 
@@ -119,10 +125,8 @@ def stable_golden_ids(previous: DataFrame, members: DataFrame, run_ts: datetime)
             "min(created_ts) AS created_ts",
         )
     )
-    overlap = aggregate(lookup(old, keys, KEY), ["golden_id", "entity_key"], "count(*) AS shared")
-    offers = first_rows(overlap, ["golden_id"], ["-shared", "entity_key"]).join(
-        aggregate(old, ["golden_id"], "min(created_ts) AS created_ts"), "golden_id"
-    )
+    births = aggregate(old, ["golden_id"], "min(created_ts) AS created_ts")
+    offers = _main_heirs(old, keys, "entity_key").join(births, "golden_id")
     kept = aggregate(offers, ["entity_key"], "min(struct(created_ts, golden_id)) AS kept")
 
     old_ids = previous.selectExpr("golden_id").distinct()
@@ -144,6 +148,29 @@ def stable_golden_ids(previous: DataFrame, members: DataFrame, run_ts: datetime)
     )
 
 
+def id_redirects(previous: DataFrame, stable: DataFrame) -> DataFrame:
+    """What became of each id that was current in ``previous``, given ``stable_golden_ids``.
+
+    An id is ``KEPT``, ``MERGED`` into the entity that has most of its keys, or ``GONE`` with them.
+    """
+    old = materialize(previous.where(_STANDING_LINK).selectExpr(*LINK).distinct())
+    keys = stable.selectExpr(*KEY, "entity_key", "golden_id AS new_golden_id")
+    fate = first_case(
+        {"new_golden_id IS NULL": "'GONE'", "new_golden_id = golden_id": "'KEPT'"}, "'MERGED'"
+    )
+    return (
+        aggregate(old, ["golden_id"], "count(*) AS old_keys")
+        .join(_main_heirs(old, keys, "entity_key", "new_golden_id"), "golden_id", "left")
+        .selectExpr(
+            "golden_id AS old_golden_id",
+            "new_golden_id",
+            f"{fate} AS fate",
+            "old_keys",
+            "ifnull(shared, 0) AS forwarded_keys",
+        )
+    )
+
+
 def compare_groupings(previous: DataFrame, assignments: DataFrame) -> DataFrame:
     """Pairwise and per-key (B-cubed) agreement of new entities with a previous identity table.
 

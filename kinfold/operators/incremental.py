@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from kinfold.model import BLOCK, KEY, SUSPECT
 from kinfold.operators import blocking, entities, history, scoring, stewardship, survivorship
-from kinfold.operators.joins import lookup, narrowed
+from kinfold.operators.joins import narrowed
 from kinfold.operators.staging import superseding_versions
-from kinfold.scratch import materialize, stash
+from kinfold.scratch import materialize
 from kinfold.settings import Settings
 from kinfold.sources.warehouse import Merge
 
@@ -44,9 +44,9 @@ def regrouped_by_email(batch: DataFrame, current: DataFrame, settings: Settings)
     Those are the keys that the batch changes, marked ``is_changed``, and all holders of an email
     that such a key had or has. ``current`` holds the latest versions so far with their golden ids.
     """
-    changed = stash(superseding_versions(batch, current, remember=["email", "golden_id"]))
-    emails = changed.selectExpr("explode(array(email, old_email)) AS email").distinct()
-    holders = lookup(current, emails, ["email"], "semi").join(changed, KEY, "anti")
+    changed = materialize(superseding_versions(batch, current, remember=["email", "golden_id"]))
+    emails = changed.selectExpr("explode(array(email, old_email)) AS email")
+    holders = narrowed(current, emails, ["email"]).join(changed, KEY, "anti")
     affected = changed.selectExpr(*batch.columns, "old_golden_id", "true AS is_changed").union(
         holders.selectExpr(*batch.columns, "golden_id", "false")
     )

@@ -55,17 +55,17 @@ def with_pair_columns(pairs: DataFrame, keyed: DataFrame) -> DataFrame:
     return lookup(with_left, prefixed(keyed, "right_"), RIGHT_KEY)
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``wanted``.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute and count a narrow table now. If it is small, joining to it needs no shuffle."""
+    return _counted(table)[0]
 
-    The wanted keys are counted first. If they are few, the rows are filtered without a shuffle.
-    """
-    keys, _ = _counted(wanted.selectExpr(*on).distinct())
-    return lookup(rows, keys, on, "semi")
+
+def narrowed(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``wanted``; unshuffled if few keys do."""
+    return lookup(rows, broadcast_if_small(wanted.selectExpr(*on).distinct()), on, "semi")
 
 
 def _counted(keys: DataFrame) -> tuple[DataFrame, int]:
-    """A narrow table, computed once and marked for broadcast if it proves small, and its size."""
     keys = materialize(keys)
     count = keys.count()
     return (F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys), count

@@ -18,7 +18,7 @@ from kinfold.functions.sql import first_case, literal, total, translated
 from kinfold.model import KEY, PAIR
 from kinfold.operators import scoring, stewardship
 from kinfold.operators.graph.links import graph_nodes, pair_groups
-from kinfold.operators.joins import aggregate, lookup, with_pair_columns
+from kinfold.operators.joins import aggregate, broadcast_if_small, lookup, with_pair_columns
 from kinfold.scratch import materialize
 from kinfold.settings import Settings
 from kinfold.sources.configuration import config_rows
@@ -30,6 +30,10 @@ TRAIN, TEST, UNLABELLED = "TRAIN", "TEST", "NONE"
 LINK_FROM = 0.5
 APART_UP_TO = 0.2
 
+# A value is rare, or else shared, up to so many holders.
+_RARE_HOLDERS = 3
+_SHARED_HOLDERS = 8
+
 _RIDGE = 1.0
 _NEWTON_STEPS = 50
 _INTERCEPT = ("intercept", "always")
@@ -40,8 +44,8 @@ def _shared_value_levels(value: str) -> dict[str, str]:
     return {
         "missing": f"left_{value} IS NULL OR right_{value} IS NULL",
         "differs": f"left_{value} != right_{value}",
-        "rare": f"left_{value}_holders <= 3",
-        "shared": f"left_{value}_holders <= 8",
+        "rare": f"left_{value}_holders IS NULL",
+        "shared": f"left_{value}_holders <= {_SHARED_HOLDERS}",
         "common": "true",
     }
 
@@ -126,7 +130,10 @@ class MatchModel:
 
 
 def record_features(current: DataFrame) -> DataFrame:
-    """What the comparisons need of each current record, with how many hold its email and phone."""
+    """What the comparisons need of each current record.
+
+    That includes how many records hold its email and its phone, unless the value is rare.
+    """
     words = "array_remove(split(name_norm, ' '), '')"
     features = materialize(
         scoring.normalized_values(
@@ -142,7 +149,8 @@ def record_features(current: DataFrame) -> DataFrame:
     counted = features
     for value in ("email_key", "phone_key"):
         holders = aggregate(features, [value], f"count(*) AS {value}_holders")
-        counted = lookup(counted, holders, [value], "left")
+        frequent = broadcast_if_small(holders.where(f"{value}_holders > {_RARE_HOLDERS}"))
+        counted = lookup(counted, frequent, [value], "left")
     return materialize(counted)
 
 

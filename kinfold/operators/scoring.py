@@ -21,7 +21,7 @@ from kinfold.model import (
     SUSPECT,
 )
 from kinfold.operators import blocking
-from kinfold.operators.joins import aggregate, lookup, narrowed, with_pair_columns
+from kinfold.operators.joins import aggregate, broadcast_if_small, with_pair_columns
 from kinfold.operators.staging import HAS_ID
 from kinfold.scratch import materialize
 from kinfold.settings import Settings
@@ -56,12 +56,9 @@ _EVIDENCE = [
     "if(left_born IS NULL, false, left_born = right_born) AS dob_match",
 ]
 
-# The value on which two compared records agree exactly when a rule holds for them.
-_AGREEMENT_KEYS = {
-    EMAIL_EXACT: "email_key",
-    PHONE_EXACT: "phone_key",
-    NAME_DOB: "concat(name, string(born))",
-}
+# The compared values on which records are blocked, and on which they agree when a rule holds.
+_EXACT_KEYS = {EMAIL_EXACT: "email_key", PHONE_EXACT: "phone_key", NAME_DOB: "name_dob_key"}
+_AGREEMENT_KEYS = _EXACT_KEYS | {NAME_DOB: "concat(name, string(born))"}
 
 
 def compared_values(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -78,8 +75,7 @@ def distinct_versions(records: DataFrame, scope: Sequence[str] = ()) -> DataFram
 
 def version_blocks(versions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The distinct keys of every exact block, from ``distinct_versions``."""
-    rules = {EMAIL_EXACT: "email_key", PHONE_EXACT: "phone_key", NAME_DOB: "name_dob_key"}
-    return blocking.block_rows(versions, rules, [*scope, *KEY]).distinct()
+    return blocking.block_rows(versions, _EXACT_KEYS, [*scope, *KEY]).distinct()
 
 
 def match_evidence(pairs: DataFrame, records: DataFrame) -> DataFrame:
@@ -164,13 +160,11 @@ def matches_decided_by(
 
     # Names that agree only once normalised count if some other block brings their keys together.
     found = materialize(found)
-    doubtful = found.where("NOT is_candidate")
-    ends = f"stack(2, {', '.join(PAIR)}) AS ({', '.join(KEY)})"
-    involved = narrowed(versions, doubtful.selectExpr(*scope, ends), [*scope, *KEY])
-    their_blocks = materialize(version_blocks(involved, scope))
-    blocked = blocking.shared_blocks(doubtful.selectExpr(*pair).distinct(), their_blocks, scope)
-    confirmed = lookup(doubtful, blocked.selectExpr(*pair), pair, "semi")
-    return found.where("is_candidate").unionByName(confirmed).drop("is_candidate")
+    evidence = [*pair, *RULE_FLAGS, "match_rule"]
+    doubtful = aggregate(found.where("NOT is_candidate"), evidence, "sum(copies) AS copies")
+    exact_members = blocking.block_rows(versions, _EXACT_KEYS, [*scope, *KEY])
+    blocked = blocking.shared_blocks(broadcast_if_small(doubtful), exact_members, scope)
+    return found.where("is_candidate").drop("is_candidate").union(blocked.drop(*BLOCK).distinct())
 
 
 def match_id(rule_version: str = "match_rule_version") -> str:

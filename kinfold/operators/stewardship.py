@@ -27,19 +27,23 @@ _KEY_B = ["system_b", "record_id_b"]
 _SECONDS_PER_DAY = 86_400
 
 
-def reviews_by_pair(reviews: DataFrame) -> DataFrame:
-    """Reviews with their two keys put in pair order, whichever way the steward named them."""
+def _as_pairs(rows: DataFrame, *carry: str) -> DataFrame:
+    """Put keys a and b in pair order, whichever way a steward named them."""
     a, b = (f"struct({system} AS system, {id_} AS id)" for system, id_ in (_KEY_A, _KEY_B))
-    return reviews.selectExpr(
+    return rows.selectExpr(
         f"least({a}, {b}).system AS left_source_system",
         f"least({a}, {b}).id AS left_source_record_id",
         f"greatest({a}, {b}).system AS right_source_system",
         f"greatest({a}, {b}).id AS right_source_record_id",
-        "review_id",
-        *VERDICT_COLUMNS,
+        *carry,
     )
 
 
+def reviews_by_pair(reviews: DataFrame) -> DataFrame:
+    """Each review under the pair that it is about."""
+    return _as_pairs(reviews, "review_id", *VERDICT_COLUMNS)
+
+
 def standing_reviews(reviews: DataFrame) -> DataFrame:
     """The latest review of each pair. It stands even if it only defers."""
     return last_rows(reviews_by_pair(reviews), PAIR, REVIEW_ORDER)
@@ -186,6 +190,11 @@ def revocations(requests: DataFrame) -> DataFrame:
     return named.where("requested_ts >= merged_ts").selectExpr(*requests.columns)
 
 
+def _unrevoked(merges: DataFrame, revoking: DataFrame) -> DataFrame:
+    revoked = revoking.selectExpr("revoked_request_id AS request_id").distinct()
+    return merges.join(revoked, "request_id", "anti")
+
+
 def unmerge_entities(
     assignments: DataFrame,
     merges: DataFrame,
@@ -194,8 +203,7 @@ def unmerge_entities(
     settings: Settings,
 ) -> DataFrame:
     """Each key's golden id under all merges, and under those that no revocation names."""
-    revoked = revoking.selectExpr("revoked_request_id AS request_id").distinct()
-    still_merged = merged_entities(merges.join(revoked, "request_id", "anti"))
+    still_merged = merged_entities(_unrevoked(merges, revoking))
     before = with_merged_id(assignments.drop("golden_id"), merged, "merged_golden_id", settings)
     return with_merged_id(before, still_merged, "golden_id", settings).selectExpr(
         *KEY, "merged_golden_id", "golden_id", "merged_golden_id != golden_id AS is_changed"
@@ -222,3 +230,24 @@ def detach_records(
         .join(detached.selectExpr("*", "true AS is_named"), KEY, "left")
         .selectExpr(*KEY, "previous_golden_id", "golden_id", "is_named IS TRUE AS is_detached")
     )
+
+
+def corrected_labels(
+    links: DataFrame, keys: DataFrame, verdicts: DataFrame, requests: DataFrame, settings: Settings
+) -> DataFrame:
+    """Entity labels under all reviews and requests together, given the distinct ``keys``.
+
+    Approvals and unrevoked merges add links, and a rejection removes an automatic one. Detaching a
+    key removes its automatic links and the manual ones made until then; later ones stand.
+    """
+    detachments = aggregate(
+        requests.where("request_type = 'DETACH'"), _KEY_A, "max(requested_ts)"
+    ).toDF(*KEY, "detached_ts")
+    merges = _unrevoked(requests.where("request_type = 'MERGE'"), revocations(requests))
+    manual = _as_pairs(merges, "requested_ts AS linked_ts").union(
+        verdicts.where(APPROVED).selectExpr(*PAIR, "decided_ts")
+    )
+    known = with_pair_columns(manual, materialize(keys.join(detachments, KEY, "left")))
+    standing = known.where("ifnull(linked_ts > greatest(left_detached_ts, right_detached_ts), true)")
+    automatic = lookup(links, detachments.selectExpr(f"{node_id()} AS node"), ["node"], "anti")
+    return reviewed_labels(automatic, standing, verdicts, settings)

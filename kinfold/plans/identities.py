@@ -98,15 +98,37 @@ def stable_golden_ids(
 
     The first run starts from the legacy identity table, each later one from the table it wrote.
     """
+    _, stable = _carry_ids_over(Warehouse(spark, output_dir), input_dir, run_ts, settings)
+    return stable.selectExpr(*KEY, "entity_key", "kept_id", "golden_id", "first_seen_ts")
+
+
+def golden_id_redirects(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_ts: datetime = YEAR_END,
+    settings: Settings = STANDARD,
+) -> DataFrame:
+    """Carry ids over as ``stable_golden_ids`` does, and say where each earlier id now leads.
+
+    Consumers that still hold a retired id look up its successor here.
+    """
     warehouse = Warehouse(spark, output_dir)
+    redirects = identity.id_redirects(*_carry_ids_over(warehouse, input_dir, run_ts, settings))
+    return warehouse.replace(tables.ID_REDIRECTS, redirects)
+
+
+def _carry_ids_over(
+    warehouse: Warehouse, input_dir: str, run_ts: datetime, settings: Settings
+) -> tuple[DataFrame, DataFrame]:
+    """Replace the stable identity table, and return it as it was and as it is now."""
     if warehouse.has(tables.STABLE_IDENTITY):
         previous = warehouse.read(tables.STABLE_IDENTITY)
     else:
-        previous = read_table(spark, input_dir, "legacy_identity")
-    members = Build.read(spark, input_dir, settings).members
+        previous = read_table(warehouse.spark, input_dir, "legacy_identity")
+    members = Build.read(warehouse.spark, input_dir, settings).members
     stable = identity.stable_golden_ids(previous, members, run_ts)
-    stored = warehouse.replace(tables.STABLE_IDENTITY, stable)
-    return stored.selectExpr(*KEY, "entity_key", "kept_id", "golden_id", "first_seen_ts")
+    return previous, warehouse.replace(tables.STABLE_IDENTITY, stable)
 
 
 def compare_groupings(

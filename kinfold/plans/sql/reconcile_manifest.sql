@@ -7,5 +7,4 @@ SELECT source_system, file_id, load_status, declared_rows,
             WHEN declared_rows <> raw_rows THEN 'COUNT_MISMATCH'
             ELSE 'OK' END AS finding
 FROM file_manifest FULL JOIN $raw_customers USING (source_system, file_id)
-WHERE source_system IN ('CRM', 'ERP', 'STRIPE')
 GROUP BY 1, 2, 3, 4

@@ -1,9 +1,4 @@
-WITH merges AS (
-    FROM steward_requests made
-    ANTI JOIN steward_requests undo
-      ON undo.request_type = 'UNMERGE' AND undo.revoked_request_id = made.request_id
-     AND undo.requested_ts >= made.requested_ts
-    WHERE made.request_type = 'MERGE')
+WITH merges AS $unrevoked_merges
 SELECT source_system, source_record_id, merged.golden_id AS merged_golden_id, remaining.golden_id,
        merged.golden_id <> remaining.golden_id AS is_changed
 FROM $merge_entities merged JOIN $merged_keys remaining USING (source_system, source_record_id)

@@ -46,13 +46,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stash(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write a frame to scratch Parquet and read it back, in its own session or the one given.
+def stash(frame: DataFrame) -> DataFrame:
+    """Write a frame to scratch Parquet and read it back.
 
     This costs more than ``materialize``, but files have a true size, while a checkpoint inherits
     its plan's estimate. Spark can then spare a large table its shuffle if this side is small.
     """
-    spark = spark or frame.sparkSession
+    spark = frame.sparkSession
     folder = scratch_folder(spark)
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)

@@ -1,12 +1,12 @@
-"""Small text files on whatever storage the session can reach."""
+"""Looking at paths, and keeping small text files, on whatever storage the session can reach."""
 
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-class Folder:
-    """A folder of small, write-once text files, on any Hadoop file system."""
+class Location:
+    """A file or folder on any Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
@@ -17,10 +17,22 @@ class Folder:
     def _file(self, name: str):
         return self._path_class(self._path, name)
 
+    def is_file(self) -> bool:
+        """Whether this is a single file rather than a folder."""
+        return self._storage.getFileStatus(self._path).isFile()
+
+    def size(self) -> int:
+        """The bytes in all files here."""
+        return self._storage.getContentSummary(self._path).getLength()
+
     def exists(self, name: str) -> bool:
         """Whether the folder holds a file of this name."""
         return self._storage.exists(self._file(name))
 
+    def count(self, pattern: str) -> int:
+        """How many names in the folder fit a glob pattern."""
+        return len(self._storage.globStatus(self._file(pattern)) or ())
+
     def last_name(self, pattern: str) -> str | None:
         """The alphabetically last file name that fits a glob pattern."""
         found = self._storage.globStatus(self._file(pattern))

@@ -7,23 +7,24 @@ all, and a stopped job can simply be run again. Nothing is ever deleted. One wri
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinfold.operators.joins import lookup
+from kinfold.operators.joins import aggregate, lookup
 from kinfold.scratch import scratch_folder
 from kinfold.session import enable_skew_splitting, in_parallel
-from kinfold.sources.filesystem import Folder
+from kinfold.sources.filesystem import Location
 from kinfold.sources.inputs import empty_table
 
 DEFAULT_LAYER = "marts"
 
-# After this many merges a table is rewritten whole, so that reading it stays cheap.
+# To keep reading cheap, a table is rewritten whole once it has this many merges and they make up
+# this share of its bytes. The cost of rewriting thus stays in proportion to the changes.
 MERGES_BEFORE_REWRITE = 8
+MERGED_SHARE_BEFORE_REWRITE = 0.25
 
 
 @dataclass(frozen=True)
@@ -66,13 +67,31 @@ type Change = DataFrame | Append | Merge
 type Marks = Mapping[str, str | int]
 
 
+@dataclass(frozen=True)
+class _Table:
+    """A published table: its schema, the bytes in each of its folders, and which hold merges."""
+
+    schema: dict
+    sizes: Mapping[str, int] = field(default_factory=dict)
+    merges: Sequence[str] = ()
+    key: Sequence[str] = ()
+
+    def needs_rewrite(self, key: Sequence[str]) -> bool:
+        """Whether the next merge, on ``key``, should be applied to a new copy of the table."""
+        if self.merges and list(self.key) != list(key):
+            return True
+        merged_bytes = sum(self.sizes[folder] for folder in self.merges)
+        is_worn = merged_bytes >= MERGED_SHARE_BEFORE_REWRITE * sum(self.sizes.values())
+        return is_worn and len(self.merges) >= MERGES_BEFORE_REWRITE
+
+
 class Warehouse:
     """Tables named ``layer.table`` under one root folder; a scratch folder if none is given."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = enable_skew_splitting(spark)
         self.root = root or scratch_folder(spark)
-        self._commits = Folder(spark, f"{self.root}/_commits")
+        self._commits = Location(spark, f"{self.root}/_commits")
         self._state = {"commit_no": 0, "tables": {}, "marks": {}}
         if latest := self._commits.last_name("*.json"):
             self._state = json.loads(self._commits.read(latest))
@@ -87,19 +106,19 @@ class Warehouse:
 
     def folders(self, name: str) -> list[str]:
         """The folders that make up a table now. Its other folders can be expired."""
-        return [f"{self._home(name)}/{folder}" for folder in self._entry(name)["folders"]]
+        return [f"{self._home(name)}/{folder}" for folder in self._table(name).sizes]
 
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """A table as last published. If there is none yet, an empty one shaped as ``like``."""
         if like is not None and not self.has(name):
             return empty_table(self.spark, like.schema)
-        entry = self._entry(name)
-        schema = StructType.fromJson(entry["schema"])
-        rows = self._scan(name, schema, entry["folders"])
-        if entry["merges"]:
-            merged = self._scan(name, schema, entry["merges"])
-            last_merge = merged.groupBy(*entry["key"]).agg(F.expr("max(commit_no) AS merge_no"))
-            rows = lookup(rows, last_merge, entry["key"], "left").where(
+        table = self._table(name)
+        schema = StructType.fromJson(table.schema)
+        rows = self._scan(name, schema, table.sizes)
+        if table.merges:
+            merged = self._scan(name, schema, table.merges)
+            last_merge = aggregate(merged, table.key, "max(commit_no) AS merge_no")
+            rows = lookup(rows, last_merge, table.key, "left").where(
                 "commit_no >= coalesce(merge_no, 0) AND is_removal IS NOT TRUE"
             )
         return rows.to(schema)
@@ -111,6 +130,8 @@ class Warehouse:
 
     def publish(self, changes: Mapping[str, Change], marks: Marks | None = None) -> None:
         """Write changes to several tables and make them visible at once, along with ``marks``."""
+        if not changes and not marks:
+            return
         before = self._latest()
         commit_no = before["commit_no"] + 1
         folder = f"commit_no={commit_no}/attempt={uuid.uuid4().hex}"
@@ -127,33 +148,23 @@ class Warehouse:
 
     def _write(self, name: str, change: Change, folder: str) -> dict:
         """Write one change to ``folder`` and describe the table as it will be."""
-        if isinstance(change, DataFrame):
-            rows, entry = change, None
-        elif not self.has(name):
-            rows, entry = change.rows, None
-        else:
-            rows, entry = self._extend(name, change, folder)
-        rows.write.parquet(f"{self._home(name)}/{folder}")
-        schema = rows.schema.toNullable().jsonValue()
-        return entry or {"schema": schema, "folders": [folder], "merges": [], "key": []}
-
-    def _extend(
-        self, name: str, change: Append | Merge, folder: str
-    ) -> tuple[DataFrame, dict | None]:
-        """The rows to write for a change to a stored table, and its entry unless it starts anew."""
-        stored = self._entry(name)
-        columns = {field.name: field.dataType for field in StructType.fromJson(stored["schema"])}
-        if columns != {field.name: field.dataType for field in change.rows.schema.toNullable()}:
+        table = self._table(name) if self.has(name) else None
+        if isinstance(change, Merge) and table and table.needs_rewrite(change.key):
+            change = change.applied_to(self.read(name))
+        rows = change if isinstance(change, DataFrame) else change.rows
+        if isinstance(change, DataFrame) or table is None:
+            change, table = Append(rows), _Table(rows.schema.toNullable().jsonValue())
+        elif _column_types(rows.schema) != _column_types(StructType.fromJson(table.schema)):
             raise ValueError(f"The new rows don't have the columns and types of {name}")
-        entry = {**stored, "folders": [*stored["folders"], folder]}
-        if isinstance(change, Append):
-            return change.rows, entry
-        key = list(change.key)
-        if len(stored["merges"]) >= MERGES_BEFORE_REWRITE or stored["key"] not in ([], key):
-            return change.applied_to(self.read(name)), None
-        return change.marked_rows(), {**entry, "merges": [*stored["merges"], folder], "key": key}
-
-    def _scan(self, name: str, schema: StructType, folders: list[str]) -> DataFrame:
+
+        path = f"{self._home(name)}/{folder}"
+        (change.marked_rows() if isinstance(change, Merge) else rows).write.parquet(path)
+        table = replace(table, sizes={**table.sizes, folder: Location(self.spark, path).size()})
+        if isinstance(change, Merge):
+            table = replace(table, merges=[*table.merges, folder], key=list(change.key))
+        return asdict(table)
+
+    def _scan(self, name: str, schema: StructType, folders: Iterable[str]) -> DataFrame:
         columns = f"{schema.toDDL()}, is_removal boolean, commit_no bigint, attempt string"
         reader = self.spark.read.schema(columns).option("basePath", self._home(name))
         return reader.parquet(*(f"{self._home(name)}/{folder}" for folder in folders))
@@ -164,11 +175,11 @@ class Warehouse:
             state = self._state = json.loads(self._commits.read(following))
         return state
 
-    def _entry(self, name: str) -> dict:
+    def _table(self, name: str) -> _Table:
         entry = self._latest()["tables"].get(_qualified(name))
         if entry is None:
             raise LookupError(f"No table {name} has been published in {self.root}")
-        return entry
+        return _Table(**entry)
 
     def _home(self, name: str) -> str:
         return f"{self.root}/{_qualified(name).replace('.', '/')}"
@@ -180,6 +191,10 @@ def _qualified(name: str) -> str:
     return f"{layer.strip() or DEFAULT_LAYER}.{table}"
 
 
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in schema}
+
+
 def _commit_file(commit_no: int) -> str:
     return f"{commit_no:012d}.json"
 

@@ -18,10 +18,10 @@ from kinfold.operators import (
     survivorship,
 )
 from kinfold.operators.incremental import HAS_MOVED
-from kinfold.operators.joins import aggregate, last_rows, lookup, stacked
+from kinfold.operators.joins import aggregate, broadcast_if_small, last_rows, lookup, stacked
 from kinfold.operators.staging import HAS_ID, LACKS_ID
 from kinfold.plans.schedule import utc_now
-from kinfold.scratch import materialize, stash
+from kinfold.scratch import materialize
 from kinfold.settings import STANDARD, Settings
 from kinfold.sources.systems import LOADER_COLUMNS
 from kinfold.sources.warehouse import Append, Change, Merge, Warehouse
@@ -135,13 +135,13 @@ def stream_suspect_queue(
         records = batch.where("record IS NOT NULL").selectExpr("record.*")
         reviews = batch.where("review IS NOT NULL").selectExpr("review.*")
         current = warehouse.read(latest, like=records)
-        changed = Merge(stash(staging.superseding_versions(records, current)), KEY)
+        changed = Merge(materialize(staging.superseding_versions(records, current)), KEY)
         reviewed_keys = reviews.selectExpr(*RIGHT_KEY)
-        touched = stash(changed.rows.selectExpr(*KEY).union(reviewed_keys).distinct())
+        touched = broadcast_if_small(changed.rows.selectExpr(*KEY).union(reviewed_keys).distinct())
 
         verdicts = warehouse.read(standing, like=reviews)
         rivals = reviews.unionByName(verdicts.join(reviews, PAIR, "semi"))
-        judged = Merge(stash(last_rows(rivals, PAIR, stewardship.REVIEW_ORDER)), PAIR)
+        judged = Merge(materialize(last_rows(rivals, PAIR, stewardship.REVIEW_ORDER)), PAIR)
 
         items = incremental.suspects_of(touched, changed.applied_to(current), settings)
         queue = stewardship.review_suspects(items, judged.applied_to(verdicts))

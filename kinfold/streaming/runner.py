@@ -1,27 +1,31 @@
 """Reading input tables as streams, and applying each batch to the warehouse exactly once."""
 
 import math
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.operators.staging import union_sources
-from kinfold.scratch import stash
+from kinfold.scratch import materialize
 from kinfold.session import in_parallel
+from kinfold.sources.filesystem import Location
 from kinfold.sources.inputs import SCHEMAS, empty_table, read_table, table_path
 from kinfold.sources.systems import SourceSystem
 from kinfold.sources.warehouse import Change, Warehouse
 
+_PIECE_BYTES = 2 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream takes in its input.
 
     Attributes:
-        batches: Into about how many batches the files present at the start are divided.
-        poll_every: An interval such as ``"1 minute"``, at which to keep looking for new files.
-            Without it, the stream stops once it has caught up.
+        batches: In about how many batches to catch up with the waiting files, before stopping.
+        poll_every: An interval such as ``"1 minute"``. If given, the stream doesn't stop, and
+            takes all new files at that interval.
     """
 
     batches: int = 3
@@ -60,32 +64,34 @@ class StreamJob:
         dealt into several files once, and those are read instead.
         """
         spark, warehouse = self.warehouse.spark, self.warehouse
-        stored = in_parallel(
-            spark, lambda table: read_table(spark, self.input_dir, table, schemas[table]), schemas
+        paths = {table: table_path(self.input_dir, table) for table in schemas}
+
+        def checked(table: str) -> tuple[str, DataFrame]:
+            return table, read_table(spark, self.input_dir, table, schemas[table])
+
+        stored = dict(in_parallel(spark, checked, schemas))
+        copies = {t: f"replay.{t}" for t, path in paths.items() if Location(spark, path).is_file()}
+        warehouse.publish(
+            {
+                copy: stored[table].repartition(self._pieces(paths[table]))
+                for table, copy in copies.items()
+                if not warehouse.has(copy)
+            }
         )
-        single_files = {
-            table: rows
-            for table, rows in zip(schemas, stored, strict=True)
-            if any(file.endswith(table_path("", table)) for file in rows.inputFiles())
-        }
-        deals = {
-            f"replay.{table}": rows.repartition(self.pace.batches * rows.rdd.getNumPartitions())
-            for table, rows in single_files.items()
-            if not warehouse.has(f"replay.{table}")
-        }
-        if deals:
-            warehouse.publish(deals)
-
-        def watch(table: str) -> DataFrame:
-            folder = table_path(self.input_dir, table)
-            if table in single_files:
-                [folder] = warehouse.folders(f"replay.{table}")
-            files = len(spark.read.schema(schemas[table]).parquet(folder).inputFiles())
-            reader = spark.readStream.schema(schemas[table])
-            per_batch = max(math.ceil(files / self.pace.batches), 1)
-            return reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
-
-        return [watch(table) for table in schemas]
+        paths |= {table: warehouse.folders(copy)[0] for table, copy in copies.items()}
+        return [self._watch(paths[table], schema) for table, schema in schemas.items()]
+
+    def _pieces(self, file: str) -> int:
+        size = Location(self.warehouse.spark, file).size()
+        return self.pace.batches * math.ceil(size / (self.pace.batches * _PIECE_BYTES))
+
+    def _watch(self, folder: str, schema: str) -> DataFrame:
+        spark = self.warehouse.spark
+        reader = spark.readStream.schema(schema)
+        waiting = Location(spark, folder).count("*.parquet")
+        if waiting and not self.pace.poll_every:
+            reader = reader.option("maxFilesPerTrigger", math.ceil(waiting / self.pace.batches))
+        return reader.parquet(folder)
 
     def run(
         self,
@@ -102,7 +108,7 @@ class StreamJob:
 
         def apply(batch: DataFrame, batch_no: int) -> None:
             # Even a repeated batch must be read, for the stream's own state to advance.
-            rows = stash(batch, warehouse.spark)
+            rows = _in_session(materialize(batch), warehouse.spark)
             applied = warehouse.mark(mark)
             if applied is None or batch_no > applied:
                 warehouse.publish(changes(rows), {mark: batch_no})
@@ -118,3 +124,12 @@ class StreamJob:
         )
         if warehouse.mark(mark) is None:
             warehouse.publish(changes(empty_table(warehouse.spark, stream.schema)))
+
+
+def _in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    """Hand a batch to the main session, since a stream's own may have adaptive execution off."""
+    name = f"batch_{uuid.uuid4().hex}"
+    batch.createGlobalTempView(name)
+    rows = spark.table(f"global_temp.{name}")
+    spark.catalog.dropGlobalTempView(name)
+    return rows

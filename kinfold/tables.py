@@ -28,6 +28,7 @@ SUSPECT_QUEUE = "marts.suspect_queue"
 REVIEW_QUEUE = "marts.review_queue"
 OPEN_SUSPECTS = "marts.open_suspects"
 STABLE_IDENTITY = "marts.stable_identity"
+ID_REDIRECTS = "marts.id_redirects"
 REPAIRED_CROSSWALK = "marts.repaired_crosswalk"
 
 RECONCILIATION = "audit.reconcile_build"

@@ -84,6 +84,8 @@ _REQUESTS = [
     request(900_010, "DETACH", "CRM:chain02"),
     request(900_011, "DETACH", "CRM:office0"),
     request(900_012, "DETACH", "WEB:office0"),
+    request(900_013, "MERGE", "CRM:chain02", "CRM:marker"),
+    request(900_014, "MERGE", "CRM:office0", "ERP:marker", made="06-02"),
 ]
 
 _HEADER = "customer_id,name,email,phone,country,status,source_updated_ts"

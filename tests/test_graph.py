@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from kinfold.operators.graph import components
+from kinfold.operators.graph import components, dispatch
 from kinfold.operators.graph.bridges import bridges
 from kinfold.operators.graph.components import NotConvergedError, connected_components
 from kinfold.operators.graph.constraints import constrained_clusters
@@ -55,7 +55,7 @@ class Graph:
 @pytest.fixture(params=["in tasks", "mostly with joins"])
 def either_way(request, monkeypatch):
     if request.param != "in tasks":
-        monkeypatch.setattr(components, "MAX_TASK_COMPONENT", 5)
+        monkeypatch.setattr(dispatch, "MAX_TASK_COMPONENT", 5)
 
 
 @pytest.mark.parametrize("hops", [1, 4])

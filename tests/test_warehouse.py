@@ -13,7 +13,7 @@ from kinfold.settings import STANDARD
 from kinfold.sources import configuration
 from kinfold.sources import warehouse as warehouse_module
 from kinfold.sources.configuration import ConfigurationError
-from kinfold.sources.filesystem import Folder
+from kinfold.sources.filesystem import Location
 from kinfold.sources.warehouse import Append, Merge, Warehouse
 from tests.support import frame, rows_of
 
@@ -82,7 +82,7 @@ def test_rows_of_another_shape_are_not_appended(warehouse, pairs):
 
 
 def test_a_second_writer_cannot_take_the_same_commit(spark, tmp_path):
-    folder = Folder(spark, str(tmp_path))
+    folder = Location(spark, str(tmp_path))
     folder.create("1.json", "mine")
     with pytest.raises(FileExistsError):
         folder.create("1.json", "theirs")
