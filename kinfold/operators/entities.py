@@ -77,7 +77,8 @@ def with_entities_by_value(
         "min(source_system) < max(source_system) AS spans_systems",
         "count(*) AS holders",
     ).where(f"spans_systems AND ifnull(holders <= {literal(max_holders)}, true)")
-    return with_golden_id(lookup(holders, groups, ["shared_value"], "left"), current.columns, settings)
+    labelled = lookup(holders, groups, ["shared_value"], "left")
+    return with_golden_id(labelled, current.columns, settings)
 
 
 def with_entity_size(assignments: DataFrame) -> DataFrame:

@@ -9,10 +9,14 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
+from kinfold.model import MATCH_RULES
+from kinfold.operators import scoring
 from kinfold.operators.graph.links import per_system
 from kinfold.operators.joins import aggregate
+from kinfold.operators.pair_counts import agreement_counts
 from kinfold.operators.scoring import FLAGS
 from kinfold.operators.survivorship import CONTEST, attribute_candidates, survivor_rank
+from kinfold.scratch import materialize
 from kinfold.settings import Settings
 from kinfold.sources.inputs import constant_table
 
@@ -21,14 +25,21 @@ _START_PRIOR = 0.5
 _START_CHANCES = (0.9, 0.1)
 
 
-def match_weights(matches: DataFrame, iterations: int = 20) -> DataFrame:
-    """Fit the Fellegi-Sunter model to agreement flags by expectation maximisation.
+def match_patterns(current: DataFrame, settings: Settings) -> DataFrame:
+    """The number of normalised matches among current records with each combination of flags."""
+    members = scoring.agreement_blocks(materialize(scoring.normalized_values(current)), MATCH_RULES)
+    counts = agreement_counts(members, scoring.NORMALIZED_FLAGS, settings.systems)
+    decided = scoring.match_rule(counts).where("match_rule = candidate_rule")
+    return aggregate(decided, FLAGS, "sum(pairs) AS pairs")
+
+
+def match_weights(patterns: DataFrame, iterations: int = 20) -> DataFrame:
+    """Fit the Fellegi-Sunter model to ``match_patterns`` by expectation maximisation.
 
     Flags are independent within the match and the non-match class, and a null flag is left out.
     Every estimate is smoothed by one added case on each side.
     """
-    patterns = aggregate(matches, FLAGS, "count(*) AS pairs").collect()
-    counts = np.array(sorted(patterns, key=str), dtype=float).reshape(-1, len(FLAGS) + 1)
+    counts = np.array(sorted(patterns.collect(), key=str), dtype=float).reshape(-1, len(FLAGS) + 1)
     agrees, differs, pairs = counts[:, :-1] == 1, counts[:, :-1] == 0, counts[:, -1]
     compared = agrees | differs
 
@@ -46,7 +57,7 @@ def match_weights(matches: DataFrame, iterations: int = 20) -> DataFrame:
     ]
     schema = """field_name string, compared_pairs bigint, match_prior double,
         m_probability double, u_probability double, agree_weight double"""
-    return constant_table(matches.sparkSession, rows, schema)
+    return constant_table(patterns.sparkSession, rows, schema)
 
 
 def source_trust(

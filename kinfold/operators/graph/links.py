@@ -106,9 +106,10 @@ def with_lowest_nodes(
     return lookup(links, groups.where("array_min(lowest) < array_max(lowest)"), group)
 
 
-def graph_edges(links: DataFrame, systems: Sequence[str]) -> DataFrame:
+def graph_edges(links: DataFrame, systems: Sequence[str], *carry: str) -> DataFrame:
     """Edges that connect what the link groups connect: each node to the lowest of its group."""
-    return with_lowest_nodes(links, systems).selectExpr("node", "array_min(lowest) AS neighbour")
+    linking = with_lowest_nodes(links, systems)
+    return linking.selectExpr("node", "array_min(lowest) AS neighbour", *carry)
 
 
 def propagate_labels(

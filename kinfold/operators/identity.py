@@ -104,7 +104,7 @@ def crosswalk_repairs(
 
 
 def _main_heirs(old_links: DataFrame, keys: DataFrame, *entity: str) -> DataFrame:
-    """For each old golden id, the ``entity`` that has most of its keys, and how many are ``shared``."""
+    """For each old golden id, the ``entity`` with most of its keys, and the number ``shared``."""
     overlap = aggregate(lookup(old_links, keys, KEY), ["golden_id", *entity], "count(*) AS shared")
     return first_rows(overlap, ["golden_id"], ["-shared", *entity])
 

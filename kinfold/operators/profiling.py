@@ -163,7 +163,7 @@ def late_arrivals(staged: DataFrame) -> DataFrame:
     dated = staged.where(staging.HAS_ID).selectExpr(*shown, "row_hash")
     rows = materialize(dated).where("source_updated_ts IS NOT NULL")
     load, day = [*KEY, "ingestion_ts"], [*KEY, "day"]
-    loads = aggregate(rows, [*load, "date(ingestion_ts) AS day"], "max(source_updated_ts) AS newest")
+    loads = aggregate(rows, load, "date(ingestion_ts) AS day", "max(source_updated_ts) AS newest")
 
     def newest_before(group: Sequence[str], order: str) -> str:
         earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

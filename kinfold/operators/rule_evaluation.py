@@ -1,9 +1,10 @@
 """Judging blocking and match rules: what they save, what they find, and how often they are right.
 
-The input is ``scoring.distinct_versions``. Pairs that only an email joins are counted, not listed.
+The input is ``scoring.distinct_versions``. Pairs that share an email or a phone are counted
+rather than listed wherever the result allows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -13,8 +14,10 @@ from kinfold.model import (
     AUTO_MATCH,
     EMAIL_EXACT,
     MATCH_RULES,
+    MATCH_STATUSES,
     NO_RULE,
     PAIR,
+    PHONE_EXACT,
     SUSPECT,
     SYSTEM_PAIR,
 )
@@ -39,38 +42,44 @@ def _has_any(rules: Sequence[str]) -> str:
     return f"arrays_overlap(rules, array({literals(rules)}))" if rules else "false"
 
 
-def _weakly_matched(versions: DataFrame, members: DataFrame, systems: Sequence[str]) -> DataFrame:
-    """The pairs with a row that phone or name decides, with the ``rules`` of all their rows."""
-    weak = scoring.matches_decided_by(versions, MATCH_RULES[1:], systems)
-    weak = materialize(weak.selectExpr(*PAIR, "match_rule").distinct())
-    emails = members.where(f"candidate_rule = '{EMAIL_EXACT}'")
-    strong = blocking.shared_blocks(weak, emails).selectExpr(*PAIR, "candidate_rule AS match_rule")
-    return aggregate(weak.union(strong), PAIR, _RULE_LIST)
+def _listed_pairs(
+    versions: DataFrame, members: DataFrame, counted: Sequence[str], systems: Sequence[str]
+) -> DataFrame:
+    """The pairs with a row that a rule outside ``counted`` decides, with all their ``rules``."""
+    others = [rule for rule in MATCH_RULES if rule not in counted]
+    decided = scoring.matches_decided_by(versions, others, systems)
+    decided = materialize(decided.selectExpr(*PAIR, "match_rule").distinct())
+    shared = blocking.shared_blocks(decided, _of_rules(members, counted))
+    return aggregate(decided.union(shared.selectExpr(*PAIR, "candidate_rule")), PAIR, _RULE_LIST)
+
+
+def _of_rules(members: DataFrame, rules: Sequence[str]) -> DataFrame:
+    return members.where(f"candidate_rule IN ({literals(rules)})")
 
 
 def _census(
-    versions: DataFrame, members: DataFrame, systems: Sequence[str]
+    versions: DataFrame, members: DataFrame, counted: Sequence[str], systems: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Count the candidate pairs by their systems and by the set of ``rules`` that decide their rows.
+    """Count the candidate pairs by their systems and their set of ``rules``.
 
-    All pairs are first counted as if only email could decide them. The weakly matched ones are
-    then moved to their true set of rules. Returns rows whose ``pairs`` add up to the counts, and
-    the weakly matched pairs.
+    A pair has a ``counted`` rule if it shares one of its blocks, and any other rule if that decides
+    one of its rows. All pairs are first counted under the former alone; those with one of the
+    latter are listed and moved. Returns rows whose ``pairs`` add up, and the listed pairs.
     """
-    weak, counted = together(
+    listed, totals = together(
         versions.sparkSession,
-        lambda: materialize(_weakly_matched(versions, members, systems)),
+        lambda: materialize(_listed_pairs(versions, members, counted, systems)),
         lambda: materialize(distinct_pair_counts(members, systems)),
     )
-    email_only = f"array_intersect(rules, array('{EMAIL_EXACT}'))"
-    moves = weak.selectExpr(*SYSTEM_PAIR, f"stack(2, rules, 1L, {email_only}, -1L)")
-    return counted.selectExpr(*SYSTEM_PAIR, f"{email_only} AS rules", "pairs").union(moves), weak
+    counted_only = f"array_intersect(rules, array({literals(counted)}))"
+    moves = listed.selectExpr(*SYSTEM_PAIR, f"stack(2, rules, 1L, {counted_only}, -1L)")
+    return totals.selectExpr(*SYSTEM_PAIR, f"{counted_only} AS rules", "pairs").union(moves), listed
 
 
 def rule_precision(versions: DataFrame, verdicts: DataFrame, systems: Sequence[str]) -> DataFrame:
     """Candidate pairs and stewards' verdicts by pair of systems and strongest deciding rule."""
     members = materialize(scoring.version_blocks(versions))
-    census, _ = _census(versions, members, systems)
+    census, _ = _census(versions, members, [EMAIL_EXACT, PHONE_EXACT], systems)
     decided = verdicts.where(f"{stewardship.APPROVED} OR {stewardship.REJECTED}")
     judged = [*PAIR, "decision"]
     candidates = blocking.shared_blocks(decided.selectExpr(*judged), members)
@@ -112,7 +121,9 @@ def blocking_recall(versions: DataFrame, verdicts: DataFrame, systems: Sequence[
         for name, rules in covered.items()
     )
     totals = facts.selectExpr(
-        "max(possible) AS possible", "count(approved) AS approved_pairs", f"array({per_rule}) AS per_rule"
+        "max(possible) AS possible",
+        "count(approved) AS approved_pairs",
+        f"array({per_rule}) AS per_rule",
     )
     return totals.selectExpr("*", "inline(per_rule)").selectExpr(
         "candidate_rule",
@@ -124,6 +135,21 @@ def blocking_recall(versions: DataFrame, verdicts: DataFrame, systems: Sequence[
     )
 
 
+def _countable_rules(trials: Iterable[Settings]) -> list[str]:
+    """The rules for which sharing a block tells enough.
+
+    Rows with one phone are decided by phone or by email. Which of the two matters only in a trial
+    that grades phones above emails.
+    """
+
+    def place(trial: Settings, rule: str) -> int:
+        return MATCH_STATUSES.index(trial.status_of(rule))
+
+    if any(place(trial, PHONE_EXACT) < place(trial, EMAIL_EXACT) for trial in trials):
+        return [EMAIL_EXACT]
+    return [EMAIL_EXACT, PHONE_EXACT]
+
+
 def rule_set_trials(
     versions: DataFrame, trials: Mapping[str, Settings], systems: Sequence[str]
 ) -> DataFrame:
@@ -132,13 +158,14 @@ def rule_set_trials(
     Trials that merge on the same rules share one graph, and all graphs are solved in one run.
     """
     members = materialize(scoring.version_blocks(versions))
-    census, weak = _census(versions, members, systems)
+    counted = _countable_rules(trials.values())
+    census, listed = _census(versions, members, counted, systems)
     merging = {name: tuple(trial.rules_graded(AUTO_MATCH)) for name, trial in trials.items()}
     graphs = {rules: str(number) for number, rules in enumerate(sorted(set(merging.values())))}
     facts = stacked(
         [
             census,
-            _component_sizes(weak, members, graphs, systems),
+            _component_sizes(listed, _of_rules(members, counted), graphs, systems),
             record_keys(versions).selectExpr("true AS is_key"),
         ]
     )
@@ -161,16 +188,22 @@ def rule_set_trials(
 
 
 def _component_sizes(
-    weak: DataFrame, members: DataFrame, graphs: Mapping[Sequence[str], str], systems: Sequence[str]
+    listed: DataFrame,
+    members: DataFrame,
+    graphs: Mapping[Sequence[str], str],
+    systems: Sequence[str],
 ) -> DataFrame:
     """The ``size`` of each component of several keys in each ``graph`` of merging rules."""
-    emails = members.where(f"candidate_rule = '{EMAIL_EXACT}'").selectExpr(
-        "candidate_key AS link_group", "source_system", f"{node_id()} AS node"
+    links = members.selectExpr(
+        "concat(candidate_rule, candidate_key) AS link_group",
+        "source_system",
+        f"{node_id()} AS node",
+        "array(candidate_rule) AS rules",
     )
-    email_edges = graph_edges(emails, systems).selectExpr("*", f"array('{EMAIL_EXACT}') AS rules")
     homes = ", ".join(f"if({_has_any(rules)}, '{graph}', NULL)" for rules, graph in graphs.items())
     edges = (
-        email_edges.union(pair_edges(weak, "rules"))
+        graph_edges(links, systems, "rules")
+        .union(pair_edges(listed, "rules"))
         .selectExpr("*", f"explode(CAST(array({homes}) AS ARRAY<STRING>)) AS graph")
         .where("graph IS NOT NULL")
         .selectExpr(*(f"concat(graph, '/', {end}) AS {end}" for end in ("node", "neighbour")))

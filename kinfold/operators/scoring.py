@@ -31,6 +31,15 @@ ENGINE_VERSION = "v1"
 RULE_FLAGS = ["email_match", "phone_match", "name_match", "dob_match"]
 FLAGS = [*RULE_FLAGS, "address_match"]
 
+# The column of ``normalized_values`` behind each flag.
+NORMALIZED_FLAGS = {
+    "email_match": "email_key",
+    "phone_match": "phone_key",
+    "name_match": "name",
+    "dob_match": "born",
+    "address_match": "address_key",
+}
+
 _RULE_TESTS = {
     EMAIL_EXACT: "email_match",
     PHONE_EXACT: "phone_match",
@@ -86,7 +95,7 @@ def match_evidence(pairs: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def deciding_rules(pairs: DataFrame, versions: DataFrame) -> DataFrame:
-    """Each pair once per combination of its keys' ``distinct_versions``, with its ``match_rule``."""
+    """The ``match_rule`` of each pair for every combination of its keys' versions."""
     return match_rule(with_pair_columns(pairs, versions).selectExpr(*pairs.columns, *_EVIDENCE))
 
 
@@ -227,10 +236,9 @@ def match_normalized(values: DataFrame, settings: Settings) -> DataFrame:
     A flag is null unless both records have a usable value. The values are read several times.
     """
     members = agreement_blocks(values, MATCH_RULES)
-    compared = zip(FLAGS, ["email_key", "phone_key", "name", "born", "address_key"], strict=True)
     evidence = blocking.cross_source_pairs(members, members, settings.systems).selectExpr(
         *PAIR,
-        *(f"left_{value} = right_{value} AS {flag}" for flag, value in compared),
+        *(f"left_{value} = right_{value} AS {flag}" for flag, value in NORMALIZED_FLAGS.items()),
         "candidate_rule",
     )
     decided = match_rule(evidence).where("match_rule = candidate_rule")

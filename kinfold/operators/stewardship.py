@@ -248,6 +248,7 @@ def corrected_labels(
         verdicts.where(APPROVED).selectExpr(*PAIR, "decided_ts")
     )
     known = with_pair_columns(manual, materialize(keys.join(detachments, KEY, "left")))
-    standing = known.where("ifnull(linked_ts > greatest(left_detached_ts, right_detached_ts), true)")
+    last_detached = "greatest(left_detached_ts, right_detached_ts)"
+    standing = known.where(f"ifnull(linked_ts > {last_detached}, true)")
     automatic = lookup(links, detachments.selectExpr(f"{node_id()} AS node"), ["node"], "anti")
     return reviewed_labels(automatic, standing, verdicts, settings)

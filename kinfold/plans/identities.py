@@ -21,7 +21,9 @@ from kinfold.sources.warehouse import Merge, Warehouse
 ERP_NUMBER_DIGITS = 10
 
 
-def crosswalk_lookup(spark: SparkSession, input_dir: str, settings: Settings = STANDARD) -> DataFrame:
+def crosswalk_lookup(
+    spark: SparkSession, input_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Translate every key into its customer's id in each of the other systems."""
     return identity.ids_in_other_systems(Build.read(spark, input_dir, settings).members, settings)
 

@@ -10,7 +10,6 @@ from kinfold.model import PAIR
 from kinfold.operators import estimation, learning, scoring
 from kinfold.operators.learning import TRAIN, MatchModel
 from kinfold.plans.build import Build
-from kinfold.plans.matching import normalized_matches
 from kinfold.plans.schedule import LAST_QUARTER
 from kinfold.plans.stewardship import read_verdicts
 from kinfold.scratch import materialize
@@ -76,7 +75,8 @@ def unsupervised_match_weights(
     spark: SparkSession, input_dir: str, settings: Settings = STANDARD
 ) -> DataFrame:
     """Estimate without labels how much agreement on each attribute should weigh in a score."""
-    return estimation.match_weights(normalized_matches(spark, input_dir, settings))
+    current = Build.read(spark, input_dir, settings).current
+    return estimation.match_weights(estimation.match_patterns(current, settings))
 
 
 def source_trust(

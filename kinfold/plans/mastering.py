@@ -48,7 +48,9 @@ VIEWS = {
 MAX_EMAIL_HOLDERS = 20
 
 
-def stage_customers(spark: SparkSession, input_dir: str, settings: Settings = STANDARD) -> DataFrame:
+def stage_customers(
+    spark: SparkSession, input_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Map every raw row to the canonical customer shape and stack the sources.
 
     Each source becomes the view ``staging_<source>``, and their union ``staging_customers``.
@@ -102,7 +104,9 @@ def master_customers(
     return warehouse.read(tables.GOLDEN)
 
 
-def assign_entities(spark: SparkSession, input_dir: str, settings: Settings = STANDARD) -> DataFrame:
+def assign_entities(
+    spark: SparkSession, input_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Group automatically matched keys into entities, each with a repeatable golden id."""
     return Build.read(spark, input_dir, settings).assignments
 

@@ -89,7 +89,9 @@ def fuzzy_name_matches(
     return graded.selectExpr(*_CRM_AND_ERP_IDS, "edit_distance", "name_score", "match_status")
 
 
-def approx_similar_records(spark: SparkSession, input_dir: str, threshold: float = 0.7) -> DataFrame:
+def approx_similar_records(
+    spark: SparkSession, input_dir: str, threshold: float = 0.7
+) -> DataFrame:
     """Find CRM and ERP records with nearly the same name and address, without any exact key."""
     current = Build.read(spark, input_dir, _WITH_ADDRESSES).current
     addressed = current.where("name_norm != '' AND address_line_1 != ''")
@@ -155,7 +157,9 @@ def match_against_block_store(
     return candidates
 
 
-def rule_set_trials(spark: SparkSession, input_dir: str, settings: Settings = STANDARD) -> DataFrame:
+def rule_set_trials(
+    spark: SparkSession, input_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Show what each proposed set of thresholds would do to decisions and entities."""
     proposed = rule_sets(read_table(spark, input_dir, "match_rule_sets"))
     trials = {name: replace(settings, thresholds=rules) for name, rules in proposed.items()}
@@ -163,7 +167,9 @@ def rule_set_trials(spark: SparkSession, input_dir: str, settings: Settings = ST
     return rule_evaluation.rule_set_trials(versions, trials, settings.systems)
 
 
-def blocking_recall(spark: SparkSession, input_dir: str, settings: Settings = STANDARD) -> DataFrame:
+def blocking_recall(
+    spark: SparkSession, input_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Show how many comparisons each blocking rule saves and how many approved pairs it finds."""
     versions = Build.read(spark, input_dir, settings).versions
     verdicts = read_verdicts(spark, input_dir)

@@ -30,7 +30,9 @@ def round_limit_check(
     return entities.link_limit_check(build.nodes, build.links, settings)
 
 
-def match_paths(spark: SparkSession, input_dir: str, settings: Settings = PHONE_MERGES) -> DataFrame:
+def match_paths(
+    spark: SparkSession, input_dir: str, settings: Settings = PHONE_MERGES
+) -> DataFrame:
     """Explain transitive matches by each key's next step on a shortest chain to its anchor."""
     build = Build.read(spark, input_dir, settings)
     return entities.match_paths(build.nodes, build.links, settings).drop("node")
@@ -41,7 +43,9 @@ def weak_links(spark: SparkSession, input_dir: str, settings: Settings = PHONE_M
     return entities.weak_links(Build.read(spark, input_dir, settings).links, settings)
 
 
-def entity_cohesion(spark: SparkSession, input_dir: str, settings: Settings = STANDARD) -> DataFrame:
+def entity_cohesion(
+    spark: SparkSession, input_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
     """Measure how tightly each entity is linked and whether it looks like several people."""
     build = Build.read(spark, input_dir, settings)
     members = entities.with_entities(build.current, build.labels, settings)

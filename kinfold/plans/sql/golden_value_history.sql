@@ -5,7 +5,8 @@ stretches AS (
               - row_number() OVER (PARTITION BY card ORDER BY run_ts) AS stretch
     FROM runs)
 SELECT unnest(card),
-       (row_number() OVER (PARTITION BY card.golden_id ORDER BY min(run_ts)))::INT AS golden_version,
+       (row_number() OVER (PARTITION BY card.golden_id ORDER BY min(run_ts)))::INT
+           AS golden_version,
        min(run_ts) AS valid_from,
        nullif(max(run_ts), TIMESTAMP '2025-01-01') + INTERVAL 3 MONTH AS valid_to
 FROM stretches

@@ -1,8 +1,8 @@
 WITH trials AS (SELECT DISTINCT rule_version FROM match_rule_sets),
 graded AS (
     SELECT trials.rule_version, left_node, right_node,
-           min(CASE WHEN weight >= auto_match_min THEN 1 WHEN weight >= suspect_min THEN 2 ELSE 3 END)
-               AS grade
+           min(CASE WHEN weight >= auto_match_min THEN 1
+                    WHEN weight >= suspect_min THEN 2 ELSE 3 END) AS grade
     FROM trials CROSS JOIN $scored_nodes
     LEFT JOIN match_rule_sets rules
       ON rules.rule_version = trials.rule_version AND rule_name = match_rule

@@ -1,8 +1,8 @@
 -- Every pair that approx_similar_records should find, with its exact similarity.
 WITH texts AS (
     SELECT source_system, source_record_id AS id,
-           regexp_replace(lower(concat(full_name, address_line_1, postal_code)), '[^a-z0-9]', '', 'g')
-               AS text
+           regexp_replace(lower(concat(full_name, address_line_1, postal_code)),
+                          '[^a-z0-9]', '', 'g') AS text
     FROM $current_records
     WHERE name_norm <> '' AND address_line_1 <> ''),
 trigrams AS (

@@ -2,7 +2,8 @@ WITH cells AS (
     FROM (SELECT 'legacy_identity' AS table_name, * FROM legacy_identity
           UNION ALL BY NAME SELECT 'legacy_crosswalk' AS table_name, * FROM legacy_crosswalk
           UNION ALL BY NAME SELECT 'legacy_golden' AS table_name, * FROM legacy_golden)
-    UNPIVOT INCLUDE NULLS (bad_value FOR column_name IN (golden_id, source_system, source_record_id))
+    UNPIVOT INCLUDE NULLS (
+        bad_value FOR column_name IN (golden_id, source_system, source_record_id))
     WHERE table_name <> 'legacy_golden' OR column_name = 'golden_id')
 SELECT table_name, column_name,
        CASE WHEN bad_value IS NULL THEN 'not_null'

@@ -38,7 +38,10 @@ def upsert_current_records(warehouse: Warehouse, batch: DataFrame) -> None:
 
 
 def current_records(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = STANDARD
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = STANDARD,
 ) -> DataFrame:
     """Keep the latest version of each key, applying the raw rows one load quarter at a time.
 

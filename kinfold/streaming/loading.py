@@ -60,7 +60,8 @@ def stream_landed_files(
         report = (
             aggregate(tallies.union(earlier), ["file_id"], *sums)
             .join(outcomes, "file_id", "left")
-            .selectExpr("file_id", "source_system", "ifnull(outcome, 'UNREGISTERED') AS outcome", *counts)
+            .selectExpr(*outcomes.columns, *counts)
+            .fillna({"outcome": "UNREGISTERED"})
         )
         return {
             **{tables.raw(s): Append(ingestion.raw_rows(parsed, s, now)) for s in sources},
@@ -88,12 +89,13 @@ def stream_load_metrics(
     """
     warehouse = Warehouse(spark, output_dir)
     day = ["source_system", "window_start"]
+    lag = seconds_between("source_updated_ts", "ingestion_ts")
     counts = {
         "row_count": "count(*)",
         "file_count": "1L",
         "missing_ids": f"count_if({LACKS_ID})",
         "undated_rows": "count_if(source_updated_ts IS NULL)",
-        "late_rows": f"count_if(ingestion_ts - source_updated_ts > INTERVAL {late_after_hours} HOURS)",
+        "late_rows": f"count_if({lag} > {late_after_hours * _SECONDS_PER_HOUR})",
     }
 
     def changes(updated_files: DataFrame) -> dict[str, Change]:
@@ -132,11 +134,10 @@ def stream_silent_sources(
     limit = silent_after_hours * _SECONDS_PER_HOUR
 
     def changes(periods: DataFrame) -> dict[str, Change]:
-        # Each period is the end of the silence before it; the latest load of all ends the rest.
+        # A gap lasts until the source's next load, or else until the latest load of any source.
+        next_load = "lead(first_load_ts) OVER (PARTITION BY source_system ORDER BY period)"
         latest = periods.selectExpr("max(last_load_ts)").scalar()
-        gaps = periods.withColumn("latest_ts", latest).selectExpr(
-            "*", "lead(first_load_ts) OVER (PARTITION BY source_system ORDER BY period) AS resumed_ts"
-        )
+        gaps = periods.withColumn("latest_ts", latest).selectExpr("*", f"{next_load} AS resumed_ts")
         seconds = seconds_between("last_load_ts", "coalesce(resumed_ts, latest_ts)")
         silences = gaps.where(f"{seconds} > {limit}").selectExpr(
             "source_system",

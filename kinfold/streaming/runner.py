@@ -102,7 +102,7 @@ class StreamJob:
         """Publish the ``changes`` of every batch, until the stream has caught up or is stopped.
 
         The batch number is published with its changes, so a batch that Spark delivers again after
-        a failure is recognised and not applied twice. If nothing arrives, the tables are left empty.
+        a failure is recognised and not applied twice. Without any batch, the tables are empty.
         """
         warehouse, mark = self.warehouse, f"stream.{self.name}"
 

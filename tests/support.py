@@ -89,11 +89,10 @@ def landed_file(file_id, system, lines, status="PENDING", checksum=None, receive
         "load_status": status,
         "received_ts": at(received),
     }
-    numbered = enumerate(lines, start=1)
-    return [
-        ("file_manifest", entry),
-        *(("landing_lines", {"file_id": file_id, "line_no": n, "line_text": t}) for n, t in numbered),
-    ]
+    rows = [("file_manifest", entry)]
+    for number, text in enumerate(lines, start=1):
+        rows.append(("landing_lines", {"file_id": file_id, "line_no": number, "line_text": text}))
+    return rows
 
 
 def _arrow_schema(ddl):
@@ -185,3 +184,16 @@ def lowest_connected(nodes, edges):
                 lowest[node] = start
                 unvisited += neighbours[node]
     return lowest
+
+
+def assert_lawful_clusters(cluster, links, forbidden=None):
+    """Assert that each cluster is connected and named by its lowest node.
+
+    Given ``forbidden`` pairs, also that none is in a cluster and no more clusters could be joined.
+    """
+    inner = [(a, b) for a, b in links if cluster[a] == cluster[b]]
+    assert lowest_connected(cluster, inner) == cluster
+    if forbidden is not None:
+        enemies = {frozenset(cluster.get(node, node) for node in pair) for pair in forbidden}
+        assert all(len(pair) == 2 for pair in enemies)
+        assert {frozenset([cluster[a], cluster[b]]) for a, b in set(links) - set(inner)} <= enemies

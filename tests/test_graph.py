@@ -13,7 +13,7 @@ from kinfold.operators.graph.constraints import constrained_clusters
 from kinfold.operators.graph.cuts import edges_without
 from kinfold.operators.graph.links import propagate_labels
 from kinfold.operators.graph.paths import shortest_path_tree
-from tests.support import frame, lowest_connected, rows_of
+from tests.support import assert_lawful_clusters, frame, lowest_connected, rows_of
 
 SYSTEMS = ["A", "B", "C"]
 EDGE = "node string, neighbour string"
@@ -29,7 +29,8 @@ class Graph:
         for island in range(islands):
             nodes = [f"{draw.choice(SYSTEMS)}:{island}-{number}" for number in range(10)]
             for group in range(draw.randint(1, 6)):
-                members, rank = sorted(draw.sample(nodes, draw.choice([2, 2, 3, 6]))), draw.randrange(2)
+                members = sorted(draw.sample(nodes, draw.choice([2, 2, 3, 6])))
+                rank = draw.randrange(2)
                 links = [(a, b) for a, b in combinations(members, 2) if a[0] != b[0]]
                 self.seats += [(f"{island}/{group}", rank, n[0], n) for n in members if links]
                 self.ranks |= {link: min(rank, self.ranks.get(link, rank)) for link in links}
@@ -116,7 +117,8 @@ def test_cut_links_leave_exactly_the_remaining_connections(spark, share):
 
 
 def forbidden_pairs(graph):
-    mates = [(a, b) for a, b in combinations(graph.nodes, 2) if graph.anchors[a] == graph.anchors[b]]
+    anchors = graph.anchors
+    mates = [(a, b) for a, b in combinations(graph.nodes, 2) if anchors[a] == anchors[b]]
     return [*random.Random(6).sample(mates, 25), (graph.nodes[0], "B:nobody")]
 
 
@@ -126,13 +128,7 @@ def test_constrained_clusters_are_lawful_connected_and_as_large_as_can_be(spark)
     forbidden = forbidden_pairs(graph)
     found = constrained_clusters(graph.frame(spark), frame(spark, EDGE, forbidden)).collect()
     assert {row.node: row.component_key for row in found} == graph.anchors
-
-    cluster = {row.node: row.entity_key for row in found}
-    enemies = {frozenset([cluster.get(a), cluster.get(b)]) for a, b in forbidden}
-    assert all(len(pair) == 2 for pair in enemies)
-    inner = [(a, b) for a, b in graph.links if cluster[a] == cluster[b]]
-    assert lowest_connected(graph.nodes, inner) == cluster
-    assert {frozenset([cluster[a], cluster[b]]) for a, b in set(graph.links) - set(inner)} <= enemies
+    assert_lawful_clusters({row.node: row.entity_key for row in found}, graph.links, forbidden)
 
 
 def test_constrained_clusters_ignore_row_order(spark):

@@ -10,9 +10,9 @@ from kinfold.operators.scoring import FLAGS
 from kinfold.plans import learning, stewardship
 from kinfold.plans.build import Build
 from tests.support import (
+    assert_lawful_clusters,
     crm,
     erp,
-    lowest_connected,
     review,
     rows_of,
     stated_dicts,
@@ -63,8 +63,8 @@ def test_learned_entities_agree_with_held_out_verdicts(spark, folder):
     assert sum(together["APPROVE"]) >= 0.7 * len(together["APPROVE"]) > 0
     assert sum(together["REJECT"]) <= 0.2 * len(together["REJECT"])
 
-    matches = map(nodes_of, stated_dicts("normalized_matches", folder))
-    assert lowest_connected(entity, [(a, b) for a, b in matches if entity[a] == entity[b]]) == entity
+    matches = stated_dicts("normalized_matches", folder)
+    assert_lawful_clusters(entity, [nodes_of(pair) for pair in matches])
 
 
 def test_nothing_is_learned_from_one_label_or_from_held_out_verdicts(spark, tmp_path):
@@ -107,12 +107,10 @@ def test_match_weights_equal_a_pair_by_pair_fit(spark, awkward_dir):
 
 
 def test_no_rejected_pair_shares_a_constrained_entity(spark, awkward_dir):
-    result = stewardship.constrained_entities(spark, awkward_dir)
-    entity = entity_keys(result)
-    rejected = [v for v in stated_dicts("standing_reviews", awkward_dir) if v["decision"] == "REJECT"]
-    enemies = {frozenset(entity.get(node, node) for node in v["nodes"]) for v in rejected}
-    assert all(len(pair) == 2 for pair in enemies)
-
-    links = [(row["node"], row["neighbour"]) for row in stated_dicts("email_and_phone_links", awkward_dir)]
-    assert lowest_connected(entity, [(a, b) for a, b in links if entity[a] == entity[b]]) == entity
-    assert {frozenset([entity[a], entity[b]]) for a, b in links if entity[a] != entity[b]} <= enemies
+    links = stated_dicts("email_and_phone_links", awkward_dir)
+    verdicts = stated_dicts("standing_reviews", awkward_dir)
+    assert_lawful_clusters(
+        entity_keys(stewardship.constrained_entities(spark, awkward_dir)),
+        [(link["node"], link["neighbour"]) for link in links],
+        [verdict["nodes"] for verdict in verdicts if verdict["decision"] == "REJECT"],
+    )

@@ -21,7 +21,8 @@ def small_business():
     for n in range(11):
         contact = {"email": f"{n}@test.example", "phone": f"555-010-{n:04}"}
         person = {"first_name": "Person", "last_name": str(n), "date_of_birth": f"{1970 + n}-01-01"}
-        rows += [erp(f"E{n}", **person, **contact), stripe(f"S{n}", full_name=f"Person {n}", **contact)]
+        rows.append(erp(f"E{n}", **person, **contact))
+        rows.append(stripe(f"S{n}", full_name=f"Person {n}", **contact))
         if n < 10:
             rows.append(crm(f"C{n}", **person, **(contact if n < 9 else {})))
     return rows
@@ -31,11 +32,12 @@ def test_each_attribute_survives_on_its_own(spark):
     rows = [
         crm("1", email="a", first_name="Ada", city="", updated="2020-01-01"),
         crm("2", email="a", first_name="Undated", phone="1"),
-        erp("1", email="a", first_name="A.", last_name="Quill", city="Testby", address_line_1="1 Row"),
+        erp("1", email="a", first_name="A.", last_name="Quill", city="Testby"),
         stripe("1", email="a", full_name="Newest", country="US", updated="2024-01-01"),
     ]
     shown = ["first_name", "full_name", "city", "phone", "country", "name_source_system"]
-    assert rows_of(build_of(spark, rows).golden, *shown) == [("Ada", "A. Quill", "", "1", "US", "ERP")]
+    golden = build_of(spark, rows).golden
+    assert rows_of(golden, *shown) == [("Ada", "A. Quill", "", "1", "US", "ERP")]
 
 
 def test_unranked_sources_come_last_and_undated_rows_can_come_first(spark):
@@ -60,7 +62,8 @@ def test_a_new_source_leaves_the_order_of_the_others():
         attribute: sorted(settings.systems, key=settings.priorities_for(attribute).get)
         for attribute in ("email", "phone")
     }
-    assert order == {"email": ["SUPPORT", *STANDARD.systems], "phone": [*STANDARD.systems, "SUPPORT"]}
+    assert order["email"] == ["SUPPORT", *STANDARD.systems]
+    assert order["phone"] == [*STANDARD.systems, "SUPPORT"]
     with pytest.raises(ValueError, match="distinct"):
         settings.with_source(SUPPORT)
 
@@ -79,14 +82,16 @@ def damaged(spark):
         (None, None, None, True),
     ]
     crosswalk = [identity[0], identity[1], identity[1], (None, "CRM", "blank", True)]
-    lineage = [("G1", "CITY", True), ("G1", "EMAIL", True), ("G1", "EMAIL", True), (None, None, False)]
+    lineage = [("G1", "CITY", True), *[("G1", "EMAIL", True)] * 2, (None, None, False)]
+    contest = "golden_id string, attribute_name string, is_survivor boolean"
+    priority = [("CRM", 1), ("CRM", 2), (None, None)]
     return {
         "staged": frame(spark, "source_system string, source_record_id string", keys),
         "identity": frame(spark, link, identity),
         "crosswalk": frame(spark, link, crosswalk),
-        "lineage": frame(spark, "golden_id string, attribute_name string, is_survivor boolean", lineage),
+        "lineage": frame(spark, contest, lineage),
         "golden": frame(spark, "golden_id string", [("G1",), ("G2",), ("G2",), (None,), (None,)]),
-        "priority": frame(spark, "source_system string, priority int", [("CRM", 1), ("CRM", 2), (None, None)]),
+        "priority": frame(spark, "source_system string, priority int", priority),
     }
 
 
@@ -114,7 +119,8 @@ def test_reconciliation_finds_every_kind_of_planted_fault(damaged):
 
 
 def test_a_stopped_refresh_resumes_and_a_rebuild_keeps_history(warehouse, tmp_path, monkeypatch):
-    folders = ["--input", write_tables(tmp_path / "in", small_business()), "--output", warehouse.root]
+    input_dir = write_tables(tmp_path / "in", small_business())
+    folders = ["--input", input_dir, "--output", warehouse.root]
     first_run = ["refresh", *folders, "--run-ts", "2024-06-01"]
 
     def stop(*_):

@@ -3,17 +3,31 @@
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 
 from kinfold.model import AUTO_MATCH, MATCH_RULES, PAIR
-from kinfold.operators import blocking, joins, scoring, similarity
+from kinfold.operators import blocking, estimation, joins, scoring, similarity
 from kinfold.operators.graph.links import LEFT_NODE, RIGHT_NODE
 from kinfold.operators.pair_counts import distinct_pair_counts
 from kinfold.plans import matching
+from kinfold.plans.build import Build
 from kinfold.settings import STANDARD, Threshold
-from tests.support import bag, build_of, crm, erp, frame, lowest_connected, rows_of, stated, stripe
+from tests.support import (
+    assert_as_stated,
+    bag,
+    build_of,
+    crm,
+    erp,
+    frame,
+    lowest_connected,
+    rows_of,
+    stated,
+    stated_dicts,
+    stripe,
+    write_tables,
+)
 
 SYSTEMS = STANDARD.systems
 BORN = "1990-01-01"
@@ -138,6 +152,26 @@ def test_pairs_in_crowded_blocks_are_counted_exactly(spark, monkeypatch, tile_si
     }
 
 
+def test_agreements_in_crowded_blocks_are_counted_exactly(spark, monkeypatch, awkward_dir):
+    monkeypatch.setattr(joins, "TILE_SIDE", 1)
+    patterns = estimation.match_patterns(Build.read(spark, awkward_dir).current, STANDARD)
+    matches = stated_dicts("normalized_matches", awkward_dir)
+    expected = bag([pair[flag] for flag in scoring.FLAGS] for pair in matches)
+    assert {row[:-1]: row.pairs for row in patterns.collect()} == expected
+
+
+def test_trials_may_grade_weaker_rules_above_stronger_ones(spark, tmp_path):
+    limits = {"auto_match_min": 2, "suspect_min": 1}
+    rule_sets = [
+        {"rule_version": "".join(map(str, weights)), "rule_name": rule, "weight": weight, **limits}
+        for weights in permutations(range(3))
+        for rule, weight in zip(MATCH_RULES, weights, strict=True)
+    ]
+    rows = [*tangled_rows(5), *(("match_rule_sets", row) for row in rule_sets)]
+    folder = write_tables(tmp_path, rows)
+    assert_as_stated(matching.rule_set_trials(spark, folder), "rule_set_trials", folder)
+
+
 def test_long_runs_of_copies_are_restored(spark, monkeypatch):
     monkeypatch.setattr(joins, "COPIES_PER_RUN", 4)
     copies = {"one": 1, "full run": 4, "two runs": 8, "ragged": 11}
@@ -147,7 +181,8 @@ def test_long_runs_of_copies_are_restored(spark, monkeypatch):
 
 def test_fuzzy_matches_go_to_review_unless_allowed_to_merge(spark):
     shared = {"last_name": "Quillington", "date_of_birth": BORN, "postal_code": "1"}
-    current = build_of(spark, [crm("1", first_name="Ada", **shared), erp("1", first_name="da", **shared)]).current
+    rows = [crm("1", first_name="Ada", **shared), erp("1", first_name="da", **shared)]
+    current = build_of(spark, rows).current
     block, shown = ["date_of_birth", "postal_code"], ["edit_distance", "name_score", "match_status"]
     assert rows_of(similarity.fuzzy_match(current, block, SYSTEMS), *shown) == [(1, 93, "SUSPECT")]
     merging = similarity.fuzzy_match(current, block, SYSTEMS, auto_match_min=90)

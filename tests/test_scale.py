@@ -32,14 +32,15 @@ def test_a_hot_key_is_split_when_joined_to_its_own_totals(spark, session_options
             "spark.sql.shuffle.partitions": "40",
         }
     )
-    rows = spark.range(0, 90_000, 1, 8).selectExpr("md5(string(id)) AS v", "if(id % 3 = 0, 0, id) AS k")
+    numbers = spark.range(90_000, numPartitions=8)
+    rows = numbers.selectExpr("md5(string(id)) AS v", "if(id % 3 = 0, 0, id) AS k")
     joined = lookup(rows, aggregate(rows, ["k"], "min(v) AS lowest"), ["k"])
     winners = joined.selectExpr("count_if(v = lowest)")
     assert winners.collect()[0][0] == 60_001
     assert "SortMergeJoin(skew=true)" in plan_of(winners)
 
 
-def test_the_build_has_no_window_cross_join_or_python_step(spark, awkward_dir, monkeypatch, plan_of):
+def test_the_build_has_no_window_cross_join_or_python(spark, awkward_dir, monkeypatch, plan_of):
     plans, frame_class = [], type(spark.range(1))
     checkpoint = frame_class.checkpoint
 

@@ -64,7 +64,8 @@ def test_lag_quantiles_are_within_half_a_percentile(spark, folder, records):
     for record in records:
         loaded, updated = record["ingestion_ts"], record["source_updated_ts"]
         if updated:
-            lags[record["source_system"], f"{loaded:%Y-%m}"].append((loaded - updated).total_seconds())
+            cell = (record["source_system"], f"{loaded:%Y-%m}")
+            lags[cell].append((loaded - updated).total_seconds())
     found = discovery.approx_lag_quantiles(spark, folder).collect()
     assert {row[:2]: row.row_count for row in found} == {cell: len(v) for cell, v in lags.items()}
     for row in found:
@@ -75,7 +76,8 @@ def test_lag_quantiles_are_within_half_a_percentile(spark, folder, records):
 
 
 def test_json_fields_are_found_at_any_depth_and_the_last_repeated_key_counts(spark, tmp_path):
-    lines = ['{"a": {"gone": 1}, "a": [[{"b": null}], 2]}', '{"a": NaN}', '{"": ' + "9" * 5000 + "}"]
+    huge_number = '{"": ' + "9" * 5000 + "}"
+    lines = ['{"a": {"gone": 1}, "a": [[{"b": null}], 2]}', '{"a": NaN}', huge_number]
     folder = write_tables(tmp_path, landed_file("deep.json", "WEB", lines))
     found = discovery.discover_json_fields(spark, folder)
     assert rows_of(found, "field_path", "json_type", "line_share") == [

@@ -38,7 +38,8 @@ def test_only_exact_iso_dates_are_read(check):
 
 
 def test_dates_in_other_formats_are_never_bent_to_fit(check):
-    readable = dict.fromkeys(["03/22/1995", "22-MAR-1995", "22-mar-1995", "19950322"], date(1995, 3, 22))
+    spellings = ["03/22/1995", "22-MAR-1995", "22-mar-1995", "19950322"]
+    readable = dict.fromkeys(spellings, date(1995, 3, 22))
     unreadable = ["22/03/1995", "3/22/1995", "22-March-1995", "31-Apr-1995", "19950229", "00000101"]
     check(
         lambda text: temporal.lenient_date(text, BIRTH_DATE_FORMATS),
@@ -67,10 +68,8 @@ def test_times_drop_their_zone_without_shifting(check):
 
 def test_normal_forms(check):
     check(cleaning.folded, {" A.B+x@Test.EXAMPLE ": "a.b+x@test.example", "\ta": "\ta", None: None})
-    check(
-        cleaning.phone_digits,
-        {"+1 (212) 555-0100": "2125550100", "212-555-0100 x12": "2555010012", "n/a": "", None: None},
-    )
+    phones = {"+1 (212) 555-0100": "2125550100", "212-555-0100 x12": "2555010012"}
+    check(cleaning.phone_digits, {**phones, "n/a": "", None: None})
     check(cleaning.plain_name, {"O'Neil-Ray": "oneilray", " José  Ray.": "jos  ray", None: ""})
 
 
@@ -110,7 +109,8 @@ def test_the_latest_version_is_taken_whole(spark):
 def test_replays_and_late_rows_supersede_nothing(spark):
     stored = [crm("1", updated="2024-02-01"), crm("2", updated="2024-02-01")]
     batch = [*stored, crm("1", updated="2024-01-01"), crm("2", updated="2024-03-01"), erp("1")]
-    newer = staging.superseding_versions(build_of(spark, batch).staged, build_of(spark, stored).staged)
+    current = build_of(spark, stored).staged
+    newer = staging.superseding_versions(build_of(spark, batch).staged, current)
     assert rows_of(newer, "source_system", "source_record_id") == [("CRM", "2"), ("ERP", "1")]
 
 
@@ -118,8 +118,9 @@ def test_staging_exposes_views(spark, tmp_path):
     folder = write_tables(tmp_path, [crm("1"), stripe("2"), stripe(None)])
     mastering.stage_customers(spark, folder)
     mastering.normalize_customers(spark, folder)
-    views = ["staging_crm", "staging_erp", "staging_stripe", "staging_customers", "intermediate_records"]
-    assert [spark.table(view).count() for view in views] == [1, 0, 2, 3, 3]
+    sizes = {"staging_crm": 1, "staging_erp": 0, "staging_stripe": 2}
+    sizes |= {"staging_customers": 3, "intermediate_records": 3}
+    assert {view: spark.table(view).count() for view in sizes} == sizes
 
 
 def test_a_missing_raw_column_is_named(spark, tmp_path):

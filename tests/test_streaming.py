@@ -76,7 +76,7 @@ def test_an_update_splits_an_entity_and_a_late_version_does_not_undo_it(spark, w
         assert Counter(row.golden_id for row in warehouse.read(tables.IDENTITY).collect()) == sizes
         return rows_of(golden, "email", "key_count")
 
-    first = [crm("1", email="a", updated="2024-01-01"), stripe("1", email="a"), stripe("2", email="a")]
+    first = [crm("1", email="a", updated="2024-01-01"), *(stripe(n, email="a") for n in "12")]
     assert arrive("first", [*first, erp("1", email="b")]) == [("a", 3), ("b", 1)]
     split = [("a", 1), ("a", 1), ("b", 2)]
     assert arrive("update", [crm("1", email="b", updated="2024-02-01")]) == split
