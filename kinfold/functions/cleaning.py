@@ -1,7 +1,15 @@
 """Normal forms of contact details."""
 
+from string import ascii_letters, ascii_lowercase, digits
+
 PHONE_DIGITS = 10
 
+# The JVM matches a class that is spelt out several times faster than one made of ranges.
+DIGIT = f"[{digits}]"
+NOT_DIGIT = f"[^{digits}]"
+NOT_ALPHANUMERIC = f"[^{ascii_lowercase}{digits}]"
+NOT_ALPHANUMERIC_OR_SPACE = f"[^{ascii_lowercase}{digits} ]"
+
 
 def folded(text: str) -> str:
     """Text in lower case without outer spaces. In an email, dots and plus tags stay."""
@@ -10,19 +18,25 @@ def folded(text: str) -> str:
 
 def phone_digits(phone: str) -> str:
     """The last ten digits of a phone number, or all of them if there are fewer."""
-    return f"right(regexp_replace({phone}, '[^0-9]', ''), {PHONE_DIGITS})"
+    return f"right(regexp_replace({phone}, '{NOT_DIGIT}', ''), {PHONE_DIGITS})"
 
 
 def plain_name(name: str) -> str:
     """A name reduced to lower-case ASCII letters, digits and inner spaces; empty if missing."""
-    return f"coalesce(trim(regexp_replace(lower({name}), '[^a-z0-9 ]', '')), '')"
+    return f"coalesce(trim(regexp_replace(lower({name}), '{NOT_ALPHANUMERIC_OR_SPACE}', '')), '')"
+
+
+def letters_and_digits(text: str) -> str:
+    """Text reduced to lower-case ASCII letters and digits."""
+    return f"regexp_replace(lower({text}), '{NOT_ALPHANUMERIC}', '')"
 
 
-def is_full_phone(digits: str) -> str:
+def is_full_phone(number: str) -> str:
     """Whether a normalised phone number is long enough to identify someone."""
-    return f"length({digits}) = {PHONE_DIGITS}"
+    return f"length({number}) = {PHONE_DIGITS}"
 
 
 def character_pattern(text: str) -> str:
     """The shape of a text: 9 for each ASCII digit, A for each ASCII letter, the rest as it is."""
-    return f"regexp_replace(regexp_replace({text}, '[0-9]', '9'), '[A-Za-z]', 'A')"
+    shapes = "9" * len(digits) + "A" * len(ascii_letters)
+    return f"translate({text}, '{digits}{ascii_letters}', '{shapes}')"

@@ -3,21 +3,22 @@
 import re
 from collections.abc import Sequence
 
+from kinfold.functions.cleaning import DIGIT
 from kinfold.functions.sql import literal
 
 ISO_DATE = "yyyy-MM-dd"
 
 # The text that each field of a date format stands for. There is no year zero.
 _FIELD_SHAPES = {
-    "yyyy": "(?!0000)[0-9]{4}",
+    "yyyy": "(?!0000)" + DIGIT + "{4}",
     "MMMM": "[A-Za-z]{3,9}",
     "MMM": "[A-Za-z]{3}",
-    "MM": "[0-9]{2}",
-    "M": "[0-9]{1,2}",
-    "dd": "[0-9]{2}",
-    "d": "[0-9]{1,2}",
+    "MM": DIGIT + "{2}",
+    "M": DIGIT + "{1,2}",
+    "dd": DIGIT + "{2}",
+    "d": DIGIT + "{1,2}",
 }
-_TIME_OF_DAY = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]+)?"
+_TIME_OF_DAY = rf"[ T](?:[01]{DIGIT}|2[0123]):[012345]{DIGIT}:[012345]{DIGIT}(?:\.{DIGIT}+)?"
 _ZONE = "(?:Z|[+-][0-9]{2}:[0-9]{2})"
 
 

@@ -9,7 +9,7 @@ from kinfold.functions.identifiers import node_id
 from kinfold.functions.sql import literal, translated
 from kinfold.model import EMAIL_EXACT, LEFT_KEY, MATCH_RULES, PHONE_EXACT, RIGHT_KEY
 from kinfold.operators import blocking, scoring
-from kinfold.operators.joins import aggregate, lookup, stacked
+from kinfold.operators.joins import aggregate, broadcast_if_small, lookup, stacked
 from kinfold.operators.staging import HAS_ID, qualified_record_id, record_keys
 from kinfold.scratch import materialize, stash
 
@@ -119,15 +119,32 @@ def propagate_labels(
 
     All nodes step at once and nothing takes a shortcut, so a longer chain does split. A step
     takes each group's lowest label per system and hands it to the nodes of the other systems.
+    Only nodes in several groups can carry a label any further, so only their rows are iterated.
     """
     node, group = [*scope, "node"], [*scope, "link_group"]
     nearest = f"min(least(node, array_min({of_other_systems('lowest', systems)}))) AS entity_key"
-    offers = materialize(with_lowest_nodes(links.drop("rule_rank"), systems, scope))
-    links = offers.drop("lowest")
+    seats = materialize(with_lowest_nodes(links.drop("rule_rank"), systems, scope))
+    if hops == 1:
+        return aggregate(seats, node, nearest)
+
+    in_several = "min(xxhash64(link_group)) < max(xxhash64(link_group))"
+    spread = aggregate(seats, node, f"{in_several} AS is_carrier")
+    carriers = offers = materialize(lookup(seats, spread.where("is_carrier"), node, "semi"))
+    # A step gives each system of a group the group's lowest label, or a lower one carried in.
+    carried = per_system("min", "entity_key", systems)
+    stepped = f"transform({carried}, label -> least(label, array_min(lowest)))"
     for hop in range(1, hops):
-        labelled = lookup(links, aggregate(offers, node, nearest), node)
-        lowest = aggregate(labelled, group, f"{per_system('min', 'entity_key', systems)} AS lowest")
-        offers = lookup(links, lowest, group)
+        labelled = lookup(offers, aggregate(offers, node, nearest), node)
+        groups = aggregate(labelled, [*group, "lowest"], f"{stepped} AS reached").drop("lowest")
         if hop % _HOPS_PER_PLAN == 0:
-            offers = stash(offers)
-    return aggregate(offers, node, nearest)
+            groups = stash(groups)
+        offers = _with_reached_labels(carriers, groups, group)
+    return aggregate(_with_reached_labels(seats, broadcast_if_small(groups), group), node, nearest)
+
+
+def _with_reached_labels(seats: DataFrame, groups: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Update ``lowest`` to what a group has ``reached``; without carriers, to its lowest node."""
+    settled = "array_repeat(array_min(lowest), size(lowest))"
+    return lookup(seats, groups, group, "left").selectExpr(
+        "* EXCEPT (lowest, reached)", f"coalesce(reached, {settled}) AS lowest"
+    )

@@ -14,7 +14,8 @@ TILE_SIDE = 128
 # Beyond this many strips a side, tiles grow instead, which bounds how often a row is copied.
 MAX_STRIPS = 1024
 
-MAX_BROADCAST_KEYS = 200_000
+# Measured on the rows written out as text.
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 # Rows are repeated in runs of this length, so that no array grows with a hot key.
 COPIES_PER_RUN = 100_000
@@ -56,8 +57,8 @@ def with_pair_columns(pairs: DataFrame, keyed: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute and count a narrow table now. If it is small, joining to it needs no shuffle."""
-    return _counted(table)[0]
+    """Compute and measure a table now. If it is small, joining to it needs no shuffle."""
+    return _measured(table)[0]
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -65,10 +66,10 @@ def narrowed(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame
     return lookup(rows, broadcast_if_small(wanted.selectExpr(*on).distinct()), on, "semi")
 
 
-def _counted(keys: DataFrame) -> tuple[DataFrame, int]:
-    keys = materialize(keys)
-    count = keys.count()
-    return (F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys), count
+def _measured(table: DataFrame) -> tuple[DataFrame, int]:
+    table = materialize(table)
+    size = table.selectExpr("ifnull(sum(octet_length(string(struct(*)))), 0)").first()[0]
+    return (F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table), size
 
 
 def with_repeats(rows: DataFrame) -> DataFrame:
@@ -130,15 +131,16 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     """
     sides = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false"))
     sizes = aggregate(sides, on, "count_if(is_left) AS lefts", "count_if(NOT is_left) AS rights")
-    strips, large_keys = _counted(
+    strips, size = _measured(
         sizes.where(exceeds_tile("double(lefts) * rights")).selectExpr(
             *on,
             f"int(least(ceil(lefts / {TILE_SIDE}), {MAX_STRIPS})) AS left_strips",
             f"int(least(ceil(rights / {TILE_SIDE}), {MAX_STRIPS})) AS right_strips",
         )
     )
-    if large_keys == 0:
-        return left.join(right, list(on))
+    # Neither side may be broadcast: that would skip the shuffle that spreads the pairs over tasks.
+    if size == 0:
+        return left.hint("merge").join(right, list(on))
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         return lookup(rows, strips, on, "left").selectExpr(
@@ -148,6 +150,5 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
         )
 
     tile = ["left_strip", "right_strip"]
-    # A broadcast join would skip the shuffle that spreads the tiles over tasks.
     left_tiles = in_tiles(left, "left", "right").hint("merge")
     return left_tiles.join(in_tiles(right, "right", "left"), [*on, *tile]).drop(*tile)

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from kinfold.functions.cleaning import letters_and_digits
 from kinfold.functions.sql import first_case, literal
 from kinfold.model import AUTO_MATCH, KEY, NO_MATCH, PAIR, SUSPECT, SYSTEM_PAIR
 from kinfold.operators.blocking import cross_source_pairs
@@ -75,7 +76,7 @@ def similar_texts(
     Candidates come from MinHash bands and are then measured exactly, so a pair can be missed, at
     worst at ``MISS_RATE``, but none is wrong and equal texts are always found.
     """
-    cleaned = f"regexp_replace(lower({text}), '[^a-z0-9]', '') AS text"
+    cleaned = f"{letters_and_digits(text)} AS text"
     holders = materialize(current.selectExpr(*KEY, cleaned)).where("length(text) >= 3")
     spelling = ["source_system", "text"]
     texts = holders.selectExpr(*spelling).distinct()

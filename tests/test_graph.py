@@ -59,7 +59,7 @@ def either_way(request, monkeypatch):
         monkeypatch.setattr(dispatch, "MAX_TASK_COMPONENT", 5)
 
 
-@pytest.mark.parametrize("hops", [1, 4])
+@pytest.mark.parametrize("hops", [1, 2, 4])
 def test_labels_travel_exactly_so_many_links(spark, hops):
     graph = Graph(1, islands=200)
     expected = {

@@ -118,11 +118,11 @@ def test_entities_follow_the_automatic_decisions_under_any_thresholds(spark, mer
     assert dict(rows_of(build.assignments, node, "entity_key")) == labels != components
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+@pytest.mark.parametrize("broadcast_limit", [0, 100_000])
 def test_tiled_blocks_yield_each_pair_once(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(joins, "TILE_SIDE", 2)
     monkeypatch.setattr(joins, "MAX_STRIPS", 3)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
     members = crowded_members(3)
     expected = [
         (*a[:2], *b[:2], a[3], a[2])
