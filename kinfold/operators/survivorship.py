@@ -9,11 +9,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from kinfold.functions.sql import first_case, literal, translated
+from kinfold.functions.sql import literal, translated
 from kinfold.functions.temporal import newest_first
 from kinfold.model import ADDRESS_ATTRIBUTES, ATTRIBUTES, KEY, NAME_ATTRIBUTES
 from kinfold.operators.joins import aggregate, first_rows, last_rows, lookup, stacked
-from kinfold.scratch import materialize
 from kinfold.settings import Settings
 
 PRIORITY_THEN_RECENCY = "SOURCE_PRIORITY_THEN_RECENCY"
@@ -53,6 +52,9 @@ GOLDEN_VALUES = [
 # The values of one attribute of one entity compete with each other.
 CONTEST = ["golden_id", "attribute_name"]
 
+# A value's support is the number of keys that hold it.
+_SUPPORT = f"count(DISTINCT {', '.join(KEY)}) AS support"
+
 _UNRANKED = 2**31 - 1
 
 
@@ -60,10 +62,11 @@ def _priority(settings: Settings, attribute: str) -> str:
     return f"int({translated('source_system', settings.priorities_for(attribute))})"
 
 
-def _rank(priority: str, settings: Settings) -> str:
+def _rank(priority: str, settings: Settings, newest_wins: bool = False) -> str:
     """SQL for what orders competing rows, best first: priority, recency, record id, system."""
     age = newest_first("source_updated_ts", settings.undated_first)
-    return f"struct(ifnull({priority}, {_UNRANKED}), {age} AS age, source_record_id, source_system)"
+    terms = [f"ifnull({priority}, {_UNRANKED})", f"{age} AS age", *reversed(KEY)]
+    return f"struct({', '.join([age, *terms] if newest_wins else terms)})"
 
 
 def survivor_rank(settings: Settings) -> str:
@@ -79,16 +82,25 @@ def survivors(
     If the members have a ``row_id``, each winner names its row. ``figures`` are more aggregates.
     """
     attributes = [name for name in ATTRIBUTES if name in members.columns]
+    ranks = {name: _rank(_priority(settings, name), settings) for name in attributes}
+    return _winners(members, ranks, scope, figures)
+
+
+def _winners(
+    members: DataFrame,
+    ranks: Mapping[str, str],
+    scope: Sequence[str] = (),
+    figures: Sequence[str] = (),
+) -> DataFrame:
+    """``survivors`` under the given SQL rank of each attribute."""
+    # Attributes that rank alike share one column, which is computed once per row.
+    column_of = {rank: f"{name}_rank" for name, rank in ranks.items()}
+    ranked = members.selectExpr("*", *(f"{rank} AS {name}" for rank, name in column_of.items()))
     row_id = ", row_id" if "row_id" in members.columns else ""
-    # Attributes with the same priorities share one rank column, which is computed once per row.
-    rank_of = {_priority(settings, name): f"{name}_rank" for name in attributes}
-    ranked = members.selectExpr(
-        "*", *(f"{_rank(priority, settings)} AS {rank}" for priority, rank in rank_of.items())
-    )
     winners = (
-        f"min(struct({rank_of[_priority(settings, name)]} AS rank, {name} AS value{row_id}))"
+        f"min(struct({column_of[rank]} AS rank, {name} AS value{row_id}))"
         f" FILTER (WHERE {name} IS NOT NULL) AS best_{name}"
-        for name in attributes
+        for name, rank in ranks.items()
     )
     return aggregate(ranked, [*scope, "golden_id"], *winners, *figures)
 
@@ -169,47 +181,55 @@ def attribute_lineage(
     )
 
 
-def _value_support(candidates: DataFrame, rank: str) -> DataFrame:
-    """Per contest and value: the ``best`` rank of its rows and its ``support`` in distinct keys."""
-    value = [*CONTEST, "attribute_value"]
-    per_key = aggregate(candidates, [*value, *KEY], f"min({rank}) AS best")
-    return aggregate(per_key, value, "min(best) AS best", "count(*) AS support")
-
-
 def attribute_survivorship(
     members: DataFrame, settings: Settings, attribute_rules: Iterable[Sequence[str | None]]
 ) -> DataFrame:
     """The winner of each entity and attribute under a rule per group of attributes.
 
     ``attribute_rules`` holds ``(group, rule, preferred source)``. A missing group or an unknown
-    rule falls back to priority, then recency, which also breaks the ties of the other rules.
+    rule falls back to priority, then recency, which also breaks the ties of the other rules. The
+    members are read twice.
     """
-    rules, preferred = {}, {}
+    rules, preferred = dict.fromkeys(ATTRIBUTES, PRIORITY_THEN_RECENCY), {}
     for group, rule, source in attribute_rules:
         for attribute in ATTRIBUTE_GROUPS.get(group, []):
-            preferred[attribute.upper()] = source
+            preferred[attribute] = source
             if rule in (MOST_RECENT, MOST_FREQUENT):
-                rules[attribute.upper()] = rule
-    rule = translated("attribute_name", rules, PRIORITY_THEN_RECENCY)
-    recency = first_case({f"{rule} = '{MOST_RECENT}'": newest_first("source_updated_ts")})
-    passed_over = f"NOT source_system <=> {translated('attribute_name', preferred)}"
-    rank = f"struct({recency} AS age, {passed_over} AS passed, {survivor_rank(settings)} AS base)"
-
-    counted = [name for name in ATTRIBUTES if rules.get(name.upper()) == MOST_FREQUENT]
-    ranked = [name for name in ATTRIBUTES if name not in counted]
-    winners = []
-    if ranked:
-        candidates = attribute_candidates(members, settings, ranked)
-        winners.append(aggregate(candidates, CONTEST, f"min({rank}) AS best"))
-    if counted:
-        values = _value_support(attribute_candidates(members, settings, counted), rank)
-        winners.append(aggregate(values, CONTEST, "min(struct(-support, best)).best AS best"))
-    return stacked(winners).selectExpr(
-        *CONTEST,
-        "best.base.attribute_value",
-        *(f"best.base.rank.{name}" for name in KEY),
-        f"{rule} AS survivorship_rule",
+                rules[attribute] = rule
+    settings = settings.preferring(preferred)
+
+    ranks = {
+        name: _rank(_priority(settings, name), settings, newest_wins=rule == MOST_RECENT)
+        for name, rule in rules.items()
+        if rule != MOST_FREQUENT
+    }
+    counted = [name for name in ATTRIBUTES if name not in ranks]
+    winners = [_best_ranked(members, ranks)] if ranks else []
+    winners += [_most_frequent(members, counted, settings)] if counted else []
+    applied = translated("attribute_name", {name.upper(): rule for name, rule in rules.items()})
+    return stacked(winners).selectExpr("*", f"{applied} AS survivorship_rule")
+
+
+def _best_ranked(members: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
+    cells = []
+    for name in ranks:
+        origin = (f"best_{name}.rank.{column}" for column in KEY)
+        cells += [literal(name.upper()), f"string(best_{name}.value)", *origin]
+    names = ", ".join(["attribute_name", "attribute_value", *KEY])
+    unpivoted = f"stack({len(ranks)}, {', '.join(cells)}) AS ({names})"
+    winners = _winners(members, ranks).selectExpr("golden_id", unpivoted)
+    return winners.where("attribute_value IS NOT NULL")
+
+
+def _most_frequent(members: DataFrame, attributes: Sequence[str], settings: Settings) -> DataFrame:
+    values = aggregate(
+        attribute_candidates(members, settings, attributes),
+        [*CONTEST, "attribute_value"],
+        f"min({survivor_rank(settings)}) AS best",
+        _SUPPORT,
     )
+    winners = aggregate(values, CONTEST, "min(struct(-support, best)).best AS best")
+    return winners.selectExpr(*CONTEST, "best.attribute_value", *(f"best.rank.{c}" for c in KEY))
 
 
 def whole_addresses(members: DataFrame, settings: Settings) -> DataFrame:
@@ -223,25 +243,33 @@ def whole_addresses(members: DataFrame, settings: Settings) -> DataFrame:
 
 
 def attribute_conflicts(members: DataFrame, settings: Settings) -> DataFrame:
-    """The contests with several values: the survivor and its best-supported rival."""
-    values = materialize(
-        _value_support(attribute_candidates(members, settings), survivor_rank(settings))
-    )
-    contests = aggregate(
-        values, CONTEST, "count(*) AS distinct_values", "min(struct(best, support)) AS survivor"
+    """The contests with several values: the survivor and its best-supported rival.
+
+    Only the values of such contests are unpivoted. The members are read twice.
+    """
+    disputes = [f"min({name}) < max({name}) AS {name}_is_disputed" for name in ATTRIBUTES]
+    survived = survivors(members, settings, figures=disputes).selectExpr(
+        "golden_id",
+        *(f"if({a}_is_disputed, string(best_{a}.value), NULL) AS {a}_survivor" for a in ATTRIBUTES),
     )
-    survived = contests.where("distinct_values > 1").selectExpr(
-        *CONTEST,
-        "distinct_values",
-        "survivor.best.attribute_value AS surviving_value",
-        "survivor.support AS surviving_support",
+    marked = lookup(members, survived.dropna("all", subset=survived.columns[1:]), ["golden_id"])
+    cells = attribute_candidates(marked, settings, extra={"survivor": "{attribute}_survivor"})
+    values = aggregate(
+        cells.where("survivor IS NOT NULL"),
+        [*CONTEST, "attribute_value", "attribute_value = survivor AS survives"],
+        _SUPPORT,
     )
-    rivals = (
-        lookup(values, survived, CONTEST)
-        .where("attribute_value != surviving_value")
-        .selectExpr(*survived.columns, "attribute_value AS rival_value", "support AS rival_support")
+    survivor = "max(struct(survives, attribute_value, support))"
+    rival = "min(struct(survives, -support, attribute_value, support))"
+    return aggregate(
+        values,
+        CONTEST,
+        "count(*) AS distinct_values",
+        f"{survivor}.attribute_value AS surviving_value",
+        f"{survivor}.support AS surviving_support",
+        f"{rival}.attribute_value AS rival_value",
+        f"{rival}.support AS rival_support",
     )
-    return first_rows(rivals, CONTEST, ["-rival_support", "rival_value"])
 
 
 def survivor_source_share(members: DataFrame, settings: Settings) -> DataFrame:

@@ -1,6 +1,7 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import atexit
+import itertools
 import shutil
 import tempfile
 import threading
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kinfold.session import is_local
 
 _STEPS_PER_STASH = 4
+_CHECKPOINT_NUMBERS = itertools.count()
 _SETUP_LOCK = threading.Lock()
 
 
@@ -43,7 +45,11 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, now, for a result that several steps read."""
     checkpoint_root(frame.sparkSession)
-    return frame.checkpoint()
+    # A checkpoint can inherit constraints on columns that it doesn't have, and Spark then fails to
+    # plan a union directly over it. Names of its own keep a projection in between.
+    number = next(_CHECKPOINT_NUMBERS)
+    renamed = frame.toDF(*(f"{name}_{number}" for name in frame.columns))
+    return renamed.checkpoint().toDF(*frame.columns)
 
 
 def stash(frame: DataFrame) -> DataFrame:

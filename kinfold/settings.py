@@ -93,22 +93,22 @@ class Settings:
         """The rank of each system for one golden attribute."""
         return {**self.priorities, **self.attribute_priorities.get(attribute, {})}
 
-    def with_source(self, source: SourceSystem, first_for: tuple[str, ...] = ()) -> "Settings":
-        """Add a source that ranks last, except for the attributes in ``first_for``.
-
-        The existing sources keep their order.
-        """
+    def preferring(self, preferred: Mapping[str, str | None]) -> "Settings":
+        """Rank one system first for each of some attributes. The others keep their order."""
         overrides = dict(self.attribute_priorities)
-        for attribute in first_for:
-            best = min(self.priorities_for(attribute).values(), default=1)
-            overrides[attribute] = {**overrides.get(attribute, {}), source.name: best - 1}
+        for attribute, system in preferred.items():
+            if system is not None:
+                best = min(self.priorities_for(attribute).values(), default=1)
+                overrides[attribute] = {**overrides.get(attribute, {}), system: best - 1}
+        return replace(self, attribute_priorities=overrides)
+
+    def with_source(self, source: SourceSystem, first_for: tuple[str, ...] = ()) -> "Settings":
+        """Add a source that ranks last, except for the attributes in ``first_for``."""
         last = max(self.priorities.values(), default=0) + 1
-        return replace(
-            self,
-            sources=(*self.sources, source),
-            priorities={**self.priorities, source.name: last},
-            attribute_priorities=overrides,
+        extended = replace(
+            self, sources=(*self.sources, source), priorities={**self.priorities, source.name: last}
         )
+        return extended.preferring(dict.fromkeys(first_for, source.name))
 
 
 STANDARD = Settings()

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from kinfold.model import PAIR
+from kinfold.operators.graph import dispatch
 from kinfold.operators.scoring import FLAGS
 from kinfold.plans import learning, stewardship
 from kinfold.plans.build import Build
@@ -106,11 +107,13 @@ def test_match_weights_equal_a_pair_by_pair_fit(spark, awkward_dir):
         assert (f"{row.field_name}_match", row[1:]) == (flag, pytest.approx(expected))
 
 
-def test_no_rejected_pair_shares_a_constrained_entity(spark, awkward_dir):
-    links = stated_dicts("email_and_phone_links", awkward_dir)
-    verdicts = stated_dicts("standing_reviews", awkward_dir)
+def test_no_rejected_pair_shares_a_constrained_entity(spark, folder, monkeypatch):
+    # The guest mailbox is then too large for a task, and the other components are not.
+    monkeypatch.setattr(dispatch, "MAX_TASK_COMPONENT", 300)
+    links = stated_dicts("email_and_phone_links", folder)
+    verdicts = stated_dicts("standing_reviews", folder)
     assert_lawful_clusters(
-        entity_keys(stewardship.constrained_entities(spark, awkward_dir)),
+        entity_keys(stewardship.constrained_entities(spark, folder)),
         [(link["node"], link["neighbour"]) for link in links],
         [verdict["nodes"] for verdict in verdicts if verdict["decision"] == "REJECT"],
     )

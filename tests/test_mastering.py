@@ -8,7 +8,7 @@ import pytest
 from kinfold import cli, tables
 from kinfold.operators import quality, reconciliation
 from kinfold.plans import refresh
-from kinfold.plans.auditing import CheckOutcome
+from kinfold.plans.auditing import CheckOutcome, DataTestsFailedError, data_tests
 from kinfold.plans.schedule import YEAR_END
 from kinfold.settings import STANDARD
 from kinfold.sources.systems import SUPPORT
@@ -145,6 +145,12 @@ def test_a_stopped_refresh_resumes_and_a_rebuild_keeps_history(warehouse, tmp_pa
     assert dict(rows_of(ends)) == {datetime(2024, 7, 1): 13, None: 13}
 
 
+def test_strict_data_tests_fail_without_losing_the_report(spark, tmp_path):
+    with pytest.raises(DataTestsFailedError, match="crosswalk.no_duplicates") as failure:
+        data_tests(spark, write_tables(tmp_path, [crm("1")] * 2), strict=True)
+    assert failure.value.outcome.report.count() == 19
+
+
 def test_neither_a_restart_nor_a_repeat_loses_or_doubles_rows(spark, awkward_dir):
     counts = dict(rows_of(refresh.refresh_with_restart(spark, awkward_dir)))
     assert counts.pop("golden_history") == counts["master_customers"]

@@ -6,10 +6,13 @@ import pytest
 
 from kinfold.model import AUTO_MATCH
 from kinfold.operators import audit, entities
+from kinfold.operators.graph import dispatch
 from kinfold.operators.joins import aggregate, lookup
+from kinfold.plans import resolution
 from kinfold.plans.build import Build
+from kinfold.scratch import materialize
 from kinfold.settings import STANDARD
-from tests.support import build_of, crm, erp, rows_of, stripe
+from tests.support import assert_as_stated, build_of, crm, erp, rows_of, stripe
 
 HOLDERS = 20_000
 
@@ -72,3 +75,14 @@ def test_a_mailbox_with_a_billion_pairs_is_mastered_without_listing_them(spark):
     members = entities.with_entities(build.current, build.labels, STANDARD)
     cohesion = entities.entity_cohesion(members, build.links, STANDARD)
     assert rows_of(cohesion, "link_count", "density") == [(pairs, 1.0)]
+
+
+def test_a_checkpointed_union_can_be_united_with_itself(spark):
+    numbers = spark.range(3)
+    mixed = materialize(numbers.where("id > 0").union(numbers.selectExpr("NULL")))
+    assert materialize(mixed.union(mixed)).count() == 10
+
+
+def test_paths_are_the_same_in_components_too_large_for_a_task(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(dispatch, "MAX_TASK_COMPONENT", 30)
+    assert_as_stated(resolution.match_paths(spark, awkward_dir), "match_paths", awkward_dir)

@@ -1,7 +1,9 @@
 """Streams give the batch result whatever the arrival order, across stops and replays."""
 
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +13,7 @@ from kinfold import tables
 from kinfold.catalog import jobs
 from kinfold.session import in_parallel
 from kinfold.sources.warehouse import Warehouse
-from kinfold.streaming.mastering import stream_golden_customers
+from kinfold.streaming.mastering import stream_golden_customers, stream_match_candidates
 from kinfold.streaming.runner import Pace
 from tests.support import TABLE_SCHEMAS, arrow_table, assert_as_stated, crm, erp, rows_of, stripe
 
@@ -20,10 +22,16 @@ ONE_BATCH = Pace(batches=1)
 
 
 def deliver(folder, name, contents):
-    """Add one file to the folder of each table."""
+    """Add one file to the folder of each table. It is hidden until it is complete."""
     for table, rows in contents.items():
-        (folder / f"{table}.parquet").mkdir(exist_ok=True)
-        pq.write_table(rows, folder / f"{table}.parquet" / f"{name}.parquet")
+        draft = folder / f"{table}.parquet" / f".{name}"
+        draft.parent.mkdir(exist_ok=True)
+        pq.write_table(rows, draft)
+        draft.rename(draft.with_name(f"{name}.parquet"))
+
+
+def deliver_rows(folder, name, rows):
+    deliver(folder, name, {table: arrow_table(table, rows) for table in TABLE_SCHEMAS})
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +77,7 @@ def test_a_restarted_stream_neither_loses_nor_doubles_rows(restarted, name):
 
 def test_an_update_splits_an_entity_and_a_late_version_does_not_undo_it(spark, warehouse, tmp_path):
     def arrive(name, rows):
-        deliver(tmp_path, name, {table: arrow_table(table, rows) for table in TABLE_SCHEMAS})
+        deliver_rows(tmp_path, name, rows)
         golden = stream_golden_customers(spark, str(tmp_path), warehouse.root, pace=ONE_BATCH)
         sizes = dict(rows_of(golden, "golden_id", "key_count"))
         assert warehouse.read(tables.GOLDEN).count() == len(sizes)
@@ -81,3 +89,27 @@ def test_an_update_splits_an_entity_and_a_late_version_does_not_undo_it(spark, w
     split = [("a", 1), ("a", 1), ("b", 2)]
     assert arrive("update", [crm("1", email="b", updated="2024-02-01")]) == split
     assert arrive("replay", first) == split
+
+
+def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, warehouse, tmp_path):
+    def wait_for(condition):
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.5)
+
+    deliver_rows(tmp_path, "first", [crm("1", email="a")])
+    pace = Pace(poll_every="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(
+            stream_match_candidates, spark, str(tmp_path), warehouse.root, pace=pace
+        )
+        try:
+            wait_for(lambda: warehouse.has(tables.CANDIDATES))
+            deliver_rows(tmp_path, "second", [erp("1", email="a")])
+            wait_for(lambda: not warehouse.read(tables.CANDIDATES).isEmpty())
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().count() == 1
