@@ -47,6 +47,13 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--resume", action="store_true", help="skip the steps done for --run-ts")
     run = commands.add_parser("run", parents=[common], help="Run one job and store its result.")
     run.add_argument("job", choices=jobs(), metavar="JOB")
+    run.add_argument(
+        "--earlier-runs",
+        type=datetime.fromisoformat,
+        nargs="+",
+        default=[],
+        help="past run times for the history jobs to backfill",
+    )
     commands.add_parser("jobs", help="List the jobs.")
     return parser
 
@@ -59,7 +66,8 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace, run_ts: datetim
     """Run a job with those of the options that it takes, and store its result as a table."""
     job = jobs()[arguments.job]
     parameters = inspect.signature(job).parameters
-    options = {"output_dir": arguments.output, "run_ts": run_ts}
+    run_times = [*arguments.earlier_runs, run_ts]
+    options = {"output_dir": arguments.output, "run_ts": run_ts, "run_times": run_times}
     if "settings" in parameters:
         settings = _settings(parameters["settings"].default, arguments)
         if arguments.config:
@@ -72,7 +80,10 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace, run_ts: datetim
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. The exit code is 1 if data tests ran and some failed."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if arguments.command == "refresh" and arguments.resume and not arguments.run_ts:
+        parser.error("--resume needs the --run-ts of the refresh to finish")
     if arguments.command == "jobs":
         for name, job in jobs().items():
             print(f"{name}: {_summary(job)}")

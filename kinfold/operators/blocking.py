@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame
 from kinfold.functions.cleaning import is_full_phone
 from kinfold.functions.sql import first_case, literal, literals, total
 from kinfold.model import BLOCK, EMAIL_EXACT, KEY, NAME_DOB, PAIR, PHONE_EXACT
-from kinfold.operators.joins import aggregate, lookup, prefixed, stacked, tiled_join, with_share
+from kinfold.operators.joins import (
+    aggregate,
+    exceeds_tile,
+    lookup,
+    prefixed,
+    stacked,
+    tiled_join,
+    with_share,
+)
 from kinfold.scratch import materialize
 
 # A blocking rule is a name and SQL for a row's key, which is null if the rule skips the row.
@@ -89,15 +97,17 @@ def candidate_pairs(candidates: DataFrame) -> DataFrame:
     return candidates.selectExpr(*PAIR).distinct()
 
 
-def pairs_with_newcomers(members: DataFrame, systems: Sequence[str]) -> DataFrame:
-    """The cross-source pairs in which at least one member ``is_new``.
+def pairs_involving(
+    members: DataFrame, chosen: str, systems: Sequence[str], block: Sequence[str] = BLOCK
+) -> DataFrame:
+    """The cross-source pairs in which the condition ``chosen`` holds for at least one member.
 
-    A left member asks only for the kinds of partner it needs, so old pairs are never formed.
+    A left member asks only for the kinds of partner it needs, so the other pairs are never formed.
     """
-    wanted = "explode(if(is_new, array(true, false), array(true))) AS new_partner"
+    wanted = f"explode(if({chosen}, array(true, false), array(true))) AS partner_kind"
     left = members.selectExpr("*", wanted)
-    right = members.selectExpr("*", "is_new AS new_partner")
-    return cross_source_pairs(left, right, systems, [*BLOCK, "new_partner"]).drop("new_partner")
+    right = members.selectExpr("*", f"{chosen} AS partner_kind")
+    return cross_source_pairs(left, right, systems, [*block, "partner_kind"]).drop("partner_kind")
 
 
 def match_batch(
@@ -114,7 +124,7 @@ def match_batch(
     )
     members = materialize(aggregate(both, [*KEY, *BLOCK], "bool_and(is_new) AS is_new"))
     side = first_case({"NOT right_is_new": "'LEFT'", "NOT left_is_new": "'RIGHT'"}, "'BOTH'")
-    candidates = pairs_with_newcomers(members, systems)
+    candidates = pairs_involving(members, "is_new", systems)
     return (
         members.where("is_new").drop("is_new"),
         candidates.selectExpr(*PAIR, *BLOCK, f"{side} AS new_side"),
@@ -150,6 +160,18 @@ def cross_source_pair_count(systems: Sequence[str], number_type: str = "bigint")
     return total(f"{number_type}(sizes[{a}]) * sizes[{b}]" for a, b in indexes)
 
 
+def by_crowding(
+    members: DataFrame, block: Sequence[str], systems: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The members of blocks with too many pairs to list, and of the other blocks with any pair."""
+    pair_count = cross_source_pair_count(systems, "double")
+    sizes = size_by_system(members, block, systems).where(f"{pair_count} > 0")
+    kinds = sizes.selectExpr(*block, f"{exceeds_tile(pair_count)} AS is_crowded")
+    marked = materialize(lookup(members, kinds, block))
+    crowded, sparse = marked.where("is_crowded"), marked.where("NOT is_crowded")
+    return crowded.drop("is_crowded"), sparse.drop("is_crowded")
+
+
 def block_size_profile(members: DataFrame, systems: Sequence[str]) -> DataFrame:
     """Each block of two or more keys, with its keys per system and the pairs it would yield."""
     sizes = size_by_system(members, BLOCK, systems).where("size > 1")

@@ -59,5 +59,5 @@ def suspects_of(touched: DataFrame, current: DataFrame, settings: Settings) -> D
     values = marked.selectExpr(*current.columns, "is_touched IS TRUE AS is_new")
     members = scoring.agreement_blocks(values, settings.rules_graded(SUSPECT))
     nearby = materialize(narrowed(members, members.where("is_new"), BLOCK))
-    pairs = scoring.decided_in_block(blocking.pairs_with_newcomers(nearby, settings.systems))
+    pairs = scoring.decided_in_block(blocking.pairs_involving(nearby, "is_new", settings.systems))
     return stewardship.suspect_items(scoring.grade(pairs.where("is_candidate"), settings))

@@ -111,6 +111,7 @@ def _json_field_lister() -> Callable:
 def json_fields(landed: DataFrame, manifest: DataFrame) -> DataFrame:
     """Every path and type in each source's JSON lines, and how many lines and files have it."""
     files = manifest.where("file_format = 'JSON'").selectExpr("file_id", "source_system")
+    # Marked nondeterministic, or the optimizer may copy the call and parse every line twice.
     listed = F.inline(_json_field_lister().asNondeterministic()("line_text"))
     fields = lookup(landed, files, ["file_id"]).select("source_system", "file_id", listed)
     counts = materialize(

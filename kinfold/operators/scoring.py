@@ -21,7 +21,14 @@ from kinfold.model import (
     SUSPECT,
 )
 from kinfold.operators import blocking
-from kinfold.operators.joins import aggregate, broadcast_if_small, with_pair_columns
+from kinfold.operators.joins import (
+    aggregate,
+    broadcast_if_small,
+    last_rows,
+    lookup,
+    stacked,
+    with_pair_columns,
+)
 from kinfold.operators.staging import HAS_ID
 from kinfold.scratch import materialize
 from kinfold.settings import Settings
@@ -69,6 +76,12 @@ _EVIDENCE = [
 _EXACT_KEYS = {EMAIL_EXACT: "email_key", PHONE_EXACT: "phone_key", NAME_DOB: "name_dob_key"}
 _AGREEMENT_KEYS = _EXACT_KEYS | {NAME_DOB: "concat(name, string(born))"}
 
+# A value whose holders a rule stronger than their block's would match.
+_STRONGER_VALUE = f"""CASE candidate_rule
+    WHEN '{PHONE_EXACT}' THEN email_key
+    WHEN '{NAME_DOB}' THEN coalesce(concat('email ', email_key), concat('phone ', phone_key))
+END"""
+
 
 def compared_values(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each record that has an id, reduced to its key and the values that the rules compare."""
@@ -149,6 +162,23 @@ def decided_in_block(pairs: DataFrame) -> DataFrame:
     return match_rule(evidence).where("match_rule = candidate_rule")
 
 
+def _undecided_pairs(members: DataFrame, block: Sequence[str], systems: Sequence[str]) -> DataFrame:
+    """The pairs of ``agreement_blocks``, short of many that a stronger rule is sure to decide.
+
+    The members of a crowded block that hold its commonest stronger value, as copies of one person
+    do, are not paired with each other.
+    """
+    crowded, sparse = blocking.by_crowding(members, block, systems)
+    pairs = blocking.cross_source_pairs(sparse, sparse, systems, block, tiled=False)
+    if crowded.isEmpty():
+        return pairs
+    valued = crowded.selectExpr("*", f"{_STRONGER_VALUE} AS stronger")
+    counts = aggregate(valued, [*block, "stronger AS commonest"], "count(stronger) AS holders")
+    marked = materialize(lookup(valued, last_rows(counts, block, ["holders", "commonest"]), block))
+    is_unusual = "(stronger = commonest) IS NOT TRUE"
+    return stacked([pairs, blocking.pairs_involving(marked, is_unusual, systems, block)])
+
+
 def matches_decided_by(
     versions: DataFrame, rules: Sequence[str], systems: Sequence[str], scope: Sequence[str] = ()
 ) -> DataFrame:
@@ -158,8 +188,7 @@ def matches_decided_by(
     rules are paired, so listing suspects never touches the pairs of a hot email. Versions that
     differ in a ``scope`` column are not compared.
     """
-    members = agreement_blocks(versions, rules)
-    pairs = blocking.cross_source_pairs(members, members, systems, [*scope, *BLOCK])
+    pairs = _undecided_pairs(agreement_blocks(versions, rules), [*scope, *BLOCK], systems)
     pair = [*scope, *PAIR]
     found = decided_in_block(pairs).selectExpr(
         *pair, *RULE_FLAGS, "match_rule", "left_copies * right_copies AS copies", "is_candidate"

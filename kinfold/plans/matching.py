@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold import tables
+from kinfold.functions.sql import literal
 from kinfold.model import KEY
 from kinfold.operators import blocking, rule_evaluation, scoring, similarity, staging
 from kinfold.operators.staging import HAS_ID
@@ -141,7 +142,8 @@ def match_against_block_store(
 ) -> DataFrame:
     """Find just the candidates that the rows loaded since ``batch_from`` add, and store the batch.
 
-    The store is clustered by blocking key. If there is none yet, the earlier rows start it.
+    The store is clustered by blocking key. If there is none yet, the earlier rows start it. The
+    candidates are stored with the batch, so a rerun returns them again instead of losing them.
     """
     records = Build.read(spark, input_dir, settings).records.where(HAS_ID)
     is_earlier = loaded_before(batch_from)
@@ -153,8 +155,14 @@ def match_against_block_store(
     arriving = stash(blocking.block_rows(records.where(f"NOT {is_earlier}")).distinct())
     stored = warehouse.read(tables.BLOCK_MEMBERS)
     newcomers, candidates = blocking.match_batch(arriving, stored, settings.systems)
-    warehouse.publish({tables.BLOCK_MEMBERS: Append(blocking.cluster_by_block_key(newcomers))})
-    return candidates
+    batch = literal(batch_from)
+    warehouse.publish(
+        {
+            tables.BLOCK_MEMBERS: Append(blocking.cluster_by_block_key(newcomers)),
+            tables.BATCH_CANDIDATES: Append(candidates.selectExpr("*", f"{batch} AS batch_from")),
+        }
+    )
+    return warehouse.read(tables.BATCH_CANDIDATES).where(f"batch_from = {batch}").drop("batch_from")
 
 
 def rule_set_trials(

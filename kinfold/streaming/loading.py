@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold import tables
-from kinfold.functions.temporal import seconds_between
-from kinfold.operators import ingestion
-from kinfold.operators.ingestion import FAILED, LOADED, SKIPPED
-from kinfold.operators.joins import aggregate, lookup, stacked
-from kinfold.operators.staging import LACKS_ID
+from kinfold.operators import ingestion, monitoring
+from kinfold.operators.joins import lookup
+from kinfold.operators.monitoring import SOURCE_DAY, SOURCE_DAY_FILE
 from kinfold.plans.schedule import utc_now
 from kinfold.scratch import materialize, stash
 from kinfold.settings import STANDARD, Settings
@@ -15,8 +13,6 @@ from kinfold.sources.inputs import read_table
 from kinfold.sources.warehouse import Append, Change, Merge, Warehouse
 from kinfold.streaming.runner import CATCH_UP, Pace, StreamJob
 
-_SECONDS_PER_HOUR = 3600
-
 
 def stream_landed_files(
     spark: SparkSession,
@@ -31,38 +27,15 @@ def stream_landed_files(
     may come in any order and in any batch.
     """
     warehouse, sources = Warehouse(spark, output_dir), settings.sources
-    manifest = read_table(spark, input_dir, "file_manifest")
-    failed = manifest.where(f"load_status = '{FAILED}' AND {ingestion.of_sources(sources)}")
-    pending = ingestion.pending_files(manifest, sources).where("NOT is_resend")
-    due = stacked(rows.selectExpr("file_id", "true AS is_due") for rows in (failed, pending))
-    files = stash(manifest.join(due, "file_id", "left"))
-    outcomes = files.selectExpr(
-        "file_id", "source_system", f"if(is_due, '{LOADED}', '{SKIPPED}') AS outcome"
-    )
-    counts = ["line_count", "loaded_rows", "bad_lines"]
+    files = stash(ingestion.file_outcomes(read_table(spark, input_dir, "file_manifest"), sources))
+    due = files.where(f"outcome = '{ingestion.LOADED}'")
 
     def changes(lines: DataFrame) -> dict[str, Change]:
         now = utc_now()
-        parsed = materialize(ingestion.parse_lines(lines, files.where("is_due"), sources))
-        tallies = stacked(
-            [
-                lines.selectExpr("file_id", "1L AS line_count"),
-                parsed.selectExpr(
-                    "file_id",
-                    "bigint(reason IS NULL) AS loaded_rows",
-                    "bigint(reason IS NOT NULL) AS bad_lines",
-                ),
-            ]
-        )
-        reported = warehouse.read(tables.LOAD_REPORT, like=tallies).selectExpr(*tallies.columns)
-        earlier = reported.join(lines.selectExpr("file_id").distinct(), "file_id", "semi")
-        sums = (f"ifnull(sum({name}), 0) AS {name}" for name in counts)
-        report = (
-            aggregate(tallies.union(earlier), ["file_id"], *sums)
-            .join(outcomes, "file_id", "left")
-            .selectExpr(*outcomes.columns, *counts)
-            .fillna({"outcome": "UNREGISTERED"})
-        )
+        parsed = materialize(ingestion.parse_lines(lines, due, sources))
+        counts = ingestion.line_counts(lines, parsed)
+        earlier = warehouse.read(tables.LOAD_REPORT, like=counts)
+        report = ingestion.load_report(counts, earlier, files)
         return {
             **{tables.raw(s): Append(ingestion.raw_rows(parsed, s, now)) for s in sources},
             tables.BAD_LINES: Append(ingestion.bad_lines(parsed)),
@@ -88,31 +61,18 @@ def stream_load_metrics(
     again just the days that it touches.
     """
     warehouse = Warehouse(spark, output_dir)
-    day = ["source_system", "window_start"]
-    lag = seconds_between("source_updated_ts", "ingestion_ts")
-    counts = {
-        "row_count": "count(*)",
-        "file_count": "1L",
-        "missing_ids": f"count_if({LACKS_ID})",
-        "undated_rows": "count_if(source_updated_ts IS NULL)",
-        "late_rows": f"count_if({lag} > {late_after_hours * _SECONDS_PER_HOUR})",
-    }
 
     def changes(updated_files: DataFrame) -> dict[str, Change]:
-        update = Merge(updated_files, [*day, "file_id"])
+        update = Merge(updated_files, SOURCE_DAY_FILE)
         stored = warehouse.read(tables.FILE_METRICS, like=updated_files)
-        same_days = lookup(stored, updated_files.selectExpr(*day).distinct(), day, "semi")
-        sums = (f"sum({name}) AS {name}" for name in counts)
-        days = aggregate(update.applied_to(same_days), day, *sums)
-        return {tables.FILE_METRICS: update, tables.LOAD_METRICS: Merge(days, day)}
+        touched_days = updated_files.selectExpr(*SOURCE_DAY).distinct()
+        their_files = update.applied_to(lookup(stored, touched_days, SOURCE_DAY, "semi"))
+        days = monitoring.daily_counts(their_files)
+        return {tables.FILE_METRICS: update, tables.LOAD_METRICS: Merge(days, SOURCE_DAY)}
 
     job = StreamJob("load_metrics", input_dir, warehouse, pace)
-    per_file = aggregate(
-        job.staged(settings.sources),
-        ["source_system", "CAST(date(ingestion_ts) AS TIMESTAMP_NTZ) AS window_start", "file_id"],
-        *(f"{sql} AS {name}" for name, sql in counts.items()),
-    )
-    job.run(per_file, changes, "update")
+    staged = job.staged(settings.sources)
+    job.run(monitoring.file_counts(staged, late_after_hours), changes, "update")
     return warehouse.read(tables.LOAD_METRICS)
 
 
@@ -126,34 +86,15 @@ def stream_silent_sources(
 ) -> DataFrame:
     """Detect sources that stopped delivering, from the gaps between their load times.
 
-    No silence fits inside a period as long as the limit. So the stream's whole state is the first
-    and last load of each source and period, however many rows arrive, and a late row that fills a
-    gap simply takes the silence away again.
+    The stream's whole state is the first and last load of each source and period, however many
+    rows arrive. A late row that fills a gap simply takes the silence away again.
     """
     warehouse = Warehouse(spark, output_dir)
-    limit = silent_after_hours * _SECONDS_PER_HOUR
 
     def changes(periods: DataFrame) -> dict[str, Change]:
-        # A gap lasts until the source's next load, or else until the latest load of any source.
-        next_load = "lead(first_load_ts) OVER (PARTITION BY source_system ORDER BY period)"
-        latest = periods.selectExpr("max(last_load_ts)").scalar()
-        gaps = periods.withColumn("latest_ts", latest).selectExpr("*", f"{next_load} AS resumed_ts")
-        seconds = seconds_between("last_load_ts", "coalesce(resumed_ts, latest_ts)")
-        silences = gaps.where(f"{seconds} > {limit}").selectExpr(
-            "source_system",
-            "last_load_ts",
-            "resumed_ts",
-            f"{seconds} / {_SECONDS_PER_HOUR} AS silent_hours",
-        )
-        return {tables.SILENCES: silences}
+        return {tables.SILENCES: monitoring.silences(periods, silent_after_hours)}
 
     job = StreamJob("silent_sources", input_dir, warehouse, pace)
-    since_epoch = "bigint(ingestion_ts - TIMESTAMP_NTZ'1970-01-01')"
-    periods = aggregate(
-        job.staged(settings.sources),
-        ["source_system", f"floor({since_epoch} / {limit}) AS period"],
-        "min(ingestion_ts) AS first_load_ts",
-        "max(ingestion_ts) AS last_load_ts",
-    )
-    job.run(periods, changes, "complete")
+    staged = job.staged(settings.sources)
+    job.run(monitoring.load_periods(staged, silent_after_hours), changes, "complete")
     return warehouse.read(tables.SILENCES)

@@ -18,6 +18,7 @@ RECORD_VERSIONS = "intermediate.record_versions"
 CURRENT_RECORDS = "intermediate.current_records"
 BLOCK_MEMBERS = "intermediate.block_members"
 CANDIDATES = "intermediate.match_candidates"
+BATCH_CANDIDATES = "intermediate.batch_candidates"
 
 IDENTITY = "marts.customer_identity"
 CROSSWALK = "marts.customer_crosswalk"

@@ -95,7 +95,9 @@ def test_a_rule_without_thresholds_scores_nothing(spark):
     assert build.suspect_queue.isEmpty()
 
 
-def test_scoring_by_rule_gives_the_rows_of_scoring_all_candidates(spark):
+@pytest.mark.parametrize("tile_side", [1, 128])
+def test_scoring_by_rule_gives_the_rows_of_scoring_all_candidates(spark, monkeypatch, tile_side):
+    monkeypatch.setattr(joins, "TILE_SIDE", tile_side)
     build = build_of(spark, tangled_rows(1))
     shown = [*PAIR, *scoring.RULE_FLAGS, "match_rule"]
     direct = joins.with_repeats(scoring.matches_decided_by(build.versions, MATCH_RULES, SYSTEMS))

@@ -1,4 +1,4 @@
-"""What keeps the jobs balanced on a cluster, checked on plans and on a made-up hot mailbox."""
+"""What keeps the jobs balanced on a cluster, checked on plans and on made-up hot keys."""
 
 import re
 
@@ -64,12 +64,15 @@ def test_entity_resolution_reads_only_ids_and_emails(spark, awkward_dir, plan_of
     assert [schema.count(":") for schema in schemas] == [2, 2, 2]
 
 
-def test_a_mailbox_with_a_billion_pairs_is_mastered_without_listing_them(spark):
-    rows = [make(str(n), email="desk") for make in (crm, erp, stripe) for n in range(HOLDERS)]
-    build = build_of(spark, rows)
+def test_copies_with_a_billion_pairs_are_mastered_without_listing_them(spark):
+    contact = {"email": "desk@test.example", "phone": "555-010-0000"}
+    person = {"first_name": "Test", "last_name": "User", "date_of_birth": "1900-01-01"}
+    copies = {crm: contact | person, erp: contact | person, stripe: contact}
+    rows = [make(str(n), **values) for make, values in copies.items() for n in range(HOLDERS)]
+    build = build_of(spark, [*rows, stripe("stranger", phone=contact["phone"])])
     pairs = 3 * HOLDERS**2
-    assert build.golden.count() == 1
-    assert build.suspect_queue.isEmpty()
+    assert build.golden.count() == 2
+    assert build.suspect_queue.count() == 2 * HOLDERS
     merged = audit.decision_counts(build.records, AUTO_MATCH, STANDARD)
     assert rows_of(merged, "sum(pairs)") == [(pairs,)]
     members = entities.with_entities(build.current, build.labels, STANDARD)
