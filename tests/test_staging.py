@@ -1,6 +1,10 @@
 """Parsing, normalising and fingerprinting. All values are made up."""
 
+import calendar
+import csv
 import hashlib
+import io
+import random
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -8,11 +12,21 @@ import pytest
 
 from kinfold.functions import cleaning, identifiers, lines, temporal
 from kinfold.functions.sql import literal
-from kinfold.operators import staging
+from kinfold.operators import ingestion, staging
 from kinfold.plans import mastering
 from kinfold.plans.discovery import BIRTH_DATE_FORMATS
 from kinfold.sources.inputs import MissingColumnsError
-from tests.support import build_of, crm, erp, frame, rows_of, stripe, write_tables
+from tests.support import (
+    arrow_table,
+    build_of,
+    crm,
+    erp,
+    frame,
+    landed_file,
+    rows_of,
+    stripe,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -87,6 +101,53 @@ def test_long_csv_fields_are_read_whole(check):
     check(lines.csv_fields, {line: ["id", note, None]})
 
 
+def test_any_csv_row_survives_a_round_trip(check):
+    draw, cases = random.Random(1), {}
+    for _ in range(500):
+        fields = ["".join(draw.choices('a ,"\\é\t', k=draw.randrange(4))) for _ in range(3)]
+        line = io.StringIO()
+        quoting = draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        csv.writer(line, quoting=quoting, lineterminator="").writerow(fields)
+        cases[line.getvalue()] = [field or None for field in fields]
+    check(lines.is_csv_line, dict.fromkeys(cases, True))
+    check(lines.csv_fields, cases)
+
+
+def test_any_day_of_the_calendar_is_read_in_every_format(check):
+    draw, cases = random.Random(2), {}
+    for _ in range(1000):
+        year = draw.choice([1, 1582, 1900, 2000, 9999, draw.randint(1, 9999)])
+        month, day = draw.randint(1, 12), draw.choice([0, 10, 28, 29, 30, 31, 32])
+        is_real = 1 <= day <= calendar.monthrange(year, month)[1]
+        spellings = [
+            f"{year:04}-{month:02}-{day:02}",
+            f"{month:02}/{day:02}/{year:04}",
+            f"{day:02}-{calendar.Month(month).name[:3]}-{year:04}",
+            f"{year:04}{month:02}{day:02}",
+        ]
+        cases |= dict.fromkeys(spellings, date(year, month, day) if is_real else None)
+    check(lambda text: temporal.lenient_date(text, BIRTH_DATE_FORMATS), cases)
+
+
+def test_misshapen_parts_of_a_contact_are_null(spark):
+    contacts = [
+        '{"contact_id": 7, "profile": {"name": ["x"], "country": "US"}, "phone": 5550100}',
+        '{"contact_id": "a", "contact_id": "b", "phone": {}, "emails": [{"verified": true}]}',
+        '{"contact_id": "c", "emails": [{"address": "x", "address": "y", "verified": true}]}',
+    ]
+    rows = landed_file("contacts.json", "SUPPORT", contacts)
+    landed, manifest = (
+        spark.createDataFrame(arrow_table(table, rows))
+        for table in ("landing_lines", "file_manifest")
+    )
+    parsed = ingestion.parse_support_contacts(landed, manifest)
+    assert rows_of(parsed, "fields") == [
+        (["7", None, None, "5550100", "US", None],),
+        (["b", None, None, None, None, None],),
+        (["c", None, "y", None, None, None],),
+    ]
+
+
 def test_a_json_line_must_be_one_object(check):
     broken = ['{"a": 1', '{"a": 1}]', '{"a": 1}, 2', '{"a": NaN}', '"{}"', "[]", " "]
     check(lines.is_json_object, {'{"a": 1, "a": [2]} ': True} | dict.fromkeys(broken, False))
