@@ -1,11 +1,14 @@
 """Survivorship, the data tests and the refresh, on small made-up customer bases."""
 
+import re
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from kinfold import cli, tables
+from kinfold.catalog import jobs
 from kinfold.operators import quality, reconciliation
 from kinfold.plans import refresh
 from kinfold.plans.auditing import CheckOutcome, DataTestsFailedError, data_tests
@@ -164,3 +167,8 @@ def test_the_command_line_lists_and_runs_jobs(warehouse, tmp_path, capsys):
     folders = ["--input", write_tables(tmp_path / "in", [crm("1")]), "--output", warehouse.root]
     assert cli.main(["run", "match_keys", *folders]) == 0
     assert rows_of(warehouse.read("results.match_keys"), "qualified_id") == [("CRM:1",)]
+
+
+def test_every_job_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)` \|", listed, re.MULTILINE)) == set(jobs())
