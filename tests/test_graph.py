@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from kinfold.operators.graph import components, dispatch
+from kinfold.operators.graph import components, constraints, dispatch
 from kinfold.operators.graph.bridges import bridges
 from kinfold.operators.graph.components import NotConvergedError, connected_components
 from kinfold.operators.graph.constraints import constrained_clusters
@@ -145,3 +145,16 @@ def test_a_conflict_is_resolved_at_the_weaker_link(spark):
     links = frame(spark, LINK, [(*seat, "A:1") for seat in seats])
     found = constrained_clusters(links, frame(spark, EDGE, [("A:1", "C:1")]))
     assert dict(rows_of(found, "node", "entity_key")) == {"A:1": "A:1", "B:1": "B:1", "C:1": "B:1"}
+
+
+def test_a_hub_that_everyone_must_avoid_is_settled_in_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(dispatch, "MAX_TASK_COMPONENT", 5)
+    recruit, passes = constraints._recruit, []
+    monkeypatch.setattr(constraints, "_recruit", lambda *state: passes.append(1) or recruit(*state))
+    guests = [f"C:{number:03}" for number in range(300)]
+    links = frame(spark, LINK, [("hot", 0, node[0], node, "A:1") for node in ["A:1", *guests]])
+    rejected = frame(spark, EDGE, [("A:1", guest) for guest in guests[:200]])
+    clusters = dict(rows_of(constrained_clusters(links, rejected), "node", "entity_key"))
+    alone = {guest: guest for guest in guests[:200]}
+    assert clusters == dict.fromkeys(["A:1", *guests], "A:1") | alone
+    assert 1 <= len(passes) <= 2

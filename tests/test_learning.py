@@ -1,4 +1,4 @@
-"""The learned jobs, against held-out verdicts and a pair-by-pair fit."""
+"""The learned jobs, against held-out verdicts and a pair-by-pair fit. All records are made up."""
 
 import math
 from collections import defaultdict

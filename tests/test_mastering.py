@@ -12,6 +12,7 @@ from kinfold.catalog import jobs
 from kinfold.operators import quality, reconciliation
 from kinfold.plans import refresh
 from kinfold.plans.auditing import CheckOutcome, DataTestsFailedError, data_tests
+from kinfold.plans.mastering import MARTS, master_customers
 from kinfold.plans.schedule import YEAR_END
 from kinfold.settings import STANDARD
 from kinfold.sources.systems import SUPPORT
@@ -31,6 +32,15 @@ def small_business():
     return rows
 
 
+def test_the_main_job_publishes_its_tables_and_views(spark, warehouse, tmp_path):
+    golden = master_customers(spark, write_tables(tmp_path, small_business()), warehouse.root)
+    assert golden.count() == 13
+    assert all(map(warehouse.has, [*MARTS, tables.RECONCILIATION, tables.RUN_AUDIT]))
+    by_rule = spark.sql("SELECT match_rule, count(*) FROM intermediate_match_scores GROUP BY ALL")
+    assert dict(rows_of(by_rule)) == {"EMAIL_EXACT": 29, "NAME_DOB": 1}
+    assert spark.table("intermediate_entity_assignments").count() == 33
+
+
 def test_each_attribute_survives_on_its_own(spark):
     rows = [
         crm("1", email="a", first_name="Ada", city="", updated="2020-01-01"),

@@ -76,6 +76,7 @@ def test_lag_quantiles_are_within_half_a_percentile(spark, folder, records):
 
 
 def test_json_fields_are_found_at_any_depth_and_the_last_repeated_key_counts(spark, tmp_path):
+    # Made-up lines; the one with NaN is deliberately not JSON.
     huge_number = '{"": ' + "9" * 5000 + "}"
     lines = ['{"a": {"gone": 1}, "a": [[{"b": null}], 2]}', '{"a": NaN}', huge_number]
     folder = write_tables(tmp_path, landed_file("deep.json", "WEB", lines))

@@ -1,4 +1,7 @@
-"""Streams give the batch result whatever the arrival order, across stops and replays."""
+"""Streams give the batch result whatever the arrival order, across stops and replays.
+
+The hand-written records are made up.
+"""
 
 import random
 import time
