@@ -6,10 +6,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kinfold.operators.staging import union_sources
 from kinfold.scratch import materialize
-from kinfold.session import in_parallel
+from kinfold.session import in_parallel, is_local
 from kinfold.sources.filesystem import Location
 from kinfold.sources.inputs import SCHEMAS, empty_table, read_table, table_path
 from kinfold.sources.systems import SourceSystem
@@ -114,18 +115,32 @@ class StreamJob:
                 warehouse.publish(changes(rows), {mark: batch_no})
 
         every = self.pace.poll_every
-        (
+        writer = (
             stream.writeStream.foreachBatch(apply)
             .outputMode(output_mode)
             .option("checkpointLocation", f"{warehouse.root}/_streams/{self.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .start()
-            .awaitTermination()
         )
+        _start(writer, warehouse.spark).awaitTermination()
         if warehouse.mark(mark) is None:
             warehouse.publish(changes(empty_table(warehouse.spark, stream.schema)))
 
 
+def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a stream. On one machine its state gets a partition per core, unless that is set.
+
+    State partitions are never coalesced, and Spark's default of 200 would slow every batch.
+    """
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if not is_local(context.master) or spark.conf.get(setting, None) is not None:
+        return writer.start()
+    spark.conf.set(setting, context.defaultParallelism)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(setting)
+
+
 def _in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:
     """Hand a batch to the main session, since a stream's own may have adaptive execution off."""
     name = f"batch_{uuid.uuid4().hex}"
