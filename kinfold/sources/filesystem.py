@@ -1,4 +1,4 @@
-"""Looking at paths, and keeping small text files, on whatever storage the session can reach."""
+"""Looking at paths, and keeping small files, on whatever storage the session can reach."""
 
 import uuid
 
@@ -46,12 +46,12 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> None:
+    def create(self, name: str, content: str | bytes) -> None:
         """Add a file that appears whole or not at all. Fail if the name is taken."""
         draft = self._file(f"draft-{uuid.uuid4().hex}")
         stream = self._storage.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.exists(name) or not self._storage.rename(draft, self._file(name)):
