@@ -17,6 +17,10 @@ class Location:
     def _file(self, name: str):
         return self._path_class(self._path, name)
 
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._storage.makeQualified(self._path).toString()
+
     def is_file(self) -> bool:
         """Whether this is a single file rather than a folder."""
         return self._storage.getFileStatus(self._path).isFile()
