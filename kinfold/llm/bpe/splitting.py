@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from tokenizers.pre_tokenizers import ByteLevel
 
 from kinfold.llm.arrays import byte_strings, flat_bytes
+from kinfold.llm.words import classify_bytes
 
 LETTER, NUMBER, OTHER, SPACE = range(4)
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
@@ -31,7 +32,7 @@ def split_words(texts: pa.Array, specials: Collection[bytes]) -> tuple[pa.Array,
     is_edge[offsets] = True
     is_edge[special_spans.ravel()] = True
 
-    kinds = _byte_kinds(data)
+    kinds = classify_bytes(data, _kind)
     starts = is_edge.copy()
     starts[1:-1] |= kinds[1:] != kinds[:-1]
     _split_last_spaces(data, kinds == SPACE, is_edge, starts)
@@ -52,21 +53,9 @@ def _kind(character: bytes) -> int:
     return SPACE
 
 
-def _byte_kinds(data: np.ndarray) -> np.ndarray:
-    """The class of the character that each byte belongs to."""
-    ascii_kinds = bytes(_kind(bytes([value])) for value in range(128)).ljust(256)
-    kinds = np.frombuffer(bytearray(data).translate(ascii_kinds), np.uint8)
-    places = np.flatnonzero(data >= 0x80)
-    if len(places):
-        wide = data[places]
-        cuts = np.concatenate([[0], np.flatnonzero(wide[1:] >= 0xC0) + 1, [len(wide)]])
-        characters = byte_strings(wide, cuts).dictionary_encode()
-        known = np.array([_kind(each) for each in characters.dictionary.to_pylist()], np.uint8)
-        kinds[places] = np.repeat(known[characters.indices.to_numpy()], np.diff(cuts))
-    return kinds
-
-
-def _special_spans(data: np.ndarray, offsets: np.ndarray, specials: Collection[bytes]) -> np.ndarray:
+def _special_spans(
+    data: np.ndarray, offsets: np.ndarray, specials: Collection[bytes]
+) -> np.ndarray:
     texts = byte_strings(data, offsets)
     holders = {
         row
