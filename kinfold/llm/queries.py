@@ -6,17 +6,22 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.llm.arrays import flat_lists
 from kinfold.llm.bpe.codec import Codec
+from kinfold.llm.embedding_dedup import embedding_duplicates
 from kinfold.llm.exact_dedup import exact_duplicates
 from kinfold.llm.html_extraction import extract_main_text
 from kinfold.llm.inputs import read_corpus, tokenizer_path
+from kinfold.llm.language_id import fit_language_model, identify_languages
+from kinfold.llm.near_dedup import Similarity, near_duplicates
 from kinfold.llm.packing import cut_pieces, pack_pieces
+from kinfold.llm.repeats.dedup import remove_repeats
 from kinfold.llm.runtime import with_results
 from kinfold.llm.token_counts import count_tokens
+from kinfold.llm.toxicity import THRESHOLD, fit_toxicity_model, score_toxicity
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
@@ -34,6 +39,47 @@ SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
 FROM hashed WINDOW same AS (PARTITION BY text_sha256)
 """
 
+# What ``minhash_dedup`` returns, for DuckDB, where doc_id is unique. It compares all pairs.
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest(
+        if(len(words) < 2, words, [words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))])
+    ) AS shingle
+    FROM worded),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+shared AS (
+    SELECT a.doc_id AS own, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+links AS MATERIALIZED (
+    SELECT own, other FROM shared JOIN sizes a ON a.doc_id = own JOIN sizes b ON b.doc_id = other
+    WHERE 100 * n >= 80 * (a.n_shingles + b.n_shingles - n)),
+reached(doc_id, member) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT doc_id, other FROM reached JOIN links ON own = member)
+SELECT doc_id, n_shingles, min(member) AS component_id, doc_id = min(member) AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score every document and quote its offending sentences. A quarter's labels are held out."""
+    docs = read_corpus(spark, input_dir).select("doc_id", "text")
+    held_out = _in_fold(2, of=4)
+    model = fit_toxicity_model(docs, read_corpus(spark, input_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        F.array_join("offending.sentence", "\n").alias("offending_sentences"),
+    )
+
 
 def html_extraction(spark: SparkSession, input_dir: str) -> DataFrame:
     """The article of every web page, without menus, adverts, comments and markup."""
@@ -63,6 +109,11 @@ def bpe_round_trip(
     )
 
 
+def minhash_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Group the documents that share at least 80% of their word pairs."""
+    return near_duplicates(read_corpus(spark, input_dir), Similarity(shingle_words=2))
+
+
 def best_fit_packing(
     spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -82,6 +133,31 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return pack_pieces(summed.drop("ids"))
 
 
+def embedding_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Group the embeddings with a cosine of 0.9 or more, and keep one of each group."""
+    return embedding_duplicates(read_corpus(spark, input_dir, "embeddings"))
+
+
+def suffix_array_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of what is left."""
+    return remove_repeats(read_corpus(spark, input_dir).select("doc_id", "text")).selectExpr(
+        "doc_id",
+        "bigint(ifnull(octet_length(text), 0)) AS n_bytes",
+        "n_bytes - octet_length(kept_bytes) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
+def language_predictions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Predict the language of every document. A fifth of them are held out from learning."""
+    docs = read_corpus(spark, input_dir)
+    held_out = _in_fold(0, of=5)
+    return identify_languages(docs, fit_language_model(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous"
+    )
+
+
 def exact_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every document, the one with the largest id among those with the same text."""
     return exact_duplicates(read_corpus(spark, input_dir)).selectExpr(
@@ -98,6 +174,11 @@ def token_counts(
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document falls into one of so many folds. One without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
 def _id_bytes(lists: pa.Array) -> list[np.ndarray]:
     """Each list of ids as little-endian unsigned 32-bit integers."""
     ids, offsets = flat_lists(lists)
