@@ -48,6 +48,8 @@ _LEARNING_RATE = 0.2
 _START_BIAS = -7.0
 # The chance that a label says toxic although no sentence is.
 _LABEL_NOISE = 0.002
+# In each step, a toxic text shows only this share of its sentences.
+_SHOWN_SHARE = 0.4
 _TRAINING_BATCH_BYTES = 1024 * 1024
 
 
@@ -113,7 +115,8 @@ class ToxicityModel:
         weight_of[self.cues] = self.weights
         of_words = sums(weight_of[sentences.features], sentences.feature_offsets)
         logits = self.bias + sums(of_words[sentences.codes], sentences.word_offsets).astype(float)
-        hazards = np.logaddexp(0, logits)
+        # A sentence without any cue adds nothing, so that length alone never accuses a text.
+        hazards = np.logaddexp(0, logits) - np.logaddexp(0, self.bias)
         chances = -np.expm1(-hazards)
 
         offending = np.flatnonzero(chances >= threshold)
@@ -214,14 +217,17 @@ def _noisy_or_weights(
     """Maximise the likelihood of the document labels by Adam, with few and no negative weights.
 
     Sentence ``sentences[i]`` holds cue ``columns[i]``, and ``bags`` divides sentences into texts.
-    Without negative weights, harmless words can't be used to hide an insult.
+    Without negative weights, harmless words can't be used to hide an insult. Hiding sentences at
+    random makes each stand alone; otherwise a few cues would explain all the others away.
     """
     parameters = np.append(np.zeros(cues), _START_BIAS)
     mean, square = np.zeros(cues + 1), np.zeros(cues + 1)
-    bag_of = owners(bags)
+    bag_of, random = owners(bags), np.random.default_rng(0)
+    suspects = np.flatnonzero(is_toxic[bag_of])
     for step in range(1, _STEPS + 1):
         logits = parameters[-1] + np.bincount(sentences, parameters[columns], len(bag_of))
         odds = np.exp(np.minimum(logits, 30))
+        odds[suspects] *= random.random(len(suspects)) < _SHOWN_SHARE
         bag_hazards = np.minimum(sums(np.log1p(odds), bags) + _LABEL_NOISE, 30)
         pulls = np.where(is_toxic, -1 / np.expm1(bag_hazards), 1)[bag_of] * odds / (1 + odds)
         gradient = np.append(np.bincount(columns, pulls[sentences], cues) + _SPARSITY, pulls.sum())
