@@ -64,11 +64,11 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = STANDARD_SIMILARIT
     members = stored(_bucket_members(linkable))
     candidates = stored(texts.join(members.select("node").distinct(), "node", "semi"))
     with_leader = _plausible(members, similarity)
-    labels = components(_confirmed(with_leader, candidates, similarity).union(copies))
+    labels = components(confirmed_links(with_leader, candidates, similarity).union(copies))
 
     remaining = stored(_plausible(_pairs_across_groups(members, labels), similarity))
     if not remaining.isEmpty():
-        labels = components(_confirmed(remaining, candidates, similarity).union(labels))
+        labels = components(confirmed_links(remaining, candidates, similarity).union(labels))
     return lookup(sketches, labels, ["node"], "left").selectExpr(
         "node AS doc_id",
         "size AS n_shingles",
@@ -148,7 +148,7 @@ def _plausible(pairs: DataFrame, similarity: Similarity) -> DataFrame:
     return fitting.where("node != neighbour").select("node", "neighbour").distinct()
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def confirmed_links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose full sets of shingles, compared word for word, are similar enough."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

@@ -75,7 +75,7 @@ def band_hashes(signature_rows: np.ndarray, bands: int) -> np.ndarray:
 def _deal_ranks(elements: np.ndarray, sets: np.ndarray, result: np.ndarray) -> None:
     """Deal one rank a step for all elements at once, each by its own Fisher-Yates shuffle."""
     slots = result.shape[1]
-    picks, values = _draws(elements, 0, slots)
+    picks, values = draws(elements, 0, slots)
     np.minimum.at(result.reshape(-1), sets * slots + picks, values)
     # Large sets are finished by now, and never need their shuffles written out.
     going = _unfinished(sets, result)
@@ -84,7 +84,7 @@ def _deal_ranks(elements: np.ndarray, sets: np.ndarray, result: np.ndarray) -> N
     orders[rows, picks[going]] = 0
     rank = 1
     while len(rows):
-        picks, values = _draws(elements, rank, slots)
+        picks, values = draws(elements, rank, slots)
         np.minimum.at(result.reshape(-1), sets * slots + orders[rows, picks], values)
         orders[rows, picks] = orders[rows, rank]
         going = _unfinished(sets, result)
@@ -92,11 +92,11 @@ def _deal_ranks(elements: np.ndarray, sets: np.ndarray, result: np.ndarray) -> N
         rank += 1
 
 
-def _draws(elements: np.ndarray, rank: int, slots: int) -> tuple[np.ndarray, np.ndarray]:
+def draws(elements: np.ndarray, rank: int, slots: int) -> tuple[np.ndarray, np.ndarray]:
     """For each element, a place from ``rank`` on, and that rank with a random fraction."""
-    draws = mixed(elements + (rank + 1) * int(INCREMENT) % 2**64)
-    picks = ((draws & (2**_PICK_BITS - 1)) * (slots - rank)) >> _PICK_BITS
-    return rank + picks.view(np.int64), (rank << (64 - _PICK_BITS)) | (draws >> _PICK_BITS)
+    bits = mixed(elements + (rank + 1) * int(INCREMENT) % 2**64)
+    picks = ((bits & (2**_PICK_BITS - 1)) * (slots - rank)) >> _PICK_BITS
+    return rank + picks.view(np.int64), (rank << (64 - _PICK_BITS)) | (bits >> _PICK_BITS)
 
 
 def _unfinished(sets: np.ndarray, result: np.ndarray) -> np.ndarray:
