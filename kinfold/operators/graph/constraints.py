@@ -1,23 +1,41 @@
-"""Clustering with cannot-link constraints."""
+"""Clustering with cannot-link constraints.
 
-from collections import defaultdict
-from itertools import combinations
+There is one rule for graphs of any size. Every node starts as a cluster, with a seat in each of its
+link groups. In each pass:
+
+1. A cluster's level is the best rank among the groups that still link it to another.
+2. A cluster leads if, by level and then by standing, it comes first in all groups of its level.
+3. A leader invites the clusters that those groups link to it, except its enemies.
+4. Each guest picks the leader that stands highest, and holds back if an enemy that stands higher
+   picked the same one. The others join.
+5. A leader without a guest gives up its seats of that level, because enmities only accumulate.
+
+So no cluster uses a link while a better one is open to it. Passes run as joins while a component
+has many open seats, and a task carries on with the very same passes once it has few.
+"""
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from kinfold.operators.graph.cuts import EDGE, both_ways
-from kinfold.operators.graph.dispatch import TaskSolver, solve_by_component
+from kinfold.operators.graph.cuts import both_ways
+from kinfold.operators.graph.dispatch import TaskSolver, by_size
 from kinfold.operators.joins import aggregate, lookup, stacked
 from kinfold.scratch import materialize, stash
 
+_SEAT = ["link_group", "rule_rank", "source_system", "cluster"]
+_MOVES = "cluster string, leader string"
+
+# A cluster is named by its leader's standing, and the lowest name stands highest. Nodes with the
+# most conflicts come first, so a hub that many must avoid is settled once, not once for each.
+_STANDING = "format_string('%016x%016x%s', shiftleft(1L, 62) - count(neighbour), xxhash64(node), node)"
+
 
 def constrained_clusters(links: DataFrame, forbidden: DataFrame) -> DataFrame:
     """Split components just far enough that no ``forbidden`` edge lies inside a cluster.
 
     Each cluster is connected by its own links, and no two linked clusters could be joined without
     bringing a forbidden pair together. Links of a lower ``rule_rank`` are honoured first. The
-    result doesn't depend on row order or partitioning.
+    result doesn't depend on row order, partitioning or the size of a component.
 
     Args:
         links: The result of ``links_by_component``.
@@ -30,134 +48,123 @@ def constrained_clusters(links: DataFrame, forbidden: DataFrame) -> DataFrame:
     components = materialize(links.selectExpr("node", "entity_key").distinct())
     one_end = lookup(both_ways(forbidden).where("node != neighbour"), components, ["node"])
     other_end = components.selectExpr("node AS neighbour", "entity_key")
-    conflicts = materialize(lookup(one_end, other_end, ["neighbour", "entity_key"]))
+    conflicts = materialize(lookup(one_end, other_end, ["neighbour", "entity_key"]).distinct())
     contested = lookup(links, conflicts.selectExpr("entity_key").distinct(), ["entity_key"], "semi")
 
     problem = materialize(stacked([contested, conflicts]))
-    clusters = solve_by_component(
-        problem, _cluster_in_task(), _cluster_with_joins, "node string, cluster string"
-    )
-    return components.join(clusters, "node", "left").selectExpr(
-        "node", "entity_key AS component_key", "coalesce(cluster, entity_key) AS entity_key"
+    clusters = stash(aggregate(problem, ["node"], f"{_STANDING} AS cluster"))
+    enemies = clusters.toDF("neighbour", "enemy")
+    state = stacked(
+        [
+            problem.where("neighbour IS NULL"),
+            lookup(problem, enemies, ["neighbour"]),
+        ]
     )
+    state = lookup(state, clusters, ["node"]).select("entity_key", *_SEAT, "enemy")
+    while state is not None:
+        moves, large = by_size(stash(state), _passes_in_task(), _MOVES)
+        state = None
+        if large is not None:
+            state, joined_moves = _pass_with_joins(stash(large))
+            moves = moves.union(joined_moves)
+        clusters = stash(_moved(clusters, moves))
 
-
-def _cluster_in_task() -> TaskSolver:
-    """Greedy merging over a bundle of whole components, as a self-contained closure."""
-
-    def cluster(rows: pd.DataFrame) -> pd.DataFrame:
-        is_conflict = rows["neighbour"].notna()
-        links = rows[~is_conflict].sort_values(["rule_rank", "link_group", "node"])
-        parent = {node: node for node in links["node"]}
-        enemies = defaultdict(set)
-        for one, other in rows.loc[is_conflict, ["node", "neighbour"]].to_numpy():
-            enemies[one].add(other)
-
-        def find(node: str) -> str:
-            while parent[node] != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        def join_unless_enemies(one: str, other: str) -> None:
-            kept, merged = sorted((find(one), find(other)), key=lambda root: -len(enemies[root]))
-            if kept != merged and merged not in enemies[kept]:
-                parent[merged] = kept
-                for enemy in enemies.pop(merged):
-                    enemies[enemy].discard(merged)
-                    enemies[enemy].add(kept)
-                    enemies[kept].add(enemy)
-
-        groups = defaultdict(lambda: defaultdict(list))
-        for group, system, node in links[["link_group", "source_system", "node"]].to_numpy():
-            groups[group][system].append(node)
-        for by_system in groups.values():
-            for ones, others in combinations(by_system.values(), 2):
-                for one in ones:
-                    others = list(dict.fromkeys(map(find, others)))
-                    for other in others:
-                        join_unless_enemies(one, other)
-
-        nodes, lowest = sorted(parent), {}
-        clusters = [lowest.setdefault(find(node), node) for node in nodes]
-        return pd.DataFrame({"node": nodes, "cluster": clusters})
-
-    return cluster
-
-
-def _cluster_with_joins(rows: DataFrame) -> DataFrame:
-    """Grow clusters around leaders, first along the strongest links and then along all.
-
-    A cluster is named by its leader's standing. Nodes with the most conflicts stand highest, so a
-    hub that many nodes must avoid is settled once rather than once for each of them.
-    """
-    links = stash(rows.where("neighbour IS NULL").drop("neighbour"))
-    conflicts = stash(rows.where("neighbour IS NOT NULL").selectExpr(*EDGE).distinct())
-    standing = "struct(-count(neighbour) AS conflicts, xxhash64(node) AS lot, node) AS cluster"
-    clusters = stash(aggregate(stacked([links, conflicts]), ["node"], standing))
-
-    strongest, weakest = links.selectExpr("min(rule_rank)", "max(rule_rank)").first()
-    for rank in sorted({strongest, weakest}):
-        clusters = _grow(clusters, links.where(f"rule_rank <= {rank}"), conflicts)
     names = aggregate(clusters, ["cluster"], "min(node) AS lowest")
-    return lookup(clusters, names, ["cluster"]).selectExpr("node", "lowest AS cluster")
-
-
-def _grow(clusters: DataFrame, links: DataFrame, conflicts: DataFrame) -> DataFrame:
-    """Merge linked clusters until every remaining link joins two enemies.
-
-    Each pass either merges a cluster or retires one for good, so the loop ends.
-    """
-    seats = _open_seats(lookup(links, clusters, ["node"]))
-    while not seats.isEmpty():
-        leaders, moves = _recruit(seats, _enemy_clusters(conflicts, clusters))
-        # A leader that no neighbour may join stays so, because enmities only accumulate.
-        retired = leaders.where("NOT is_welcome").selectExpr("leader AS cluster")
-        seats = _open_seats(_moved(lookup(seats, retired, ["cluster"], "anti"), moves))
-        clusters = stash(_moved(clusters, moves))
-    return clusters
+    return components.join(lookup(clusters, names, ["cluster"]), "node", "left").selectExpr(
+        "node", "entity_key AS component_key", "coalesce(lowest, entity_key) AS entity_key"
+    )
 
 
-def _open_seats(seats: DataFrame) -> DataFrame:
-    """The distinct seats of clusters in the link groups that still link two clusters."""
-    seats = seats.selectExpr("link_group", "source_system", "cluster").distinct()
+def _pass_with_joins(state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One pass over seats and enmities. Returns what is left open, and who joined which leader."""
+    seats = state.where("enemy IS NULL").drop("enemy")
+    enemies = state.where("enemy IS NOT NULL").select("entity_key", "cluster", "enemy")
+    leaders, moves = _recruit(seats, enemies.drop("entity_key"))
+    seats = _moved(lookup(seats, leaders.where("guests = 0"), ["cluster", "rule_rank"], "anti"), moves)
+    seats = stash(seats.distinct())
     is_open = "min(cluster) < max(cluster) AND min(source_system) < max(source_system) AS is_open"
     groups = aggregate(seats, ["link_group"], is_open).where("is_open")
-    return stash(lookup(seats, groups, ["link_group"], "semi"))
-
+    seats = stash(lookup(seats, groups, ["link_group"], "semi"))
 
-def _enemy_clusters(conflicts: DataFrame, clusters: DataFrame) -> DataFrame:
-    others = clusters.selectExpr("node AS neighbour", "cluster AS enemy")
-    placed = lookup(lookup(conflicts, clusters, ["node"]), others, ["neighbour"])
-    return stash(placed.selectExpr("cluster", "enemy").distinct())
+    seated = seats.select("cluster").distinct()
+    for _ in range(2):
+        enemies = lookup(_moved(enemies, moves), seated, ["cluster"], "semi")
+        enemies = enemies.selectExpr("entity_key", "enemy AS cluster", "cluster AS enemy")
+    return stacked([seats, enemies.distinct()]), moves
 
 
 def _recruit(seats: DataFrame, enemies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Let each cluster that stands highest in all its groups invite the clusters linked to it.
-
-    Returns the leaders, marked ``is_welcome`` if any neighbour may join them, and the moves
-    ``(cluster, leader)`` that can all be made at once.
-    """
-    highest = aggregate(seats, ["link_group"], "min(cluster) AS leader")
-    seats = stash(lookup(seats, highest, ["link_group"]))
-    leads = aggregate(seats, ["cluster"], "bool_and(cluster = leader) AS leads").where("leads")
-    hosts = lookup(seats, leads, ["cluster"]).selectExpr("link_group", "source_system AS host")
+    """The leaders with their level and number of ``guests``, and the moves ``(cluster, leader)``."""
+    seats = lookup(seats, aggregate(seats, ["cluster"], "min(rule_rank) AS level"), ["cluster"])
+    firsts = aggregate(seats, ["link_group"], "min(struct(level, cluster)).cluster AS leader")
+    seats = stash(lookup(seats.where("rule_rank = level"), firsts, ["link_group"]))
+    leads = aggregate(seats, ["cluster", "rule_rank"], "bool_and(cluster = leader) AS leads")
+    leads = leads.where("leads")
+    hosts = lookup(seats, leads, ["cluster"], "semi")
+    hosts = hosts.selectExpr("link_group", "source_system AS host")
     invited = lookup(seats.where("cluster != leader"), hosts, ["link_group"])
-    invited = invited.where("source_system != host").selectExpr("cluster", "leader").distinct()
-    hostile = enemies.selectExpr("cluster", "enemy AS leader")
-    willing = stash(invited.join(hostile, ["cluster", "leader"], "anti"))
+    invited = invited.where("source_system != host").select("cluster", "leader").distinct()
+    guests = stash(invited.join(enemies.toDF("cluster", "leader"), ["cluster", "leader"], "anti"))
 
-    chosen = aggregate(willing, ["cluster"], "min(leader) AS leader")
-    # Of two enemies that chose the same leader, the one that stands lower holds back.
+    chosen = aggregate(guests, ["cluster"], "min(leader) AS leader")
     rivals = lookup(enemies.where("enemy < cluster"), chosen, ["cluster"])
-    held_back = lookup(rivals, chosen.selectExpr("cluster AS enemy", "leader"), ["enemy", "leader"])
-    moves = chosen.join(held_back.selectExpr("cluster").distinct(), "cluster", "anti")
+    held_back = lookup(rivals, chosen.toDF("enemy", "leader"), ["enemy", "leader"])
+    moves = chosen.join(held_back.select("cluster").distinct(), "cluster", "anti")
 
-    answers = stacked([leads.selectExpr("cluster AS leader"), willing])
-    return aggregate(answers, ["leader"], "count(cluster) > 0 AS is_welcome"), stash(moves)
+    answers = stacked([leads, guests.toDF("guest", "cluster")])
+    figures = ["max(rule_rank) AS rule_rank", "count(guest) AS guests"]
+    return aggregate(answers, ["cluster"], *figures), stash(moves)
 
 
 def _moved(rows: DataFrame, moves: DataFrame) -> DataFrame:
     return lookup(rows, moves, ["cluster"], "left").selectExpr(
         "* EXCEPT (cluster, leader)", "coalesce(leader, cluster) AS cluster"
     )
+
+
+def _passes_in_task() -> TaskSolver:
+    """All remaining passes over a bundle of whole components, as a self-contained closure."""
+
+    def without(rows: pd.DataFrame, unwanted: pd.DataFrame) -> pd.DataFrame:
+        marked = rows.merge(unwanted.drop_duplicates(), how="left", indicator="found")
+        return marked.loc[marked["found"] == "left_only", rows.columns]
+
+    def recruit(seats: pd.DataFrame, enemies: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+        seats = seats.assign(level=seats.groupby("cluster")["rule_rank"].transform("min"))
+        in_order = seats.sort_values(["level", "cluster"])
+        seats["leader"] = in_order.groupby("link_group")["cluster"].transform("first")
+        seats = seats[seats["rule_rank"] == seats["level"]]
+        led = seats[seats["cluster"] != seats["leader"]]
+        hosts = without(seats, led[["cluster"]])
+        invited = led.merge(hosts, on="link_group", suffixes=("", "_of_host"))
+        invited = invited[invited["source_system"] != invited["source_system_of_host"]]
+        guests = without(invited, enemies.rename(columns={"enemy": "leader"}))
+        chosen = guests.groupby("cluster", as_index=False)["leader"].min()
+        rivals = enemies[enemies["enemy"] < enemies["cluster"]].merge(chosen)
+        held_back = rivals.merge(chosen.rename(columns={"cluster": "enemy"}))
+        spurned = hosts.loc[~hosts["cluster"].isin(guests["leader"]), ["cluster", "rule_rank"]]
+        return spurned, without(chosen, held_back[["cluster"]])
+
+    def passes(state: pd.DataFrame) -> pd.DataFrame:
+        codes, names = pd.factorize(state["cluster"], sort=True)
+        state = state.assign(
+            cluster=codes,
+            enemy=names.get_indexer(state["enemy"]),
+            link_group=pd.factorize(state["link_group"])[0],
+            source_system=pd.factorize(state["source_system"])[0],
+        )
+        seats = state.loc[state["enemy"] < 0, _SEAT]
+        enemies = state.loc[state["enemy"] >= 0, ["cluster", "enemy"]]
+        leaders = pd.RangeIndex(len(names)).to_numpy(copy=True)
+        while len(seats):
+            spurned, moves = recruit(seats, enemies)
+            leaders[moves["cluster"]] = moves["leader"]
+            leaders = leaders[leaders]
+            enemies = pd.DataFrame(leaders[enemies.to_numpy()], columns=enemies.columns)
+            seats = without(seats, spurned)
+            seats = seats.assign(cluster=leaders[seats["cluster"]]).drop_duplicates()
+            variety = seats.groupby("link_group")[["cluster", "source_system"]].transform("nunique")
+            seats = seats[variety.min(axis=1) > 1]
+        return pd.DataFrame({"cluster": names, "leader": names[leaders]})
+
+    return passes

@@ -5,7 +5,7 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from kinfold.operators.joins import aggregate, first_rows, lookup
+from kinfold.operators.joins import aggregate, first_rows, lookup, stacked
 from kinfold.scratch import materialize
 
 # Components up to this many rows are solved inside tasks, about this many rows at a time.
@@ -31,17 +31,20 @@ def solve_by_component(
         with_joins: Solves components of any size.
         schema: What both return. It must include ``node``.
     """
-
-    def with_twins_folded(large: DataFrame) -> DataFrame:
-        kept, twins = _fold_twins(materialize(large))
-        solved = materialize(_by_size(kept, in_task, with_joins, schema))
-        answers = solved.withColumnRenamed("node", "stand_in")
-        return solved.unionByName(lookup(twins, answers, ["stand_in"]).drop("stand_in"))
-
-    return _by_size(rows, in_task, with_twins_folded, schema)
-
-
-def _by_size(rows: DataFrame, in_task: TaskSolver, otherwise: JoinSolver, schema: str) -> DataFrame:
+    small, large = by_size(rows, in_task, schema)
+    if large is None:
+        return small
+    kept, twins = _fold_twins(materialize(large))
+    solved, large = by_size(kept, in_task, schema)
+    solved = materialize(solved if large is None else solved.unionByName(with_joins(large)))
+    answers = solved.withColumnRenamed("node", "stand_in")
+    return stacked([small, solved, lookup(twins, answers, ["stand_in"]).drop("stand_in")])
+
+
+def by_size(
+    rows: DataFrame, in_task: TaskSolver, schema: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """What ``in_task`` makes of the small components, and the rows of any large ones."""
     sizes = materialize(aggregate(rows, ["entity_key"], "count(*) AS size"))
     is_large = f"size > {MAX_TASK_COMPONENT}"
     large_components, small_rows = sizes.selectExpr(
@@ -55,10 +58,10 @@ def _by_size(rows: DataFrame, in_task: TaskSolver, otherwise: JoinSolver, schema
         return packed.groupBy("bundle").applyInPandas(in_task, schema)
 
     if not large_components:
-        return in_bundles(rows)
+        return in_bundles(rows), None
     large = sizes.where(is_large)
-    solved = otherwise(lookup(rows, large, ["entity_key"], "semi"))
-    return in_bundles(lookup(rows, large, ["entity_key"], "anti")).unionByName(solved)
+    small = lookup(rows, large, ["entity_key"], "anti")
+    return in_bundles(small), lookup(rows, large, ["entity_key"], "semi")
 
 
 def _fold_twins(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

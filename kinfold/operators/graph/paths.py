@@ -76,22 +76,24 @@ def _search_in_task() -> TaskSolver:
 
 
 def _search_with_joins(links: DataFrame, systems: Sequence[str]) -> DataFrame:
-    """The search with one aggregate and join per hop, over the rows not yet reached."""
-    nowhere = "named_struct('via_node', CAST(NULL AS STRING), 'via_rank', CAST(NULL AS INT))"
-    state = stash(links.selectExpr("*", f"if(node = entity_key, {nowhere}, NULL) AS via"))
-    levels = []
-    while True:
-        frontier = state.where("via IS NOT NULL")
-        waiting = state.where("via IS NULL").drop("via")
-        levels.append(frontier.selectExpr("node", "entity_key", f"{len(levels)} AS hops", "via.*"))
-        if waiting.isEmpty() or frontier.isEmpty():
-            return stacked(levels).distinct()
-        lowest = f"{per_system('min', 'node', systems)} AS lowest"
-        offers = lookup(waiting, aggregate(frontier, ["link_group"], lowest), ["link_group"])
-        steps = offers.selectExpr(
+    """The search as joins. The links are stored once, and each hop writes only what it reaches."""
+    links = stash(links)
+    anchors = links.where("node = entity_key").selectExpr(
+        "node", "entity_key", "0 AS hops", "string(NULL) AS via_node", "int(NULL) AS via_rank"
+    )
+    levels = [stash(anchors.distinct())]
+    lowest = f"{per_system('min', 'node', systems)} AS lowest"
+    while not levels[-1].isEmpty():
+        groups = aggregate(lookup(links, levels[-1], ["node"], "semi"), ["link_group"], lowest)
+        steps = lookup(links, stash(groups), ["link_group"]).selectExpr(
             "node",
+            "entity_key",
             f"array_min({of_other_systems('lowest', systems)}) AS via_node",
             "rule_rank AS via_rank",
-        ).where("via_node IS NOT NULL")
-        reached = aggregate(steps, ["node"], "min(struct(via_node, via_rank)) AS via")
-        state = stash(lookup(waiting, reached, ["node"], "left"))
+        )
+        # A neighbour of the frontier that was reached before lies on one of the last two levels.
+        fresh = lookup(steps.where("via_node IS NOT NULL"), stacked(levels[-2:]), ["node"], "anti")
+        reached = aggregate(fresh, ["node", "entity_key"], "min(struct(via_node, via_rank)) AS via")
+        hops = f"{len(levels)} AS hops"
+        levels.append(stash(reached.selectExpr("node", "entity_key", hops, "via.*")))
+    return stacked(levels)

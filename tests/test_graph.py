@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise, permutations
 
 import pytest
 
@@ -23,14 +23,14 @@ LINK = "link_group string, rule_rank int, source_system string, node string, ent
 class Graph:
     """Many small islands of random link groups, with every link spelt out."""
 
-    def __init__(self, seed, islands=40):
+    def __init__(self, seed, islands=40, ranks=2):
         draw = random.Random(seed)
         self.seats, self.ranks = [], {}
         for island in range(islands):
             nodes = [f"{draw.choice(SYSTEMS)}:{island}-{number}" for number in range(10)]
             for group in range(draw.randint(1, 6)):
                 members = sorted(draw.sample(nodes, draw.choice([2, 2, 3, 6])))
-                rank = draw.randrange(2)
+                rank = draw.randrange(ranks)
                 links = [(a, b) for a, b in combinations(members, 2) if a[0] != b[0]]
                 self.seats += [(f"{island}/{group}", rank, n[0], n) for n in members if links]
                 self.ranks |= {link: min(rank, self.ranks.get(link, rank)) for link in links}
@@ -122,15 +122,34 @@ def forbidden_pairs(graph):
     return [*random.Random(6).sample(mates, 25), (graph.nodes[0], "B:nobody")]
 
 
-@pytest.mark.usefixtures("either_way")
 def test_constrained_clusters_are_lawful_connected_and_as_large_as_can_be(spark):
-    graph = Graph(6, islands=15)
+    graph = Graph(6, islands=15, ranks=5)
     forbidden = forbidden_pairs(graph)
     found = constrained_clusters(graph.frame(spark), frame(spark, EDGE, forbidden)).collect()
     assert {row.node: row.component_key for row in found} == graph.anchors
     assert_lawful_clusters({row.node: row.entity_key for row in found}, graph.links, forbidden)
 
 
+def test_constrained_clusters_are_the_same_with_joins_as_in_tasks(spark, monkeypatch):
+    graph = Graph(8, islands=12, ranks=5)
+    links, forbidden = graph.frame(spark), frame(spark, EDGE, forbidden_pairs(graph))
+    in_tasks = rows_of(constrained_clusters(links, forbidden))
+    monkeypatch.setattr(dispatch, "MAX_TASK_COMPONENT", 1)
+    assert rows_of(constrained_clusters(links, forbidden)) == in_tasks
+
+
+def test_a_chain_with_hostile_ends_breaks_at_its_weakest_link(spark):
+    seats, weakest = [], {}
+    for chain, ranks in enumerate(permutations(range(4))):
+        nodes = [f"{SYSTEMS[step % 2]}:{chain}-{step}" for step in range(5)]
+        for rank, link in zip(ranks, pairwise(nodes), strict=True):
+            seats += [(f"{chain}/{rank}", rank, node[0], node, nodes[0]) for node in link]
+        weakest[nodes[0], nodes[-1]] = ranks.index(3)
+    found = constrained_clusters(frame(spark, LINK, seats), frame(spark, EDGE, weakest))
+    sizes = dict(rows_of(found.groupBy("entity_key").count()))
+    assert {ends: sizes[ends[0]] - 1 for ends in weakest} == weakest
+
+
 def test_constrained_clusters_ignore_row_order(spark):
     graph = Graph(7)
     forbidden = frame(spark, EDGE, forbidden_pairs(graph))
