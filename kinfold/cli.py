@@ -9,7 +9,9 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from kinfold import tables
 from kinfold.catalog import jobs
+from kinfold.plans.auditing import CheckOutcome
 from kinfold.plans.refresh import Refresh
 from kinfold.plans.schedule import utc_now
 from kinfold.session import build_session
@@ -62,20 +64,27 @@ def _settings(base: Settings, arguments: argparse.Namespace) -> Settings:
     return replace(base, rule_version=arguments.rule_version, id_width=arguments.id_width)
 
 
-def _run_job(spark: SparkSession, arguments: argparse.Namespace, run_ts: datetime) -> None:
-    """Run a job with those of the options that it takes, and store its result as a table."""
+def _run_job(spark: SparkSession, arguments: argparse.Namespace, run_ts: datetime) -> bool:
+    """Run a job with those of the options that it takes, and store its result as a table.
+
+    Returns whether it ran data tests of which some failed.
+    """
     job = jobs()[arguments.job]
     parameters = inspect.signature(job).parameters
     run_times = [*arguments.earlier_runs, run_ts]
     options = {"output_dir": arguments.output, "run_ts": run_ts, "run_times": run_times}
+    options["config_dir"] = arguments.config
     if "settings" in parameters:
         settings = _settings(parameters["settings"].default, arguments)
         if arguments.config:
             settings = settings_from(read_config_files(spark, arguments.config), settings)
         options["settings"] = settings
     taken = {name: value for name, value in options.items() if name in parameters}
-    result = job(spark, arguments.input, **taken)
-    Warehouse(spark, arguments.output).replace(f"results.{arguments.job}", result).show()
+    warehouse = Warehouse(spark, arguments.output)
+    last_tested = warehouse.version(tables.TEST_REPORT)
+    warehouse.replace(f"results.{arguments.job}", job(spark, arguments.input, **taken)).show()
+    has_tested = warehouse.version(tables.TEST_REPORT) != last_tested
+    return has_tested and bool(CheckOutcome.read(warehouse).failed)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -92,8 +101,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(arguments.master)
     run_ts = arguments.run_ts or utc_now()
     if arguments.command == "run":
-        _run_job(spark, arguments, run_ts)
-        return 0
+        return int(_run_job(spark, arguments, run_ts))
 
     warehouse, settings = Warehouse(spark, arguments.output), _settings(STANDARD, arguments)
     refresh = Refresh(warehouse, arguments.input, run_ts, settings, arguments.config)

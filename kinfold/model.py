@@ -32,6 +32,20 @@ ATTRIBUTES = [
 NAME_ATTRIBUTES = ["first_name", "last_name", "full_name"]
 ADDRESS_ATTRIBUTES = ["address_line_1", "city", "state", "postal_code", "country"]
 
+# The attributes that each entry of the attribute rules covers.
+ATTRIBUTE_GROUPS = {
+    "NAME": NAME_ATTRIBUTES,
+    "EMAIL": ["email"],
+    "PHONE": ["phone"],
+    "ADDRESS": ADDRESS_ATTRIBUTES,
+    "DATE_OF_BIRTH": ["date_of_birth"],
+}
+
+# Survivorship rules. The first is the default, and also breaks the ties of the others.
+PRIORITY_THEN_RECENCY = "SOURCE_PRIORITY_THEN_RECENCY"
+MOST_RECENT = "MOST_RECENT"
+MOST_FREQUENT = "MOST_FREQUENT"
+
 # Match rules, strongest first. The first one that holds decides a pair.
 EMAIL_EXACT = "EMAIL_EXACT"
 PHONE_EXACT = "PHONE_EXACT"

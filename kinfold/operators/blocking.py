@@ -18,6 +18,7 @@ from kinfold.operators.joins import (
     with_share,
 )
 from kinfold.scratch import materialize
+from kinfold.sources.warehouse import Append
 
 # A blocking rule is a name and SQL for a row's key, which is null if the rule skips the row.
 type BlockingRules = Mapping[str, str]
@@ -64,13 +65,14 @@ def cross_source_pairs(
     systems: Sequence[str],
     block: Sequence[str] = BLOCK,
     tiled: bool = True,
+    eager: bool = True,
 ) -> DataFrame:
     """Pair each left row with the right rows of its block whose system sorts later.
 
     The other columns get the prefixes ``left_`` and ``right_``. The right system is part of the
     join key, so a block costs only the pairs it yields: a placeholder shared by millions of
     records in one system is never compared with itself. Turn ``tiled`` off only for blocks that
-    are known to be small.
+    are known to be small. ``eager`` is that of ``tiled_join``.
     """
     ordered = sorted(systems)
     later = {
@@ -83,12 +85,12 @@ def cross_source_pairs(
     )
     sought = prefixed(right.where(f"source_system > {literal(ordered[0])}"), "right_", block)
     on = [*block, "right_source_system"]
-    return tiled_join(seekers, sought, on) if tiled else seekers.join(sought, on)
+    return tiled_join(seekers, sought, on, eager) if tiled else seekers.join(sought, on)
 
 
-def match_candidates(members: DataFrame, systems: Sequence[str]) -> DataFrame:
+def match_candidates(members: DataFrame, systems: Sequence[str], eager: bool = True) -> DataFrame:
     """One row per cross-source pair of keys and block that they share."""
-    pairs = cross_source_pairs(members, members, systems)
+    pairs = cross_source_pairs(members, members, systems, eager=eager)
     return pairs.selectExpr(*PAIR, "candidate_key", "candidate_rule")
 
 
@@ -111,14 +113,13 @@ def pairs_involving(
 
 
 def match_batch(
-    arriving: DataFrame, stored: DataFrame, systems: Sequence[str]
+    arriving: DataFrame, nearby: DataFrame, systems: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Match the block members of a batch against stored members and against each other.
 
-    Returns the members that the store lacks, and the candidates that they complete, with the
-    ``new_side`` of each. Only the blocks that the batch touches are taken from the store.
+    ``nearby`` holds the stored members of the blocks that the batch touches. Returns the members
+    that the store lacks, and the candidates that they complete, with the ``new_side`` of each.
     """
-    nearby = lookup(stored, arriving.selectExpr(*BLOCK).distinct(), BLOCK, "semi")
     both = stacked(
         [arriving.selectExpr("*", "true AS is_new"), nearby.selectExpr("*", "false AS is_new")]
     )
@@ -131,13 +132,13 @@ def match_batch(
     )
 
 
-def cluster_by_block_key(members: DataFrame) -> DataFrame:
-    """Lay members out for storage, so that each file covers one sorted range of blocking keys.
+def cluster_by_block_key(members: DataFrame) -> Append:
+    """Members as an addition to a table that is partitioned by block and sorted within its files.
 
-    Unlike a hash bucket, a range can end inside a block, so a hot block spans several files.
+    Unlike a bucket, a partition can have many files, so no task writes or reads a hot block alone.
     """
-    order = ["candidate_key", "candidate_rule", *KEY]
-    return members.repartitionByRange(*order).sortWithinPartitions(*order)
+    order = ["candidate_key", "candidate_rule"]
+    return Append(members.hint("rebalance", *order).sortWithinPartitions(*order, *KEY), by=order)
 
 
 def shared_blocks(pairs: DataFrame, members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame
 
 from kinfold.functions.identifiers import golden_id, node_id, node_system
 from kinfold.functions.sql import literal, literals, translated
-from kinfold.model import AUTO_MATCH, KEY, MATCH_RULES
+from kinfold.model import AUTO_MATCH, KEY, MATCH_RULES, SUSPECT
 from kinfold.operators import blocking
+from kinfold.operators.census import Census
 from kinfold.operators.graph import links as graph
 from kinfold.operators.graph.bridges import bridges
 from kinfold.operators.graph.components import connected_components
 from kinfold.operators.graph.paths import links_by_component, shortest_path_tree
-from kinfold.operators.joins import aggregate, lookup, stacked, with_pair_columns, with_share
+from kinfold.operators.joins import aggregate, lookup, stacked, with_share
 from kinfold.operators.pair_counts import distinct_pair_counts
 from kinfold.operators.staging import HAS_ID, qualified_record_id, record_keys
 from kinfold.scratch import materialize
+from kinfold.session import together
 from kinfold.settings import Settings
 from kinfold.sources.inputs import constant_table
 
@@ -179,19 +181,29 @@ def entity_cohesion(members: DataFrame, links: DataFrame, settings: Settings) ->
     )
 
 
-def source_overlap(assignments: DataFrame, suspects: DataFrame, settings: Settings) -> DataFrame:
-    """Entities by the combination of systems they span. ``assignments`` are read three times."""
-    undecided = (
-        with_pair_columns(suspects, assignments)
-        .where("left_entity_key != right_entity_key")
-        .selectExpr("explode(array(left_entity_key, right_entity_key)) AS entity_key")
+def source_overlap(assignments: DataFrame, versions: DataFrame, settings: Settings) -> DataFrame:
+    """Entities by the combination of systems they span. ``assignments`` are read three times.
+
+    An entity is held for review if its keys are in more suspect pairs than those among themselves.
+    """
+    rules, systems = settings.rules_graded(SUSPECT), settings.systems
+    keys = assignments.select(*KEY, "entity_key")
+    anywhere, inside = together(
+        keys.sparkSession,
+        lambda: Census.of(versions, rules, systems),
+        lambda: Census.of(materialize(lookup(versions, keys, KEY)), rules, systems, ["entity_key"]),
     )
+    facts = [
+        keys.select("entity_key", "source_system"),
+        lookup(anywhere.partners(), keys, KEY).select("entity_key", "pairs"),
+        inside.terms.selectExpr("entity_key", "-2 * pairs AS pairs"),
+    ]
     entities = aggregate(
-        stacked([assignments.selectExpr("entity_key", "source_system"), undecided]),
+        stacked(facts),
         ["entity_key"],
-        f"concat_ws('+', {graph.per_system('max', 'source_system', settings.systems)}) AS sources",
+        f"concat_ws('+', {graph.per_system('max', 'source_system', systems)}) AS sources",
         "count(source_system) AS keys",
-        "bool_or(source_system IS NULL) AS is_held",
+        "sum(pairs) > 0 AS is_held",
     )
     combinations = aggregate(
         entities,
@@ -204,6 +216,12 @@ def source_overlap(assignments: DataFrame, suspects: DataFrame, settings: Settin
     return with_share(combinations, "entity_count", "entity_share")
 
 
+def shared_golden_ids(members: DataFrame) -> DataFrame:
+    """The golden ids that fuse different entities, with the lowest and highest of those."""
+    ends = ["min(entity_key) AS first_entity_key", "max(entity_key) AS last_entity_key"]
+    return aggregate(members, ["golden_id"], *ends).where("first_entity_key < last_entity_key")
+
+
 def golden_id_collisions(assignments: DataFrame, widths: Sequence[int]) -> DataFrame:
     """How many entities would share a golden id if ids had each of the given numbers of digits."""
     ids = (

@@ -171,6 +171,52 @@ def id_redirects(previous: DataFrame, stable: DataFrame) -> DataFrame:
     )
 
 
+def accumulated_redirects(earlier: DataFrame, latest: DataFrame) -> DataFrame:
+    """The ``latest`` run's ``id_redirects``, and the ids retired before, led on to a live id."""
+    onward = latest.selectExpr("old_golden_id AS new_golden_id", "new_golden_id AS live_id")
+    retired = earlier.join(latest, "old_golden_id", "anti")
+    followed = lookup(retired, onward, ["new_golden_id"], "left").selectExpr(
+        "old_golden_id",
+        "live_id AS new_golden_id",
+        "if(live_id IS NULL, 'GONE', 'MERGED') AS fate",
+        "old_keys",
+        "forwarded_keys",
+    )
+    return latest.union(followed)
+
+
+def newly_issued(entities: DataFrame, run_ts: datetime) -> DataFrame:
+    """Add the origin of an id that is issued now: its ``founder_key`` and ``created_ts``."""
+    return entities.selectExpr("*", "entity_key AS founder_key", f"{literal(run_ts)} AS created_ts")
+
+
+def lasting_ids(
+    assignments: DataFrame, previous: DataFrame, issued: DataFrame, run_ts: datetime
+) -> DataFrame:
+    """One row per entity with its lasting ``golden_id``, that id's origin, and its ``key_count``.
+
+    Each id in the ``previous`` run's assignments is offered to the entity with most of its keys,
+    and an entity keeps its oldest offer. One without any gets its usual id or, if that was ever
+    ``issued`` or another entity has the better claim to it, a longer one made with the run time.
+    """
+    origin = ["created_ts", "founder_key"]
+    old = previous.select(*LINK, *origin)
+    offers = _main_heirs(old, assignments.select(*KEY, "entity_key"), "entity_key", *origin)
+    kept = first_rows(offers.drop("shared"), ["entity_key"], origin)
+    entities = aggregate(assignments, ["entity_key", "golden_id AS usual_id"], "count(*) AS key_count")
+    entities = materialize(entities.join(kept, "entity_key", "left"))
+
+    wanting = entities.where("golden_id IS NULL").drop("golden_id", *origin)
+    # The empty text sorts before every key, so an id that was issued has no claimant.
+    claims = wanting.select("usual_id", "entity_key").union(issued.selectExpr("golden_id", "''"))
+    claimants = aggregate(claims, ["usual_id"], "min(entity_key) AS claimant")
+    longer_id = golden_id(f"concat('{run_ts.isoformat()}/', entity_key)", _FRESH_ID_WIDTH)
+    new = newly_issued(wanting.join(claimants, "usual_id"), run_ts).selectExpr(
+        "* EXCEPT (claimant)", f"if(claimant = entity_key, usual_id, {longer_id}) AS golden_id"
+    )
+    return entities.where("golden_id IS NOT NULL").unionByName(new).drop("usual_id")
+
+
 def compare_groupings(previous: DataFrame, assignments: DataFrame) -> DataFrame:
     """Pairwise and per-key (B-cubed) agreement of new entities with a previous identity table.
 

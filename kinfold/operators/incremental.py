@@ -4,15 +4,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from kinfold.model import BLOCK, KEY, SUSPECT
+from kinfold.model import AUTO_MATCH, BLOCK, KEY
 from kinfold.operators import blocking, entities, history, scoring, stewardship, survivorship
-from kinfold.operators.joins import narrowed
-from kinfold.operators.staging import superseding_versions
+from kinfold.operators.staging import normalized_records
 from kinfold.scratch import materialize
 from kinfold.settings import Settings
 from kinfold.sources.warehouse import Merge
 
 HAS_MOVED = "NOT golden_id <=> old_golden_id"
+EMAIL_HOLDER = ["email", *KEY]
 
 
 def touched_ids(keys: DataFrame) -> DataFrame:
@@ -20,15 +20,13 @@ def touched_ids(keys: DataFrame) -> DataFrame:
     return keys.selectExpr("explode(array(golden_id, old_golden_id)) AS golden_id")
 
 
-def golden_changes(stored: DataFrame, rebuilt: DataFrame, touched: DataFrame) -> DataFrame:
-    """The change feed from the stored golden rows of the ``touched`` ids to their rebuilt values.
+def golden_changes(before: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The change feed from the stored golden rows of the ``touched_ids`` to their rebuilt values.
 
     Each change also has the ``created_ts`` of the row it changes.
     """
-    key = ["golden_id"]
-    before = narrowed(stored, touched, key)
-    feed = history.change_feed(before, rebuilt, key, survivorship.GOLDEN_VALUES, ["created_ts"])
-    return materialize(feed)
+    values = survivorship.GOLDEN_VALUES
+    return materialize(history.change_feed(before, rebuilt, ["golden_id"], values, ["created_ts"]))
 
 
 def golden_merge(changes: DataFrame, run_ts: datetime) -> Merge:
@@ -38,26 +36,37 @@ def golden_merge(changes: DataFrame, run_ts: datetime) -> Merge:
     return Merge(rows, ["golden_id"], removed=changes.where("change_type = 'DELETE'"))
 
 
-def regrouped_by_email(batch: DataFrame, current: DataFrame, settings: Settings) -> DataFrame:
+def link_seats(staged: DataFrame, settings: Settings) -> DataFrame:
+    """The distinct blocks and keys such that any two keys that merge share one of the blocks."""
+    values = scoring.compared_values(normalized_records(staged))
+    blocks = scoring.agreement_blocks(values, settings.rules_graded(AUTO_MATCH))
+    return blocks.select(*KEY, *BLOCK).distinct()
+
+
+def email_changes(changed: DataFrame) -> Merge:
+    """What new latest versions, each with its ``old_email``, change in the holders of emails."""
+    moved = changed.where("NOT email <=> old_email")
+    held = moved.select(*EMAIL_HOLDER).where("email IS NOT NULL")
+    given_up = moved.selectExpr("old_email AS email", *KEY).where("email IS NOT NULL")
+    return Merge(held, EMAIL_HOLDER, removed=given_up, by=["email"])
+
+
+def regrouped_by_email(changed: DataFrame, holders: DataFrame, settings: Settings) -> DataFrame:
     """The latest versions whose entity a batch can affect, with their old and new golden ids.
 
-    Those are the keys that the batch changes, marked ``is_changed``, and all holders of an email
-    that such a key had or has. ``current`` holds the latest versions so far with their golden ids.
+    Those are the ``changed`` keys, marked ``is_changed``, and the stored ``holders`` of any email
+    that such a key had or has.
     """
-    changed = materialize(superseding_versions(batch, current, remember=["email", "golden_id"]))
-    emails = changed.selectExpr("explode(array(email, old_email)) AS email")
-    holders = narrowed(current, emails, ["email"]).join(changed, KEY, "anti")
-    affected = changed.selectExpr(*batch.columns, "old_golden_id", "true AS is_changed").union(
-        holders.selectExpr(*batch.columns, "golden_id", "false")
+    columns = [name for name in holders.columns if name != "golden_id"]
+    affected = changed.selectExpr(*columns, "old_golden_id", "true AS is_changed").union(
+        holders.join(changed, KEY, "anti").selectExpr(*columns, "golden_id", "false")
     )
     return materialize(entities.with_entities_by_value(materialize(affected), "email", settings))
 
 
-def suspects_of(touched: DataFrame, current: DataFrame, settings: Settings) -> DataFrame:
-    """The review items of the ``touched`` keys, given one row of ``compared_values`` per key."""
-    marked = current.join(touched.selectExpr(*KEY, "true AS is_touched"), KEY, "left")
-    values = marked.selectExpr(*current.columns, "is_touched IS TRUE AS is_new")
-    members = scoring.agreement_blocks(values, settings.rules_graded(SUSPECT))
-    nearby = materialize(narrowed(members, members.where("is_new"), BLOCK))
-    pairs = scoring.decided_in_block(blocking.pairs_involving(nearby, "is_new", settings.systems))
+def suspects_of(touched: DataFrame, nearby: DataFrame, settings: Settings) -> DataFrame:
+    """The review items of the ``touched`` keys, given all of their ``agreement_blocks``."""
+    marked = nearby.join(touched.selectExpr(*KEY, "true AS is_touched"), KEY, "left")
+    members = materialize(marked.selectExpr(*nearby.columns, "is_touched IS TRUE AS is_new"))
+    pairs = scoring.decided_in_block(blocking.pairs_involving(members, "is_new", settings.systems))
     return stewardship.suspect_items(scoring.grade(pairs.where("is_candidate"), settings))

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.model import LEFT_KEY, RIGHT_KEY
+from kinfold.model import KEY, LEFT_KEY, RIGHT_KEY
 from kinfold.scratch import materialize
 
 # A key with more pairs than one tile holds is cut into tiles of this many rows a side.
@@ -50,10 +50,26 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(table.selectExpr(*columns), list(on), how)
 
 
-def with_pair_columns(pairs: DataFrame, keyed: DataFrame) -> DataFrame:
+def with_pair_columns(pairs: DataFrame, keyed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Join both keys of each pair to ``keyed``, whose columns become ``left_*`` and ``right_*``."""
-    with_left = lookup(pairs, prefixed(keyed, "left_"), LEFT_KEY)
-    return lookup(with_left, prefixed(keyed, "right_"), RIGHT_KEY)
+    with_left = lookup(pairs, prefixed(keyed, "left_", scope), [*scope, *LEFT_KEY])
+    return lookup(with_left, prefixed(keyed, "right_", scope), [*scope, *RIGHT_KEY])
+
+
+def with_pair_rows(
+    pairs: DataFrame, rows: DataFrame, scope: Sequence[str] = (), eager: bool = True
+) -> DataFrame:
+    """``with_pair_columns`` where a key may have any number of rows, whose products are tiled.
+
+    ``eager`` is that of ``tiled_join``.
+    """
+    sizes = aggregate(rows, [*scope, *KEY], "count(*) AS size")
+    if eager and sizes.where(f"size > {TILE_SIDE}").isEmpty():
+        return with_pair_columns(pairs, rows, scope)
+    for prefix, key in (("left_", LEFT_KEY), ("right_", RIGHT_KEY)):
+        pairs = materialize(pairs) if eager else pairs
+        pairs = tiled_join(pairs, prefixed(rows, prefix, scope), [*scope, *key], eager)
+    return pairs
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -61,11 +77,6 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return _measured(table)[0]
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``wanted``; unshuffled if few keys do."""
-    return lookup(rows, broadcast_if_small(wanted.selectExpr(*on).distinct()), on, "semi")
-
-
 def _measured(table: DataFrame) -> tuple[DataFrame, int]:
     table = materialize(table)
     size = table.selectExpr("ifnull(sum(octet_length(string(struct(*)))), 0)").first()[0]
@@ -122,22 +133,26 @@ def exceeds_tile(pair_count: str) -> str:
     return f"{pair_count} > {TILE_SIDE * TILE_SIDE}"
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], eager: bool = True
+) -> DataFrame:
     """An inner join in which one key may yield far more pairs than it has rows.
 
     Adaptive execution weighs only a join's input, so it would leave such a key in one task. Here
     its rows are cut into strips on both sides, and each combination of two strips is joined as a
     tile of its own. Every pair falls in exactly one tile. Both inputs are read twice.
+
+    With ``eager``, the large keys are found now, which gives a cheaper join. Without, nothing runs
+    until the result is read, as suits a view.
     """
     sides = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false"))
     sizes = aggregate(sides, on, "count_if(is_left) AS lefts", "count_if(NOT is_left) AS rights")
-    strips, size = _measured(
-        sizes.where(exceeds_tile("double(lefts) * rights")).selectExpr(
-            *on,
-            f"int(least(ceil(lefts / {TILE_SIDE}), {MAX_STRIPS})) AS left_strips",
-            f"int(least(ceil(rights / {TILE_SIDE}), {MAX_STRIPS})) AS right_strips",
-        )
+    strips = sizes.where(exceeds_tile("double(lefts) * rights")).selectExpr(
+        *on,
+        f"int(least(ceil(lefts / {TILE_SIDE}), {MAX_STRIPS})) AS left_strips",
+        f"int(least(ceil(rights / {TILE_SIDE}), {MAX_STRIPS})) AS right_strips",
     )
+    strips, size = _measured(strips) if eager else (strips, None)
     # Neither side may be broadcast: that would skip the shuffle that spreads the pairs over tasks.
     if size == 0:
         return left.hint("merge").join(right, list(on))

@@ -1,18 +1,16 @@
 """Getting to know the raw data: column profiles, formats, JSON fields, defects and lateness."""
 
-import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from kinfold.functions import lines
 from kinfold.functions.cleaning import character_pattern, is_full_phone
-from kinfold.functions.sql import literal, quoted
+from kinfold.functions.sql import literal, quoted, translated
 from kinfold.model import KEY
 from kinfold.operators import staging
 from kinfold.operators.joins import aggregate, lookup, stacked, with_share
-from kinfold.scratch import materialize
+from kinfold.scratch import loop_state, materialize
 from kinfold.sources.inputs import RawTables
 from kinfold.sources.systems import SourceSystem
 
@@ -28,6 +26,10 @@ _PROBLEMS = {
     "BLANK_EMAIL": ("email_norm = ''", "email"),
 }
 
+# The type of a value in a JSON shape, by its first character.
+_JSON_TYPES = {"{": "object", "[": "array", "": "string", "0": "number"}
+_JSON_TYPES |= dict.fromkeys("tf", "boolean")
+
 
 def _cells(rows: DataFrame, system: str, columns: Sequence[str], name: str) -> DataFrame:
     """One row per row and text column, with the column's name and its ``value``."""
@@ -73,52 +75,49 @@ def value_patterns(raw_tables: RawTables, fields: Sequence[str]) -> DataFrame:
     return shared.selectExpr("* EXCEPT (example_value)", "example_value")
 
 
-def _json_field_lister() -> Callable:
-    """A function that lists the distinct paths and types in each line that is a JSON object.
+def _fields_of_shapes(shapes: DataFrame) -> DataFrame:
+    """The distinct paths and types in each ``(shape_id, shape)``, level by level to any depth.
 
-    The line's own object is listed under a null path. Built-in functions can't descend to an
-    unknown depth, so this runs in Python, as a self-contained closure.
+    The shape's own object is listed under a null path.
     """
-    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", float: "number"}
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def fields_of(line: str, decoder: json.JSONDecoder) -> list[dict]:
-        try:
-            document = decoder.decode(line)
-        except (ValueError, RecursionError):
-            return []
-        found, unvisited = set(), [(None, document)] if isinstance(document, dict) else []
-        while unvisited:
-            path, value = unvisited.pop()
-            found.add((path and path.encode(errors="replace").decode(), type(value)))
-            if isinstance(value, dict):
-                prefix = "" if path is None else f"{path}."
-                unvisited += [(prefix + key, child) for key, child in value.items()]
-            elif isinstance(value, list):
-                unvisited += [(f"{path}[]", child) for child in value]
-        return [{"field_path": path, "json_type": kinds.get(kind, "null")} for path, kind in found]
-
-    @F.pandas_udf("array<struct<field_path: string, json_type: string>>")
-    def list_fields(texts: pd.Series) -> pd.Series:
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
-        return texts.map(lambda line: fields_of(line, decoder))
-
-    return list_fields
+    entries = "map_entries(from_json(shape, 'map<string, string>'))"
+    # Of repeated keys the last counts, which is the first from the end.
+    members = f"""transform(array(reverse({entries})), own -> filter(
+        own, (member, place) -> array_position(own.key, member.key) = place + 1))[0]"""
+    elements = "array_distinct(from_json(shape, 'array<string>'))"
+    children = f"""CASE json_type
+        WHEN 'object' THEN transform(
+            {members}, m -> struct(concat_ws('.', field_path, m.key) AS path, m.value AS shape))
+        ELSE transform({elements}, e -> struct(concat(field_path, '[]') AS path, e AS shape))
+    END"""
+    json_type = translated("left(child.shape, 1)", _JSON_TYPES, "null")
+    containers = shapes.selectExpr("*", "string(NULL) AS field_path", "'object' AS json_type")
+    levels = [containers]
+    while not containers.isEmpty():
+        level = containers.selectExpr("shape_id", f"explode({children}) AS child").selectExpr(
+            "shape_id", "child.shape", "child.path AS field_path", f"{json_type} AS json_type"
+        )
+        levels.append(loop_state(level, len(levels)))
+        containers = levels[-1].where("json_type IN ('object', 'array')")
+    return stacked(levels).drop("shape").distinct()
 
 
 def json_fields(landed: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Every path and type in each source's JSON lines, and how many lines and files have it."""
+    """Every path and type in each source's JSON lines, and how many lines and files have it.
+
+    Lines are first reduced to their shapes, of which there are few, and only those are taken apart.
+    """
     files = manifest.where("file_format = 'JSON'").selectExpr("file_id", "source_system")
-    # Marked nondeterministic, or the optimizer may copy the call and parse every line twice.
-    listed = F.inline(_json_field_lister().asNondeterministic()("line_text"))
-    fields = lookup(landed, files, ["file_id"]).select("source_system", "file_id", listed)
+    well_formed = lookup(landed, files, ["file_id"]).where(lines.is_json_object("line_text"))
+    shape = f"{lines.json_shape('line_text')} AS shape"
+    uses = aggregate(well_formed, ["source_system", "file_id", shape], "count(*) AS lines")
+    uses = materialize(uses.selectExpr("*", "sha2(shape, 256) AS shape_id"))
+    fields = _fields_of_shapes(materialize(uses.select("shape_id", "shape").distinct()))
     counts = materialize(
         aggregate(
-            fields,
+            lookup(uses, fields, ["shape_id"]),
             ["source_system", "field_path", "json_type"],
-            "count(*) AS line_count",
+            "sum(lines) AS line_count",
             "count(DISTINCT file_id) AS file_count",
         )
     )

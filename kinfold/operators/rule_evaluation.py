@@ -1,93 +1,35 @@
 """Judging blocking and match rules: what they save, what they find, and how often they are right.
 
-The input is ``scoring.distinct_versions``. Pairs that share an email or a phone are counted
-rather than listed wherever the result allows.
+The input is ``scoring.distinct_versions``. The pairs of crowded blocks are counted, not listed.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
 from kinfold.functions.identifiers import node_id
-from kinfold.functions.sql import first_case, literal, literals
-from kinfold.model import (
-    AUTO_MATCH,
-    EMAIL_EXACT,
-    MATCH_RULES,
-    MATCH_STATUSES,
-    NO_RULE,
-    PAIR,
-    PHONE_EXACT,
-    SUSPECT,
-    SYSTEM_PAIR,
-)
+from kinfold.functions.sql import literal
+from kinfold.model import AUTO_MATCH, KEY, MATCH_RULES, NAME_DOB, PAIR, SUSPECT, SYSTEM_PAIR
 from kinfold.operators import blocking, scoring, stewardship
+from kinfold.operators.census import ALL_CANDIDATES, Census, has_any, rules_of_pairs
 from kinfold.operators.graph.components import connected_components
 from kinfold.operators.graph.links import graph_edges, pair_edges
-from kinfold.operators.joins import aggregate, stacked
+from kinfold.operators.joins import aggregate, stacked, tiled_join
 from kinfold.operators.pair_counts import distinct_pair_counts
 from kinfold.operators.staging import record_keys
 from kinfold.scratch import materialize
 from kinfold.session import together
 from kinfold.settings import Settings
 
-_STRONGEST_RULE = first_case(
-    {f"array_contains(rules, {literal(rule)})": literal(rule) for rule in MATCH_RULES},
-    literal(NO_RULE),
-)
-_RULE_LIST = "sort_array(collect_set(match_rule)) AS rules"
-
-
-def _has_any(rules: Sequence[str]) -> str:
-    return f"arrays_overlap(rules, array({literals(rules)}))" if rules else "false"
-
-
-def _listed_pairs(
-    versions: DataFrame, members: DataFrame, counted: Sequence[str], systems: Sequence[str]
-) -> DataFrame:
-    """The pairs with a row that a rule outside ``counted`` decides, with all their ``rules``."""
-    others = [rule for rule in MATCH_RULES if rule not in counted]
-    decided = scoring.matches_decided_by(versions, others, systems)
-    decided = materialize(decided.selectExpr(*PAIR, "match_rule").distinct())
-    shared = blocking.shared_blocks(decided, _of_rules(members, counted))
-    return aggregate(decided.union(shared.selectExpr(*PAIR, "candidate_rule")), PAIR, _RULE_LIST)
-
-
-def _of_rules(members: DataFrame, rules: Sequence[str]) -> DataFrame:
-    return members.where(f"candidate_rule IN ({literals(rules)})")
-
-
-def _census(
-    versions: DataFrame, members: DataFrame, counted: Sequence[str], systems: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Count the candidate pairs by their systems and their set of ``rules``.
-
-    A pair has a ``counted`` rule if it shares one of its blocks, and any other rule if that decides
-    one of its rows. All pairs are first counted under the former alone; those with one of the
-    latter are listed and moved. Returns rows whose ``pairs`` add up, and the listed pairs.
-    """
-    listed, totals = together(
-        versions.sparkSession,
-        lambda: materialize(_listed_pairs(versions, members, counted, systems)),
-        lambda: materialize(distinct_pair_counts(members, systems)),
-    )
-    counted_only = f"array_intersect(rules, array({literals(counted)}))"
-    moves = listed.selectExpr(*SYSTEM_PAIR, f"stack(2, rules, 1L, {counted_only}, -1L)")
-    return totals.selectExpr(*SYSTEM_PAIR, f"{counted_only} AS rules", "pairs").union(moves), listed
-
 
 def rule_precision(versions: DataFrame, verdicts: DataFrame, systems: Sequence[str]) -> DataFrame:
     """Candidate pairs and stewards' verdicts by pair of systems and strongest deciding rule."""
-    members = materialize(scoring.version_blocks(versions))
-    census, _ = _census(versions, members, [EMAIL_EXACT, PHONE_EXACT], systems)
     decided = verdicts.where(f"{stewardship.APPROVED} OR {stewardship.REJECTED}")
-    judged = [*PAIR, "decision"]
-    candidates = blocking.shared_blocks(decided.selectExpr(*judged), members)
-    ruled = scoring.deciding_rules(candidates.selectExpr(*judged).distinct(), versions)
-    reviewed = aggregate(ruled, judged, _RULE_LIST)
+    reviewed = rules_of_pairs(decided.selectExpr(*PAIR, "decision"), versions)
     figures = aggregate(
-        stacked([census, reviewed]),
-        [*SYSTEM_PAIR, f"{_STRONGEST_RULE} AS match_rule"],
+        stacked([Census.of(versions, ALL_CANDIDATES, systems).terms, reviewed]),
+        [*SYSTEM_PAIR, "rules[0] AS match_rule"],
         "sum(pairs) AS pair_count",
         f"count_if({stewardship.APPROVED}) AS approved",
         f"count_if({stewardship.REJECTED}) AS rejected",
@@ -116,8 +58,8 @@ def blocking_recall(versions: DataFrame, verdicts: DataFrame, systems: Sequence[
     covered = {rule: [rule] for rule in MATCH_RULES} | {"ANY": MATCH_RULES}
     per_rule = ", ".join(
         f"struct({literal(name)} AS candidate_rule,"
-        f" ifnull(sum(pairs) FILTER (WHERE {_has_any(rules)}), 0) AS candidate_pairs,"
-        f" count(found) FILTER (WHERE {_has_any(rules)}) AS found_pairs)"
+        f" ifnull(sum(pairs) FILTER (WHERE {has_any(rules)}), 0) AS candidate_pairs,"
+        f" count(found) FILTER (WHERE {has_any(rules)}) AS found_pairs)"
         for name, rules in covered.items()
     )
     totals = facts.selectExpr(
@@ -135,21 +77,6 @@ def blocking_recall(versions: DataFrame, verdicts: DataFrame, systems: Sequence[
     )
 
 
-def _countable_rules(trials: Iterable[Settings]) -> list[str]:
-    """The rules for which sharing a block tells enough.
-
-    Rows with one phone are decided by phone or by email. Which of the two matters only in a trial
-    that grades phones above emails.
-    """
-
-    def place(trial: Settings, rule: str) -> int:
-        return MATCH_STATUSES.index(trial.status_of(rule))
-
-    if any(place(trial, PHONE_EXACT) < place(trial, EMAIL_EXACT) for trial in trials):
-        return [EMAIL_EXACT]
-    return [EMAIL_EXACT, PHONE_EXACT]
-
-
 def rule_set_trials(
     versions: DataFrame, trials: Mapping[str, Settings], systems: Sequence[str]
 ) -> DataFrame:
@@ -157,21 +84,17 @@ def rule_set_trials(
 
     Trials that merge on the same rules share one graph, and all graphs are solved in one run.
     """
-    members = materialize(scoring.version_blocks(versions))
-    counted = _countable_rules(trials.values())
-    census, listed = _census(versions, members, counted, systems)
     merging = {name: tuple(trial.rules_graded(AUTO_MATCH)) for name, trial in trials.items()}
     graphs = {rules: str(number) for number, rules in enumerate(sorted(set(merging.values())))}
-    facts = stacked(
-        [
-            census,
-            _component_sizes(listed, _of_rules(members, counted), graphs, systems),
-            record_keys(versions).selectExpr("true AS is_key"),
-        ]
+    counts = together(
+        versions.sparkSession,
+        lambda: Census.of(versions, ALL_CANDIDATES, systems).terms,
+        lambda: _component_sizes(versions, graphs, systems),
     )
+    facts = stacked([*counts, record_keys(versions).selectExpr("true AS is_key")])
 
     def outcome(name: str) -> str:
-        merges, doubts = _has_any(merging[name]), _has_any(trials[name].rules_graded(SUSPECT))
+        merges, doubts = has_any(merging[name]), has_any(trials[name].rules_graded(SUSPECT))
         in_graph = f"FILTER (WHERE graph = '{graphs[merging[name]]}')"
         return f"""struct(
             {literal(name)},
@@ -187,26 +110,52 @@ def rule_set_trials(
     return aggregate(facts, [], f"{outcomes} AS outcomes").selectExpr("inline(outcomes)")
 
 
-def _component_sizes(
-    listed: DataFrame,
-    members: DataFrame,
-    graphs: Mapping[Sequence[str], str],
-    systems: Sequence[str],
-) -> DataFrame:
-    """The ``size`` of each component of several keys in each ``graph`` of merging rules."""
-    links = members.selectExpr(
+def _link_groups(versions: DataFrame) -> DataFrame:
+    """Groups in which ``match_rule`` or a stronger rule decides every cross-source pair.
+
+    Together they hold every candidate pair that any rule decides.
+    """
+    keys = scoring.AGREEMENT_KEYS | {NAME_DOB: "if(name IS NULL, NULL, name_dob_key)"}
+    # Names that are spelt differently meet if other, nameless versions share a birth date.
+    name = f"{scoring.AGREEMENT_KEYS[NAME_DOB]} AS dated_name"
+    named = versions.selectExpr(*KEY, name).dropna().distinct()
+    nameless = versions.where("name IS NULL").select(*KEY, "name_dob_key").dropna().distinct()
+    respelt = tiled_join(named, nameless, KEY).selectExpr(
+        *KEY,
+        f"'{NAME_DOB}' AS candidate_rule",
+        "concat(dated_name, md5(name_dob_key)) AS candidate_key",
+    )
+    return blocking.block_rows(versions, keys).union(respelt).selectExpr(
         "concat(candidate_rule, candidate_key) AS link_group",
         "source_system",
         f"{node_id()} AS node",
-        "array(candidate_rule) AS rules",
-    )
-    homes = ", ".join(f"if({_has_any(rules)}, '{graph}', NULL)" for rules, graph in graphs.items())
-    edges = (
-        graph_edges(links, systems, "rules")
-        .union(pair_edges(listed, "rules"))
-        .selectExpr("*", f"explode(CAST(array({homes}) AS ARRAY<STRING>)) AS graph")
-        .where("graph IS NOT NULL")
-        .selectExpr(*(f"concat(graph, '/', {end}) AS {end}" for end in ("node", "neighbour")))
+        "candidate_rule AS match_rule",
     )
+
+
+def _component_sizes(
+    versions: DataFrame, graphs: Mapping[Sequence[str], str], systems: Sequence[str]
+) -> DataFrame:
+    """The ``size`` of each component of several keys in each ``graph`` of merging rules.
+
+    A rule's pairs are listed only for a graph in which it merges and a stronger rule doesn't.
+    """
+    grouped = {graph: set(takewhile(own.__contains__, MATCH_RULES)) for own, graph in graphs.items()}
+    listed = {graph: set(own) - grouped[graph] for own, graph in graphs.items()}
+
+    def in_graphs(edges: DataFrame, rules: Mapping[str, set[str]]) -> DataFrame:
+        homes = ", ".join(f"if({has_any(sorted(rules[graph]))}, '{graph}', NULL)" for graph in rules)
+        return (
+            edges.selectExpr("*", "array(match_rule) AS rules")
+            .selectExpr("*", f"explode(CAST(array({homes}) AS ARRAY<STRING>)) AS graph")
+            .where("graph IS NOT NULL")
+            .selectExpr(*(f"concat(graph, '/', {end}) AS {end}" for end in ("node", "neighbour")))
+        )
+
+    groups = materialize(_link_groups(versions))
+    edges = in_graphs(graph_edges(groups, systems, "match_rule"), grouped)
+    if pairwise := sorted(set().union(*listed.values())):
+        matches = scoring.matches_decided_by(versions, pairwise, systems)
+        edges = edges.union(in_graphs(pair_edges(matches, "match_rule"), listed))
     sizes = aggregate(connected_components(edges), ["entity_key"], "count(*) AS size")
     return sizes.selectExpr("substring_index(entity_key, '/', 1) AS graph", "size")

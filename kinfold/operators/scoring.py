@@ -27,7 +27,7 @@ from kinfold.operators.joins import (
     last_rows,
     lookup,
     stacked,
-    with_pair_columns,
+    with_pair_rows,
 )
 from kinfold.operators.staging import HAS_ID
 from kinfold.scratch import materialize
@@ -74,7 +74,7 @@ _EVIDENCE = [
 
 # The compared values on which records are blocked, and on which they agree when a rule holds.
 _EXACT_KEYS = {EMAIL_EXACT: "email_key", PHONE_EXACT: "phone_key", NAME_DOB: "name_dob_key"}
-_AGREEMENT_KEYS = _EXACT_KEYS | {NAME_DOB: "concat(name, string(born))"}
+AGREEMENT_KEYS = _EXACT_KEYS | {NAME_DOB: "concat(name, string(born))"}
 
 # A value whose holders a rule stronger than their block's would match.
 _STRONGER_VALUE = f"""CASE candidate_rule
@@ -100,16 +100,11 @@ def version_blocks(versions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return blocking.block_rows(versions, _EXACT_KEYS, [*scope, *KEY]).distinct()
 
 
-def match_evidence(pairs: DataFrame, records: DataFrame) -> DataFrame:
+def match_evidence(pairs: DataFrame, records: DataFrame, eager: bool = True) -> DataFrame:
     """The five agreement flags for every combination of the rows of each pair's two keys."""
     values = compared_values(records, ["if(address_line_1 IS NULL, NULL, address_hash) AS address"])
     same_address = "(left_address = right_address) IS TRUE AS address_match"
-    return with_pair_columns(pairs, values).selectExpr(*PAIR, *_EVIDENCE, same_address)
-
-
-def deciding_rules(pairs: DataFrame, versions: DataFrame) -> DataFrame:
-    """The ``match_rule`` of each pair for every combination of its keys' versions."""
-    return match_rule(with_pair_columns(pairs, versions).selectExpr(*pairs.columns, *_EVIDENCE))
+    return with_pair_rows(pairs, values, eager=eager).selectExpr(*PAIR, *_EVIDENCE, same_address)
 
 
 def match_rule(evidence: DataFrame) -> DataFrame:
@@ -148,7 +143,7 @@ def agreement_blocks(values: DataFrame, rules: Sequence[str]) -> DataFrame:
     """Compared values in blocks within which each pair satisfies the block's rule."""
     if not rules:
         return agreement_blocks(values, MATCH_RULES).where("false")
-    return blocking.block_rows(values, {rule: _AGREEMENT_KEYS[rule] for rule in rules}, ["*"])
+    return blocking.block_rows(values, {rule: AGREEMENT_KEYS[rule] for rule in rules}, ["*"])
 
 
 def decided_in_block(pairs: DataFrame) -> DataFrame:
@@ -189,20 +184,18 @@ def matches_decided_by(
     differ in a ``scope`` column are not compared.
     """
     pairs = _undecided_pairs(agreement_blocks(versions, rules), [*scope, *BLOCK], systems)
-    pair = [*scope, *PAIR]
-    found = decided_in_block(pairs).selectExpr(
-        *pair, *RULE_FLAGS, "match_rule", "left_copies * right_copies AS copies", "is_candidate"
-    )
+    evidence = [*scope, *PAIR, *RULE_FLAGS, "match_rule"]
+    found = decided_in_block(pairs).selectExpr("*", "left_copies * right_copies AS copies")
+    certain = found.where("is_candidate").selectExpr(*evidence, "copies")
     if NAME_DOB not in rules:
-        return found.drop("is_candidate")
+        return certain
 
     # Names that agree only once normalised count if some other block brings their keys together.
-    found = materialize(found)
-    evidence = [*pair, *RULE_FLAGS, "match_rule"]
-    doubtful = aggregate(found.where("NOT is_candidate"), evidence, "sum(copies) AS copies")
+    respelt = found.where(f"candidate_rule = '{NAME_DOB}' AND NOT is_candidate")
+    doubtful = aggregate(respelt, evidence, "sum(copies) AS copies")
     exact_members = blocking.block_rows(versions, _EXACT_KEYS, [*scope, *KEY])
     blocked = blocking.shared_blocks(broadcast_if_small(doubtful), exact_members, scope)
-    return found.where("is_candidate").drop("is_candidate").union(blocked.drop(*BLOCK).distinct())
+    return certain.union(blocked.drop(*BLOCK).distinct())
 
 
 def match_id(rule_version: str = "match_rule_version") -> str:

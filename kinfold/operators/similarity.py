@@ -21,9 +21,9 @@ FUZZY_SUSPECT_MIN = 70
 # The chance of missing a pair that only just reaches the similarity threshold.
 MISS_RATE = 0.01
 
-# About how similar the texts of two unrelated neighbours are.
-_CHANCE_SIMILARITY = 0.15
-_MIN_BAND_WIDTH, _MAX_BAND_WIDTH = 4, 10
+# The hashes in a MinHash band. Each one more cuts chance candidates about sevenfold, at the price
+# of more bands. It never follows the data, so unrelated records can't change what is found.
+BAND_WIDTH = 5
 
 
 def fuzzy_match(
@@ -54,21 +54,19 @@ def fuzzy_match(
     ).selectExpr("*", f"{first_case(grades, literal(NO_MATCH))} AS match_status")
 
 
-def band_layout(texts: int, threshold: float) -> tuple[int, int]:
-    """How many MinHash bands to use, and how many hashes in each.
-
-    Bands widen with the data, so that a text meets about one stranger per band. There are then as
-    many bands as ``MISS_RATE`` needs.
-    """
+def bands_needed(threshold: float, band_width: int) -> int:
+    """How many MinHash bands keep the chance of missing a pair within ``MISS_RATE``."""
     if not 0 < threshold < 1:
         raise ValueError(f"The similarity threshold must lie between 0 and 1, got {threshold}")
-    width = round(math.log(max(texts, 1)) / -math.log(_CHANCE_SIMILARITY))
-    width = min(max(width, _MIN_BAND_WIDTH), _MAX_BAND_WIDTH)
-    return math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**width))), width
+    return math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**band_width)))
 
 
 def similar_texts(
-    current: DataFrame, text: str, systems: Sequence[str], threshold: float
+    current: DataFrame,
+    text: str,
+    systems: Sequence[str],
+    threshold: float,
+    band_width: int = BAND_WIDTH,
 ) -> DataFrame:
     """The cross-source pairs whose ``text`` has a trigram Jaccard ``similarity`` of ``threshold``.
 
@@ -82,7 +80,7 @@ def similar_texts(
     texts = holders.selectExpr(*spelling).distinct()
     texts = materialize(texts.selectExpr("*", "monotonically_increasing_id() AS text_id"))
 
-    hasher = _band_hasher(*band_layout(texts.count(), threshold))
+    hasher = _band_hasher(bands_needed(threshold, band_width), band_width)
     signed = texts.mapInArrow(hasher, "source_system string, text_id bigint, bands array<bigint>")
     banded = materialize(signed).selectExpr("source_system", "text_id", "explode(bands) AS band")
     candidates = cross_source_pairs(banded, banded, systems, ["band"])

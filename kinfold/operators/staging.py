@@ -142,11 +142,11 @@ def superseding_versions(
 ) -> DataFrame:
     """The rows of a batch that become current: replays and late, older versions drop out.
 
-    The ``remember`` columns of the rows they replace are added as ``old_<column>``.
+    ``current`` needs to hold only the batch's keys. The ``remember`` columns of the rows that are
+    replaced are added as ``old_<column>``.
     """
     version = f"struct({', '.join(VERSION_ORDER)})"
-    # The semi-join lets a small batch be broadcast, which the outer join alone would not.
-    stored = current.join(record_keys(batch), KEY, "semi").selectExpr(
+    stored = current.selectExpr(
         *KEY, f"{version} AS stored_version", *(f"{name} AS old_{name}" for name in remember)
     )
     return (

@@ -3,16 +3,24 @@
 from pyspark.sql import DataFrame
 
 from kinfold.functions.identifiers import golden_id, node_id
-from kinfold.functions.sql import translated
+from kinfold.functions.sql import first_case, literal, translated
 from kinfold.functions.temporal import seconds_between
-from kinfold.model import KEY, PAIR
+from kinfold.model import KEY, PAIR, SUSPECT
 from kinfold.operators import entities, scoring
+from kinfold.operators.census import Census, has_any, rules_of_pairs
 from kinfold.operators.graph.components import connected_components
 from kinfold.operators.graph.constraints import constrained_clusters
 from kinfold.operators.graph.cuts import edges_without
 from kinfold.operators.graph.links import RULE_RANKS, pair_edges
 from kinfold.operators.graph.paths import links_by_component
-from kinfold.operators.joins import aggregate, first_rows, last_rows, lookup, with_pair_columns
+from kinfold.operators.joins import (
+    aggregate,
+    first_rows,
+    last_rows,
+    lookup,
+    stacked,
+    with_pair_columns,
+)
 from kinfold.scratch import materialize
 from kinfold.settings import Settings
 
@@ -22,6 +30,7 @@ REJECTED = "decision = 'REJECT'"
 VERDICT_COLUMNS = ["assigned_to", "decision", "decision_reason", "decided_ts"]
 REVIEW_ORDER = ["decided_ts", "review_id"]
 
+_STATUS = translated("decision", {"APPROVE": "APPROVED", "REJECT": "REJECTED"}, "OPEN")
 _KEY_A = ["system_a", "record_id_a"]
 _KEY_B = ["system_b", "record_id_b"]
 _SECONDS_PER_DAY = 86_400
@@ -44,6 +53,11 @@ def reviews_by_pair(reviews: DataFrame) -> DataFrame:
     return _as_pairs(reviews, "review_id", *VERDICT_COLUMNS)
 
 
+def latest_reviews(reviews: DataFrame) -> DataFrame:
+    """The latest review of each pair, with its keys in the order that the steward named them."""
+    return last_rows(_as_pairs(reviews, "*"), PAIR, REVIEW_ORDER).drop(*PAIR)
+
+
 def standing_reviews(reviews: DataFrame) -> DataFrame:
     """The latest review of each pair. It stands even if it only defers."""
     return last_rows(reviews_by_pair(reviews), PAIR, REVIEW_ORDER)
@@ -59,51 +73,88 @@ def suspect_items(suspects: DataFrame) -> DataFrame:
 
 def review_suspects(items: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Give each review item its standing verdict and the status that follows from it."""
-    status = translated("decision", {"APPROVE": "APPROVED", "REJECT": "REJECTED"}, "OPEN")
     reviewed = items.join(verdicts, PAIR, "left")
-    return reviewed.selectExpr(*items.columns, f"{status} AS status", *VERDICT_COLUMNS)
+    return reviewed.selectExpr(*items.columns, f"{_STATUS} AS status", *VERDICT_COLUMNS)
+
+
+def with_verdicts(queue: DataFrame, verdicts: DataFrame, settings: Settings) -> DataFrame:
+    """Fill in a ``scoring.suspect_queue`` from the standing verdicts on its pairs."""
+    filled = ["assigned_to", "decision", "decision_reason"]
+    suspect_id = f"{scoring.match_id(literal(settings.rule_version))} AS suspect_id"
+    by_id = last_rows(verdicts.selectExpr("*", suspect_id), ["suspect_id"], REVIEW_ORDER)
+    reviewed = lookup(queue.drop("status", *filled), by_id, ["suspect_id"], "left")
+    return reviewed.selectExpr("*", f"{_STATUS} AS status").select(*queue.columns)
 
 
-def review_backlog(queue: DataFrame, records: DataFrame) -> DataFrame:
+def _by_merit(settings: Settings) -> list[str]:
+    """The rules that send pairs to review, starting with the one that scores highest."""
+    rules = settings.rules_graded(SUSPECT)
+    return sorted(rules, key=lambda rule: -settings.thresholds[rule].weight)
+
+
+def review_backlog(
+    versions: DataFrame, records: DataFrame, verdicts: DataFrame, settings: Settings
+) -> DataFrame:
     """Items opened and closed per rule and week, and how many were left waiting.
 
-    An item opens once both its keys have been loaded, and can't close before that.
+    An item opens once both its keys have been loaded, and can't close before that. Only the items
+    that a steward has closed are listed; the others are counted by the weeks of their keys.
     """
+    rules = _by_merit(settings)
+    rule = first_case({has_any([rule]): literal(rule) for rule in rules}, "string(NULL)")
     arrivals = materialize(aggregate(records, KEY, "min(ingestion_ts) AS arrived_ts"))
+    weeks = arrivals.selectExpr(*KEY, "trunc(date(arrived_ts), 'week') AS week")
+    dated = materialize(lookup(versions, weeks, KEY))
+    openings = Census.of(dated, rules, settings.systems, traits=["week"]).terms.selectExpr(
+        f"{rule} AS match_rule", "greatest(left_week, right_week) AS week_start", "pairs"
+    )
+
+    decided = verdicts.where(f"{APPROVED} OR {REJECTED}").selectExpr(*PAIR, "decided_ts")
+    items = rules_of_pairs(decided, versions).where(has_any(rules))
     opened = "greatest(left_arrived_ts, right_arrived_ts)"
-    closed = f"if(status = 'OPEN', NULL, greatest(decided_ts, {opened}))"
-    days = f"{seconds_between(opened, closed)} / {_SECONDS_PER_DAY}"
-    events = with_pair_columns(queue, arrivals).selectExpr(
-        "match_rule", f"stack(2, {closed}, {days}, {opened}, NULL) AS (event_ts, days_to_close)"
+    closed = f"greatest(decided_ts, {opened})"
+    closings = with_pair_columns(items, arrivals).selectExpr(
+        f"{rule} AS match_rule",
+        f"trunc(date({closed}), 'week') AS week_start",
+        f"{seconds_between(opened, closed)} / {_SECONDS_PER_DAY} AS days_to_close",
     )
-    weeks = aggregate(
-        events.where("event_ts IS NOT NULL"),
-        ["match_rule", "trunc(date(event_ts), 'week') AS week_start"],
-        "count_if(days_to_close IS NULL) AS opened",
+    totals = aggregate(
+        stacked([openings, closings]),
+        ["match_rule", "week_start"],
+        "ifnull(sum(pairs), 0) AS opened",
         "count(days_to_close) AS closed",
         "avg(days_to_close) AS mean_days_to_close",
     )
-    return weeks.selectExpr(
+    return totals.where("opened + closed > 0").selectExpr(
         "* EXCEPT (mean_days_to_close)",
         "sum(opened - closed) OVER (PARTITION BY match_rule ORDER BY week_start) AS backlog",
         "mean_days_to_close",
     )
 
 
-def suspect_entity_pairs(suspects: DataFrame, assignments: DataFrame) -> DataFrame:
-    """One review task per two entities that graded suspect rows would join."""
-    sized = materialize(entities.with_entity_size(assignments).drop("entity_key"))
-    return aggregate(
-        with_pair_columns(suspects, sized).where("left_golden_id != right_golden_id"),
+def suspect_entity_pairs(
+    versions: DataFrame, assignments: DataFrame, settings: Settings
+) -> DataFrame:
+    """One review task per two entities that suspect pairs would join, which are only counted."""
+    rules = _by_merit(settings)
+    sized = entities.with_entity_size(assignments).drop("entity_key")
+    placed = materialize(lookup(versions, sized, KEY))
+    census = Census.of(placed, rules, settings.systems, traits=["golden_id", "entity_size"])
+    occurs = {rule: f"sum(pairs) FILTER (WHERE {has_any([rule])}) > 0" for rule in rules}
+    scores = {occurs[rule]: literal(settings.thresholds[rule].weight) for rule in rules}
+    names = [f"if({occurs[rule]}, {literal(rule)}, NULL)" for rule in sorted(rules)]
+    tasks = aggregate(
+        census.terms.where("left_golden_id != right_golden_id"),
         [
             "least(left_golden_id, right_golden_id) AS golden_id_a",
             "greatest(left_golden_id, right_golden_id) AS golden_id_b",
         ],
-        f"count(DISTINCT {', '.join(PAIR)}) AS suspect_pairs",
-        "max(match_score) AS best_score",
-        "array_join(sort_array(collect_set(match_rule)), ',') AS match_rules",
+        "sum(pairs) AS suspect_pairs",
+        f"{first_case(scores, 'int(NULL)')} AS best_score",
+        f"concat_ws({', '.join([literal(','), *names])}) AS match_rules",
         "max(left_entity_size + right_entity_size) AS merged_keys",
     )
+    return tasks.where("suspect_pairs > 0")
 
 
 def approved_pairs(verdicts: DataFrame, keys: DataFrame) -> DataFrame:
@@ -230,25 +281,3 @@ def detach_records(
         .join(detached.selectExpr("*", "true AS is_named"), KEY, "left")
         .selectExpr(*KEY, "previous_golden_id", "golden_id", "is_named IS TRUE AS is_detached")
     )
-
-
-def corrected_labels(
-    links: DataFrame, keys: DataFrame, verdicts: DataFrame, requests: DataFrame, settings: Settings
-) -> DataFrame:
-    """Entity labels under all reviews and requests together, given the distinct ``keys``.
-
-    Approvals and unrevoked merges add links, and a rejection removes an automatic one. Detaching a
-    key removes its automatic links and the manual ones made until then; later ones stand.
-    """
-    detachments = aggregate(
-        requests.where("request_type = 'DETACH'"), _KEY_A, "max(requested_ts)"
-    ).toDF(*KEY, "detached_ts")
-    merges = _unrevoked(requests.where("request_type = 'MERGE'"), revocations(requests))
-    manual = _as_pairs(merges, "requested_ts AS linked_ts").union(
-        verdicts.where(APPROVED).selectExpr(*PAIR, "decided_ts")
-    )
-    known = with_pair_columns(manual, materialize(keys.join(detachments, KEY, "left")))
-    last_detached = "greatest(left_detached_ts, right_detached_ts)"
-    standing = known.where(f"ifnull(linked_ts > {last_detached}, true)")
-    automatic = lookup(links, detachments.selectExpr(f"{node_id()} AS node"), ["node"], "anti")
-    return reviewed_labels(automatic, standing, verdicts, settings)

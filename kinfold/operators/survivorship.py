@@ -4,30 +4,25 @@ The input everywhere is ``members``: staged rows with a ``golden_id``. Winners a
 sortable structs rather than ranks in a window, so a huge entity is reduced before the shuffle.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from kinfold.functions.sql import literal, translated
 from kinfold.functions.temporal import newest_first
-from kinfold.model import ADDRESS_ATTRIBUTES, ATTRIBUTES, KEY, NAME_ATTRIBUTES
-from kinfold.operators.joins import aggregate, first_rows, last_rows, lookup, stacked
+from kinfold.model import (
+    ADDRESS_ATTRIBUTES,
+    ATTRIBUTES,
+    KEY,
+    MOST_FREQUENT,
+    MOST_RECENT,
+    NAME_ATTRIBUTES,
+    PRIORITY_THEN_RECENCY,
+)
+from kinfold.operators.joins import aggregate, first_rows, last_rows, lookup
 from kinfold.settings import Settings
 
-PRIORITY_THEN_RECENCY = "SOURCE_PRIORITY_THEN_RECENCY"
-MOST_RECENT = "MOST_RECENT"
-MOST_FREQUENT = "MOST_FREQUENT"
-
-# The attributes that each entry of the attribute rules covers.
-ATTRIBUTE_GROUPS = {
-    "NAME": NAME_ATTRIBUTES,
-    "EMAIL": ["email"],
-    "PHONE": ["phone"],
-    "ADDRESS": ADDRESS_ATTRIBUTES,
-    "DATE_OF_BIRTH": ["date_of_birth"],
-}
-
 # The columns that say where golden values came from. Of several names, the last system counts.
 _NAME_SOURCES = ", ".join(f"best_{name}.rank.source_system" for name in NAME_ATTRIBUTES)
 _PROVENANCE = {
@@ -79,32 +74,55 @@ def survivors(
 ) -> DataFrame:
     """One row per entity with the ``rank`` and ``value`` of each winner, as ``best_<attribute>``.
 
-    If the members have a ``row_id``, each winner names its row. ``figures`` are more aggregates.
+    Each attribute follows its rule in the settings. If the members have a ``row_id``, each winner
+    names its row. ``figures`` are more aggregates. Counting frequencies reads the members twice.
     """
-    attributes = [name for name in ATTRIBUTES if name in members.columns]
-    ranks = {name: _rank(_priority(settings, name), settings) for name in attributes}
-    return _winners(members, ranks, scope, figures)
-
+    rules = {name: settings.rule_for(name) for name in ATTRIBUTES if name in members.columns}
+    ranks = {
+        name: _rank(_priority(settings, name), settings, newest_wins=rule == MOST_RECENT)
+        for name, rule in rules.items()
+    }
+    competes = {name: f"{name} IS NOT NULL" for name in rules}
+    if counted := [name for name, rule in rules.items() if rule == MOST_FREQUENT]:
+        commonest = _most_frequent(members, counted, settings, scope)
+        members = lookup(members, commonest, [*scope, "golden_id"], "left")
+        competes |= {name: f"string({name}) = commonest_{name}" for name in counted}
 
-def _winners(
-    members: DataFrame,
-    ranks: Mapping[str, str],
-    scope: Sequence[str] = (),
-    figures: Sequence[str] = (),
-) -> DataFrame:
-    """``survivors`` under the given SQL rank of each attribute."""
     # Attributes that rank alike share one column, which is computed once per row.
     column_of = {rank: f"{name}_rank" for name, rank in ranks.items()}
     ranked = members.selectExpr("*", *(f"{rank} AS {name}" for rank, name in column_of.items()))
     row_id = ", row_id" if "row_id" in members.columns else ""
     winners = (
         f"min(struct({column_of[rank]} AS rank, {name} AS value{row_id}))"
-        f" FILTER (WHERE {name} IS NOT NULL) AS best_{name}"
+        f" FILTER (WHERE {competes[name]}) AS best_{name}"
         for name, rank in ranks.items()
     )
     return aggregate(ranked, [*scope, "golden_id"], *winners, *figures)
 
 
+def _most_frequent(
+    members: DataFrame, attributes: Sequence[str], settings: Settings, scope: Sequence[str]
+) -> DataFrame:
+    """One row per entity with the value that most of its keys hold, as ``commonest_<attribute>``."""
+    values = aggregate(
+        attribute_candidates(members, settings, attributes, extra={name: name for name in scope}),
+        [*scope, *CONTEST, "attribute_value"],
+        f"min({survivor_rank(settings)}) AS best",
+        _SUPPORT,
+    )
+    commonest = (
+        f"(min(struct(-support, best)) FILTER (WHERE attribute_name = '{name.upper()}'))"
+        f".best.attribute_value AS commonest_{name}"
+        for name in attributes
+    )
+    return aggregate(values, [*scope, "golden_id"], *commonest)
+
+
+def _applied_rule(settings: Settings) -> str:
+    rules = {name.upper(): rule for name, rule in settings.survivorship_rules.items()}
+    return f"{translated('attribute_name', rules, PRIORITY_THEN_RECENCY)} AS survivorship_rule"
+
+
 def golden_values(winners: DataFrame) -> DataFrame:
     """Unpack ``survivors`` into attribute and source columns. Entities without any value go."""
     others = [
@@ -173,63 +191,24 @@ def attribute_lineage(
         *KEY,
         "source_updated_ts",
         "source_priority",
-        f"{literal(PRIORITY_THEN_RECENCY)} AS survivorship_rule",
-        f"{literal(settings.rule_version)} AS survivorship_rule_version",
+        _applied_rule(settings),
+        f"{literal(settings.survivorship_version)} AS survivorship_rule_version",
         "is_survivor",
         "true AS is_current",
         *(f"{literal(run_ts)} AS {name}" for name in ("created_ts", "updated_ts")),
     )
 
 
-def attribute_survivorship(
-    members: DataFrame, settings: Settings, attribute_rules: Iterable[Sequence[str | None]]
-) -> DataFrame:
-    """The winner of each entity and attribute under a rule per group of attributes.
-
-    ``attribute_rules`` holds ``(group, rule, preferred source)``. A missing group or an unknown
-    rule falls back to priority, then recency, which also breaks the ties of the other rules. The
-    members are read twice.
-    """
-    rules, preferred = dict.fromkeys(ATTRIBUTES, PRIORITY_THEN_RECENCY), {}
-    for group, rule, source in attribute_rules:
-        for attribute in ATTRIBUTE_GROUPS.get(group, []):
-            preferred[attribute] = source
-            if rule in (MOST_RECENT, MOST_FREQUENT):
-                rules[attribute] = rule
-    settings = settings.preferring(preferred)
-
-    ranks = {
-        name: _rank(_priority(settings, name), settings, newest_wins=rule == MOST_RECENT)
-        for name, rule in rules.items()
-        if rule != MOST_FREQUENT
-    }
-    counted = [name for name in ATTRIBUTES if name not in ranks]
-    winners = [_best_ranked(members, ranks)] if ranks else []
-    winners += [_most_frequent(members, counted, settings)] if counted else []
-    applied = translated("attribute_name", {name.upper(): rule for name, rule in rules.items()})
-    return stacked(winners).selectExpr("*", f"{applied} AS survivorship_rule")
-
-
-def _best_ranked(members: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
+def attribute_survivorship(members: DataFrame, settings: Settings) -> DataFrame:
+    """One row per entity and attribute: the winning value, its key, and the rule that chose it."""
     cells = []
-    for name in ranks:
+    for name in ATTRIBUTES:
         origin = (f"best_{name}.rank.{column}" for column in KEY)
         cells += [literal(name.upper()), f"string(best_{name}.value)", *origin]
     names = ", ".join(["attribute_name", "attribute_value", *KEY])
-    unpivoted = f"stack({len(ranks)}, {', '.join(cells)}) AS ({names})"
-    winners = _winners(members, ranks).selectExpr("golden_id", unpivoted)
-    return winners.where("attribute_value IS NOT NULL")
-
-
-def _most_frequent(members: DataFrame, attributes: Sequence[str], settings: Settings) -> DataFrame:
-    values = aggregate(
-        attribute_candidates(members, settings, attributes),
-        [*CONTEST, "attribute_value"],
-        f"min({survivor_rank(settings)}) AS best",
-        _SUPPORT,
-    )
-    winners = aggregate(values, CONTEST, "min(struct(-support, best)).best AS best")
-    return winners.selectExpr(*CONTEST, "best.attribute_value", *(f"best.rank.{c}" for c in KEY))
+    unpivoted = f"stack({len(ATTRIBUTES)}, {', '.join(cells)}) AS ({names})"
+    winners = survivors(members, settings).selectExpr("golden_id", unpivoted)
+    return winners.where("attribute_value IS NOT NULL").selectExpr("*", _applied_rule(settings))
 
 
 def whole_addresses(members: DataFrame, settings: Settings) -> DataFrame:

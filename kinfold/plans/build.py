@@ -11,7 +11,7 @@ from kinfold.functions.sql import literal, literals
 from kinfold.model import ATTRIBUTES, KEY, RUN, SUSPECT
 from kinfold.operators import blocking, entities, identity, scoring, staging, survivorship
 from kinfold.operators.graph.links import graph_nodes
-from kinfold.operators.joins import with_repeats
+from kinfold.operators.joins import aggregate, lookup, with_repeats
 from kinfold.plans.schedule import YEAR_END
 from kinfold.scratch import materialize
 from kinfold.session import in_parallel
@@ -29,11 +29,13 @@ class Build:
     """Every layer from staged rows to golden records, each planned when first asked for.
 
     A job pays only for the layers it uses, and layers that several others read are computed once.
+    Without ``eager``, planning the candidates, scores and decisions runs nothing, as suits views.
     """
 
     staged: DataFrame
     settings: Settings = STANDARD
     run_ts: datetime = YEAR_END
+    eager: bool = True
 
     @classmethod
     def read(
@@ -69,15 +71,16 @@ class Build:
     @cached_property
     def candidates(self) -> DataFrame:
         """The cross-source pairs of every exact block."""
-        members = blocking.block_members(self.records)
-        pairs = blocking.match_candidates(members, self.settings.systems)
+        members = blocking.block_rows(self.records).distinct()
+        members = materialize(members) if self.eager else members
+        pairs = blocking.match_candidates(members, self.settings.systems, self.eager)
         return pairs.selectExpr("*", f"{literal(self.run_ts)} AS created_ts")
 
     @cached_property
     def scores(self) -> DataFrame:
         """Every combination of the rows of each candidate pair, graded."""
         pairs = blocking.candidate_pairs(self.candidates)
-        evidence = scoring.match_evidence(pairs, self.records)
+        evidence = scoring.match_evidence(pairs, self.records, self.eager)
         return scoring.match_scores(evidence, self.settings)
 
     @cached_property
@@ -131,7 +134,7 @@ class Build:
     @cached_property
     def contenders(self) -> DataFrame:
         """The members' attributes, numbered and computed once for all the marts."""
-        columns = ["golden_id", *KEY, "source_updated_ts", *ATTRIBUTES]
+        columns = ["golden_id", "entity_key", *KEY, "source_updated_ts", *ATTRIBUTES]
         numbered = self.members.selectExpr(*columns, "monotonically_increasing_id() AS row_id")
         return materialize(numbered)
 
@@ -184,9 +187,7 @@ class Backfill:
     @cached_property
     def records(self) -> DataFrame:
         """Every record once per run that sees it, under that ``run_ts``."""
-        runs = f"explode(array({literals(self.run_times)})) AS run_ts"
-        is_seen = f"ingestion_ts < run_ts OR run_ts = {literal(max(self.run_times))}"
-        return staging.normalized_records(self.staged).selectExpr("*", runs).where(is_seen)
+        return self._per_run(staging.normalized_records(self.staged))
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -196,8 +197,15 @@ class Backfill:
 
     @cached_property
     def members(self) -> DataFrame:
-        """The records that have an id, with their entity in their run."""
-        return entities.with_entities(self.records, self.labels, self.settings, RUN)
+        """The staged rows that have an id, with their entity in each run that sees them.
+
+        A row is joined to the labels of all its runs at once, so that it is shuffled only once.
+        """
+        by_run = "map_from_entries(collect_list(struct(run_ts, entity_key))) AS entity_keys"
+        nodes = staging.qualified_record_id(self.staged.where(staging.HAS_ID), "node")
+        joined = lookup(nodes, aggregate(self.labels, ["node"], by_run), ["node"], "left")
+        labelled = self._per_run(joined).selectExpr("*", "entity_keys[run_ts] AS entity_key")
+        return entities.with_golden_id(labelled, [*self.staged.columns, *RUN], self.settings)
 
     @cached_property
     def assignments(self) -> DataFrame:
@@ -219,6 +227,11 @@ class Backfill:
         """The golden table of one run."""
         return survivorship.golden_records(_of_run(self.golden_values, run_ts), run_ts)
 
+    def _per_run(self, rows: DataFrame) -> DataFrame:
+        runs = f"explode(array({literals(self.run_times)})) AS run_ts"
+        is_seen = f"ingestion_ts < run_ts OR run_ts = {literal(max(self.run_times))}"
+        return rows.selectExpr("*", runs).where(is_seen)
+
 
 def _of_run(rows: DataFrame, run_ts: datetime) -> DataFrame:
     return rows.where(f"run_ts = {literal(run_ts)}").drop(*RUN)

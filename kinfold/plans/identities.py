@@ -100,7 +100,9 @@ def stable_golden_ids(
 
     The first run starts from the legacy identity table, each later one from the table it wrote.
     """
-    _, stable = _carry_ids_over(Warehouse(spark, output_dir), input_dir, run_ts, settings)
+    warehouse = Warehouse(spark, output_dir)
+    _carry_ids_over(warehouse, input_dir, run_ts, settings)
+    stable = warehouse.read(tables.STABLE_IDENTITY)
     return stable.selectExpr(*KEY, "entity_key", "kept_id", "golden_id", "first_seen_ts")
 
 
@@ -113,24 +115,28 @@ def golden_id_redirects(
 ) -> DataFrame:
     """Carry ids over as ``stable_golden_ids`` does, and say where each earlier id now leads.
 
-    Consumers that still hold a retired id look up its successor here.
+    Consumers that still hold a retired id look up its live successor here, however many runs ago
+    it was retired.
     """
     warehouse = Warehouse(spark, output_dir)
-    redirects = identity.id_redirects(*_carry_ids_over(warehouse, input_dir, run_ts, settings))
-    return warehouse.replace(tables.ID_REDIRECTS, redirects)
+    _carry_ids_over(warehouse, input_dir, run_ts, settings)
+    return warehouse.read(tables.ID_REDIRECTS)
 
 
 def _carry_ids_over(
     warehouse: Warehouse, input_dir: str, run_ts: datetime, settings: Settings
-) -> tuple[DataFrame, DataFrame]:
-    """Replace the stable identity table, and return it as it was and as it is now."""
+) -> None:
+    """Replace the stable identity table and the redirects together."""
     if warehouse.has(tables.STABLE_IDENTITY):
         previous = warehouse.read(tables.STABLE_IDENTITY)
     else:
         previous = read_table(warehouse.spark, input_dir, "legacy_identity")
     members = Build.read(warehouse.spark, input_dir, settings).members
-    stable = identity.stable_golden_ids(previous, members, run_ts)
-    return previous, warehouse.replace(tables.STABLE_IDENTITY, stable)
+    stable = materialize(identity.stable_golden_ids(previous, members, run_ts))
+    latest = materialize(identity.id_redirects(previous, stable))
+    earlier = warehouse.read(tables.ID_REDIRECTS, like=latest)
+    redirects = identity.accumulated_redirects(earlier, latest)
+    warehouse.publish({tables.STABLE_IDENTITY: stable, tables.ID_REDIRECTS: redirects})
 
 
 def compare_groupings(

@@ -1,5 +1,7 @@
 """The main build and its tables: identity, crosswalk, lineage, golden records and audits."""
 
+import logging
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,9 @@ from kinfold.scratch import materialize
 from kinfold.settings import STANDARD, Settings
 from kinfold.sources.inputs import read_raw, read_table
 from kinfold.sources.systems import SUPPORT
-from kinfold.sources.warehouse import Marks, Warehouse, publish_view
+from kinfold.sources.warehouse import Change, Marks, Warehouse, publish_view
+
+_LOG = logging.getLogger(__name__)
 
 # The mart tables, and the layer of a build that each one stores.
 MARTS = {
@@ -69,10 +73,19 @@ def normalize_customers(
     return publish_view(Build.read(spark, input_dir, settings).records, "intermediate.records")
 
 
-def publish_marts(build: Build, warehouse: Warehouse, marks: Marks | None = None) -> None:
-    """Replace all marts at once."""
-    build.prepare("winners", "suspects")
-    warehouse.publish({table: getattr(build, layer) for table, layer in MARTS.items()}, marks)
+def publish_marts(
+    build: Build,
+    warehouse: Warehouse,
+    marks: Marks | None = None,
+    others: Mapping[str, Change] | None = None,
+) -> None:
+    """Replace all marts at once, along with any ``others``, and report ids that fuse strangers."""
+    build.prepare("winners", "suspect_queue")
+    marts = {table: getattr(build, layer) for table, layer in MARTS.items()}
+    shared = entities.shared_golden_ids(build.contenders)
+    warehouse.publish({**marts, tables.SHARED_IDS: shared, **(others or {})}, marks)
+    if not warehouse.read(tables.SHARED_IDS).isEmpty():
+        _LOG.warning("Different entities share golden ids; see %s", tables.SHARED_IDS)
 
 
 def publish_audits(build: Build, warehouse: Warehouse, marks: Marks | None = None) -> None:
@@ -95,8 +108,8 @@ def master_customers(
     Replaces every mart and audit table, and returns the golden table as read back.
     """
     warehouse = Warehouse(spark, output_dir)
-    build = Build(stage_customers(spark, input_dir, settings), settings, run_ts)
-    build.prepare("winners", "suspects", "decisions")
+    build = Build(stage_customers(spark, input_dir, settings), settings, run_ts, eager=False)
+    build.prepare("winners", "suspect_queue", "decisions")
     for view, layer in VIEWS.items():
         publish_view(getattr(build, layer), view)
     publish_marts(build, warehouse)
@@ -208,11 +221,11 @@ def onboard_source(
     Stores the flattened contacts, and quarantines the lines that aren't contacts.
     """
     landed, manifest = (read_table(spark, input_dir, t) for t in ("landing_lines", "file_manifest"))
-    parsed = materialize(ingestion.parse_support_contacts(landed, manifest))
+    parsed = materialize(ingestion.parse_support_contacts(landed, manifest, run_ts))
     warehouse = Warehouse(spark, output_dir)
     warehouse.publish(
         {
-            tables.raw(SUPPORT): ingestion.raw_rows(parsed, SUPPORT, run_ts),
+            tables.raw(SUPPORT): ingestion.raw_rows(parsed, SUPPORT),
             tables.BAD_CONTACTS: ingestion.bad_lines(parsed),
         }
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinfold import tables
 from kinfold.functions.sql import literal
-from kinfold.model import KEY
+from kinfold.model import BLOCK, KEY
 from kinfold.operators import blocking, rule_evaluation, scoring, similarity, staging
 from kinfold.operators.staging import HAS_ID
 from kinfold.plans.build import Build
@@ -91,13 +91,17 @@ def fuzzy_name_matches(
 
 
 def approx_similar_records(
-    spark: SparkSession, input_dir: str, threshold: float = 0.7
+    spark: SparkSession,
+    input_dir: str,
+    threshold: float = 0.7,
+    band_width: int = similarity.BAND_WIDTH,
 ) -> DataFrame:
     """Find CRM and ERP records with nearly the same name and address, without any exact key."""
     current = Build.read(spark, input_dir, _WITH_ADDRESSES).current
     addressed = current.where("name_norm != '' AND address_line_1 != ''")
     text = "concat_ws('', full_name, address_line_1, postal_code)"
-    pairs = similarity.similar_texts(addressed, text, _WITH_ADDRESSES.systems, threshold)
+    systems = _WITH_ADDRESSES.systems
+    pairs = similarity.similar_texts(addressed, text, systems, threshold, band_width)
     return pairs.selectExpr(*_CRM_AND_ERP_IDS, "similarity")
 
 
@@ -153,12 +157,12 @@ def match_against_block_store(
         warehouse.publish({tables.BLOCK_MEMBERS: blocking.cluster_by_block_key(earlier)})
 
     arriving = stash(blocking.block_rows(records.where(f"NOT {is_earlier}")).distinct())
-    stored = warehouse.read(tables.BLOCK_MEMBERS)
-    newcomers, candidates = blocking.match_batch(arriving, stored, settings.systems)
+    nearby = warehouse.fetch(tables.BLOCK_MEMBERS, arriving.select(*BLOCK), like=arriving)
+    newcomers, candidates = blocking.match_batch(arriving, nearby, settings.systems)
     batch = literal(batch_from)
     warehouse.publish(
         {
-            tables.BLOCK_MEMBERS: Append(blocking.cluster_by_block_key(newcomers)),
+            tables.BLOCK_MEMBERS: blocking.cluster_by_block_key(newcomers),
             tables.BATCH_CANDIDATES: Append(candidates.selectExpr("*", f"{batch} AS batch_from")),
         }
     )

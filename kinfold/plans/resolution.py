@@ -54,8 +54,8 @@ def entity_cohesion(
 
 def source_overlap(spark: SparkSession, input_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Summarise how many keys became how many customers, per combination of source systems."""
-    build = Build.read(spark, input_dir, settings).prepare("fixed_assignments", "suspects")
-    return entities.source_overlap(build.fixed_assignments, build.suspects, settings)
+    build = Build.read(spark, input_dir, settings).prepare("fixed_assignments", "versions")
+    return entities.source_overlap(build.fixed_assignments, build.versions, settings)
 
 
 def golden_id_collisions(

@@ -1,24 +1,4 @@
 WITH records AS $keyed_records,
-verdicts AS $standing_reviews,
-detached AS (
-    SELECT system_a || ':' || record_id_a AS loner, requested_ts AS detached_ts
-    FROM steward_requests
-    WHERE request_type = 'DETACH'),
-proposed AS (
-    SELECT [node, neighbour] AS nodes, TIMESTAMP '-infinity' AS made_ts
-    FROM $email_links
-    WHERE list_sort([node, neighbour]) NOT IN (SELECT nodes FROM verdicts WHERE decision = 'REJECT')
-    UNION ALL
-    SELECT nodes, decided_ts FROM verdicts WHERE decision = 'APPROVE'
-    UNION ALL
-    SELECT [system_a || ':' || record_id_a, system_b || ':' || record_id_b], requested_ts
-    FROM $unrevoked_merges),
-links AS (
-    FROM (SELECT unnest(nodes) AS node, unnest(list_reverse(nodes)) AS neighbour, made_ts
-          FROM proposed)
-    ANTI JOIN detached ON loner IN (node, neighbour) AND detached_ts >= made_ts
-    WHERE node IN (SELECT node FROM records) AND neighbour IN (SELECT node FROM records)),
-members AS (FROM records JOIN $whole_entities USING (node))
-FROM $golden_values
-JOIN (SELECT golden_id, count(DISTINCT node) AS key_count FROM members GROUP BY ALL)
-    USING (golden_id)
+decisions AS $weighed_decisions,
+members AS (FROM records JOIN $decided_entities USING (node))
+FROM $golden_values JOIN (SELECT DISTINCT golden_id, key_count FROM members) USING (golden_id)

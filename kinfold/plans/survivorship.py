@@ -15,7 +15,7 @@ def attribute_rule_survivorship(
     """Choose golden values by the rule and preferred source configured for each attribute."""
     rules = config_rows(read_table(spark, input_dir, "attribute_rules"))
     members = Build.read(spark, input_dir, settings).contenders
-    return survivorship.attribute_survivorship(members, settings, rules)
+    return survivorship.attribute_survivorship(members, settings.with_attribute_rules(rules))
 
 
 def whole_address_survivorship(

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinfold import tables
 from kinfold.functions.sql import literal
-from kinfold.model import KEY
-from kinfold.operators import identity, incremental, staging, survivorship
+from kinfold.model import BLOCK, KEY
+from kinfold.operators import entities, identity, incremental, staging, survivorship
+from kinfold.operators.identity import LINK
 from kinfold.operators.incremental import HAS_MOVED
 from kinfold.operators.joins import lookup
 from kinfold.plans.build import Build, read_staged
@@ -21,19 +22,23 @@ from kinfold.sources.warehouse import Append, Merge, Warehouse
 DELIVERY = ["source_system", *LOADER_COLUMNS]
 
 
-def _not_yet_stored(rows: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
-    """The delivered rows that a table doesn't hold yet."""
-    stored = warehouse.read(table, like=rows).selectExpr(*DELIVERY).distinct()
-    return lookup(rows, stored, DELIVERY, "anti").selectExpr(*rows.columns)
+def _not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The delivered rows that aren't among some stored ones."""
+    known = stored.selectExpr(*DELIVERY).distinct()
+    return lookup(rows, known, DELIVERY, "anti").selectExpr(*rows.columns)
 
 
 def upsert_current_records(warehouse: Warehouse, batch: DataFrame) -> None:
     """Merge staged rows into the table of latest versions, and set aside those without an id."""
-    stored = warehouse.read(tables.CURRENT_RECORDS, like=batch)
-    newer = staging.normalized_records(staging.superseding_versions(batch, stored))
-    nameless = _not_yet_stored(batch.where(staging.LACKS_ID), warehouse, tables.ROWS_WITHOUT_ID)
+    stored = warehouse.fetch(tables.CURRENT_RECORDS, batch.select(*KEY), like=batch)
+    newer = materialize(staging.normalized_records(staging.superseding_versions(batch, stored)))
+    nameless = batch.where(staging.LACKS_ID)
+    set_aside = warehouse.fetch(tables.ROWS_WITHOUT_ID, nameless.select("file_id"), like=batch)
     warehouse.publish(
-        {tables.CURRENT_RECORDS: Merge(newer, KEY), tables.ROWS_WITHOUT_ID: Append(nameless)}
+        {
+            tables.CURRENT_RECORDS: Merge(newer, KEY),
+            tables.ROWS_WITHOUT_ID: Append(_not_yet_stored(nameless, set_aside), by=["file_id"]),
+        }
     )
 
 
@@ -62,34 +67,67 @@ def current_records(
     return warehouse.read(tables.CURRENT_RECORDS)
 
 
+def _keys_within(
+    warehouse: Warehouse, keys: DataFrame, new_seats: DataFrame, hops: int
+) -> DataFrame:
+    """Some keys, and all that so many steps through stored or new link blocks lead to."""
+    for _ in range(hops):
+        seats = warehouse.fetch(tables.LINKS_BY_KEY, keys, like=new_seats).unionByName(new_seats)
+        others = warehouse.fetch(tables.LINKS_BY_BLOCK, seats.select(*BLOCK), like=new_seats)
+        known, keys = keys.count(), stash(keys.union(others.select(*KEY)).distinct())
+        if keys.count() == known:
+            break
+    return keys
+
+
 def upsert_golden(
     warehouse: Warehouse, batch: DataFrame, settings: Settings, run_ts: datetime
 ) -> None:
     """Apply staged rows to the stored golden and crosswalk tables, and log the golden changes.
 
-    Entities are resolved again from the narrow link columns of all rows, since one row can join
-    two of them. Survivorship, the wide step, runs only for entities that the batch touches.
+    Only keys within the link limit of the batch can change entity, and what they change to lies
+    within that limit of them. So just this neighbourhood is fetched and resolved again.
+
+    Raises:
+        SharedTablesError: If another job has written the golden or crosswalk table.
     """
-    fresh = materialize(_not_yet_stored(batch.where(staging.HAS_ID), warehouse, tables.RECORDS))
+    warehouse.require_in_step(tables.RECORDS, tables.CROSSWALK, tables.GOLDEN)
+    batch = batch.where(staging.HAS_ID)
+    stored = warehouse.fetch(tables.RECORDS, batch.select(*KEY), like=batch)
+    fresh = materialize(_not_yet_stored(batch, stored))
     if warehouse.has(tables.RECORDS) and fresh.isEmpty():
         return
-    build = Build(warehouse.read(tables.RECORDS, like=fresh).unionByName(fresh), settings, run_ts)
-    crosswalk = warehouse.read(tables.CROSSWALK, like=build.assignments)
-    old_ids = crosswalk.selectExpr(*KEY, "golden_id AS old_golden_id")
-    delivered = staging.record_keys(fresh).selectExpr("*", "true AS is_delivered")
-    keys = materialize(build.assignments.join(old_ids, KEY, "left").join(delivered, KEY, "left"))
-    touched = incremental.touched_ids(keys.where(f"is_delivered OR {HAS_MOVED}"))
 
-    their_keys = lookup(keys.selectExpr(*identity.LINK), touched.distinct(), ["golden_id"], "semi")
-    winners = survivorship.survivors(lookup(build.staged, stash(their_keys), KEY), settings)
+    def rows_of(keys: DataFrame) -> DataFrame:
+        return warehouse.fetch(tables.RECORDS, keys.select(*KEY), like=fresh).unionByName(fresh)
+
+    seats = materialize(incremental.link_seats(fresh, settings))
+    delivered = stash(staging.record_keys(fresh))
+    hops = settings.link_limit if warehouse.has(tables.RECORDS) else 0
+    movable = _keys_within(warehouse, delivered, seats, hops)
+    around = Build(materialize(rows_of(_keys_within(warehouse, movable, seats, hops))), settings)
+    placed = entities.with_entities(movable, around.labels, settings).select(*LINK)
+    old_ids = warehouse.fetch(tables.CROSSWALK, movable, like=placed)
+    keys = placed.join(old_ids.selectExpr(*KEY, "golden_id AS old_golden_id"), KEY, "left")
+    keys = materialize(keys.join(delivered.selectExpr("*", "true AS is_delivered"), KEY, "left"))
+
+    moved = keys.where(HAS_MOVED)
+    left = moved.selectExpr("old_golden_id AS golden_id", *KEY)
+    regrouping = Merge(moved.select(*LINK), LINK, removed=left, by=["golden_id"])
+    touched = incremental.touched_ids(keys.where(f"is_delivered OR {HAS_MOVED}"))
+    links = stash(regrouping.applied_to(warehouse.fetch(tables.ENTITY_KEYS, touched, like=placed)))
+    winners = survivorship.survivors(lookup(rows_of(links), links, KEY), settings)
     rebuilt = survivorship.golden_records(survivorship.golden_values(winners), run_ts)
-    stored = warehouse.read(tables.GOLDEN, like=rebuilt)
-    changes = incremental.golden_changes(stored, rebuilt, touched)
+    before = warehouse.fetch(tables.GOLDEN, touched, like=rebuilt)
+    changes = incremental.golden_changes(before, rebuilt)
     logged = changes.selectExpr("* EXCEPT (created_ts)", f"{literal(run_ts)} AS changed_ts")
     warehouse.publish(
         {
-            tables.RECORDS: Append(fresh),
-            tables.CROSSWALK: Merge(identity.crosswalk(keys.where(HAS_MOVED), run_ts), KEY),
+            tables.RECORDS: Append(fresh, by=KEY),
+            tables.LINKS_BY_KEY: Append(seats, by=KEY),
+            tables.LINKS_BY_BLOCK: Append(seats, by=BLOCK),
+            tables.ENTITY_KEYS: regrouping,
+            tables.CROSSWALK: Merge(identity.crosswalk(moved, run_ts), KEY),
             tables.GOLDEN: incremental.golden_merge(changes, run_ts),
             tables.GOLDEN_CHANGES: Append(logged),
         }

@@ -1,15 +1,19 @@
 """What a mastering run can be configured with."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from kinfold.model import (
+    ATTRIBUTE_GROUPS,
     AUTO_MATCH,
     EMAIL_EXACT,
     MATCH_RULES,
+    MOST_FREQUENT,
+    MOST_RECENT,
     NAME_DOB,
     NO_MATCH,
     PHONE_EXACT,
+    PRIORITY_THEN_RECENCY,
     SUSPECT,
 )
 from kinfold.sources.systems import CRM, ERP, STRIPE, SourceSystem
@@ -51,7 +55,9 @@ class Settings:
         thresholds: Per match rule. A rule that is missing scores 0 and never matches.
         priorities: Survivorship rank per system. Unranked systems come last.
         attribute_priorities: Ranks that replace ``priorities`` for one attribute.
-        rule_version: Stamped on decisions and lineage, and part of every match id.
+        survivorship_rules: The rule of each attribute that doesn't go by priority, then recency.
+        survivorship_version: Stamped on lineage.
+        rule_version: Stamped on decisions, and part of every match id.
         link_limit: How many links away a record may find its entity's anchor.
         id_width: Hex digits in a golden id. Twelve start to collide near ten million entities.
         undated_first: Whether a value without an update time outranks dated ones.
@@ -61,6 +67,8 @@ class Settings:
     thresholds: Mapping[str, Threshold] = field(default_factory=STANDARD_THRESHOLDS.copy)
     priorities: Mapping[str, int] = field(default_factory=STANDARD_PRIORITIES.copy)
     attribute_priorities: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
+    survivorship_rules: Mapping[str, str] = field(default_factory=dict)
+    survivorship_version: str = "v1"
     rule_version: str = "v1"
     link_limit: int = 3
     id_width: int = 12
@@ -93,6 +101,20 @@ class Settings:
         """The rank of each system for one golden attribute."""
         return {**self.priorities, **self.attribute_priorities.get(attribute, {})}
 
+    def rule_for(self, attribute: str) -> str:
+        """The survivorship rule of one golden attribute."""
+        return self.survivorship_rules.get(attribute, PRIORITY_THEN_RECENCY)
+
+    def with_attribute_rules(self, entries: Iterable[Sequence[str | None]]) -> "Settings":
+        """Apply ``(attribute group, rule, preferred source)``. Unknown names change nothing."""
+        rules, preferred = dict(self.survivorship_rules), {}
+        for group, rule, source in entries:
+            for attribute in ATTRIBUTE_GROUPS.get(group, []):
+                preferred[attribute] = source
+                if rule in (MOST_RECENT, MOST_FREQUENT):
+                    rules[attribute] = rule
+        return replace(self, survivorship_rules=rules).preferring(preferred)
+
     def preferring(self, preferred: Mapping[str, str | None]) -> "Settings":
         """Rank one system first for each of some attributes. The others keep their order."""
         overrides = dict(self.attribute_priorities)

@@ -33,9 +33,15 @@ class Location:
         """Whether the folder holds a file of this name."""
         return self._storage.exists(self._file(name))
 
-    def count(self, pattern: str) -> int:
-        """How many names in the folder fit a glob pattern."""
-        return len(self._storage.globStatus(self._file(pattern)) or ())
+    def stamp(self) -> str:
+        """A text that changes when this file is written again."""
+        status = self._storage.getFileStatus(self._path)
+        return f"{status.getLen()} bytes at {status.getModificationTime()}"
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes under each name in the folder that fits a glob pattern."""
+        paths = [found.getPath() for found in self._storage.globStatus(self._file(pattern)) or ()]
+        return {path.getName(): self._storage.getContentSummary(path).getLength() for path in paths}
 
     def last_name(self, pattern: str) -> str | None:
         """The alphabetically last file name that fits a glob pattern."""

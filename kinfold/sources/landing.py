@@ -1,47 +1,78 @@
 """Reading a folder of delivered files as numbered lines with a manifest."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kinfold.functions.sql import literal
 from kinfold.operators.ingestion import PENDING
 from kinfold.operators.joins import aggregate, lookup
 from kinfold.scratch import materialize
+from kinfold.sources.inputs import constant_table
+
+# A file's source folder and name, which stay the same however the landing folder is addressed.
+_PLACE = "substring_index({path}, '/', -2)"
 
 
-def read_landing(spark: SparkSession, landing_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The lines of all files ``<source>/<name>.csv`` or ``.json``, and those files as pending.
+def read_landing(
+    landing_dir: str, registered: DataFrame, found_ts: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """The lines of the new files ``<source>/<name>.csv`` or ``.json``, and those files as pending.
 
-    The two frames have the columns of ``landing_lines`` and ``file_manifest``. A large file is
-    read in splits, and its lines are numbered from the counts of the splits before them.
+    Files in the ``registered`` manifest are not opened. The two frames have the columns of
+    ``landing_lines`` and ``file_manifest``. A file's id is its name without the ending and with
+    percent escapes decoded; if another file has that id, its folder and whole name are used.
     """
+    spark = registered.sparkSession
     reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.{csv,json}")
-    text = materialize(
-        reader.text(landing_dir).selectExpr(
-            "value AS line_text",
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS received_ts",
-            "monotonically_increasing_id() AS position",
-        )
-    )
-    split = ["file_path", "file_block_start"]
-    splits = aggregate(text, split, "max(position) AS last_position", "count(*) AS lines")
-    last_line_no = "sum(lines) OVER (PARTITION BY file_path ORDER BY file_block_start)"
-    offsets = splits.selectExpr(*split, f"{last_line_no} - last_position AS line_offset")
-    lines = lookup(text, offsets, split).selectExpr(
-        "*", "substring_index(file_path, '/', -2) AS file_id", "position + line_offset AS line_no"
+    text = reader.text(landing_dir)
+    listing = constant_table(spark, ([path] for path in text.inputFiles()), "file_path string")
+    files = materialize(_with_ids(listing, registered))
+    # These are no more names than Spark has just listed. A filter on them skips whole files.
+    places = [row.place for row in files.select("place").collect()]
+    place = F.expr(_PLACE.format(path="_metadata.file_path"))
+    unread = text.where(place.isin(places)).select(
+        place.alias("place"), "_metadata.file_block_start", F.col("value").alias("line_text")
     )
+    lines = lookup(_numbered(unread), files, ["place"]).select("file_id", "line_no", "line_text")
 
     digests = (f"lpad(hex(bit_xor(xxhash64({n}, line_no, line_text))), 16, '0')" for n in (1, 2))
-    checksum = f"concat({', '.join(digests)}) AS checksum"
-    manifest = aggregate(lines, ["file_id", "file_path", "received_ts"], checksum).selectExpr(
+    checksums = aggregate(lines, ["file_id"], f"concat({', '.join(digests)}) AS checksum")
+    manifest = files.join(checksums, "file_id", "left").selectExpr(
         "file_id",
-        "upper(substring_index(file_id, '/', 1)) AS source_system",
+        "upper(substring_index(place, '/', 1)) AS source_system",
         "file_path",
-        "upper(substring_index(file_id, '.', -1)) AS file_format",
-        "checksum",
+        "upper(substring_index(place, '.', -1)) AS file_format",
+        "ifnull(checksum, '') AS checksum",
         "CAST(NULL AS BIGINT) AS declared_rows",
         f"'{PENDING}' AS load_status",
-        "received_ts",
+        f"{literal(found_ts)} AS received_ts",
         "CAST(NULL AS TIMESTAMP_NTZ) AS loaded_ts",
     )
-    return lines.selectExpr("file_id", "line_no", "line_text"), manifest
+    return lines, materialize(manifest)
+
+
+def _with_ids(listing: DataFrame, registered: DataFrame) -> DataFrame:
+    def decoded(text: str) -> str:
+        return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
+
+    place = f"{_PLACE.format(path='file_path')} AS place"
+    new = listing.selectExpr("*", place).join(registered.selectExpr(place), "place", "anti")
+    # Spark reports paths as addresses, in which a name's own escapes are escaped once more.
+    stem = decoded(decoded("regexp_extract(place, '/(.*)[.]', 1)"))
+    named = new.selectExpr("*", f"{stem} AS stem")
+    claims = named.select("stem").union(registered.select("file_id"))
+    return named.join(aggregate(claims, ["stem"], "count(*) AS claims"), "stem").selectExpr(
+        "place", "file_path", "if(claims = 1, stem, place) AS file_id"
+    )
+
+
+def _numbered(text: DataFrame) -> DataFrame:
+    """A large file is read in splits, whose lines are numbered on from the splits before them."""
+    text = materialize(text.selectExpr("*", "monotonically_increasing_id() AS position"))
+    split = ["place", "file_block_start"]
+    splits = aggregate(text, split, "max(position) AS last_position", "count(*) AS lines")
+    last_line_no = "sum(lines) OVER (PARTITION BY place ORDER BY file_block_start)"
+    offsets = splits.selectExpr(*split, f"{last_line_no} - last_position AS line_offset")
+    return lookup(text, offsets, split).selectExpr("*", "position + line_offset AS line_no")

@@ -1,63 +1,80 @@
 """The output tables: plain Parquet folders, plus a small file that says which are current.
 
-Parquet can't be updated in place, so every write goes to a new folder and is then published by
-one numbered JSON file. Readers never see half a write, several tables change together or not at
-all, and a stopped job can simply be run again. Nothing is ever deleted. One writer at a time.
+Every write goes to a new folder and is then published by one numbered JSON file. Readers never see
+half a write, several tables change together or not at all, and a stopped job can simply be run
+again. A table's current folders hold exactly its rows. Nothing is deleted. One writer at a time.
+
+A large table that is updated by key is partitioned by a hash of that key, so that a small batch
+reads and rewrites only the partitions that it touches.
 """
 
 import json
+import math
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from kinfold.operators.joins import aggregate, lookup
-from kinfold.scratch import scratch_folder
+from kinfold.operators.joins import broadcast_if_small, lookup
+from kinfold.scratch import scratch_folder, stash
 from kinfold.session import enable_skew_splitting, in_parallel
 from kinfold.sources.filesystem import Location
 from kinfold.sources.inputs import empty_table
 
 DEFAULT_LAYER = "marts"
 
-# To keep reading cheap, a table is rewritten whole once it has this many merges and they make up
-# this share of its bytes. The cost of rewriting thus stays in proportion to the changes.
-MERGES_BEFORE_REWRITE = 8
-MERGED_SHARE_BEFORE_REWRITE = 0.25
+# A table is dealt into partitions of this size whenever its own have grown to twice that.
+PART_BYTES = 64 * 1024 * 1024
+MAX_PARTS = 2**16
+
+_FINAL_PART = -1
+
+
+class SharedTablesError(RuntimeError):
+    """Another job has written some of the tables that a job must keep in step."""
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table."""
+    """Add rows to a table, which is partitioned ``by`` some columns if any are named."""
 
     rows: DataFrame
+    by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Merge:
     """Replace all stored rows of the keys in ``rows``, and drop those of the keys in ``removed``.
 
-    Only the change is written. Key columns are never null and the same in each merge of a table.
+    Attributes:
+        by: The key columns to partition by; all of them by default.
+        final: SQL for rows that no later merge changes. They are set apart and never rewritten.
     """
 
     rows: DataFrame
     key: Sequence[str]
     removed: DataFrame | None = None
+    by: Sequence[str] = ()
+    final: str | None = None
 
-    def marked_rows(self) -> DataFrame:
-        """The new rows and one marker row for each removed key, told apart by ``is_removal``."""
-        marked = self.rows.selectExpr("*", "false AS is_removal")
-        if self.removed is None:
-            return marked
-        removals = self.removed.selectExpr(*self.key, "true AS is_removal")
-        return marked.unionByName(removals, allowMissingColumns=True)
+    def keys(self) -> DataFrame:
+        """The keys that this merge replaces or removes."""
+        keys = self.rows.select(*self.key)
+        return keys if self.removed is None else keys.union(self.removed.select(*self.key))
 
     def applied_to(self, table: DataFrame) -> DataFrame:
-        """The whole table after this merge."""
-        changed = self.marked_rows().select(*self.key).distinct()
-        kept = lookup(table, changed, self.key, "anti").select(*table.columns)
-        return kept.unionByName(self.rows)
+        """Some stored rows after this merge. In keys, null equals null."""
+        key = f"struct({', '.join(self.key)}) AS merge_key"
+        changed = self.keys().selectExpr(key).distinct()
+        kept = lookup(table.selectExpr("*", key), changed, ["merge_key"], "anti")
+        return kept.drop("merge_key").unionByName(self.rows)
+
+    def stashed(self) -> "Merge":
+        """This merge computed once and with a known size, so that a small one needs no shuffle."""
+        removed = None if self.removed is None else stash(self.removed.select(*self.key))
+        return replace(self, rows=stash(self.rows), removed=removed)
 
 
 # A bare DataFrame replaces the table.
@@ -69,20 +86,30 @@ type Marks = Mapping[str, str | int]
 
 @dataclass(frozen=True)
 class _Table:
-    """A published table: its schema, the bytes in each of its folders, and which hold merges."""
+    """A published table: its schema, how it is partitioned, and the bytes in each folder."""
 
     schema: dict
+    commit_no: int = 0
+    by: Sequence[str] = ()
+    parts: int = 1
     sizes: Mapping[str, int] = field(default_factory=dict)
-    merges: Sequence[str] = ()
-    key: Sequence[str] = ()
 
-    def needs_rewrite(self, key: Sequence[str]) -> bool:
-        """Whether the next merge, on ``key``, should be applied to a new copy of the table."""
-        if self.merges and list(self.key) != list(key):
-            return True
-        merged_bytes = sum(self.sizes[folder] for folder in self.merges)
-        is_worn = merged_bytes >= MERGED_SHARE_BEFORE_REWRITE * sum(self.sizes.values())
-        return is_worn and len(self.merges) >= MERGES_BEFORE_REWRITE
+    @property
+    def part(self) -> str:
+        """SQL for the partition of a row."""
+        return f"pmod(xxhash64({', '.join(self.by)}), {self.parts})" if self.parts > 1 else "0"
+
+    def folders_for(self, keys: DataFrame | None = None) -> list[str]:
+        """The folders that can hold rows with these keys, or with any, short of final rows."""
+        parts = range(self.parts)
+        if keys is not None and self.parts > 1 and set(self.by) <= set(keys.columns):
+            parts = {row[0] for row in keys.selectExpr(self.part).distinct().collect()}
+        return [folder for folder in self.sizes if int(folder.rpartition("=")[2]) in parts]
+
+    def without(self, folders: Collection[str]) -> "_Table":
+        """The table that is left without some folders."""
+        kept = self.sizes.keys() - folders
+        return replace(self, sizes={folder: self.sizes[folder] for folder in sorted(kept)})
 
 
 class Warehouse:
@@ -100,6 +127,18 @@ class Warehouse:
         """Whether a table has been published."""
         return _qualified(name) in self._latest()["tables"]
 
+    def version(self, name: str) -> int | None:
+        """The number of the commit that last wrote a table, if any did."""
+        return self._table(name).commit_no if self.has(name) else None
+
+    def require_in_step(self, *names: str) -> None:
+        """Fail unless tables that a job always writes together were last written together."""
+        if len(set(map(self.version, names))) > 1:
+            raise SharedTablesError(
+                f"Another job has written some of {', '.join(names)} in {self.root};"
+                " give this one a warehouse of its own"
+            )
+
     def mark(self, name: str) -> str | int | None:
         """The progress mark that a job last published under ``name``."""
         return self._latest()["marks"].get(name)
@@ -113,15 +152,17 @@ class Warehouse:
         if like is not None and not self.has(name):
             return empty_table(self.spark, like.schema)
         table = self._table(name)
-        schema = StructType.fromJson(table.schema)
-        rows = self._scan(name, schema, table.sizes)
-        if table.merges:
-            merged = self._scan(name, schema, table.merges)
-            last_merge = aggregate(merged, table.key, "max(commit_no) AS merge_no")
-            rows = lookup(rows, last_merge, table.key, "left").where(
-                "commit_no >= coalesce(merge_no, 0) AND is_removal IS NOT TRUE"
-            )
-        return rows.to(schema)
+        return self._scan(name, table, table.sizes)
+
+    def fetch(self, name: str, wanted: DataFrame, like: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``wanted``, read from just their partitions."""
+        if not self.has(name):
+            return empty_table(self.spark, like.schema)
+        table, keys = self._table(name), wanted.distinct()
+        if table.parts > 1:
+            keys = broadcast_if_small(keys)
+        rows = self._scan(name, table, table.folders_for(keys))
+        return lookup(rows, keys, keys.columns, "semi").select(*rows.columns)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as read back."""
@@ -134,40 +175,68 @@ class Warehouse:
             return
         before = self._latest()
         commit_no = before["commit_no"] + 1
-        folder = f"commit_no={commit_no}/attempt={uuid.uuid4().hex}"
-        entries = in_parallel(
-            self.spark, lambda name: self._write(name, changes[name], folder), changes
-        )
+
+        def write(name: str) -> tuple[str, dict]:
+            table = self._changed(name, changes[name])
+            return _qualified(name), asdict(replace(table, commit_no=commit_no))
+
         after = {
             "commit_no": commit_no,
-            "tables": before["tables"] | dict(zip(map(_qualified, changes), entries, strict=True)),
+            "tables": before["tables"] | dict(in_parallel(self.spark, write, changes)),
             "marks": {**before["marks"], **(marks or {})},
         }
         self._commits.create(_commit_file(commit_no), json.dumps(after))
         self._state = after
 
-    def _write(self, name: str, change: Change, folder: str) -> dict:
-        """Write one change to ``folder`` and describe the table as it will be."""
-        table = self._table(name) if self.has(name) else None
-        if isinstance(change, Merge) and table and table.needs_rewrite(change.key):
-            change = change.applied_to(self.read(name))
-        rows = change if isinstance(change, DataFrame) else change.rows
-        if isinstance(change, DataFrame) or table is None:
-            change, table = Append(rows), _Table(rows.schema.toNullable().jsonValue())
-        elif _column_types(rows.schema) != _column_types(StructType.fromJson(table.schema)):
+    def _changed(self, name: str, change: Change) -> _Table:
+        """Write one change, and describe the table as it will be."""
+        if isinstance(change, DataFrame):
+            return self._with_rows(name, _Table(change.schema.toNullable().jsonValue()), change)
+        rows, final = change.rows, None
+        schema = rows.schema.toNullable()
+        table = self._table(name) if self.has(name) else _Table(schema.jsonValue())
+        if _column_types(schema) != _column_types(StructType.fromJson(table.schema)):
             raise ValueError(f"The new rows don't have the columns and types of {name}")
-
-        path = f"{self._home(name)}/{folder}"
-        (change.marked_rows() if isinstance(change, Merge) else rows).write.parquet(path)
-        table = replace(table, sizes={**table.sizes, folder: Location(self.spark, path).size()})
         if isinstance(change, Merge):
-            table = replace(table, merges=[*table.merges, folder], key=list(change.key))
-        return asdict(table)
-
-    def _scan(self, name: str, schema: StructType, folders: Iterable[str]) -> DataFrame:
-        columns = f"{schema.toDDL()}, is_removal boolean, commit_no bigint, attempt string"
-        reader = self.spark.read.schema(columns).option("basePath", self._home(name))
-        return reader.parquet(*(f"{self._home(name)}/{folder}" for folder in folders))
+            change = replace(change, by=change.by or change.key)
+            change = change.stashed() if table.parts > 1 else change
+            touched, final = table.folders_for(change.keys()), change.final
+            rows = change.applied_to(self._scan(name, table, touched)) if touched else change.rows
+            table = table.without(touched)
+        if table.parts == 1:
+            table = replace(table, by=list(change.by or table.by))
+        return self._regrown(name, self._with_rows(name, table, rows, final))
+
+    def _regrown(self, name: str, table: _Table) -> _Table:
+        folders = table.folders_for()
+        parts = min(math.ceil(sum(map(table.sizes.get, folders)) / PART_BYTES), MAX_PARTS)
+        if not table.by or parts <= 2 * table.parts:
+            return table
+        emptied = replace(table.without(folders), parts=parts)
+        return self._with_rows(name, emptied, self._scan(name, table, folders))
+
+    def _with_rows(
+        self, name: str, table: _Table, rows: DataFrame, final: str | None = None
+    ) -> _Table:
+        folder = uuid.uuid4().hex
+        path = f"{self._home(name)}/{folder}"
+        if table.parts == 1 and not final:
+            rows.write.parquet(f"{path}/part=0")
+        else:
+            part = f"if({final or 'false'}, {_FINAL_PART}, {table.part}) AS part"
+            dealt = rows.selectExpr("*", part)
+            if table.parts > 1:
+                dealt = dealt.hint("rebalance", "part").sortWithinPartitions("part", *table.by)
+            dealt.write.partitionBy("part").parquet(path)
+        written = Location(self.spark, path).sizes("part=*")
+        sizes = {f"{folder}/{part}": size for part, size in written.items()}
+        return replace(table, sizes={**table.sizes, **sizes})
+
+    def _scan(self, name: str, table: _Table, folders: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
+        if not folders:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self._home(name)}/{f}" for f in folders))
 
     def _latest(self) -> dict:
         state = self._state

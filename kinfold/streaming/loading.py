@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold import tables
+from kinfold.functions.sql import literal
 from kinfold.operators import ingestion, monitoring
 from kinfold.operators.joins import lookup
 from kinfold.operators.monitoring import SOURCE_DAY, SOURCE_DAY_FILE
+from kinfold.plans.loading import line_changes
 from kinfold.plans.schedule import utc_now
 from kinfold.scratch import materialize, stash
 from kinfold.settings import STANDARD, Settings
 from kinfold.sources.inputs import read_table
-from kinfold.sources.warehouse import Append, Change, Merge, Warehouse
+from kinfold.sources.warehouse import Change, Merge, Warehouse
 from kinfold.streaming.runner import CATCH_UP, Pace, StreamJob
 
 
@@ -24,23 +26,21 @@ def stream_landed_files(
     """Load each landed line once, and keep a load report per file.
 
     The lines of failed files and of pending files that aren't resends are parsed. A file's lines
-    may come in any order and in any batch.
+    may come in any order and in any batch. Lines that a batch job has loaded are only counted.
     """
     warehouse, sources = Warehouse(spark, output_dir), settings.sources
     files = stash(ingestion.file_outcomes(read_table(spark, input_dir, "file_manifest"), sources))
     due = files.where(f"outcome = '{ingestion.LOADED}'")
 
     def changes(lines: DataFrame) -> dict[str, Change]:
-        now = utc_now()
-        parsed = materialize(ingestion.parse_lines(lines, due, sources))
-        counts = ingestion.line_counts(lines, parsed)
-        earlier = warehouse.read(tables.LOAD_REPORT, like=counts)
-        report = ingestion.load_report(counts, earlier, files)
-        return {
-            **{tables.raw(s): Append(ingestion.raw_rows(parsed, s, now)) for s in sources},
-            tables.BAD_LINES: Append(ingestion.bad_lines(parsed)),
-            tables.LOAD_REPORT: Merge(report, ["file_id"]),
-        }
+        parsed = materialize(ingestion.parse_lines(lines, due, sources, literal(utc_now())))
+        counts = materialize(ingestion.line_counts(lines, parsed))
+        earlier = warehouse.fetch(tables.LOAD_REPORT, counts.select("file_id"), like=counts)
+        report = Merge(ingestion.load_report(counts, earlier, files), ["file_id"])
+        failed = due.where(f"load_status = '{ingestion.FAILED}'").join(counts, "file_id", "semi")
+        taken = lookup(lines, due, ["file_id"], "semi")
+        loading = line_changes(warehouse, taken, parsed, failed, sources)
+        return {**loading, tables.LOAD_REPORT: report}
 
     job = StreamJob("landed_files", input_dir, warehouse, pace)
     job.run(job.table("landing_lines"), changes)
@@ -63,11 +63,10 @@ def stream_load_metrics(
     warehouse = Warehouse(spark, output_dir)
 
     def changes(updated_files: DataFrame) -> dict[str, Change]:
-        update = Merge(updated_files, SOURCE_DAY_FILE)
-        stored = warehouse.read(tables.FILE_METRICS, like=updated_files)
-        touched_days = updated_files.selectExpr(*SOURCE_DAY).distinct()
-        their_files = update.applied_to(lookup(stored, touched_days, SOURCE_DAY, "semi"))
-        days = monitoring.daily_counts(their_files)
+        update = Merge(updated_files, SOURCE_DAY_FILE, by=SOURCE_DAY)
+        touched_days = updated_files.select(*SOURCE_DAY)
+        stored = warehouse.fetch(tables.FILE_METRICS, touched_days, like=updated_files)
+        days = monitoring.daily_counts(update.applied_to(stored))
         return {tables.FILE_METRICS: update, tables.LOAD_METRICS: Merge(days, SOURCE_DAY)}
 
     job = StreamJob("load_metrics", input_dir, warehouse, pace)

@@ -2,12 +2,13 @@
 
 None of them has a watermark: a customer record is valid however late it comes. One record can
 join or split entities, so matching state doesn't partition by any key and is kept in tables.
+A batch fetches from each just the keys, emails or blocks that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold import tables
-from kinfold.model import KEY, LEFT_KEY, PAIR, RIGHT_KEY
+from kinfold.model import BLOCK, KEY, LEFT_KEY, PAIR, RIGHT_KEY, SUSPECT
 from kinfold.operators import (
     blocking,
     identity,
@@ -17,7 +18,7 @@ from kinfold.operators import (
     stewardship,
     survivorship,
 )
-from kinfold.operators.incremental import HAS_MOVED
+from kinfold.operators.incremental import EMAIL_HOLDER, HAS_MOVED
 from kinfold.operators.joins import aggregate, broadcast_if_small, last_rows, lookup, stacked
 from kinfold.operators.staging import HAS_ID, LACKS_ID
 from kinfold.plans.schedule import utc_now
@@ -68,9 +69,12 @@ def stream_match_candidates(
     store = job.state_table("block_members")
 
     def changes(arriving: DataFrame) -> dict[str, Change]:
-        stored = job.warehouse.read(store, like=arriving)
-        newcomers, candidates = blocking.match_batch(arriving, stored, settings.systems)
-        return {store: Append(newcomers), tables.CANDIDATES: Append(candidates.drop("new_side"))}
+        nearby = job.warehouse.fetch(store, arriving.select(*BLOCK), like=arriving)
+        newcomers, candidates = blocking.match_batch(arriving, nearby, settings.systems)
+        return {
+            store: blocking.cluster_by_block_key(newcomers),
+            tables.CANDIDATES: Append(candidates.drop("new_side")),
+        }
 
     records = staging.normalized_records(job.staged(settings.sources).where(HAS_ID))
     job.run(blocking.block_rows(records), changes)
@@ -91,19 +95,26 @@ def stream_golden_customers(
     """
     warehouse = Warehouse(spark, output_dir)
     job = StreamJob("golden_customers", input_dir, warehouse, pace)
-    latest = job.state_table("latest_versions")
+    latest, by_email = job.state_table("latest_versions"), job.state_table("email_holders")
 
     def changes(batch: DataFrame) -> dict[str, Change]:
-        now = utc_now()
-        current = warehouse.read(latest, like=batch.selectExpr("*", "'' AS golden_id"))
-        members = incremental.regrouped_by_email(batch, current, settings)
+        warehouse.require_in_step(latest, tables.IDENTITY, tables.CROSSWALK, tables.GOLDEN)
+        now, version = utc_now(), batch.selectExpr("*", "'' AS golden_id")
+        current = warehouse.fetch(latest, batch.select(*KEY), like=version)
+        changed = materialize(staging.superseding_versions(batch, current, ["email", "golden_id"]))
+        emails = changed.selectExpr("explode(array(email, old_email)) AS email")
+        keys = warehouse.fetch(by_email, emails, like=batch.select(*EMAIL_HOLDER))
+        holders = warehouse.fetch(latest, keys.select(*KEY), like=version)
+        members = incremental.regrouped_by_email(changed, holders, settings)
+
         winners = survivorship.survivors(members, settings)
         rebuilt = survivorship.golden_records(survivorship.golden_values(winners), now)
-        stored = warehouse.read(tables.GOLDEN, like=rebuilt)
-        golden = incremental.golden_changes(stored, rebuilt, incremental.touched_ids(members))
+        stored = warehouse.fetch(tables.GOLDEN, incremental.touched_ids(members), like=rebuilt)
+        golden = incremental.golden_changes(stored, rebuilt)
         updated = members.where(f"is_changed OR {HAS_MOVED}")
         return {
             latest: Merge(updated.selectExpr(*current.columns), KEY),
+            by_email: incremental.email_changes(changed),
             tables.IDENTITY: Merge(identity.identity(updated, now), KEY),
             tables.CROSSWALK: Merge(identity.crosswalk(members.where(HAS_MOVED), now), KEY),
             tables.GOLDEN: incremental.golden_merge(golden, now),
@@ -130,21 +141,30 @@ def stream_suspect_queue(
     warehouse = Warehouse(spark, output_dir)
     job = StreamJob("suspect_queue", input_dir, warehouse, pace)
     latest, standing = job.state_table("latest_versions"), job.state_table("standing_reviews")
+    by_block = job.state_table("block_members")
+
+    def blocks_of(versions: DataFrame) -> DataFrame:
+        return scoring.agreement_blocks(versions, settings.rules_graded(SUSPECT))
 
     def changes(batch: DataFrame) -> dict[str, Change]:
         records = batch.where("record IS NOT NULL").selectExpr("record.*")
         reviews = batch.where("review IS NOT NULL").selectExpr("review.*")
-        current = warehouse.read(latest, like=records)
-        changed = Merge(materialize(staging.superseding_versions(records, current)), KEY)
         reviewed_keys = reviews.selectExpr(*RIGHT_KEY)
-        touched = broadcast_if_small(changed.rows.selectExpr(*KEY).union(reviewed_keys).distinct())
-
-        verdicts = warehouse.read(standing, like=reviews)
-        rivals = reviews.unionByName(verdicts.join(reviews, PAIR, "semi"))
-        judged = Merge(materialize(last_rows(rivals, PAIR, stewardship.REVIEW_ORDER)), PAIR)
-
-        items = incremental.suspects_of(touched, changed.applied_to(current), settings)
-        queue = stewardship.review_suspects(items, judged.applied_to(verdicts))
+        named_keys = records.select(*KEY).union(reviewed_keys)
+        current = materialize(warehouse.fetch(latest, named_keys, like=records))
+        changed = Merge(materialize(staging.superseding_versions(records, current)), KEY)
+        touched = broadcast_if_small(changed.keys().union(reviewed_keys).distinct())
+
+        vacated = blocks_of(current.join(changed.rows, KEY, "semi"))
+        moved = Merge(blocks_of(changed.rows), [*BLOCK, *KEY], removed=vacated, by=BLOCK)
+        blocks = blocks_of(changed.applied_to(current)).select(*BLOCK)
+        nearby = moved.applied_to(warehouse.fetch(by_block, blocks, like=moved.rows))
+        items = materialize(incremental.suspects_of(touched, nearby, settings))
+
+        pairs = items.select(*PAIR).union(reviews.select(*PAIR))
+        rivals = reviews.unionByName(warehouse.fetch(standing, pairs, like=reviews))
+        verdicts = materialize(last_rows(rivals, PAIR, stewardship.REVIEW_ORDER))
+        queue = stewardship.review_suspects(items, verdicts)
         still_open = queue.where("status = 'OPEN'").selectExpr(*items.columns, "assigned_to")
         stored = warehouse.read(tables.OPEN_SUSPECTS, like=still_open)
         outdated = stacked(
@@ -152,7 +172,8 @@ def stream_suspect_queue(
         )
         return {
             latest: changed,
-            standing: judged,
+            by_block: moved,
+            standing: Merge(verdicts.join(reviews, PAIR, "semi"), PAIR),
             tables.OPEN_SUSPECTS: Merge(still_open, PAIR, removed=outdated),
         }
 

@@ -19,6 +19,10 @@ from kinfold.sources.warehouse import Change, Warehouse
 _PIECE_BYTES = 2 * 1024 * 1024
 
 
+class InputChangedError(RuntimeError):
+    """A table that is one single file has changed since a stream took it in."""
+
+
 @dataclass(frozen=True)
 class Pace:
     """How a stream takes in its input.
@@ -26,11 +30,14 @@ class Pace:
     Attributes:
         batches: In about how many batches to catch up with the waiting files, before stopping.
         poll_every: An interval such as ``"1 minute"``. If given, the stream doesn't stop, and
-            takes all new files at that interval.
+            looks for new files at that interval.
+        max_batch_bytes: The most that a batch takes from one table, unless one file is larger.
+            What is left waits for the next batch.
     """
 
     batches: int = 3
     poll_every: str | None = None
+    max_batch_bytes: int = 4 * 1024**3
 
 
 CATCH_UP = Pace()
@@ -63,6 +70,9 @@ class StreamJob:
 
         A table that is one single file can be neither watched nor read in batches. Its rows are
         dealt into several files once, and those are read instead.
+
+        Raises:
+            InputChangedError: If such a file is no longer the one that was dealt out.
         """
         spark, warehouse = self.warehouse.spark, self.warehouse
         paths = {table: table_path(self.input_dir, table) for table in schemas}
@@ -72,13 +82,19 @@ class StreamJob:
 
         stored = dict(in_parallel(spark, checked, schemas))
         copies = {t: f"replay.{t}" for t, path in paths.items() if Location(spark, path).is_file()}
-        warehouse.publish(
-            {
-                copy: stored[table].repartition(self._pieces(paths[table]))
-                for table, copy in copies.items()
-                if not warehouse.has(copy)
-            }
-        )
+        stamps = {copy: Location(spark, paths[table]).stamp() for table, copy in copies.items()}
+        for table, copy in copies.items():
+            if warehouse.mark(copy) not in (None, stamps[copy]):
+                raise InputChangedError(
+                    f"{paths[table]} has changed. To add rows to a stream, keep the table as a"
+                    " folder and add files to it"
+                )
+        dealt = {
+            copy: stored[table].repartition(self._pieces(paths[table]))
+            for table, copy in copies.items()
+            if not warehouse.has(copy)
+        }
+        warehouse.publish(dealt, {copy: stamps[copy] for copy in dealt})
         paths |= {table: warehouse.folders(copy)[0] for table, copy in copies.items()}
         return [self._watch(paths[table], schema) for table, schema in schemas.items()]
 
@@ -87,12 +103,12 @@ class StreamJob:
         return self.pace.batches * math.ceil(size / (self.pace.batches * _PIECE_BYTES))
 
     def _watch(self, folder: str, schema: str) -> DataFrame:
-        spark = self.warehouse.spark
-        reader = spark.readStream.schema(schema)
-        waiting = Location(spark, folder).count("*.parquet")
-        if waiting and not self.pace.poll_every:
-            reader = reader.option("maxFilesPerTrigger", math.ceil(waiting / self.pace.batches))
-        return reader.parquet(folder)
+        spark, limit = self.warehouse.spark, self.pace.max_batch_bytes
+        if not self.pace.poll_every:
+            # Files differ in size, so an exact share would leave some over for one more batch.
+            share = 1.1 * Location(spark, folder).size() / self.pace.batches
+            limit = min(limit, int(share) + 1)
+        return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(folder)
 
     def run(
         self,

@@ -3,6 +3,10 @@
 from kinfold.sources.systems import SourceSystem
 
 MANIFEST = "control.file_manifest"
+LOADED_LINES = "control.loaded_lines"
+COPIED_LOADS = "control.copied_loads"
+HUB_KEYS = "control.hub_keys"
+ISSUED_IDS = "control.issued_ids"
 MATCH_MODEL = "control.match_model"
 MERGE_HISTORY = "control.merge_history"
 UNMERGE_HISTORY = "control.unmerge_history"
@@ -17,6 +21,9 @@ RECORDS = "intermediate.records"
 RECORD_VERSIONS = "intermediate.record_versions"
 CURRENT_RECORDS = "intermediate.current_records"
 BLOCK_MEMBERS = "intermediate.block_members"
+LINKS_BY_KEY = "intermediate.links_by_key"
+LINKS_BY_BLOCK = "intermediate.links_by_block"
+ENTITY_KEYS = "intermediate.entity_keys"
 CANDIDATES = "intermediate.match_candidates"
 BATCH_CANDIDATES = "intermediate.batch_candidates"
 
@@ -39,6 +46,9 @@ TEST_REPORT = "audit.data_tests"
 TEST_OFFENDERS = "audit.data_test_offenders"
 GOLDEN_HISTORY = "audit.golden_history"
 GOLDEN_VALUE_HISTORY = "audit.golden_value_history"
+HISTORY_CORRECTIONS = "audit.history_corrections"
+DECISION_OUTCOMES = "audit.decision_outcomes"
+SHARED_IDS = "audit.shared_golden_ids"
 IDENTITY_HISTORY = "audit.identity_history"
 SKIPPED_BLOCKS = "audit.skipped_blocks"
 LOAD_REPORT = "audit.load_report"

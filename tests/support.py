@@ -12,11 +12,12 @@ import pyarrow.parquet as pq
 from kinfold.definitions import definition
 from kinfold.operators.staging import union_sources
 from kinfold.plans.build import Build
-from kinfold.settings import STANDARD
+from kinfold.settings import STANDARD, Settings
 from kinfold.sources.inputs import SCHEMAS
 from kinfold.sources.systems import CRM, ERP, STRIPE
 
 TABLE_SCHEMAS = SCHEMAS | {source.table: source.raw_schema for source in STANDARD.sources}
+ONLY_STRIPE = Settings(sources=(STRIPE,))
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -33,6 +34,11 @@ def at(text):
     return datetime.fromisoformat(f"2024-{text}")
 
 
+def golden_id_of(node):
+    """The standard golden id of the entity with this lowest node."""
+    return "G" + hashlib.md5(node.encode()).hexdigest()[:12].upper()
+
+
 def _raw_row(source, record_id, loaded="01-15", file_id=None, **canonical):
     canonical["source_record_id"] = record_id
     canonical["source_updated_ts"] = canonical.pop("updated", None)

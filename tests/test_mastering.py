@@ -1,6 +1,7 @@
 """Survivorship, the data tests and the refresh, on small made-up customer bases."""
 
 import re
+from collections import Counter
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -12,11 +13,21 @@ from kinfold.catalog import jobs
 from kinfold.operators import quality, reconciliation
 from kinfold.plans import refresh
 from kinfold.plans.auditing import CheckOutcome, DataTestsFailedError, data_tests
-from kinfold.plans.mastering import MARTS, master_customers
+from kinfold.plans.mastering import MARTS, master_customers, publish_marts
 from kinfold.plans.schedule import YEAR_END
 from kinfold.settings import STANDARD
 from kinfold.sources.systems import SUPPORT
-from tests.support import build_of, crm, erp, frame, rows_of, stated, stripe, write_tables
+from tests.support import (
+    build_of,
+    crm,
+    erp,
+    frame,
+    golden_id_of,
+    rows_of,
+    stated,
+    stripe,
+    write_tables,
+)
 
 
 def small_business():
@@ -179,6 +190,32 @@ def test_the_command_line_lists_and_runs_jobs(warehouse, tmp_path, capsys):
     assert rows_of(warehouse.read("results.match_keys"), "qualified_id") == [("CRM:1",)]
 
 
+def test_running_the_data_tests_as_a_job_reports_failure(warehouse, tmp_path):
+    folders = ["--input", write_tables(tmp_path / "in", [crm(None)]), "--output", warehouse.root]
+    assert cli.main(["run", "data_tests", *folders]) == 1
+    assert cli.main(["run", "match_keys", *folders]) == 0
+
+
+def test_the_build_reports_ids_that_fuse_strangers(spark, warehouse, caplog):
+    strangers = [crm(str(number), email=str(number)) for number in range(17)]
+    publish_marts(build_of(spark, strangers, replace(STANDARD, id_width=1)), warehouse)
+    holders = Counter(golden_id_of(f"CRM:{number}")[:2] for number in range(17))
+    reported = {row.golden_id for row in warehouse.read(tables.SHARED_IDS).collect()}
+    assert reported == {golden_id for golden_id, count in holders.items() if count > 1}
+    assert "share golden ids" in caplog.text
+
+
+def test_lineage_names_each_attributes_rule_and_its_own_version(spark):
+    rows = [crm("1", email="a", city="Rare"), *(erp(n, email="a", city="Usual") for n in "12")]
+    ruled = STANDARD.with_attribute_rules([("ADDRESS", "MOST_FREQUENT", None)])
+    build = build_of(spark, rows, replace(ruled, rule_version="v7", survivorship_version="s2"))
+    shown = ["attribute_value", "survivorship_rule", "survivorship_rule_version"]
+    assert rows_of(build.lineage.where("is_survivor"), *shown) == [
+        ("Usual", "MOST_FREQUENT", "s2"),
+        ("a", "SOURCE_PRIORITY_THEN_RECENCY", "s2"),
+    ]
+
+
 def test_every_job_is_documented():
     listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
     assert set(re.findall(r"^\| `(\w+)` \|", listed, re.MULTILINE)) == set(jobs())

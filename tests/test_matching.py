@@ -201,7 +201,6 @@ def test_similar_records_are_exact_and_nearly_complete(spark, data_dir):
     assert all(similarity < 1 for *_, similarity in missed)
 
 
-@pytest.mark.parametrize("texts", [0, 10**4, 10**8, 10**12])
-def test_bands_keep_the_miss_rate_at_any_size(texts):
-    bands, width = similarity.band_layout(texts, 0.7)
-    assert (1 - 0.7**width) ** bands <= similarity.MISS_RATE
+@pytest.mark.parametrize("width", [3, similarity.BAND_WIDTH, 10])
+def test_bands_keep_the_miss_rate_at_any_width(width):
+    assert (1 - 0.7**width) ** similarity.bands_needed(0.7, width) <= similarity.MISS_RATE

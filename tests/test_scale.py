@@ -4,15 +4,27 @@ import re
 
 import pytest
 
+from kinfold.catalog import jobs
 from kinfold.model import AUTO_MATCH
-from kinfold.operators import audit, entities
+from kinfold.operators import audit, blocking, entities
 from kinfold.operators.graph import dispatch
 from kinfold.operators.joins import aggregate, lookup
 from kinfold.plans import resolution
 from kinfold.plans.build import Build
 from kinfold.scratch import materialize
+from kinfold.session import in_parallel
 from kinfold.settings import STANDARD
-from tests.support import assert_as_stated, build_of, crm, erp, rows_of, stripe
+from kinfold.sources import warehouse as warehouse_module
+from tests.support import (
+    assert_as_stated,
+    build_of,
+    crm,
+    erp,
+    review,
+    rows_of,
+    stripe,
+    write_tables,
+)
 
 HOLDERS = 20_000
 
@@ -80,6 +92,65 @@ def test_copies_with_a_billion_pairs_are_mastered_without_listing_them(spark):
     assert rows_of(cohesion, "link_count", "density") == [(pairs, 1.0)]
 
 
+@pytest.mark.parametrize(
+    ("rule", "filler"),
+    [
+        ("PHONE_EXACT", {"phone": "000-000-0000"}),
+        ("NAME_DOB", {"first_name": "No", "last_name": "Name", "date_of_birth": "1900-01-01"}),
+    ],
+)
+def test_strangers_on_one_filler_are_counted_without_listing_them(spark, tmp_path, rule, filler):
+    """Half of the people are in both systems under one email, so those pairs aren't suspect."""
+    rows = [crm(str(n), email=str(n), **filler) for n in range(HOLDERS)]
+    rows += [erp(str(n), email=str(n + HOLDERS // 2), **filler) for n in range(HOLDERS)]
+    folder = write_tables(tmp_path, [*rows, review(1, "CRM:0", "ERP:0", "REJECT")])
+    merged = HOLDERS // 2
+    suspects = HOLDERS**2 - merged
+    asked = {
+        "source_overlap": ["sources", "held_for_review"],
+        "review_backlog": ["match_rule", "opened", "backlog"],
+        "rule_precision": ["match_rule", "pair_count"],
+    }
+    overlap, backlog, precision = in_parallel(
+        spark, lambda name: rows_of(jobs()[name](spark, folder), *asked[name]), asked
+    )
+    assert dict(overlap) == dict.fromkeys(["CRM", "CRM+ERP", "ERP"], merged)
+    assert backlog == [(rule, 0, suspects - 1), (rule, suspects, suspects)]
+    assert dict(precision) == {"EMAIL_EXACT": merged, rule: suspects}
+
+
+def test_two_large_entities_on_one_phone_are_one_review_task(spark, tmp_path):
+    makers = [(make, email) for make in (crm, erp) for email in "ab"]
+    rows = [
+        make(f"{email}{n}", email=email, phone="000-000-0000")
+        for make, email in makers
+        for n in range(HOLDERS // 2)
+    ]
+    tasks = jobs()["suspect_entity_pairs"](spark, write_tables(tmp_path, rows))
+    assert rows_of(tasks, "suspect_pairs", "merged_keys") == [(HOLDERS**2 // 2, 2 * HOLDERS)]
+
+
+def test_counts_are_the_same_when_small_blocks_count_as_crowded(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(blocking, "exceeds_tile", lambda pairs: f"{pairs} > 2")
+    names = ["source_overlap", "review_backlog", "suspect_entity_pairs"]
+    names += ["rule_precision", "rule_set_trials", "health_metrics"]
+
+    def check(name):
+        assert_as_stated(jobs()[name](spark, awkward_dir), name, awkward_dir)
+
+    in_parallel(spark, check, names)
+
+
+def test_the_product_of_two_keys_versions_is_spread_over_tasks(spark):
+    versions = [{"email": "a", "first_name": str(n), "last_name": ""} for n in range(2000)]
+    scores = build_of(spark, [make("1", **own) for make in (crm, erp) for own in versions]).scores
+    placed = scores.selectExpr("spark_partition_id() AS task", "name_match")
+    per_task = aggregate(placed, ["task"], "count(*) AS n", "count_if(name_match) AS same")
+    total, same_names, most = rows_of(per_task, "sum(n)", "sum(same)", "max(n)")[0]
+    assert (total, same_names) == (2000**2, 2000)
+    assert most <= total / 2
+
+
 def test_a_checkpointed_union_can_be_united_with_itself(spark):
     numbers = spark.range(3)
     mixed = materialize(numbers.where("id > 0").union(numbers.selectExpr("NULL")))
@@ -89,3 +160,15 @@ def test_a_checkpointed_union_can_be_united_with_itself(spark):
 def test_paths_are_the_same_in_components_too_large_for_a_task(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(dispatch, "MAX_TASK_COMPONENT", 30)
     assert_as_stated(resolution.match_paths(spark, awkward_dir), "match_paths", awkward_dir)
+
+
+def test_partitioned_state_gives_the_same_results(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "PART_BYTES", 1)
+    monkeypatch.setattr(warehouse_module, "MAX_PARTS", 5)
+    names = ["stream_golden_customers", "stream_suspect_queue", "stream_match_candidates"]
+    names += ["incremental_golden_upsert", "match_against_block_store", "snapshot_golden"]
+
+    def check(name):
+        assert_as_stated(jobs()[name](spark, awkward_dir), name, awkward_dir)
+
+    in_parallel(spark, check, names)

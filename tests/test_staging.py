@@ -4,6 +4,7 @@ import calendar
 import csv
 import hashlib
 import io
+import json
 import random
 from datetime import date, datetime
 
@@ -15,6 +16,7 @@ from kinfold.functions.sql import literal
 from kinfold.operators import ingestion, staging
 from kinfold.plans import mastering
 from kinfold.plans.discovery import BIRTH_DATE_FORMATS
+from kinfold.plans.schedule import YEAR_END
 from kinfold.sources.inputs import MissingColumnsError
 from tests.support import (
     arrow_table,
@@ -134,17 +136,22 @@ def test_misshapen_parts_of_a_contact_are_null(spark):
         '{"contact_id": 7, "profile": {"name": ["x"], "country": "US"}, "phone": 5550100}',
         '{"contact_id": "a", "contact_id": "b", "phone": {}, "emails": [{"verified": true}]}',
         '{"contact_id": "c", "emails": [{"address": "x", "address": "y", "verified": true}]}',
+        json.dumps({"contact_id": "d", "emails": ['{"address": "x", "verified": true}']}),
+        '{"contact_id": {"a": 1}}',
+        '{"contact_id": []}',
     ]
     rows = landed_file("contacts.json", "SUPPORT", contacts)
     landed, manifest = (
         spark.createDataFrame(arrow_table(table, rows))
         for table in ("landing_lines", "file_manifest")
     )
-    parsed = ingestion.parse_support_contacts(landed, manifest)
-    assert rows_of(parsed, "fields") == [
+    parsed = ingestion.parse_support_contacts(landed, manifest, YEAR_END)
+    assert rows_of(parsed.where("reason = 'MISSING_ID'"), "line_no") == [(5,), (6,)]
+    assert rows_of(parsed.where("reason IS NULL"), "fields") == [
         (["7", None, None, "5550100", "US", None],),
         (["b", None, None, None, None, None],),
         (["c", None, "y", None, None, None],),
+        (["d", None, None, None, None, None],),
     ]
 
 

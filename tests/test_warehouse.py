@@ -32,10 +32,11 @@ def config_dir(tmp_path):
     return shutil.copytree(EXAMPLE_CONFIG, tmp_path / "config")
 
 
-def test_appends_and_merges_read_back_the_same_before_and_after_a_rewrite(
-    warehouse, pairs, monkeypatch
+@pytest.mark.parametrize("part_bytes", [300, 10**9])
+def test_current_folders_hold_exactly_the_rows_after_appends_and_merges(
+    spark, warehouse, pairs, monkeypatch, part_bytes
 ):
-    monkeypatch.setattr(warehouse_module, "MERGES_BEFORE_REWRITE", 2)
+    monkeypatch.setattr(warehouse_module, "PART_BYTES", part_bytes)
     steps = [
         (Append(pairs("a1", "a2", "b1", "c1")), ["a1", "a2", "b1", "c1"]),
         (Merge(pairs("a3"), ["k"], removed=pairs("a0", "b0")), ["a3", "c1"]),
@@ -46,7 +47,33 @@ def test_appends_and_merges_read_back_the_same_before_and_after_a_rewrite(
     for change, expected in steps:
         warehouse.publish({"t": change})
         assert [f"{k}{n}" for k, n in rows_of(warehouse.read("t"))] == expected
-    assert len(warehouse.folders("t")) == 1
+        assert rows_of(spark.read.parquet(*warehouse.folders("t"))) == rows_of(warehouse.read("t"))
+
+
+def test_a_small_batch_reads_and_rewrites_one_partition(spark, warehouse, monkeypatch, capsys):
+    monkeypatch.setattr(warehouse_module, "PART_BYTES", 50_000)
+    rows = spark.range(20_000).selectExpr("id AS k", "md5(string(id)) AS v")
+    warehouse.publish({"t": Merge(rows, ["k"])})
+    before = warehouse.folders("t")
+    assert len(before) > 10
+
+    fetched = warehouse.fetch("t", rows.where("k = 7").select("k"), like=rows)
+    assert [row.k for row in fetched.collect()] == [7]
+    assert len({Path(file).parent for file in fetched.inputFiles()}) == 1
+    fetched.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+    warehouse.publish({"t": Merge(fetched.selectExpr("k", "'new' AS v"), ["k"])})
+    assert len(set(before) - set(warehouse.folders("t"))) == 1
+    assert rows_of(warehouse.read("t"), "count(*)", "count_if(v = 'new')") == [(20_000, 1)]
+
+
+def test_final_rows_are_never_rewritten(warehouse, pairs):
+    warehouse.publish({"t": Merge(pairs("a9", "b1"), ["k"], final="n = 9")})
+    first = warehouse.folders("t")
+    warehouse.publish({"t": Merge(pairs("b9", "c1"), ["k"], final="n = 9")})
+    assert rows_of(warehouse.read("t")) == [("a", 9), ("b", 9), ("c", 1)]
+    assert len(set(first) & set(warehouse.folders("t"))) == 1
 
 
 def test_a_failed_write_publishes_nothing(spark, warehouse, pairs):
@@ -101,13 +128,14 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
         scratch.scratch_folder(spark)
 
 
-def test_the_example_files_load_as_the_standard_settings(spark, warehouse, config_dir):
+def test_the_example_files_add_attribute_rules_to_the_standard(spark, warehouse, config_dir):
     with (config_dir / "attribute_rules.csv").open("a") as file:
         file.write('" NAME, ""odd"" ",most_recent,""\n')
     first = rows_of(load_configuration(spark, str(config_dir), warehouse.root))
     assert rows_of(load_configuration(spark, str(config_dir), warehouse.root)) == first
     stored = configuration.stored_configuration(warehouse)
-    assert configuration.settings_from(stored) == STANDARD
+    rules = [("EMAIL", None, "STRIPE"), ("PHONE", "MOST_RECENT", None)]
+    assert configuration.settings_from(stored) == STANDARD.with_attribute_rules(rules) != STANDARD
     assert (' NAME, "odd" ', "most_recent", None) in rows_of(stored["attribute_rules"])
 
 
