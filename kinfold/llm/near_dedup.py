@@ -1,26 +1,35 @@
 """Near-duplicate documents: SuperMinHash, banding, verification on full sets, and union-find.
 
-Documents whose signatures agree in a whole band share a bucket. A bucket of many copies would hold
-too many pairs to list, so each member is first compared with just one of them. Afterwards, only
-members that are still in different groups are compared. The groups are therefore those that
-comparing every pair in every bucket would give.
+Documents whose signatures agree in a whole band share a bucket. Buckets with the same leader, their
+most central member, form a cohort, so a text is shipped once and not once per band. A task verifies
+a cohort with one matrix product and reports a group for each member; no pairs are ever listed.
+
+A cohort too large for a task is verified in strips, each with the leader. Afterwards, only members
+that are still outside its largest group need to meet the other strips. The groups are thus the same
+at any size, and a crowd of near copies costs only what it takes to read it.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from kinfold.llm.arrays import as_bytes, lists_of
-from kinfold.llm.runtime import map_batches, stored
+from kinfold.llm.runtime import map_batches, map_groups, stored
 from kinfold.llm.superminhash import band_hashes, shingle_hashes, shingles, signatures
-from kinfold.llm.union_find import components
-from kinfold.operators.joins import aggregate, lookup, tiled_join
+from kinfold.llm.union_find import components, unite
+from kinfold.operators.joins import aggregate, lookup
+
+# A strip holds about so many shingles, and so many documents at most.
+STRIP_SHINGLES = 200_000
+STRIP_DOCUMENTS = 500
+
+_SHINGLES_PER_PRODUCT = 4096
+_TILE = ["leader", "low_strip", "high_strip"]
 
 
 @dataclass(frozen=True)
@@ -61,14 +70,13 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = STANDARD_SIMILARIT
     originals = aggregate(linkable, ["set_digest"], "min(node) AS neighbour")
     copies = lookup(linkable, originals, ["set_digest"]).select("node", "neighbour")
 
-    members = stored(_bucket_members(linkable))
-    candidates = stored(texts.join(members.select("node").distinct(), "node", "semi"))
-    with_leader = _plausible(members, similarity)
-    labels = components(confirmed_links(with_leader, candidates, similarity).union(copies))
-
-    remaining = stored(_plausible(_pairs_across_groups(members, labels), similarity))
-    if not remaining.isEmpty():
-        labels = components(confirmed_links(remaining, candidates, similarity).union(labels))
+    cohorts = stored(_cohorts(linkable))
+    candidates = stored(texts.join(cohorts.select("node").distinct(), "node", "semi"))
+    labels = components(verified_links(_own_tiles(cohorts), candidates, similarity).union(copies))
+    divided = cohorts.where("strips > 1")
+    if not divided.isEmpty():
+        links = verified_links(_tiles_across(divided, labels), candidates, similarity)
+        labels = components(links.union(labels))
     return lookup(sketches, labels, ["node"], "left").selectExpr(
         "node AS doc_id",
         "size AS n_shingles",
@@ -95,74 +103,91 @@ def _sketches(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iter
         yield [batch["node"], np.diff(offsets), digests, bucket_lists]
 
 
-def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """Each distinct set in each bucket that it shares, with that bucket's leader as neighbour."""
-    distinct = aggregate(
-        sketches, ["set_digest"], "min(node) AS node", "max(size) AS size", "max(buckets) AS buckets"
-    )
-    members = distinct.selectExpr("explode(buckets) AS bucket", "node", "size")
-    leaders = aggregate(
-        members,
-        ["bucket"],
-        "min(node) AS neighbour",
-        "min(size) AS smallest",
-        "max(size) AS largest",
-        "min(node) < max(node) AS is_shared",
-    )
-    return lookup(members, leaders.where("is_shared").drop("is_shared"), ["bucket"])
-
-
-def _pairs_across_groups(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The pairs in a bucket that are in different groups and haven't been compared.
+def _cohorts(sketches: DataFrame) -> DataFrame:
+    """Each cohort's members, with the ``load`` that each puts on a strip and the ``strips`` in all.
 
-    Each has a member outside the bucket's largest group, so that group is never joined to itself.
+    Of equal sets only one takes part. A set is the more central the larger its buckets are.
     """
-    labelled = lookup(members.where("node != neighbour"), labels, ["node"], "left").selectExpr(
-        "bucket", "node", "size", "ifnull(component_id, node) AS own_group"
+    load = f"greatest(max(size), {STRIP_SHINGLES // STRIP_DOCUMENTS}) AS load"
+    sets = aggregate(sketches, ["set_digest"], "min(node) AS node", load, "max(buckets) AS buckets")
+    seats = sets.selectExpr("explode(buckets) AS bucket", "node", "load")
+    sizes = aggregate(seats, ["bucket"], "count(*) AS members").where("members > 1")
+    seats = stored(lookup(seats, sizes, ["bucket"]))
+    ranked = lookup(seats, aggregate(seats, ["node"], "sum(members) AS centrality"), ["node"])
+    leaders = aggregate(ranked, ["bucket"], "max(struct(centrality, node)).node AS leader")
+    members = lookup(seats, leaders, ["bucket"]).select("leader", "node", "load").distinct()
+    members = stored(members)
+    strips = aggregate(members, ["leader"], f"ceil(sum(load) / {STRIP_SHINGLES}) AS strips")
+    return lookup(members, strips, ["leader"])
+
+
+def _own_tiles(cohorts: DataFrame) -> DataFrame:
+    """A tile for each strip. The leader sits in all of them, which ties their groups together."""
+    strips = "if(node = leader, sequence(0, strips - 1), array(pmod(xxhash64(node), strips)))"
+    seated = cohorts.selectExpr("leader", "node", f"explode({strips}) AS low_strip")
+    return seated.selectExpr("*", "low_strip AS high_strip")
+
+
+def _tiles_across(cohorts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Tiles in which each member outside its cohort's largest group meets every other member."""
+    grouped = lookup(cohorts, labels, ["node"], "left").selectExpr(
+        "leader", "node", "load", "ifnull(component_id, node) AS own_group"
     )
-    sizes = aggregate(labelled, ["bucket", "own_group"], "count(*) AS members")
-    divided = aggregate(
-        sizes,
-        ["bucket"],
-        "max(struct(members, own_group)).own_group AS main_group",
-        "count(*) AS groups",
-    ).where("groups > 1")
-    unsettled = stored(lookup(labelled, divided.drop("groups"), ["bucket"]))
-    others = unsettled.selectExpr(
-        "bucket",
-        "node AS neighbour",
-        "size AS smallest",
-        "size AS largest",
-        "own_group AS other_group",
+    groups = aggregate(grouped, ["leader", "own_group"], "sum(load) AS load")
+    layouts = aggregate(
+        groups,
+        ["leader"],
+        "max(struct(load, own_group)).own_group AS main_group",
+        f"ceil((sum(load) - max(load)) / {STRIP_SHINGLES}) AS outer_strips",
+        f"ceil(max(load) / {STRIP_SHINGLES}) AS inner_strips",
     )
-    pairs = tiled_join(unsettled.where("own_group != main_group"), others, ["bucket"])
-    return pairs.where("other_group = main_group OR other_group < own_group")
-
-
-def _plausible(pairs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs whose sizes allow a link; the neighbour's lies between two bounds."""
-    percent = similarity.percent
-    fitting = pairs.where(
-        f"100 * size >= {percent} * smallest AND 100 * largest >= {percent} * size"
+    seated = lookup(grouped, stored(layouts.where("outer_strips > 0")), ["leader"]).selectExpr(
+        "leader",
+        "node",
+        """if(own_group = main_group, outer_strips + pmod(xxhash64(node), inner_strips),
+            pmod(xxhash64(node), outer_strips)) AS strip""",
+        """explode(sequence(0, outer_strips + if(own_group = main_group, 0, inner_strips) - 1))
+            AS partner""",
+    )
+    return seated.selectExpr(
+        "leader",
+        "node",
+        "least(strip, partner) AS low_strip",
+        "greatest(strip, partner) AS high_strip",
     )
-    return fitting.where("node != neighbour").select("node", "neighbour").distinct()
-
-
-def confirmed_links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose full sets of shingles, compared word for word, are similar enough."""
-
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        set_of = lru_cache(maxsize=4)(partial(shingles, width=similarity.shingle_words))
-
-        def is_link(text: bytes, other_text: bytes) -> bool:
-            own, other = set_of(text), set_of(other_text)
-            shared = len(own & other)
-            return 100 * shared >= similarity.percent * (len(own) + len(other) - shared) > 0
 
-        for batch in batches:
-            both = (as_bytes(batch[name]).to_pylist() for name in ("text", "other_text"))
-            yield batch.select(["node", "neighbour"]).filter(list(map(is_link, *both))).columns
 
-    other_texts = texts.select(F.col("node").alias("neighbour"), F.col("text").alias("other_text"))
-    paired = pairs.join(texts, "node").join(other_texts, "neighbour")
-    return map_batches(paired, links, "node bigint, neighbour bigint")
+def verified_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that give each tile's groups. Full sets of shingles are compared, word for word."""
+
+    def groups(tile: pa.Table) -> list[np.ndarray]:
+        own_texts = as_bytes(tile["text"].combine_chunks()).to_pylist()
+        sizes, shared = _overlaps(own_texts, similarity.shingle_words)
+        united = sizes[:, None] + sizes - shared
+        is_link = (100 * shared >= similarity.percent * united) & (shared > 0)
+        nodes = tile["node"].to_numpy()
+        return [nodes, nodes[unite(np.arange(len(nodes)), *np.nonzero(is_link))]]
+
+    return map_groups(tiles.join(texts, "node"), _TILE, groups, "node bigint, neighbour bigint")
+
+
+def _overlaps(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many shingles each text has, and how many each two different texts share."""
+    numbers: dict[tuple[bytes, ...], int] = {}
+    held = [
+        [numbers.setdefault(shingle, len(numbers)) for shingle in shingles(text, width)]
+        for text in texts
+    ]
+    sizes = np.array(list(map(len, held)))
+    rows, columns = np.repeat(np.arange(len(held)), sizes), np.concatenate(held).astype(np.intp)
+    is_shared = np.bincount(columns) > 1
+    kept = is_shared[columns]
+    rows, columns = rows[kept], (np.cumsum(is_shared) - 1)[columns[kept]]
+    blocks, columns = np.divmod(columns, _SHINGLES_PER_PRODUCT)
+    shared = np.zeros((len(held), len(held)), np.int64)
+    for block in range(blocks.max(initial=-1) + 1):
+        own = blocks == block
+        holds = np.zeros((len(held), columns[own].max() + 1), np.float32)
+        holds[rows[own], columns[own]] = 1
+        shared += (holds @ holds.T).astype(np.int64)
+    return sizes, shared

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -59,8 +60,10 @@ def test_union_find_joins_what_no_one_forest_sees(spark):
     assert dict(rows_of(labels)) == lowest_connected({end for link in links for end in link}, links)
 
 
-def test_groups_near_the_threshold_are_those_of_comparing_all_pairs(spark):
+@pytest.mark.parametrize("strip", [5, 500])
+def test_groups_near_the_threshold_are_those_of_comparing_all_pairs(spark, monkeypatch, strip):
     """Variants of one text share buckets, but only some of them are linked."""
+    monkeypatch.setattr(near_dedup, "STRIP_DOCUMENTS", strip)
     draw, words = random.Random(4), prose(4, 60).split()
     sets = {doc_id: set(draw.sample(words, 46)) for doc_id in range(250)}
     links = [
@@ -87,19 +90,19 @@ def test_odd_rows_and_the_exact_threshold(spark):
     )
 
 
-def test_a_large_group_of_near_copies_takes_a_few_comparisons_each(spark, monkeypatch):
-    confirm, compared = near_dedup.confirmed_links, []
+def test_a_large_group_of_near_copies_is_shipped_about_once(spark, monkeypatch):
+    verify, shipped = near_dedup.verified_links, []
 
-    def counted(pairs, *others):
-        compared.append(pairs.count())
-        return confirm(pairs, *others)
+    def counted(tiles, *others):
+        shipped.append(tiles.count())
+        return verify(tiles, *others)
 
-    monkeypatch.setattr(near_dedup, "confirmed_links", counted)
+    monkeypatch.setattr(near_dedup, "verified_links", counted)
     text = prose(6, 100)
     docs = documents(spark, [(doc_id, f"{text} {doc_id // 2}") for doc_id in range(6000)])
     kept = drop_near_duplicates(docs)
     assert rows_of(kept, "doc_id", "kept") == [(0, "mine")]
-    assert sum(compared) < 3 * 3000
+    assert sum(shipped) < 1.1 * 3000
 
 
 def test_an_empty_table_gives_no_rows(spark):
