@@ -38,17 +38,19 @@ SAMPLE_BYTES = 32 * 1024 * 1024
 SHORTEST_STEM, LONGEST_STEM = 3, 8
 FEATURE_BITS = 22
 
-# The features that lean most towards toxic documents get a weight, if enough of those hold them.
+# The features that lean most towards toxic documents get a weight, if those use them often enough.
 MAX_CUES = 1000
-MIN_TOXIC_TEXTS = 2
+MIN_TOXIC_USES = 2
 
+# The chance that any feature at all passes for a sure cue by luck.
+_FALSE_CUE_RATE = 0.1
 _SPARSITY = 0.2
-_STEPS = 400
+_STEPS = 200
 _LEARNING_RATE = 0.2
 _START_BIAS = -7.0
 # The chance that a label says toxic although no sentence is.
 _LABEL_NOISE = 0.002
-# In each step, a toxic text shows only this share of its sentences.
+# While the sure cues are fitted, a toxic text shows only this share of its sentences in each step.
 _SHOWN_SHARE = 0.4
 _TRAINING_BATCH_BYTES = 1024 * 1024
 
@@ -131,7 +133,9 @@ class ToxicityModel:
         return [scores, pa.ListArray.from_arrays(by_text, found)]
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add ``score`` for the whole ``text``, and ``offending``: the sentences that are to blame.
 
     Each of those has its ``start`` and ``stop`` in UTF-8 bytes, its own ``score`` and its text. A
@@ -186,54 +190,72 @@ def _fitted(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
     parts = list(bounded_slices(np.diff(flat_bytes(texts)[1]), _TRAINING_BATCH_BYTES))
     batches = [Sentences.of(*flat_bytes(texts[part])) for part in parts]
-    cues = _cues(batches, [is_toxic[part] for part in parts])
+    cues, is_sure = _cues(batches, [is_toxic[part] for part in parts])
     firsts = offsets_of([len(batch.spans) for batch in batches])
     held = [batch.holdings(np.isin(batch.features, cues, kind="table")) for batch in batches]
     sentences = np.concatenate([own[0] + first for own, first in zip(held, firsts, strict=False)])
     columns = np.searchsorted(cues, np.concatenate([own[1] for own in held]))
     bags = offsets_of(np.concatenate([np.diff(batch.text_offsets) for batch in batches]))
-    weights, bias = _noisy_or_weights(sentences, columns, len(cues), bags, is_toxic)
-    return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
 
+    # Hiding sentences makes each sure cue stand alone, or a few would explain all the others away.
+    # The doubtful cues then get a weight only for texts that the sure ones leave unexplained.
+    sure, floor = is_sure[columns], np.append(np.zeros(len(cues)), -np.inf)
+    floor = _noisy_or_fit(sentences[sure], columns[sure], bags, is_toxic, floor, _SHOWN_SHARE)
+    weights, (bias,) = np.split(_noisy_or_fit(sentences, columns, bags, is_toxic, floor, 1), [-1])
+    return ToxicityModel(cues[weights > 0], weights[weights > 0], float(bias))
 
-def _cues(batches: list[Sentences], labels: list[np.ndarray]) -> np.ndarray:
-    """The features that toxic texts hold most clearly more often than chance, ascending."""
-    holders = np.zeros((2, 2**FEATURE_BITS), np.int32)
+
+def _cues(batches: list[Sentences], labels: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The features that lean most towards toxic texts, ascending, and if each is beyond chance.
+
+    A feature is counted once for each distinct word of a text that has it.
+    """
+    counts = np.zeros((2, 2**FEATURE_BITS), np.int32)
     for batch, is_toxic in zip(batches, labels, strict=True):
-        sentences, features = batch.holdings(np.ones(len(batch.features), bool))
-        held = np.sort(owners(batch.text_offsets)[sentences] << FEATURE_BITS | features)
-        texts, features = np.divmod(held[changes(held)], 2**FEATURE_BITS)
-        np.add.at(holders.reshape(-1), is_toxic[texts] * 2**FEATURE_BITS + features, np.int32(1))
-    candidates = np.flatnonzero(holders[1] >= MIN_TOXIC_TEXTS)
-    clean, toxic = holders[:, candidates]
-    excess = (toxic - np.concatenate(labels).mean() * (clean + toxic)) / np.sqrt(clean + toxic)
-    best = np.argsort(-excess, kind="stable")[:MAX_CUES]
-    return np.sort(candidates[best[excess[best] > 0]])
-
-
-def _noisy_or_weights(
-    sentences: np.ndarray, columns: np.ndarray, cues: int, bags: np.ndarray, is_toxic: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """Maximise the likelihood of the document labels by Adam, with few and no negative weights.
+        used = np.sort(owners(batch.word_offsets[batch.text_offsets]) << 32 | batch.codes)
+        texts, words = np.divmod(used[changes(used)], 2**32)
+        for label, own in enumerate(counts):
+            users = np.bincount(words[is_toxic[texts] == label], None, len(batch.feature_offsets))
+            np.add.at(own, batch.features, users.astype(np.int32)[owners(batch.feature_offsets)])
+    candidates = np.flatnonzero(counts[1] >= MIN_TOXIC_USES)
+    seen = counts[:, candidates]
+    shares = counts.sum(axis=1) / max(counts.sum(), 1)
+    expected = shares[:, None] * seen.sum(axis=0)
+    ratios = np.divide(seen, expected, out=np.ones(seen.shape), where=seen > 0)
+    evidence = np.where(ratios[1] > 1, (seen * np.log(ratios)).sum(axis=0), 0)
+    best = np.argsort(-evidence, kind="stable")[:MAX_CUES]
+    best = np.sort(best[evidence[best] > 0])
+    return candidates[best], evidence[best] > np.log1p(len(candidates) / _FALSE_CUE_RATE)
+
+
+def _noisy_or_fit(
+    sentences: np.ndarray,
+    columns: np.ndarray,
+    bags: np.ndarray,
+    is_toxic: np.ndarray,
+    floor: np.ndarray,
+    shown_share: float,
+) -> np.ndarray:
+    """Maximise the likelihood of the document labels by Adam. Returns the weights, then the bias.
 
     Sentence ``sentences[i]`` holds cue ``columns[i]``, and ``bags`` divides sentences into texts.
-    Without negative weights, harmless words can't be used to hide an insult. Hiding sentences at
-    random makes each stand alone; otherwise a few cues would explain all the others away.
+    Nothing falls below its ``floor``, so harmless words can't be used to hide an insult.
     """
-    parameters = np.append(np.zeros(cues), _START_BIAS)
-    mean, square = np.zeros(cues + 1), np.zeros(cues + 1)
+    parameters = np.nan_to_num(floor, neginf=_START_BIAS)
+    mean, square = np.zeros(len(floor)), np.zeros(len(floor))
     bag_of, random = owners(bags), np.random.default_rng(0)
     suspects = np.flatnonzero(is_toxic[bag_of])
     for step in range(1, _STEPS + 1):
         logits = parameters[-1] + np.bincount(sentences, parameters[columns], len(bag_of))
         odds = np.exp(np.minimum(logits, 30))
-        odds[suspects] *= random.random(len(suspects)) < _SHOWN_SHARE
+        odds[suspects] *= random.random(len(suspects)) < shown_share
         bag_hazards = np.minimum(sums(np.log1p(odds), bags) + _LABEL_NOISE, 30)
         pulls = np.where(is_toxic, -1 / np.expm1(bag_hazards), 1)[bag_of] * odds / (1 + odds)
-        gradient = np.append(np.bincount(columns, pulls[sentences], cues) + _SPARSITY, pulls.sum())
+        of_cues = np.bincount(columns, pulls[sentences], len(floor) - 1)
+        gradient = np.append(of_cues + _SPARSITY, pulls.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
         parameters -= _LEARNING_RATE * (1 - step / _STEPS) * direction
-        parameters[:-1] = np.maximum(parameters[:-1], 0)
-    return parameters[:-1], float(parameters[-1])
+        parameters = np.maximum(parameters, floor)
+    return parameters

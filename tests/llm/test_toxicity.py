@@ -29,14 +29,16 @@ def test_the_offending_sentence_is_found_at_the_end_of_a_very_long_text(spark, m
     harmless, toxic = score_toxicity(docs, model).orderBy("doc_id").collect()
     assert harmless.score < 0.3 and harmless.offending == []
     (found,) = toxic.offending
-    assert found.sentence == toxic.text.encode()[found.start : found.stop].decode() == "You ZORBLAT!"
+    assert found.sentence == "You ZORBLAT!"
+    assert toxic.text.encode()[found.start : found.stop].decode() == found.sentence
     assert toxic.score > 0.9
 
 
 def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
     docs = documents(spark, [(1, "Zorbl one. Two 2.5\nzorb three... 4")])
     (scored,) = score_toxicity(docs, model, threshold=0).collect()
-    assert [found.sentence for found in scored.offending] == ["Zorbl one.", "Two 2.5", "zorb three..."]
+    sentences = [found.sentence for found in scored.offending]
+    assert sentences == ["Zorbl one.", "Two 2.5", "zorb three..."]
     assert scored.score == pytest.approx(1 - math.prod(1 - own.score for own in scored.offending))
 
 
