@@ -129,14 +129,21 @@ def _declared_furniture(elements: list[Element]) -> set[int]:
 
 
 def _article_wrappers(elements: list[Element]) -> set[int]:
-    """The main element and those around it, which are layout whatever they are called."""
-    mains = [element for element in elements if element.tag == "main"]
-    titled = [
-        elements[element.parent]
-        for element in elements
-        if element.tag == "h1" and elements[element.parent].tag == "article"
-    ]
-    return {outer.number for inner in (mains + titled)[:1] for outer in _path(elements, inner)}
+    """The elements that are layout whatever they are called.
+
+    Those are the main element, an article with the title, and all around them; and any other that
+    holds the title and most of the page's paragraphs.
+    """
+    first = {element.tag: element for element in reversed(elements)}
+    around_title = _path(elements, first["h1"]) if "h1" in first else []
+    cores = [element for element in around_title if element.tag == "article"][:1]
+    cores += [first["main"]] if "main" in first else []
+    paragraphs = [int(element.tag == "p") for element in elements]
+    for element in reversed(elements[1:]):
+        paragraphs[element.parent] += paragraphs[element.number]
+    wrappers = [outer for outer in around_title if 2 * paragraphs[outer.number] > paragraphs[0]]
+    wrappers += [outer for core in cores for outer in _path(elements, core)]
+    return {element.number for element in wrappers}
 
 
 def _is_furniture(element: Element, in_article: bool) -> bool:

@@ -38,10 +38,11 @@ def test_density_follows_the_formula():
         f"<aside>{OTHER}</aside><div id=readerComments>{f'<p>{OTHER}' * 9}</div>",
         f"<div class='has-sidebar'>{STORY}<form>{OTHER}<input></form><p hidden>{OTHER}</div>",
         f"<form><div class='sidebar-layout'><main>{STORY}</main></div></form>",
+        f"<div class='nav-open'><div class=nav><p>{OTHER}</div><div>{STORY}</div></div>",
         f"<article>{STORY}<div class=ad>{OTHER}</div><ul>{LINKS}</ul></article><div>Notice</div>",
         f"<title>T</title><script>var a = '</p>{OTHER}';</script><![if x]><!-- y --><div>{STORY}",
     ],
-    ids=["unlabelled", "table", "labelled", "form", "wrapped", "inside", "broken"],
+    ids=["unlabelled", "table", "labelled", "form", "wrapped", "misnamed", "inside", "broken"],
 )
 def test_the_article_is_found_whole_and_alone(page):
     assert main_text(page) == STORY_TEXT
