@@ -59,7 +59,7 @@ def embedding_duplicates(
     Cosines are exact, in double precision; a pair is missed only if it shares no cell. A vector
     links with nothing if it is null, empty or zero, holds a null or non-finite number, or has no
     id, and never with one of another length. Rows that share a ``vec_id`` are one member of a group
-    but count as separate links. Other columns are ignored, and an empty table gives an empty result.
+    but count as separate links. Other columns are ignored, and an empty table gives no rows.
 
     Returns:
         ``(vec_id, n_links, component_id, kept)`` for each row. The lowest id of a group names it

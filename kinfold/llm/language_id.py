@@ -67,7 +67,8 @@ class LanguageModel:
             return [np.full(len(texts), value) for value in (UNDETERMINED, 0.0, True)]
         words = Words.of_letters(*flat_bytes(texts))
         scores = _bit_scores(self.weights, ngrams(words.distinct), words.codes, words.offsets)
-        chances = _chances(decoding_losses(scores, self.codewords, self.reliability), self.sharpness)
+        losses = decoding_losses(scores, self.codewords, self.reliability)
+        chances = _chances(losses, self.sharpness)
         ranked = np.sort(np.pad(chances, ((0, 0), (1, 0))), axis=1)
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(False)
         return [
@@ -204,7 +205,7 @@ def _fitted_bits(
         chosen = order[step]
         words = codes[ranges(snippets[chosen], word_counts[chosen])]
         held = pa.array(grams[ranges(gram_offsets[words], gram_counts[words])]).dictionary_encode()
-        touched, places = (part.to_numpy().astype(np.intp) for part in (held.dictionary, held.indices))
+        touched, places = np.asarray(held.dictionary, np.intp), np.asarray(held.indices, np.intp)
         offsets = offsets_of(gram_counts[words])[offsets_of(word_counts[chosen])]
         holders, scale = owners(offsets), _scale(word_counts[chosen])
         for own, own_squares, target in zip(weights, squares, targets[chosen].T, strict=True):

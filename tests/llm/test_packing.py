@@ -50,8 +50,8 @@ def test_a_piece_that_cannot_be_placed_is_an_error(length):
 
 
 def test_odd_rows_are_cut_packed_in_shards_and_found_again(spark, codec, library_ids):
-    rows = [(1, None), (2, ""), (None, "no id"), (3, " a" * 15), (4, " a" * 16), (5, prose(1, 3000))]
-    rows += [(6, "a repeated row")] * 200
+    rows = [(1, None), (2, ""), (None, "no id"), (3, " a" * 15), (4, " a" * 16)]
+    rows += [(5, prose(1, 3000)), *[(6, "a repeated row")] * 200]
     pieces = with_clashes(cut_pieces(documents(spark, rows), codec, end_id=7, capacity=16))
     packed = pack_pieces(pieces, capacity=16, pieces_per_shard=100)
     placed = packed.collect()
