@@ -13,6 +13,7 @@ from kinfold.scratch import materialize
 TILE_SIDE = 128
 # Beyond this many strips a side, tiles grow instead, which bounds how often a row is copied.
 MAX_STRIPS = 1024
+_TILE = ["left_strip", "right_strip"]
 
 # Measured on the rows written out as text.
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
@@ -158,12 +159,18 @@ def tiled_join(
         return left.hint("merge").join(right, list(on))
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return lookup(rows, strips, on, "left").selectExpr(
+        tiles = lookup(rows, strips, on, "inner" if eager else "left").selectExpr(
             *rows.columns,
             f"pmod(hash({', '.join(rows.columns)}), ifnull({own}_strips, 1)) AS {own}_strip",
             f"explode(sequence(0, ifnull({other}_strips, 1) - 1)) AS {other}_strip",
         )
+        # A fixed number keeps adaptive execution from putting the small tiles together again.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return tiles.repartition(tasks, *on, *_TILE) if eager else tiles
 
-    tile = ["left_strip", "right_strip"]
     left_tiles = in_tiles(left, "left", "right").hint("merge")
-    return left_tiles.join(in_tiles(right, "right", "left"), [*on, *tile]).drop(*tile)
+    pairs = left_tiles.join(in_tiles(right, "right", "left"), [*on, *_TILE]).drop(*_TILE)
+    if not eager:
+        return pairs
+    left, right = (lookup(rows, strips, on, "anti") for rows in (left, right))
+    return pairs.unionByName(left.hint("merge").join(right, list(on)))
