@@ -57,4 +57,3 @@ NO_RULE = "NO_RULE"
 AUTO_MATCH = "AUTO_MATCH"
 SUSPECT = "SUSPECT"
 NO_MATCH = "NO_MATCH"
-MATCH_STATUSES = [AUTO_MATCH, SUSPECT, NO_MATCH]

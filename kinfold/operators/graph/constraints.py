@@ -27,7 +27,7 @@ _MOVES = "cluster string, leader string"
 
 # A cluster is named by its leader's standing, and the lowest name stands highest. Nodes with the
 # most conflicts come first, so a hub that many must avoid is settled once, not once for each.
-_STANDING = "format_string('%016x%016x%s', shiftleft(1L, 62) - count(neighbour), xxhash64(node), node)"
+_STANDING = f"format_string('%016x%016x%s', {2**62} - count(neighbour), xxhash64(node), node)"
 
 
 def constrained_clusters(links: DataFrame, forbidden: DataFrame) -> DataFrame:
@@ -53,13 +53,8 @@ def constrained_clusters(links: DataFrame, forbidden: DataFrame) -> DataFrame:
 
     problem = materialize(stacked([contested, conflicts]))
     clusters = stash(aggregate(problem, ["node"], f"{_STANDING} AS cluster"))
-    enemies = clusters.toDF("neighbour", "enemy")
-    state = stacked(
-        [
-            problem.where("neighbour IS NULL"),
-            lookup(problem, enemies, ["neighbour"]),
-        ]
-    )
+    enemies = lookup(conflicts, clusters.toDF("neighbour", "enemy"), ["neighbour"])
+    state = stacked([problem.where("neighbour IS NULL"), enemies])
     state = lookup(state, clusters, ["node"]).select("entity_key", *_SEAT, "enemy")
     while state is not None:
         moves, large = by_size(stash(state), _passes_in_task(), _MOVES)
@@ -80,8 +75,8 @@ def _pass_with_joins(state: DataFrame) -> tuple[DataFrame, DataFrame]:
     seats = state.where("enemy IS NULL").drop("enemy")
     enemies = state.where("enemy IS NOT NULL").select("entity_key", "cluster", "enemy")
     leaders, moves = _recruit(seats, enemies.drop("entity_key"))
-    seats = _moved(lookup(seats, leaders.where("guests = 0"), ["cluster", "rule_rank"], "anti"), moves)
-    seats = stash(seats.distinct())
+    seats = lookup(seats, leaders.where("guests = 0"), ["cluster", "rule_rank"], "anti")
+    seats = stash(_moved(seats, moves).distinct())
     is_open = "min(cluster) < max(cluster) AND min(source_system) < max(source_system) AS is_open"
     groups = aggregate(seats, ["link_group"], is_open).where("is_open")
     seats = stash(lookup(seats, groups, ["link_group"], "semi"))
@@ -94,7 +89,7 @@ def _pass_with_joins(state: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _recruit(seats: DataFrame, enemies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The leaders with their level and number of ``guests``, and the moves ``(cluster, leader)``."""
+    """The leaders with their level and ``guests``, and the moves ``(cluster, leader)``."""
     seats = lookup(seats, aggregate(seats, ["cluster"], "min(rule_rank) AS level"), ["cluster"])
     firsts = aggregate(seats, ["link_group"], "min(struct(level, cluster)).cluster AS leader")
     seats = stash(lookup(seats.where("rule_rank = level"), firsts, ["link_group"]))

@@ -203,8 +203,8 @@ def lasting_ids(
     old = previous.select(*LINK, *origin)
     offers = _main_heirs(old, assignments.select(*KEY, "entity_key"), "entity_key", *origin)
     kept = first_rows(offers.drop("shared"), ["entity_key"], origin)
-    entities = aggregate(assignments, ["entity_key", "golden_id AS usual_id"], "count(*) AS key_count")
-    entities = materialize(entities.join(kept, "entity_key", "left"))
+    sizes = aggregate(assignments, ["entity_key", "golden_id AS usual_id"], "count(*) AS key_count")
+    entities = materialize(sizes.join(kept, "entity_key", "left"))
 
     wanting = entities.where("golden_id IS NULL").drop("golden_id", *origin)
     # The empty text sorts before every key, so an id that was issued has no claimant.

@@ -133,6 +133,10 @@ def _link_groups(versions: DataFrame) -> DataFrame:
     )
 
 
+def _unbroken_from_strongest(rules: Sequence[str]) -> list[str]:
+    return list(takewhile(lambda rule: rule in rules, MATCH_RULES))
+
+
 def _component_sizes(
     versions: DataFrame, graphs: Mapping[Sequence[str], str], systems: Sequence[str]
 ) -> DataFrame:
@@ -140,11 +144,11 @@ def _component_sizes(
 
     A rule's pairs are listed only for a graph in which it merges and a stronger rule doesn't.
     """
-    grouped = {graph: set(takewhile(own.__contains__, MATCH_RULES)) for own, graph in graphs.items()}
-    listed = {graph: set(own) - grouped[graph] for own, graph in graphs.items()}
+    grouped = {graph: _unbroken_from_strongest(own) for own, graph in graphs.items()}
+    listed = {graph: own[len(grouped[graph]) :] for own, graph in graphs.items()}
 
-    def in_graphs(edges: DataFrame, rules: Mapping[str, set[str]]) -> DataFrame:
-        homes = ", ".join(f"if({has_any(sorted(rules[graph]))}, '{graph}', NULL)" for graph in rules)
+    def in_graphs(edges: DataFrame, rules: Mapping[str, Sequence[str]]) -> DataFrame:
+        homes = ", ".join(f"if({has_any(rules[graph])}, '{graph}', NULL)" for graph in rules)
         return (
             edges.selectExpr("*", "array(match_rule) AS rules")
             .selectExpr("*", f"explode(CAST(array({homes}) AS ARRAY<STRING>)) AS graph")

@@ -103,7 +103,7 @@ def survivors(
 def _most_frequent(
     members: DataFrame, attributes: Sequence[str], settings: Settings, scope: Sequence[str]
 ) -> DataFrame:
-    """One row per entity with the value that most of its keys hold, as ``commonest_<attribute>``."""
+    """Per entity, the value that most of its keys hold, as ``commonest_<attribute>``."""
     values = aggregate(
         attribute_candidates(members, settings, attributes, extra={name: name for name in scope}),
         [*scope, *CONTEST, "attribute_value"],
