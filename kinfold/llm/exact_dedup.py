@@ -102,6 +102,10 @@ class DigestIndex:
         self.append(digests)
         return self.verdicts(digests)
 
+    def close(self) -> None:
+        """Take the index out of the catalog. Its files, and results already returned, stay."""
+        self._spark.sql(f"DROP TABLE {self._table}")
+
 
 def exact_duplicates(docs: DataFrame, index_path: str | None = None) -> DataFrame:
     """Backfill an index from a whole corpus, and return the ``DigestIndex.verdicts`` of every row.
@@ -118,7 +122,9 @@ def exact_duplicates(docs: DataFrame, index_path: str | None = None) -> DataFram
     is_newer = F.coalesce(F.col("doc_id") > F.lit(middle), F.lit(False))
     index.append(digests.where(is_newer))
     index.append(digests.where(~is_newer))
-    return index.verdicts(digests)
+    verdicts = index.verdicts(digests)
+    index.close()
+    return verdicts
 
 
 def drop_exact_duplicates(docs: DataFrame, index_path: str | None = None) -> DataFrame:

@@ -37,9 +37,9 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_a_reopened_index_remembers_and_is_never_shuffled(spark, tmp_path, capsys):
-    DigestIndex(spark, str(tmp_path), buckets=3).admit(documents(spark, [(1, "old")]))
-    for table in spark.catalog.listTables(pattern="digest_index_*"):
-        spark.sql(f"DROP TABLE {table.name}")
+    index = DigestIndex(spark, str(tmp_path), buckets=3)
+    index.admit(documents(spark, [(1, "old")]))
+    index.close()
 
     index = DigestIndex(spark, str(tmp_path), buckets=99)
     batch = documents(spark, [(2, "OLD"), (3, "new"), (4, "new")])
