@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinfold import tables
 from kinfold.functions.sql import literal
-from kinfold.model import EMAIL_EXACT
+from kinfold.model import EMAIL_EXACT, KEY
 from kinfold.operators import (
     audit,
     blocking,
@@ -91,8 +91,10 @@ def publish_marts(
 def publish_audits(build: Build, warehouse: Warehouse, marks: Marks | None = None) -> None:
     """Replace the reconciliation and row counts, from the raw rows and the marts as stored."""
     links, lookups, golden = map(warehouse.read, (tables.IDENTITY, tables.CROSSWALK, tables.GOLDEN))
-    issues = reconciliation.reconciliation(build.staged, links, lookups, golden, build.run_ts)
-    counts = audit.run_audit(build.records, links, golden, build.settings, build.run_ts)
+    compared = ["email", "phone", "phone_norm", "full_name", "name_norm", "date_of_birth"]
+    records = materialize(build.records.select(*KEY, *compared))
+    issues = reconciliation.reconciliation(records, links, lookups, golden, build.run_ts)
+    counts = audit.run_audit(records, links, golden, build.settings, build.run_ts)
     warehouse.publish({tables.RECONCILIATION: issues, tables.RUN_AUDIT: counts}, marks)
 
 
