@@ -25,8 +25,12 @@ CAPACITY = 2048
 # Pieces are dealt at random into shards of about this many, which are packed side by side.
 PIECES_PER_SHARD = 200_000
 
+# A shard's pieces of one length, which may be most of them, queue for slots in so many lanes.
+_LANES = 16
+
+_QUEUE = ["shard", "length", "lane"]
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids array<int>"
-_SLOTS = "shard bigint, length bigint, turn int, sequence_id bigint, offset bigint"
+_SLOTS = "shard bigint, length bigint, lane int, turn int, sequence_id bigint, offset bigint"
 
 
 def cut_pieces(docs: DataFrame, codec: Codec, end_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -61,7 +65,7 @@ def pack_pieces(
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``.
 
     Only each shard's count of pieces by length reaches Python; the pieces are joined to the slots
-    that it plans. Pieces of equal length take their slots in order of ``doc_id`` and ``piece``.
+    that it plans. Pieces of equal length share out their slots by a hash of their id and place.
     Every row gets a slot of its own, repeated or not. Other columns pass through, except that those
     named like the results are replaced. An empty table gives an empty result, and a length outside
     1 to ``capacity`` fails the job.
@@ -74,13 +78,14 @@ def pack_pieces(
         "bigint(row.length) AS length",
         "struct(_metadata.row_index, xxhash64(_metadata.file_name) AS file) AS place",
         f"pmod(xxhash64(row.doc_id, row.piece, _metadata.row_index), {shards}) AS shard",
+        f"pmod(hash(row.doc_id, row.piece, _metadata.row_index), {_LANES}) AS lane",
     )
-    stock = dealt.groupBy("shard", "length").count()
+    stock = dealt.groupBy(*_QUEUE).count()
     slots = map_groups(stock, ["shard"], partial(_slots, capacity=capacity), _SLOTS)
-    in_turn = Window.partitionBy("shard", "length").orderBy("row.doc_id", "row.piece", "place")
-    placed = dealt.withColumn("turn", F.row_number().over(in_turn)).join(
-        slots, ["shard", "length", "turn"]
-    )
+    in_turn = Window.partitionBy(*_QUEUE).orderBy("row.doc_id", "row.piece", "place")
+    queued = dealt.withColumn("turn", F.row_number().over(in_turn))
+    # Spark takes the slots to be as few as the counts they come from, and would broadcast them.
+    placed = queued.join(slots.hint("merge"), [*_QUEUE, "turn"])
     row = F.col("row")
     for name in ("sequence_id", "offset"):
         row = row.withField(name, F.col(name))
@@ -90,24 +95,27 @@ def pack_pieces(
 def sequences(packed: DataFrame) -> DataFrame:
     """Assemble packed pieces into ``(sequence_id, ids, offsets)``, ready for training."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("parts")
-    gathered = packed.groupBy("sequence_id").agg(parts)
-    return gathered.selectExpr("sequence_id", "flatten(parts.ids) AS ids", "parts.offset AS offsets")
+    held = packed.groupBy("sequence_id").agg(parts)
+    return held.selectExpr("sequence_id", "flatten(parts.ids) AS ids", "parts.offset AS offsets")
 
 
 def _slots(stock: pa.Table, capacity: int) -> list[np.ndarray]:
-    """One slot for each piece of a shard. ``turn`` numbers the slots of a length from 1."""
+    """One slot for each piece of a shard. ``turn`` numbers those of a length and lane from 1."""
     shard = stock["shard"][0].as_py()
-    counts = dict(zip(stock["length"].to_pylist(), stock["count"].to_pylist(), strict=True))
+    totals = stock.group_by("length").aggregate([("count", "sum")]).to_pydict()
+    counts = dict(zip(totals["length"], totals["count_sum"], strict=True))
     lengths, offsets = [], []
     for combination, repeats in plan_bins(counts, capacity):
         lengths.append(np.tile(combination, repeats))
         offsets.append(np.tile(offsets_of(combination)[:-1], repeats))
     lengths, offsets = np.concatenate(lengths), np.concatenate(offsets)
-    by_length = np.bincount(lengths)
-    turns = np.empty(len(lengths), np.int32)
-    turns[np.argsort(lengths, kind="stable")] = ranges(np.ones_like(by_length), by_length)
     sequence_ids = (shard << 32) + np.cumsum(offsets == 0) - 1
-    return [np.full(len(lengths), shard), lengths, turns, sequence_ids, offsets]
+    by_length = np.argsort(lengths, kind="stable")
+    stock = stock.sort_by([("length", "ascending"), ("lane", "ascending")])
+    waiting = stock["count"].to_numpy()
+    queues = (np.repeat(stock[name].to_numpy(), waiting) for name in _QUEUE)
+    turns = ranges(np.ones_like(waiting), waiting)
+    return [*queues, turns, sequence_ids[by_length], offsets[by_length]]
 
 
 def plan_bins(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[list[int], int]]:
