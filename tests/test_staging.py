@@ -157,6 +157,7 @@ def test_misshapen_parts_of_a_contact_are_null(spark):
 
 def test_a_json_line_must_be_one_object(check):
     broken = ['{"a": 1', '{"a": 1}]', '{"a": 1}, 2', '{"a": NaN}', '"{}"', "[]", " "]
+    broken += ['{"a": 01}', '{"a": 1.}', '{"a": 1e}', '{"a": 1-2}', "{1: 2}"]
     check(lines.is_json_object, {'{"a": 1, "a": [2]} ': True} | dict.fromkeys(broken, False))
 
 
