@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.llm.html_tree import BLOCKS, CONTAINERS, NOT_PROSE, Element, parse_page
+from kinfold.llm.html_tree import BLOCKS, CONTAINERS, NOT_PROSE, PARAGRAPHS, Element, parse_page
 from kinfold.llm.runtime import with_results
 
 # How pages declare their furniture: by tag, by ARIA role, or by a word in a class or id.
@@ -31,8 +31,10 @@ FURNITURE_WORDS = frozenset(
 MENU_LINK_SHARE = 0.8
 
 _ARTICLE_TAGS = frozenset({"article", "main"})
-_MENU_TAGS = frozenset({"div", "ol", "section", "ul"})
+_MENU_TAGS = frozenset({"div", "ol", "section", "td", "ul"})
 _TABLE_PARTS = frozenset({"table", "tbody", "tfoot", "thead", "tr"})
+_LINE_BREAK = "\N{LINE SEPARATOR}"
+_BLANK_LINE = re.compile(rf"{_LINE_BREAK}\s*{_LINE_BREAK}")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names such as "has-sidebar" or "tag-menu" describe an element; they don't say what it is.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:\S*[-_])?(?:category|has|no|tag|with)[-_]\S*")
@@ -182,9 +184,7 @@ def _content(elements: list[Element], measures: list[Measure]) -> set[int]:
     peaks = _peaks(elements, measures)
     path = _path(elements, elements[peaks[0]])
     threshold = min(measures[element.number].density for element in path)
-    # One long paragraph, list or table can outweigh its article, so the whole box is taken.
-    boxes = [element for element in path if element.tag in CONTAINERS - _TABLE_PARTS]
-    heart = next((box for box in boxes if box.tag == "article"), boxes[0])
+    heart = _whole_box(path)
     around = {element.number for element in _path(elements, heart)[1:]}
     chosen, reached = {heart.number}, set(around)
     for element in elements:
@@ -192,12 +192,28 @@ def _content(elements: list[Element], measures: list[Measure]) -> set[int]:
         if is_candidate and element is not heart and measures[element.number].density >= threshold:
             reached.add(element.number)
             peak = elements[peaks[element.number]]
+            is_prose = element.tag in PARAGRAPHS or measures[peak.number].density_sum > threshold
             # Beside a declared article, only further articles are content.
-            if heart.tag != "article" or element.tag == "article":
+            if is_prose and (heart.tag not in _ARTICLE_TAGS or element.tag == "article"):
                 chosen.add(peak.number if peak.tag in CONTAINERS else element.number)
     return chosen
 
 
+def _whole_box(path: list[Element]) -> Element:
+    """The box around the densest element, since one long paragraph can outweigh its article.
+
+    That is the declared article, else a near box that also holds the title, else the nearest box.
+    """
+    boxes = [element for element in path if element.tag in CONTAINERS - _TABLE_PARTS]
+    declared = [box for box in boxes if box.tag in _ARTICLE_TAGS]
+    titled = [
+        box
+        for box in boxes[:-1][:2]
+        if any(isinstance(part, Element) and part.tag == "h1" for part in box.content)
+    ]
+    return [*declared, *titled, *boxes][0]
+
+
 def _peaks(elements: list[Element], measures: list[Measure]) -> list[int]:
     """For each element, the first one in its subtree with the highest sum of child densities."""
     best = [(-own.density_sum, number) for number, own in enumerate(measures)]
@@ -222,9 +238,9 @@ def _rendered(body: Element, chosen: set[int], skipped: set[int]) -> str:
                 blocks.append([])
                 pending.append((None, False))
             elif part.tag == "br":
-                blocks[-1].append(" ")
+                blocks[-1].append(_LINE_BREAK)
             if part.number not in skipped:
                 is_wanted = is_wanted or part.number in chosen
                 pending.extend((inner, is_wanted) for inner in reversed(part.content))
-    texts = (" ".join("".join(block).split()) for block in blocks if block)
-    return "\n\n".join(filter(None, texts))
+    paragraphs = (text for block in blocks for text in _BLANK_LINE.split("".join(block)))
+    return "\n\n".join(filter(None, (" ".join(text.split()) for text in paragraphs)))

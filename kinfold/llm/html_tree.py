@@ -53,7 +53,7 @@ def parse_page(html: str) -> list[Element]:
     """
     builder = _TreeBuilder()
     # Outside SVG and MathML a marked section is a comment, but the parser may reject it.
-    builder.feed(html.removeprefix("﻿").replace("<![", "<! ["))
+    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
     builder.close()
     return builder.elements
 

@@ -24,7 +24,7 @@ from kinfold.llm.superminhash import band_hashes, shingle_hashes, shingles, sign
 from kinfold.llm.union_find import components, unite
 from kinfold.operators.joins import aggregate, lookup
 
-# A strip holds about so many shingles, and so many documents at most.
+# A strip holds about so many shingles, or about so many documents if those are short.
 STRIP_SHINGLES = 200_000
 STRIP_DOCUMENTS = 500
 

@@ -53,6 +53,21 @@ def test_an_article_in_two_boxes_keeps_both():
     assert main_text(boxes) == f"{STORY_TEXT}\n\n{OTHER}\n\nEnd."
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<ul>{LINKS}</ul><div><h2>T</h2><div>{FIRST}</div><div>{SECOND}</div></div>"
+        "<div>We use cookies. <a href=/>OK</a></div>",
+        f"<ul>{LINKS}</ul><div><h1>T</h1><div><p>{FIRST}<p>{SECOND}</div></div>",
+        f"<main><h2>T</h2><div><p>{FIRST}<p>{SECOND}</div></main><div>A notice</div>",
+        f"<table><tr><td>{'<a href=/>Home</a>' * 5}<td>T<br><br>{FIRST}<br> <br>{SECOND}</table>",
+    ],
+    ids=["bare notice", "title beside the text", "main", "line breaks"],
+)
+def test_other_layouts_give_the_title_and_paragraphs(page):
+    assert main_text(page) == f"T\n\n{FIRST}\n\n{SECOND}"
+
+
 def test_references_are_decoded_and_white_space_is_folded():
     page = "<p> a&amp;b\n\t&#233;&lt;p&gt;<b>x</b>y<br>z<p> <p>next<ul><li>one<li>two</ul>"
     assert main_text(page) == "a&b é<p>xy z\n\nnext\n\none\n\ntwo"
