@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinfold.llm.arrays import flat_lists, lists_of, offsets_of, owners, ranges
+from kinfold.llm.arrays import byte_strings, flat_lists, lists_of, offsets_of, owners, ranges
 from kinfold.llm.bpe.codec import Codec
 from kinfold.llm.runtime import map_batches, map_groups, stored
 
@@ -29,18 +29,21 @@ PIECES_PER_SHARD = 200_000
 _LANES = 16
 
 _QUEUE = ["shard", "length", "lane"]
-_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids array<int>"
+_PIECES = "doc_id bigint, piece int, start bigint, length bigint"
 _SLOTS = "shard bigint, length bigint, lane int, turn int, sequence_id bigint, offset bigint"
 
 
-def cut_pieces(docs: DataFrame, codec: Codec, end_id: int, capacity: int = CAPACITY) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, codec: Codec, end_id: int, capacity: int = CAPACITY, binary: bool = False
+) -> DataFrame:
     """Encode each ``text``, append ``end_id``, and cut only what exceeds ``capacity``.
 
     The first piece takes the remainder, and all others are full. A null or empty text is one piece
     holding ``end_id``. Repeated rows and rows without an id are cut like any other.
 
     Returns:
-        ``(doc_id, piece, start, length, ids)``; ``start`` counts the document's earlier ids.
+        ``(doc_id, piece, start, length, ids)``; ``start`` counts the document's earlier ids. With
+        ``binary``, the ids are little-endian unsigned 32-bit integers instead of an array.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -52,11 +55,12 @@ def cut_pieces(docs: DataFrame, codec: Codec, end_id: int, capacity: int = CAPAC
             piece = ranges(np.zeros_like(counts), counts)
             stop = totals[doc] - (counts[doc] - 1 - piece) * capacity
             start = np.maximum(stop - capacity, 0)
-            pieces = lists_of(np.insert(ids, offsets[1:], end_id), offsets_of(stop - start))
+            ids, cuts = np.insert(ids, offsets[1:], end_id), offsets_of(stop - start)
+            pieces = byte_strings(ids.astype("<u4"), 4 * cuts) if binary else lists_of(ids, cuts)
             yield [batch["doc_id"].take(doc), piece, start, stop - start, pieces]
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    return map_batches(texts, cut, _PIECES)
+    return map_batches(texts, cut, f"{_PIECES}, ids {'binary' if binary else 'array<int>'}")
 
 
 def pack_pieces(

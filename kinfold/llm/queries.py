@@ -1,7 +1,6 @@
 """Each text operator applied to a whole stored table, with its result summed up per row."""
 
 import hashlib
-import zlib
 from itertools import pairwise
 
 import numpy as np
@@ -123,14 +122,9 @@ def best_fit_packing(
 
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of some documents, with a checksum in place of its ids."""
-
-    def checksums(lists: pa.Array) -> list[list[int]]:
-        return [[zlib.crc32(ids) for ids in _id_bytes(lists)]]
-
     codec = Codec.read(tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
-    pieces = cut_pieces(docs, codec, END_OF_DOCUMENT_ID)
-    summed = with_results(pieces, [F.col("ids")], checksums, "ids_crc32 bigint")
-    return pack_pieces(summed.drop("ids"))
+    pieces = cut_pieces(docs, codec, END_OF_DOCUMENT_ID, binary=True)
+    return pack_pieces(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"))
 
 
 def embedding_dedup(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -50,7 +50,6 @@ ANCHOR_SHARES = (1 / 3, 2 / 3, 0.9, 1)
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = "doc_id bigint, version int, start int"
 _WINDOWS = f"{_PLACE}, stop int"
-_PASSAGES = f"{_PLACE}, text binary"
 
 
 def remove_repeats(
@@ -79,7 +78,7 @@ def remove_repeats(
     texts = rows.where("doc_id IS NOT NULL").select(*_DOCUMENT, text.alias("text"))
 
     lone = stored(_lone_windows(texts, window))
-    shared = map_batches(_with_limits(texts, lone), partial(_passages, window=window), _PASSAGES)
+    shared = _with_limits(texts, lone).selectExpr("*", "0 AS start")
     new = stored(lone.union(_first_windows(shared, window, shard_bytes)))
     cut = with_results(
         _with_limits(rows, new),
@@ -139,21 +138,21 @@ def _gaps(size: int, limits: list[int] | None, window: int) -> list[tuple[int, i
     return [(start, stop + window - 1) for start, stop in between if start < stop]
 
 
-def _passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[list]:
-    for batch in batches:
-        texts, limits = as_bytes(batch["text"]).to_pylist(), batch["limits"].to_pylist()
-        found = [
-            (row, start, text[start:stop])
-            for row, text in enumerate(texts)
-            for start, stop in _gaps(len(text), limits[row], window)
-        ]
-        if found:
-            holders, starts, passages = zip(*found, strict=True)
-            yield [*batch.select(_DOCUMENT).take(list(holders)).columns, starts, passages]
+def _passages(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The text between each row's ``limits``: the row, the start in its document, and the bytes."""
+    texts, limits = as_bytes(batch["text"]).to_pylist(), batch["limits"].to_pylist()
+    found = [
+        (row, *span)
+        for row, text in enumerate(texts)
+        for span in _gaps(len(text), limits[row], window)
+    ]
+    passages = pa.array([texts[row][start:stop] for row, start, stop in found], pa.large_binary())
+    rows, starts, _ = np.array(found, np.int64).reshape(-1, 3).T
+    return rows, batch["start"].to_numpy()[rows] + starts, passages
 
 
 def _first_windows(passages: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    """The stretches of windows that are the first of their kind among some passages."""
+    """The stretches of windows that are the first of their kind, of those between ``limits``."""
     dealt = []
     for share in ANCHOR_SHARES:
         runs = stored(_distinct_runs(passages, window, _anchor_bytes(window, share)))
@@ -163,7 +162,7 @@ def _first_windows(passages: DataFrame, window: int, shard_bytes: int) -> DataFr
             dealt.append(runs)
             break
         dealt.append(runs.join(crowded, "anchor", "anti"))
-        passages = runs.join(crowded, "anchor", "semi")
+        passages = runs.join(crowded, "anchor", "semi").selectExpr("*", "array(0, 0) AS limits")
 
     def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         return (_firsts_of_shard(shard, window) for shard in _shards(batches, shard_bytes))
@@ -177,20 +176,21 @@ def _distinct_runs(passages: DataFrame, window: int, anchor_bytes: int) -> DataF
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            data, offsets = flat_bytes(batch["text"])
+            rows, starts, texts = _passages(batch, window)
+            data, offsets = flat_bytes(texts)
             for found in anchored_runs(data, offsets, window, anchor_bytes):
                 sizes = found.stop - found.start + window - 1
                 for part in bounded_slices(sizes, 4 * SHARD_BYTES):
                     text, start, size = found.text[part], found.start[part], sizes[part]
                     yield [
-                        *batch.select(_DOCUMENT).take(text).columns,
-                        batch["start"].to_numpy()[text] + start,
+                        *batch.select(_DOCUMENT).take(rows[text]).columns,
+                        starts[text] + start,
                         byte_strings(data[ranges(offsets[text] + start, size)], offsets_of(size)),
                         found.anchor[part],
                     ]
 
     earliest = aggregate(
-        map_batches(passages, runs, f"{_PASSAGES}, anchor bigint"),
+        map_batches(passages, runs, f"{_PLACE}, text binary, anchor bigint"),
         ["anchor", "text"],
         "min(struct(doc_id, version, start)) AS place",
     )

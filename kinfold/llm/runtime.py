@@ -19,7 +19,7 @@ from kinfold.session import enable_skew_splitting
 from kinfold.sources.filesystem import Location
 
 # A task's working memory is a small multiple of one batch, or of one row if that is larger.
-BATCH_BYTES = 4 * 1024 * 1024
+BATCH_BYTES = 2 * 1024 * 1024
 
 _BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CLEANUP_OPTION = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -106,6 +106,8 @@ def map_batches(
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batch for batch in batches if batch.num_rows):
             yield _batch(columns, arrow_schema)
+        # The worker outlives the task, and Arrow's allocator would hold on to what it has freed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(results, schema)
 

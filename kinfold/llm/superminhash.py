@@ -24,7 +24,7 @@ from kinfold.llm.words import Words
 _UNDEALT = np.iinfo(np.uint64).max
 # Of a random draw, the low bits pick a slot and the others break ties between equal ranks.
 _PICK_BITS = 20
-_PERMUTATION_ENTRIES = 48_000_000
+_PERMUTATION_ENTRIES = 24_000_000
 
 
 def shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
