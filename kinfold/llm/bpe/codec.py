@@ -14,7 +14,8 @@ from kinfold.llm.arrays import byte_strings, flat_bytes, flat_lists, lists_of, o
 from kinfold.llm.bpe.merging import SHORT_WORD_BYTES, Vocabulary
 from kinfold.llm.bpe.splitting import split_words
 from kinfold.llm.bpe.transducer import Lexicon, compile_lexicon
-from kinfold.llm.runtime import map_batches, shared_file, with_results
+from kinfold.llm.frequent import most_frequent
+from kinfold.llm.runtime import map_batches, shared_file, stored, with_results
 
 LEXICON_WORDS = 100_000
 
@@ -42,8 +43,8 @@ class Codec:
         executors; it affects speed only, never ids.
         """
         counts = self.word_counts(docs).where(F.octet_length("word") <= SHORT_WORD_BYTES)
-        frequent = counts.orderBy(F.desc("occurrences"), "word").limit(max_words)
-        words = frequent.toArrow()["word"].combine_chunks()
+        frequent = most_frequent(stored(counts.where("occurrences > 1")), max_words)
+        words = frequent["word"].combine_chunks()
         entries = zip(words.to_pylist(), self.vocabulary.merge(words).to_pylist(), strict=True)
         name = f"lexicon-{uuid.uuid4().hex}.arrow"
         spark = docs.sparkSession

@@ -14,6 +14,7 @@ from kinfold.llm import queries
 from kinfold.llm.bpe.codec import Codec
 from kinfold.llm.bpe.merging import UnsupportedTokenizerError
 from kinfold.llm.bpe.transducer import Lexicon, compile_lexicon
+from kinfold.llm.frequent import most_frequent
 from kinfold.llm.inputs import tokenizer_path
 from tests.llm.support import documents, prose
 from tests.support import bag, rows_of
@@ -49,6 +50,11 @@ def test_odd_rows_get_the_same_ids_under_any_lexicon(spark, codec, library_ids,
     assert rows_of(result, "doc_id", "ids", "decoded", "row") == sorted(expected, key=repr)
 
 
+def test_the_frequent_words_never_exceed_their_bound_even_on_ties(spark):
+    counts = spark.range(100).selectExpr("if(id < 3, 1000 * (id + 1), 2) AS occurrences")
+    assert [len(most_frequent(counts, limit)) for limit in (0, 2, 99, 100)] == [0, 2, 3, 100]
+
+
 def test_an_empty_table_gives_no_rows(spark, codec):
     docs = documents(spark, [])
     assert codec.decode(codec.with_lexicon(docs).encode(docs)).collect() == []
