@@ -19,6 +19,7 @@ from sentencepiece import SentencePieceProcessor
 
 from kinfold.llm.arrays import byte_strings, flat_bytes, owners, sums
 from kinfold.llm.bpe.merging import UnsupportedTokenizerError
+from kinfold.llm.frequent import most_frequent
 from kinfold.llm.runtime import map_batches, stored
 from kinfold.operators.joins import aggregate, with_repeats
 
@@ -87,14 +88,9 @@ def count_tokens(
     model = Path(model_path).read_bytes()
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "ifnull(string(text), '') AS text")
     counts = stored(piece_counts(texts, model))
-    frequent = (
-        counts.where(F.octet_length("pre_token") <= FREQUENT_PRE_TOKEN_BYTES)
-        .where("occurrences > 1")
-        .orderBy(F.desc("occurrences"), "pre_token")
-        .limit(frequent_pre_tokens)
-        .select("pre_token", "n_pieces")
-    )
-    shared = docs.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
+    short = counts.where(F.octet_length("pre_token") <= FREQUENT_PRE_TOKEN_BYTES)
+    frequent = most_frequent(short.where("occurrences > 1"), frequent_pre_tokens)
+    shared = docs.sparkSession.sparkContext.broadcast(frequent.select(["pre_token", "n_pieces"]))
     versions = texts.selectExpr("*", "xxhash64(text) AS version")
     terms = map_batches(versions, partial(_terms, model=model, frequent=shared), _TERMS)
 
