@@ -5,7 +5,7 @@ levels. Spark counts the verdicts per combination of levels; their number is fix
 below, whatever the size of the data, so the fit itself is a small, exactly repeatable one.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -18,7 +18,9 @@ from kinfold.functions.sql import first_case, literal, total, translated
 from kinfold.model import KEY, PAIR
 from kinfold.operators import scoring, stewardship
 from kinfold.operators.graph.links import graph_nodes, pair_groups
+from kinfold.operators.graph.paths import links_by_component
 from kinfold.operators.joins import aggregate, broadcast_if_small, lookup, with_pair_columns
+from kinfold.operators.staging import qualified_record_id
 from kinfold.scratch import materialize
 from kinfold.settings import Settings
 from kinfold.sources.configuration import config_rows
@@ -110,13 +112,28 @@ class MatchModel:
             weights += step / max(1, np.abs(step).max())
         return cls(dict(zip([_INTERCEPT, *terms], weights.round(9).tolist(), strict=True)))
 
-    def score(self, compared: DataFrame) -> DataFrame:
-        """Add ``match_probability`` to ``compare_pairs`` rows."""
+    @property
+    def probability(self) -> str:
+        """SQL for ``match_probability``, over the ``left_*`` and ``right_*`` features of a pair."""
         terms = [literal(self.weights.get(_INTERCEPT, 0.0))]
         for name, levels in COMPARISONS.items():
-            weights = {level: self.weights.get((name, level), 0.0) for level in levels}
-            terms.append(translated(name, weights, 0.0))
-        return compared.selectExpr("*", f"1 / (1 + exp(-{total(terms)})) AS match_probability")
+            weights = (literal(self.weights.get((name, level), 0.0)) for level in levels)
+            terms.append(first_case(dict(zip(levels.values(), weights, strict=True))))
+        return f"1 / (1 + exp(-{total(terms)})) AS match_probability"
+
+    def score(self, pairs: DataFrame, features: DataFrame) -> DataFrame:
+        """Add ``match_probability`` to the pairs whose two keys have ``record_features``."""
+        return with_pair_columns(pairs, features).selectExpr(*pairs.columns, self.probability)
+
+    def score_matches(
+        self, features: DataFrame, settings: Settings, within: Sequence[str] = ()
+    ) -> DataFrame:
+        """The normalised matches that agree on ``within``, with their ``match_probability``.
+
+        Each pair is scored where it is formed, so one that is then filtered out is never shuffled.
+        """
+        matches = scoring.match_normalized(features, settings, within, [self.probability])
+        return matches.select(*PAIR, "match_probability")
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         """The weights as a table to store."""
@@ -154,22 +171,19 @@ def record_features(current: DataFrame) -> DataFrame:
     return materialize(counted)
 
 
-def labelled_pairs(matches: DataFrame, verdicts: DataFrame, test_from: datetime) -> DataFrame:
-    """The cross-source pairs that a rule matches or a steward has judged.
-
-    Each has ``is_matched``, its ``label`` and a ``data_split`` by the time of its verdict.
-    """
+def judged_pairs(verdicts: DataFrame, test_from: datetime) -> DataFrame:
+    """The cross-source pairs with a verdict: its ``label``, and a ``data_split`` by its time."""
     judged = verdicts.where(f"{stewardship.APPROVED} OR {stewardship.REJECTED}")
-    labels = judged.where("left_source_system != right_source_system").selectExpr(
+    return judged.where("left_source_system != right_source_system").selectExpr(
         *PAIR,
         f"int({stewardship.APPROVED}) AS label",
         f"if(decided_ts < {literal(test_from)}, '{TRAIN}', '{TEST}') AS data_split",
     )
-    return (
-        matches.selectExpr(*PAIR, "true AS is_matched")
-        .join(labels, PAIR, "full")
-        .fillna({"is_matched": False, "data_split": UNLABELLED})
-    )
+
+
+def labelled_pairs(matches: DataFrame, judged: DataFrame) -> DataFrame:
+    """The ``judged_pairs``, and without a label the other pairs that a rule matches."""
+    return matches.select(*PAIR).join(judged, PAIR, "full").fillna({"data_split": UNLABELLED})
 
 
 def compare_pairs(pairs: DataFrame, features: DataFrame) -> DataFrame:
@@ -181,17 +195,23 @@ def compare_pairs(pairs: DataFrame, features: DataFrame) -> DataFrame:
     return with_pair_columns(pairs, features).selectExpr(*pairs.columns, *levels)
 
 
-def learned_entities(scored: DataFrame, records: DataFrame, settings: Settings) -> DataFrame:
+def learned_entities(model: MatchModel, features: DataFrame, settings: Settings) -> DataFrame:
     """Group keys along their likely matches, likeliest first.
 
     A pair that the model finds unlikely is kept apart even through a chain of likely ones, which
-    stops a sparse record from fusing two relatives or colleagues.
+    stops a sparse record from fusing two relatives or colleagues. Such pairs are sought only among
+    keys that a chain connects, so the pairs of strangers on one filler value are never stored.
     """
-    matched = scored.where("is_matched")
-    likely = matched.where(f"match_probability > {literal(LINK_FROM)}")
-    unlikely = matched.where(f"match_probability <= {literal(APART_UP_TO)}")
+    scored = model.score_matches(features, settings)
+    likely = scored.where(f"match_probability > {literal(LINK_FROM)}")
     links = materialize(pair_groups(likely, "int(100 * (1 - match_probability))"))
-    grouped = stewardship.constrained_entities(graph_nodes(records), links, unlikely, settings)
+    components = links_by_component(links, settings.systems)
+
+    labels = components.select("node", "entity_key").distinct()
+    chained = materialize(qualified_record_id(features, "node").join(labels, "node"))
+    rescored = model.score_matches(chained, settings, within=["entity_key"])
+    unlikely = materialize(rescored.where(f"match_probability <= {literal(APART_UP_TO)}"))
+    grouped = stewardship.split_components(graph_nodes(features), components, unlikely)
     return grouped.selectExpr(
         *KEY, "entity_key", f"{golden_id('entity_key', settings.id_width)} AS golden_id"
     )

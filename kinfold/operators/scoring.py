@@ -252,15 +252,21 @@ def normalized_values(current: DataFrame, carry: Sequence[str] = ()) -> DataFram
     )
 
 
-def match_normalized(values: DataFrame, settings: Settings) -> DataFrame:
+def match_normalized(
+    values: DataFrame, settings: Settings, within: Sequence[str] = (), carry: Sequence[str] = ()
+) -> DataFrame:
     """The cross-source pairs for which a rule holds on ``normalized_values``.
 
-    A flag is null unless both records have a usable value. The values are read several times.
+    A flag is null unless both records have a usable value. The values are read several times. Both
+    records must agree on the columns ``within``. ``carry`` adds expressions over their columns, as
+    ``left_*`` and ``right_*``, which are computed in the task that forms the pair.
     """
     members = agreement_blocks(values, MATCH_RULES)
-    evidence = blocking.cross_source_pairs(members, members, settings.systems).selectExpr(
+    pairs = blocking.cross_source_pairs(members, members, settings.systems, [*within, *BLOCK])
+    evidence = pairs.selectExpr(
         *PAIR,
         *(f"left_{value} = right_{value} AS {flag}" for flag, value in NORMALIZED_FLAGS.items()),
+        *carry,
         "candidate_rule",
     )
     decided = match_rule(evidence).where("match_rule = candidate_rule")

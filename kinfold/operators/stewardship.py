@@ -179,7 +179,13 @@ def constrained_entities(
     nodes: DataFrame, links: DataFrame, forbidden_pairs: DataFrame, settings: Settings
 ) -> DataFrame:
     """Each key's component, and its entity once no chain of links may join a forbidden pair."""
-    components = links_by_component(links, settings.systems)
+    return split_components(nodes, links_by_component(links, settings.systems), forbidden_pairs)
+
+
+def split_components(
+    nodes: DataFrame, components: DataFrame, forbidden_pairs: DataFrame
+) -> DataFrame:
+    """``constrained_entities`` for a caller who already has the ``links_by_component``."""
     clusters = constrained_clusters(components, pair_edges(forbidden_pairs))
     return nodes.join(clusters, "node", "left").selectExpr(
         *KEY,

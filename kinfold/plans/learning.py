@@ -20,15 +20,9 @@ from kinfold.sources.warehouse import Warehouse
 COMMON_ATTRIBUTES = ("full_name", "email", "phone", "country")
 
 
-def _train(
-    features: DataFrame, verdicts: DataFrame, settings: Settings, test_from: datetime
-) -> tuple[MatchModel, DataFrame]:
-    """Fit a model to the verdicts before ``test_from``, and score all matched or judged pairs."""
-    matches = scoring.match_normalized(features, settings)
-    pairs = learning.labelled_pairs(matches, verdicts, test_from)
-    compared = materialize(learning.compare_pairs(pairs, features))
-    model = MatchModel.fit(compared.where(f"data_split = '{TRAIN}'"))
-    return model, model.score(compared)
+def _train(features: DataFrame, judged: DataFrame) -> MatchModel:
+    """Fit a model to the judged pairs that aren't held out."""
+    return MatchModel.fit(learning.compare_pairs(judged.where(f"data_split = '{TRAIN}'"), features))
 
 
 def learned_match_model(
@@ -43,20 +37,19 @@ def learned_match_model(
     Verdicts from ``test_from`` on are held out, so that the scores can be judged against them.
     """
     features = learning.record_features(Build.read(spark, input_dir, settings).current)
-    model, scored = _train(features, read_verdicts(spark, input_dir), settings, test_from)
+    judged = materialize(learning.judged_pairs(read_verdicts(spark, input_dir), test_from))
+    model = _train(features, judged)
     Warehouse(spark, output_dir).publish({tables.MATCH_MODEL: model.as_table(spark)})
-    return scored.selectExpr(*PAIR, "label", "data_split", "match_probability")
+    pairs = learning.labelled_pairs(scoring.match_normalized(features, settings), judged)
+    return model.score(pairs, features).select(*PAIR, "label", "data_split", "match_probability")
 
 
 def score_with_stored_model(
     warehouse: Warehouse, current: DataFrame, settings: Settings = STANDARD
 ) -> DataFrame:
     """The normalised matches among some current records, scored by the model last stored."""
-    features = learning.record_features(current)
-    matches = scoring.match_normalized(features, settings).selectExpr(*PAIR)
     model = MatchModel.from_table(warehouse.read(tables.MATCH_MODEL))
-    scored = model.score(learning.compare_pairs(matches, features))
-    return scored.selectExpr(*PAIR, "match_probability")
+    return model.score_matches(learning.record_features(current), settings)
 
 
 def learned_entities(
@@ -67,8 +60,8 @@ def learned_entities(
 ) -> DataFrame:
     """Resolve entities from learned probabilities, without chaining relatives and colleagues."""
     features = learning.record_features(Build.read(spark, input_dir, settings).current)
-    _, scored = _train(features, read_verdicts(spark, input_dir), settings, test_from)
-    return learning.learned_entities(scored, features, settings)
+    model = _train(features, learning.judged_pairs(read_verdicts(spark, input_dir), test_from))
+    return learning.learned_entities(model, features, settings)
 
 
 def unsupervised_match_weights(

@@ -6,7 +6,7 @@ import pytest
 
 from kinfold.catalog import jobs
 from kinfold.model import AUTO_MATCH
-from kinfold.operators import audit, blocking, entities
+from kinfold.operators import audit, blocking, entities, learning
 from kinfold.operators.graph import dispatch
 from kinfold.operators.joins import aggregate, lookup
 from kinfold.plans import resolution
@@ -119,6 +119,26 @@ def test_strangers_on_one_filler_are_counted_without_listing_them(spark, tmp_pat
     assert dict(precision) == {"EMAIL_EXACT": merged, rule: suspects}
 
 
+def test_learned_entities_store_no_pairs_of_strangers_on_one_filler(spark, monkeypatch):
+    people, phone = 1000, "000-000-0000"
+    rows = [make(str(n), email=str(n), phone=phone) for make in (crm, erp) for n in range(people)]
+    features = learning.record_features(build_of(spark, rows).current)
+    model = learning.MatchModel({("email", "rare"): 4.0, ("email", "differs"): -4.0})
+    stored_rows, frame_class = [], type(features)
+    checkpoint = frame_class.checkpoint
+
+    def counted(frame):
+        stored = checkpoint(frame)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(frame_class, "checkpoint", counted)
+    grouped = learning.learned_entities(model, features, STANDARD)
+    is_paired = "entity_key = concat('CRM:', source_record_id)"
+    assert rows_of(grouped, f"count_if({is_paired})") == [(2 * people,)]
+    assert max(stored_rows) <= 4 * people
+
+
 def test_two_large_entities_on_one_phone_are_one_review_task(spark, tmp_path):
     makers = [(make, email) for make in (crm, erp) for email in "ab"]
     rows = [
