@@ -22,6 +22,8 @@ from kinfold.operators.joins import aggregate, lookup
 THRESHOLD = 0.9
 
 _PRODUCTS_PER_BLOCK = 1_000_000
+# So many more vectors are drawn than wanted, lest a small sample come out empty.
+_SPARE_DRAWS = 64
 _IS_LINKABLE = """vec_id IS NOT NULL
     AND forall(embedding, x -> ifnull(abs(x) < double('inf'), false))
     AND exists(embedding, x -> x != 0)"""
@@ -105,12 +107,16 @@ def embedding_duplicates(
 
 
 def fit_centres(distinct: DataFrame, index: CellIndex) -> np.ndarray:
-    """Spherical k-means on the vectors with the lowest digests. Returns unit rows."""
+    """Spherical k-means on a sample of the vectors of the commonest length. Returns unit rows."""
     lengths = distinct.groupBy(F.size("embedding").alias("dimensions")).count()
     dimensions, count = lengths.orderBy(F.desc("count"), "dimensions").first() or (1, 0)
     if not count:
         return np.ones((1, 1), np.float32)
-    sample = distinct.orderBy("digest").limit(max(1, index.sample_values // dimensions))
+    wanted = max(1, index.sample_values // dimensions)
+    # Without a draw first, every partition would send a whole sample to the one task that sorts.
+    is_drawn = F.pmod(F.xxhash64("digest"), F.lit(count)) < wanted + _SPARE_DRAWS
+    drawn = distinct.where(is_drawn & (F.size("embedding") == dimensions))
+    sample = drawn.orderBy("digest").limit(wanted)
     embeddings = sample.select("embedding").toArrow()["embedding"].combine_chunks()
     points = _unit_rows(embeddings, dimensions).astype(np.float32)
     centres = points[: min(index.cells or math.isqrt(count), len(points) // 4) or 1].copy()

@@ -51,6 +51,15 @@ def test_tiles_and_shared_cells_count_each_link_once(spark):
     assert bag(result.collect()) == brute_force(points)
 
 
+def test_vectors_outside_the_sample_are_indexed_too(spark):
+    random = np.random.default_rng(3)
+    points = random.normal(size=(400, 16))
+    points = np.concatenate([points, points + 0.01 * random.normal(size=points.shape)])
+    index = CellIndex(sample_values=16 * 40)
+    result = embedding_duplicates(vectors(spark, enumerate(points.tolist())), index=index)
+    assert bag(result.collect()) == brute_force(points)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [*enumerate(unusable), (None, [1.0, 1.0]), (20, [1.0, 1.0, 0.0]), (21, [-1.0, -1.0])]
