@@ -7,38 +7,35 @@ the body to it is the threshold that other parts of the page must reach to count
 
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.llm.html_tree import BLOCKS, CONTAINERS, NOT_PROSE, PARAGRAPHS, Element, parse_page
-from kinfold.llm.runtime import with_results
-
-# How pages declare their furniture: by tag, by ARIA role, or by a word in a class or id.
-FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
-)
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies share sidebar sponsored subscribe""".split()
+from kinfold.llm.html_furniture import find_furniture, title_path
+from kinfold.llm.html_tree import (
+    ARTICLES,
+    BLOCKS,
+    CONTAINERS,
+    PARAGRAPHS,
+    Element,
+    parse_page,
+    path_from,
 )
+from kinfold.llm.runtime import with_results
 
 # A list or box inside the article is a menu if more than this share of its text is in links.
 MENU_LINK_SHARE = 0.8
 
-_ARTICLE_TAGS = frozenset({"article", "main"})
+# Paragraphs beside the title are the story if they are more than this share of the page's text.
+STORY_SHARE = 1 / 3
+
 _MENU_TAGS = frozenset({"div", "ol", "section", "td", "ul"})
 _TABLE_PARTS = frozenset({"table", "tbody", "tfoot", "thead", "tr"})
 _LINE_BREAK = "\N{LINE SEPARATOR}"
 _BLANK_LINE = re.compile(rf"{_LINE_BREAK}\s*{_LINE_BREAK}")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Names such as "has-sidebar" or "tag-menu" describe an element; they don't say what it is.
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:\S*[-_])?(?:category|has|no|tag|with)[-_]\S*")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -58,7 +55,7 @@ def _main_texts(pages: pa.Array) -> list[list[str]]:
 def main_text(html: str) -> str:
     """The main text of one page."""
     elements = parse_page(html)
-    furniture = _declared_furniture(elements)
+    furniture = find_furniture(elements)
     measures = measure(elements, furniture)
     chosen = _content(elements, measures)
     menus = {element.number for element in elements if _is_menu(element, measures[element.number])}
@@ -83,7 +80,7 @@ def measure(elements: list[Element], skipped: set[int]) -> list[Measure]:
     counted = [element for element in elements if element.number not in skipped]
     for element in reversed(counted):
         own = measures[element.number]
-        own.chars += sum(len(part.strip()) for part in element.content if isinstance(part, str))
+        own.chars += element.own_chars()
         is_link = element.tag == "a" and "href" in element.attributes
         if is_link:
             own.link_chars = own.chars
@@ -113,79 +110,27 @@ def composite_density(own: Measure, page_link_share: float) -> float:
     return own.chars / tags * math.log(plainness, base)
 
 
-def _declared_furniture(elements: list[Element]) -> set[int]:
-    """The elements that say they aren't the article, and all inside them.
-
-    Density can't tell a long reader comment or cookie notice from a paragraph; its label can.
-    """
-    wrappers = _article_wrappers(elements)
-    furniture, in_article = set(), set()
-    for element in elements[1:]:
-        if element.tag in _ARTICLE_TAGS or element.parent in in_article:
-            in_article.add(element.number)
-        if element.parent in furniture or (
-            element.number not in wrappers and _is_furniture(element, element.number in in_article)
-        ):
-            furniture.add(element.number)
-    return furniture
-
-
-def _article_wrappers(elements: list[Element]) -> set[int]:
-    """The elements that are layout whatever they are called.
-
-    Those are the main element, an article with the title, and all around them; and any other that
-    holds the title and most of the page's paragraphs.
-    """
-    first = {element.tag: element for element in reversed(elements)}
-    around_title = _path(elements, first["h1"]) if "h1" in first else []
-    cores = [element for element in around_title if element.tag == "article"][:1]
-    cores += [first["main"]] if "main" in first else []
-    paragraphs = [int(element.tag == "p") for element in elements]
-    for element in reversed(elements[1:]):
-        paragraphs[element.parent] += paragraphs[element.number]
-    wrappers = [outer for outer in around_title if 2 * paragraphs[outer.number] > paragraphs[0]]
-    wrappers += [outer for core in cores for outer in _path(elements, core)]
-    return {element.number for element in wrappers}
-
-
-def _is_furniture(element: Element, in_article: bool) -> bool:
-    tag, attributes = element.tag, element.attributes
-    if tag in NOT_PROSE or tag in FURNITURE_TAGS or tag == "form":
-        return True
-    if not attributes:
-        return tag == "header" and not in_article
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-    words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}
-    return (
-        "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or attributes.get("role") in FURNITURE_ROLES
-        or _HIDING_STYLE.search(attributes.get("style") or "") is not None
-        or (tag in BLOCKS and not words.isdisjoint(FURNITURE_WORDS))
-        or ("header" in {tag, *words} and not in_article)
-    )
-
-
 def _is_menu(element: Element, own: Measure) -> bool:
     is_linked = own.link_tags > 1 and own.link_chars > MENU_LINK_SHARE * own.chars
     return is_linked and element.tag in _MENU_TAGS
 
 
-def _path(elements: list[Element], element: Element) -> list[Element]:
-    """An element and those around it, from the inside out."""
-    path = [element]
-    while path[-1].number:
-        path.append(elements[path[-1].parent])
-    return path
-
-
 def _content(elements: list[Element], measures: list[Measure]) -> set[int]:
     """The roots of the subtrees that make up the article."""
-    peaks = _peaks(elements, measures)
-    path = _path(elements, elements[peaks[0]])
+    peaks, around_title = _peaks(elements, measures), title_path(elements)
+    path = path_from(elements, elements[peaks[_search_root(around_title, measures)]])
     threshold = min(measures[element.number].density for element in path)
-    heart = _whole_box(path)
-    around = {element.number for element in _path(elements, heart)[1:]}
+    heart = _whole_box(path, measures)
+    is_titled = heart in around_title
+    paragraphs = Counter(element.parent for element in elements if element.tag in PARAGRAPHS)
+
+    def continues(element: Element, root: Element) -> bool:
+        if heart.tag in ARTICLES:
+            return element.tag == "article"
+        # What precedes the title, or follows its box as a lone paragraph, is a notice.
+        return not is_titled or (root.number > heart.number and not _is_lone(root, paragraphs))
+
+    around = {element.number for element in path_from(elements, heart)[1:]}
     chosen, reached = {heart.number}, set(around)
     for element in elements:
         is_candidate = element.parent in reached and element.number not in around
@@ -193,27 +138,57 @@ def _content(elements: list[Element], measures: list[Measure]) -> set[int]:
             reached.add(element.number)
             peak = elements[peaks[element.number]]
             is_prose = element.tag in PARAGRAPHS or measures[peak.number].density_sum > threshold
-            # Beside a declared article, only further articles are content.
-            if is_prose and (heart.tag not in _ARTICLE_TAGS or element.tag == "article"):
-                chosen.add(peak.number if peak.tag in CONTAINERS else element.number)
+            root = peak if peak.tag in CONTAINERS else element
+            if is_prose and continues(element, root):
+                chosen.add(root.number)
     return chosen
 
 
-def _whole_box(path: list[Element]) -> Element:
+def _search_root(around_title: list[Element], measures: list[Measure]) -> int:
+    """Where to seek the heart: in a box that holds the title and its paragraphs, else the body.
+
+    Unless it is a declared article, the box needs ``STORY_SHARE`` of the page's unlinked text.
+    """
+
+    def prose_chars(box: Element) -> int:
+        return sum(measures[child.number].chars for child in box.children() if child.tag == "p")
+
+    story = max(around_title, key=prose_chars, default=None)
+    if story is None:
+        return 0
+    page = measures[0]
+    needed = 0 if story.tag == "article" else STORY_SHARE * (page.chars - page.link_chars)
+    return story.number if prose_chars(story) > needed else 0
+
+
+def _is_lone(root: Element, paragraphs: Counter) -> bool:
+    """Whether a subtree is a single block, without further paragraphs beside it."""
+    if root.tag in PARAGRAPHS:
+        return paragraphs[root.parent] == 1
+    return sum(child.tag in BLOCKS for child in root.children()) < 2
+
+
+def _whole_box(path: list[Element], measures: list[Measure]) -> Element:
     """The box around the densest element, since one long paragraph can outweigh its article.
 
     That is the declared article, else a near box that also holds the title, else the nearest box.
     """
     boxes = [element for element in path if element.tag in CONTAINERS - _TABLE_PARTS]
-    declared = [box for box in boxes if box.tag in _ARTICLE_TAGS]
+    declared = [box for box in boxes if box.tag in ARTICLES]
     titled = [
         box
         for box in boxes[:-1][:2]
-        if any(isinstance(part, Element) and part.tag == "h1" for part in box.content)
+        if any(_is_title(child, measures[child.number]) for child in box.children())
     ]
     return [*declared, *titled, *boxes][0]
 
 
+def _is_title(element: Element, own: Measure) -> bool:
+    """Whether an element is an ``h1``, or a box around just one that is no linked logo."""
+    blocks = [child.tag for child in element.children() if child.tag in BLOCKS]
+    return element.tag == "h1" or (blocks == ["h1"] and own.chars > own.link_chars)
+
+
 def _peaks(elements: list[Element], measures: list[Measure]) -> list[int]:
     """For each element, the first one in its subtree with the highest sum of child densities."""
     best = [(-own.density_sum, number) for number, own in enumerate(measures)]

@@ -16,6 +16,7 @@ CONTAINERS = frozenset(
     section table tbody td tfoot th thead tr""".split()
 )
 BLOCKS = PARAGRAPHS | CONTAINERS
+ARTICLES = frozenset({"article", "main"})
 NOT_PROSE = frozenset(
     """audio button canvas datalist iframe noembed noframes noscript object script select style svg
     template textarea title video""".split()
@@ -44,6 +45,14 @@ class Element:
     parent: int
     content: list["Element | str"] = field(default_factory=list)
 
+    def children(self) -> list["Element"]:
+        """The elements directly inside this one."""
+        return [part for part in self.content if isinstance(part, Element)]
+
+    def own_chars(self) -> int:
+        """The length of the text directly inside this element."""
+        return sum(len(part.strip()) for part in self.content if isinstance(part, str))
+
 
 def parse_page(html: str) -> list[Element]:
     """The elements of a page in page order, starting with its body.
@@ -58,6 +67,14 @@ def parse_page(html: str) -> list[Element]:
     return builder.elements
 
 
+def path_from(elements: list[Element], element: Element) -> list[Element]:
+    """An element and those around it, from the inside out."""
+    path = [element]
+    while path[-1].number:
+        path.append(elements[path[-1].parent])
+    return path
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)

@@ -6,6 +6,8 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from kinfold.llm import queries
 from kinfold.llm.html_extraction import extract_main_text, main_text, measure
@@ -48,6 +50,47 @@ def test_the_article_is_found_whole_and_alone(page):
     assert main_text(page) == STORY_TEXT
 
 
+SIGNED_POST = f"<div><div><a href=/u>reader</a> 2 days ago</div><p>{OTHER}</p></div>"
+PLAIN_POST = f"<li><b>reader</b><p>{OTHER}</p><p>{OTHER}</p>"
+DISTRACTIONS = {
+    "thread": f"<div><div>{STORY}</div><div>{SIGNED_POST * 9}</div></div>",
+    "thread inside": f"<article>{STORY}<div><h3>Your say</h3>{SIGNED_POST * 2}</div></article>",
+    "thread without links": f"<div>{STORY}</div><ol>{PLAIN_POST * 9}</ol>",
+    "caption": f"<main><div>{STORY}</div><section><h3>Comments (1)</h3><p>{OTHER}</section></main>",
+    "nested article": f"<article>{STORY}<article><p>{OTHER}</article></article>",
+    "inline advert": f"<article>{STORY}<span class=ad>{OTHER}</span></article>",
+    "notices": f"<div><p>{OTHER}</div><div>{STORY}</div><div><p>{OTHER}</div>",
+}
+
+
+@pytest.mark.parametrize("page", DISTRACTIONS.values(), ids=DISTRACTIONS)
+def test_furniture_as_dense_as_the_article_is_left_out(page):
+    assert main_text(page) == STORY_TEXT
+
+
+LOOKALIKES = {
+    "anchor": ("<h2 id=related-work>Related work</h2>", ["Related work"]),
+    "code": ("<pre>x <span class=comment># y</span></pre>", ["x # y"]),
+    "glossary": ("<div><b>Term</b><p>Meaning</p></div>" * 2, ["Term", "Meaning"] * 2),
+    "ranking": (f"<div><h2><a href=/x>It</a></h2><p>{OTHER}</p></div>" * 2, ["It", OTHER] * 2),
+    "cited": (f"<div><p>See <a href=/x>it</a>.<p>{OTHER}</div>" * 2, ["See it.", OTHER] * 2),
+}
+
+
+@pytest.mark.parametrize(("ending", "blocks"), LOOKALIKES.values(), ids=LOOKALIKES)
+def test_content_that_looks_like_furniture_stays(ending, blocks):
+    assert main_text(f"<article>{STORY}{ending}</article>") == "\n\n".join([STORY_TEXT, *blocks])
+
+
+def test_a_page_of_nothing_but_posts_keeps_them():
+    assert main_text(f"<div><h1>Topic</h1>{SIGNED_POST * 3}</div>").count(OTHER) == 3
+
+
+def test_a_short_declared_article_outranks_longer_text_beside_it():
+    page = f"<article><h1>T</h1><p>Hi.</article><div><p>{FIRST}<p>{SECOND}</div>"
+    assert main_text(page) == "T\n\nHi."
+
+
 def test_an_article_in_two_boxes_keeps_both():
     boxes = f"<div>{STORY}</div><div><ul>{LINKS}</ul></div><div><p>{OTHER}</p><p>End.</p></div>"
     assert main_text(boxes) == f"{STORY_TEXT}\n\n{OTHER}\n\nEnd."
@@ -61,8 +104,9 @@ def test_an_article_in_two_boxes_keeps_both():
         f"<ul>{LINKS}</ul><div><h1>T</h1><div><p>{FIRST}<p>{SECOND}</div></div>",
         f"<main><h2>T</h2><div><p>{FIRST}<p>{SECOND}</div></main><div>A notice</div>",
         f"<table><tr><td>{'<a href=/>Home</a>' * 5}<td>T<br><br>{FIRST}<br> <br>{SECOND}</table>",
+        f"<div><div class=post-header><h1>T</h1></div><div><p>{FIRST}<p>{SECOND}</div></div>",
     ],
-    ids=["bare notice", "title beside the text", "main", "line breaks"],
+    ids=["bare notice", "title beside the text", "main", "line breaks", "boxed title"],
 )
 def test_other_layouts_give_the_title_and_paragraphs(page):
     assert main_text(page) == f"T\n\n{FIRST}\n\n{SECOND}"
@@ -73,6 +117,17 @@ def test_references_are_decoded_and_white_space_is_folded():
     assert main_text(page) == "a&b é<p>xy z\n\nnext\n\none\n\ntwo"
 
 
+SOUP_TAGS = "a article b br div h1 h3 li main nav p section table td time".split()
+SOUP = [f"<{end}{tag}>" for tag in SOUP_TAGS for end in ("", "/")] + [" word ", " Comments "]
+
+
+@settings(max_examples=500, database=None, deadline=None, derandomize=True)
+@given(st.lists(st.sampled_from(SOUP), min_size=10, max_size=60))
+def test_any_order_of_tags_gives_no_more_than_the_words_of_the_page(parts):
+    words = main_text("".join(parts)).split()
+    assert all(words.count(word) <= parts.count(f" {word} ") for word in words)
+
+
 def test_odd_rows(spark):
     long = prose(4, 100_000)
     pages = [(1, None), (2, ""), (3, "<nav>x</nav>"), (None, "bare"), *[(4, "<p>twice")] * 2]
