@@ -8,7 +8,7 @@ A batch fetches from each just the keys, emails or blocks that it touches.
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold import tables
-from kinfold.model import BLOCK, KEY, LEFT_KEY, PAIR, RIGHT_KEY, SUSPECT
+from kinfold.model import BLOCK, KEY, PAIR, RIGHT_KEY, SUSPECT
 from kinfold.operators import (
     blocking,
     identity,
@@ -19,10 +19,11 @@ from kinfold.operators import (
     survivorship,
 )
 from kinfold.operators.incremental import EMAIL_HOLDER, HAS_MOVED
-from kinfold.operators.joins import aggregate, broadcast_if_small, last_rows, lookup, stacked
+from kinfold.operators.joins import aggregate, broadcast_if_small, last_rows, stacked
 from kinfold.operators.staging import HAS_ID, LACKS_ID
 from kinfold.plans.schedule import utc_now
 from kinfold.scratch import materialize
+from kinfold.session import in_parallel
 from kinfold.settings import STANDARD, Settings
 from kinfold.sources.systems import LOADER_COLUMNS
 from kinfold.sources.warehouse import Append, Change, Merge, Warehouse
@@ -157,19 +158,20 @@ def stream_suspect_queue(
 
         vacated = blocks_of(current.join(changed.rows, KEY, "semi"))
         moved = Merge(blocks_of(changed.rows), [*BLOCK, *KEY], removed=vacated, by=BLOCK)
-        blocks = blocks_of(changed.applied_to(current)).select(*BLOCK)
-        nearby = moved.applied_to(warehouse.fetch(by_block, blocks, like=moved.rows))
-        items = materialize(incremental.suspects_of(touched, nearby, settings))
+        blocks = blocks_of(current.unionByName(changed.rows)).select(*BLOCK)
+        nearby = materialize(warehouse.fetch(by_block, blocks, like=moved.rows))
+        # The blocks as they were name every item that may be outdated, so the list isn't searched.
+        outdated, items = in_parallel(
+            spark,
+            lambda members: materialize(incremental.suspects_of(touched, members, settings)),
+            [nearby, moved.applied_to(nearby)],
+        )
 
         pairs = items.select(*PAIR).union(reviews.select(*PAIR))
         rivals = reviews.unionByName(warehouse.fetch(standing, pairs, like=reviews))
         verdicts = materialize(last_rows(rivals, PAIR, stewardship.REVIEW_ORDER))
         queue = stewardship.review_suspects(items, verdicts)
         still_open = queue.where("status = 'OPEN'").selectExpr(*items.columns, "assigned_to")
-        stored = warehouse.read(tables.OPEN_SUSPECTS, like=still_open)
-        outdated = stacked(
-            lookup(stored, touched.toDF(*side), side, "semi") for side in (LEFT_KEY, RIGHT_KEY)
-        )
         return {
             latest: changed,
             by_block: moved,

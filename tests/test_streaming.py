@@ -16,9 +16,22 @@ from kinfold import tables
 from kinfold.catalog import jobs
 from kinfold.session import in_parallel
 from kinfold.sources.warehouse import Warehouse
-from kinfold.streaming.mastering import stream_golden_customers, stream_match_candidates
+from kinfold.streaming.mastering import (
+    stream_golden_customers,
+    stream_match_candidates,
+    stream_suspect_queue,
+)
 from kinfold.streaming.runner import Pace
-from tests.support import TABLE_SCHEMAS, arrow_table, assert_as_stated, crm, erp, rows_of, stripe
+from tests.support import (
+    TABLE_SCHEMAS,
+    arrow_table,
+    assert_as_stated,
+    crm,
+    erp,
+    review,
+    rows_of,
+    stripe,
+)
 
 STREAMS = [name for name in jobs() if name.startswith("stream_")]
 ONE_BATCH = Pace(batches=1)
@@ -94,6 +107,31 @@ def test_an_update_splits_an_entity_and_a_late_version_does_not_undo_it(spark, w
     assert arrive("replay", first) == split
 
 
+def test_suspects_leave_the_open_list_without_it_being_searched(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    read, read_whole = Warehouse.read, []
+
+    def recorded(own, name, like=None):
+        read_whole.append(name)
+        return read(own, name, like)
+
+    def arrive(name, rows):
+        deliver_rows(tmp_path, name, rows)
+        queue = stream_suspect_queue(spark, str(tmp_path), warehouse.root, pace=ONE_BATCH)
+        return rows_of(queue, "left_source_record_id", "right_source_record_id")
+
+    monkeypatch.setattr(Warehouse, "read", recorded)
+    first = [make(n, phone=f"555-010-000{n}") for make in (crm, erp) for n in "12345"]
+    assert arrive("first", first) == [(n, n) for n in "12345"]
+    later = {"updated": "2024-02-01"}
+    second = [crm("1", **later), erp("2", phone="555-010-0005", **later)]
+    second += [make("3", phone="555-010-0003", email="a", **later) for make in (crm, erp)]
+    second += [review(1, "ERP:4", "CRM:4", "REJECT")]
+    assert arrive("second", second) == [("5", "2"), ("5", "5")]
+    assert read_whole == [tables.OPEN_SUSPECTS] * 2
+
+
 def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, warehouse, tmp_path):
     def wait_for(condition):
         deadline = time.monotonic() + 120
