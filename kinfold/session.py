@@ -8,7 +8,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Joins on a hot key rely on adaptive execution to split it, even at the price of a shuffle.
-SKEW_OPTIONS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# It weighs compressed bytes, and the rows of one key compress well, so its limits are lowered.
+SKEW_OPTIONS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
+}
 
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",

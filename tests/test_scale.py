@@ -38,7 +38,10 @@ def plan_of(capsys):
     return explain
 
 
-def test_a_hot_key_is_split_when_joined_to_its_own_totals(spark, session_options, plan_of):
+@pytest.mark.parametrize("hot_value", ["md5(string(id))", "string(id)"], ids=["varied", "alike"])
+def test_a_hot_key_is_split_when_joined_to_its_own_totals(
+    spark, session_options, plan_of, hot_value
+):
     session_options(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -48,7 +51,8 @@ def test_a_hot_key_is_split_when_joined_to_its_own_totals(spark, session_options
         }
     )
     numbers = spark.range(90_000, numPartitions=8)
-    rows = numbers.selectExpr("md5(string(id)) AS v", "if(id % 3 = 0, 0, id) AS k")
+    value = f"if(id % 3 = 0, {hot_value}, md5(string(id))) AS v"
+    rows = numbers.selectExpr(value, "if(id % 3 = 0, 0, id) AS k")
     joined = lookup(rows, aggregate(rows, ["k"], "min(v) AS lowest"), ["k"])
     winners = joined.selectExpr("count_if(v = lowest)")
     assert winners.collect()[0][0] == 60_001
