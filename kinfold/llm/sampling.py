@@ -5,9 +5,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinfold.llm.runtime import stored
+
 # No one text may take more than this share of the bytes.
 LARGEST_SHARE = 0.25
 
+_LEVELS_PER_DOUBLING = 8
+
+
+def front_runners(rows: DataFrame, wanted: int) -> DataFrame:
+    """The ``wanted`` rows with the lowest ``place`` and a few more, or all if there are fewer.
+
+    Places are random numbers of zero or more. Sorting all rows with a limit would send that many
+    from every partition to one task; a small histogram says beforehand which ones stand a chance.
+    """
+    rows = stored(rows)
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2(F.col("place") + 1))
+    for own_level, held in sorted(rows.groupBy(level).count().collect()):
+        wanted -= held
+        if wanted <= 0:
+            return rows.where(level <= own_level)
+    return rows
+
 
 def training_sample(
     examples: DataFrame, max_texts: int, max_bytes: int, handicap: Column | None = None
@@ -24,7 +43,8 @@ def training_sample(
         F.octet_length("text").alias("size"),
         (draw if handicap is None else draw * handicap).alias("place"),
     ).where(F.col("size") <= max_bytes * LARGEST_SHARE)
-    first = ranked.select("place", "size").distinct().orderBy("place").limit(max_texts).toArrow()
+    places = front_runners(ranked.select("place", "size").distinct(), max_texts)
+    first = places.orderBy("place").limit(max_texts).toArrow()
     fitting = first["place"].to_numpy()[np.cumsum(first["size"].to_numpy()) <= max_bytes]
     chosen = ranked.where(F.col("place") <= float(fitting.max(initial=-1))).distinct()
     return chosen.toArrow().sort_by("place").select(["text", "label"])

@@ -24,7 +24,7 @@ from kinfold.llm.arrays import (
     sums,
 )
 from kinfold.llm.runtime import with_results
-from kinfold.llm.sampling import training_sample
+from kinfold.llm.sampling import front_runners, training_sample
 from kinfold.llm.words import Words
 from kinfold.operators.joins import aggregate
 
@@ -163,7 +163,8 @@ def fit_toxicity_model(
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     verdicts = aggregate(known, ["doc_id"], "max(int(toxic)) > 0 AS label")
-    chosen = F.broadcast(verdicts.orderBy(F.xxhash64("doc_id")).limit(max_texts))
+    placed = verdicts.withColumn("place", F.xxhash64("doc_id") + 2.0**63)
+    chosen = F.broadcast(front_runners(placed, max_texts).orderBy("place").limit(max_texts))
     examples = docs.selectExpr("doc_id", "string(text) AS text").join(chosen, "doc_id")
     sample = training_sample(examples, max_texts, max_bytes)
     return _fitted(sample["text"].combine_chunks(), sample["label"].to_numpy())
