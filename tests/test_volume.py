@@ -80,3 +80,15 @@ def test_a_crowded_group_is_not_gathered_in_one_task(spark, monkeypatch):
     assert rows_of(placed.where("k IS NULL"), "count(*)", "count(DISTINCT t)") == [(1000, 10)]
     sizes = joins.per_group(rows, ["k"], lambda own: own.groupBy("k").count())
     assert rows_of(sizes) == rows_of(rows.groupBy("k").count())
+
+
+def test_a_build_shuffles_rows_and_not_their_winners(spark, plans):
+    build = build_of(spark, [crm("1", email="a", city="x"), erp("1", email="a", city="y")])
+    assert rows_of(build.winners, "best_city.value") == [("x",)]
+    assert shuffles_of("min", plans[-1:]) == 0
+
+
+def test_stored_fingerprints_take_less_room_than_their_text(spark, warehouse):
+    warehouse.publish({"t": spark.range(20_000).selectExpr("md5(string(id)) AS fingerprint")})
+    files = Path(warehouse.folders("t")[0]).glob("*.parquet")
+    assert 16 < sum(file.stat().st_size for file in files) / 20_000 < 24
