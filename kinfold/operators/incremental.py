@@ -1,5 +1,6 @@
 """Updating golden records and review items for just what a batch touches."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -64,6 +65,15 @@ def regrouped_by_email(changed: DataFrame, holders: DataFrame, settings: Setting
     return materialize(entities.with_entities_by_value(materialize(affected), "email", settings))
 
 
+def blocks_before_and_after(nearby: DataFrame, moved: Merge, settings: Settings) -> list[DataFrame]:
+    """Some stored block members before and after a merge, short of blocks that yield no pair."""
+    both = materialize(nearby).selectExpr("*", "false AS arrives")
+    both = both.unionByName(moved.rows.selectExpr("*", "true AS arrives"))
+    pairing = materialize(blocking.across_systems(both, settings.systems))
+    before, arriving = (pairing.where(side).drop("arrives") for side in ("NOT arrives", "arrives"))
+    return [before, replace(moved, rows=arriving).applied_to(before)]
+
+
 def suspects_of(touched: DataFrame, nearby: DataFrame, settings: Settings) -> DataFrame:
     """The review items of the ``touched`` keys, given all of their ``agreement_blocks``."""
     marked = nearby.join(touched.selectExpr(*KEY, "true AS is_touched"), KEY, "left")

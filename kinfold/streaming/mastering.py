@@ -159,12 +159,12 @@ def stream_suspect_queue(
         vacated = blocks_of(current.join(changed.rows, KEY, "semi"))
         moved = Merge(blocks_of(changed.rows), [*BLOCK, *KEY], removed=vacated, by=BLOCK)
         blocks = blocks_of(current.unionByName(changed.rows)).select(*BLOCK)
-        nearby = materialize(warehouse.fetch(by_block, blocks, like=moved.rows))
+        nearby = warehouse.fetch(by_block, blocks, like=moved.rows)
         # The blocks as they were name every item that may be outdated, so the list isn't searched.
         outdated, items = in_parallel(
             spark,
             lambda members: materialize(incremental.suspects_of(touched, members, settings)),
-            [nearby, moved.applied_to(nearby)],
+            incremental.blocks_before_and_after(nearby, moved, settings),
         )
 
         pairs = items.select(*PAIR).union(reviews.select(*PAIR))

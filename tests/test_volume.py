@@ -11,6 +11,8 @@ from kinfold.plans.build import Backfill
 from kinfold.plans.schedule import QUARTERLY_RUNS
 from kinfold.scratch import materialize
 from kinfold.settings import STANDARD
+from kinfold.sources import warehouse as warehouse_module
+from kinfold.sources.warehouse import Merge
 from tests.support import build_of, crm, erp, golden_id_of, rows_of
 
 
@@ -92,3 +94,22 @@ def test_stored_fingerprints_take_less_room_than_their_text(spark, warehouse):
     warehouse.publish({"t": spark.range(20_000).selectExpr("md5(string(id)) AS fingerprint")})
     files = Path(warehouse.folders("t")[0]).glob("*.parquet")
     assert 16 < sum(file.stat().st_size for file in files) / 20_000 < 24
+
+
+@pytest.fixture
+def large_table(spark, warehouse, monkeypatch, session_options):
+    """The rows of a partitioned table ``t``, whose batches are too large to be broadcast."""
+    session_options({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(warehouse_module, "PART_BYTES", 40_000)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 20_000)
+    rows = spark.range(10_000).selectExpr("nullif(id, 0) AS k", "md5(string(id)) AS payload")
+    rows = materialize(rows)
+    warehouse.publish({"t": Merge(rows, ["k"])})
+    return rows
+
+
+def test_a_large_batch_fetches_stored_rows_without_shuffling_them(warehouse, large_table, plans):
+    wanted = large_table.where("k IS NULL OR k % 3 > 0").select("k")
+    fetched = warehouse.fetch("t", wanted.union(wanted), like=large_table)
+    assert rows_of(fetched) == rows_of(large_table.where("k % 3 > 0"))
+    assert shuffles_of("payload", [*plans, plan_of(fetched)]) == 0
