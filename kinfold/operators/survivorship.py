@@ -97,7 +97,8 @@ def survivors(
         f" FILTER (WHERE {competes[name]}) AS best_{name}"
         for name, rank in ranks.items()
     )
-    return aggregate(ranked, [*scope, "golden_id"], *winners, *figures)
+    # An entity's results are much alike in all scopes, and compress well if they lie side by side.
+    return aggregate(ranked, ["golden_id", *scope], *winners, *figures)
 
 
 def _most_frequent(

@@ -12,7 +12,7 @@ from kinfold.plans.schedule import QUARTERLY_RUNS
 from kinfold.scratch import materialize
 from kinfold.settings import STANDARD
 from kinfold.sources import warehouse as warehouse_module
-from kinfold.sources.warehouse import Merge
+from kinfold.sources.warehouse import Append, Merge
 from tests.support import build_of, crm, erp, golden_id_of, rows_of
 
 
@@ -113,3 +113,19 @@ def test_a_large_batch_fetches_stored_rows_without_shuffling_them(warehouse, lar
     fetched = warehouse.fetch("t", wanted.union(wanted), like=large_table)
     assert rows_of(fetched) == rows_of(large_table.where("k % 3 > 0"))
     assert shuffles_of("payload", [*plans, plan_of(fetched)]) == 0
+
+
+def test_a_large_merge_shuffles_only_keys(warehouse, large_table, plans):
+    changed = large_table.where("k IS NULL OR k % 3 = 0").selectExpr("k", "upper(payload) payload")
+    warehouse.publish({"t": Merge(changed, ["k"], removed=large_table.where("k % 3 = 1"))})
+    assert rows_of(warehouse.read("t")) == rows_of(changed.union(large_table.where("k % 3 = 2")))
+    assert shuffles_of("payload", plans) == 0
+
+
+def test_a_merge_compacts_partitions_of_many_files(warehouse, large_table, monkeypatch):
+    parts = len(warehouse.folders("t"))
+    monkeypatch.setattr(warehouse_module, "MAX_SCATTER", parts)
+    warehouse.publish({"t": Append(large_table.where("k <= 2000").repartition(2 * parts))})
+    warehouse.publish({"t": Merge(large_table.where("k <= 100"), ["k"])})
+    assert len(warehouse.read("t").inputFiles()) == len(warehouse.folders("t"))
+    assert warehouse.read("t").count() == 10_000 + 2000 - 100
