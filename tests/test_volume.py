@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from kinfold.model import BLOCK
 from kinfold.operators import blocking, joins
 from kinfold.plans.build import Backfill
 from kinfold.plans.schedule import QUARTERLY_RUNS
@@ -129,3 +130,12 @@ def test_a_merge_compacts_partitions_of_many_files(warehouse, large_table, monke
     warehouse.publish({"t": Merge(large_table.where("k <= 100"), ["k"])})
     assert len(warehouse.read("t").inputFiles()) == len(warehouse.folders("t"))
     assert warehouse.read("t").count() == 10_000 + 2000 - 100
+
+
+def test_blocks_are_sized_without_shuffling_their_text(spark, session_options, plans):
+    session_options({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [crm("1", email="a"), erp("2", email="a"), crm("3", email="b")]
+    members = blocking.block_rows(build_of(spark, rows).records)
+    crowded, sparse = blocking.by_crowding(members, BLOCK, STANDARD.systems)
+    assert (rows_of(crowded), rows_of(sparse, "source_record_id")) == ([], [("1",), ("2",)])
+    assert shuffles_of("candidate_key", plans) == 1
