@@ -31,12 +31,12 @@ def _not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
 def upsert_current_records(warehouse: Warehouse, batch: DataFrame) -> None:
     """Merge staged rows into the table of latest versions, and set aside those without an id."""
     stored = warehouse.fetch(tables.CURRENT_RECORDS, batch.select(*KEY), like=batch)
-    newer = materialize(staging.normalized_records(staging.superseding_versions(batch, stored)))
+    newer = staging.normalized_records(materialize(staging.superseding_versions(batch, stored)))
     nameless = batch.where(staging.LACKS_ID)
     set_aside = warehouse.fetch(tables.ROWS_WITHOUT_ID, nameless.select("file_id"), like=batch)
     warehouse.publish(
         {
-            tables.CURRENT_RECORDS: Merge(newer, KEY),
+            tables.CURRENT_RECORDS: Merge(newer, KEY, is_computed=True),
             tables.ROWS_WITHOUT_ID: Append(_not_yet_stored(nameless, set_aside), by=["file_id"]),
         }
     )

@@ -6,8 +6,10 @@ from pathlib import Path
 
 import pytest
 
+from kinfold import tables
 from kinfold.model import BLOCK
 from kinfold.operators import blocking, joins
+from kinfold.plans import upserts
 from kinfold.plans.build import Backfill
 from kinfold.plans.schedule import QUARTERLY_RUNS
 from kinfold.scratch import materialize
@@ -139,3 +141,25 @@ def test_blocks_are_sized_without_shuffling_their_text(spark, session_options, p
     crowded, sparse = blocking.by_crowding(members, BLOCK, STANDARD.systems)
     assert (rows_of(crowded), rows_of(sparse, "source_record_id")) == ([], [("1",), ("2",)])
     assert shuffles_of("candidate_key", plans) == 1
+
+
+@pytest.fixture
+def partitioned(monkeypatch):
+    """Let every table count as large."""
+    monkeypatch.setattr(warehouse_module, "PART_BYTES", 1)
+    monkeypatch.setattr(warehouse_module, "MAX_PARTS", 3)
+
+
+@pytest.fixture
+def second_copies(monkeypatch, partitioned):
+    """The columns of every frame that a merge stores again."""
+    copies, stash = [], warehouse_module.stash
+    monkeypatch.setattr(warehouse_module, "stash", lambda f: copies.append(f.columns) or stash(f))
+    return copies
+
+
+def test_new_current_records_are_not_copied_before_their_merge(spark, warehouse, second_copies):
+    for rows in ([crm("1", city="x"), crm("2", city="y")], [crm("1", city="z", loaded="02-01")]):
+        upserts.upsert_current_records(warehouse, build_of(spark, rows).staged)
+    assert rows_of(warehouse.read(tables.CURRENT_RECORDS), "city") == [("y",), ("z",)]
+    assert second_copies == []
