@@ -34,7 +34,8 @@ def golden_merge(changes: DataFrame, run_ts: datetime) -> Merge:
     """``golden_changes`` as a merge into the golden table. Other rows keep their timestamps."""
     written = changes.where("change_type != 'DELETE'").drop("change_type")
     rows = survivorship.golden_records(written, run_ts)
-    return Merge(rows, ["golden_id"], removed=changes.where("change_type = 'DELETE'"))
+    deleted = changes.where("change_type = 'DELETE'")
+    return Merge(rows, ["golden_id"], removed=deleted, is_computed=True)
 
 
 def link_seats(staged: DataFrame, settings: Settings) -> DataFrame:
@@ -49,7 +50,7 @@ def email_changes(changed: DataFrame) -> Merge:
     moved = changed.where("NOT email <=> old_email")
     held = moved.select(*EMAIL_HOLDER).where("email IS NOT NULL")
     given_up = moved.selectExpr("old_email AS email", *KEY).where("email IS NOT NULL")
-    return Merge(held, EMAIL_HOLDER, removed=given_up, by=["email"])
+    return Merge(held, EMAIL_HOLDER, removed=given_up, by=["email"], is_computed=True)
 
 
 def regrouped_by_email(changed: DataFrame, holders: DataFrame, settings: Settings) -> DataFrame:

@@ -5,6 +5,8 @@ join or split entities, so matching state doesn't partition by any key and is ke
 A batch fetches from each just the keys, emails or blocks that it touches.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold import tables
@@ -19,7 +21,7 @@ from kinfold.operators import (
     survivorship,
 )
 from kinfold.operators.incremental import EMAIL_HOLDER, HAS_MOVED
-from kinfold.operators.joins import aggregate, broadcast_if_small, last_rows, stacked
+from kinfold.operators.joins import aggregate, broadcast_if_small, last_rows, per_group, stacked
 from kinfold.operators.staging import HAS_ID, LACKS_ID
 from kinfold.plans.schedule import utc_now
 from kinfold.scratch import materialize
@@ -108,16 +110,17 @@ def stream_golden_customers(
         holders = warehouse.fetch(latest, keys.select(*KEY), like=version)
         members = incremental.regrouped_by_email(changed, holders, settings)
 
-        winners = survivorship.survivors(members, settings)
+        survivors = partial(survivorship.survivors, settings=settings)
+        winners = per_group(members, ["golden_id"], survivors)
         rebuilt = survivorship.golden_records(survivorship.golden_values(winners), now)
         stored = warehouse.fetch(tables.GOLDEN, incremental.touched_ids(members), like=rebuilt)
         golden = incremental.golden_changes(stored, rebuilt)
-        updated = members.where(f"is_changed OR {HAS_MOVED}")
+        updated, moved = members.where(f"is_changed OR {HAS_MOVED}"), members.where(HAS_MOVED)
         return {
-            latest: Merge(updated.selectExpr(*current.columns), KEY),
+            latest: Merge(updated.selectExpr(*current.columns), KEY, is_computed=True),
             by_email: incremental.email_changes(changed),
-            tables.IDENTITY: Merge(identity.identity(updated, now), KEY),
-            tables.CROSSWALK: Merge(identity.crosswalk(members.where(HAS_MOVED), now), KEY),
+            tables.IDENTITY: Merge(identity.identity(updated, now), KEY, is_computed=True),
+            tables.CROSSWALK: Merge(identity.crosswalk(moved, now), KEY, is_computed=True),
             tables.GOLDEN: incremental.golden_merge(golden, now),
         }
 
@@ -153,11 +156,12 @@ def stream_suspect_queue(
         reviewed_keys = reviews.selectExpr(*RIGHT_KEY)
         named_keys = records.select(*KEY).union(reviewed_keys)
         current = materialize(warehouse.fetch(latest, named_keys, like=records))
-        changed = Merge(materialize(staging.superseding_versions(records, current)), KEY)
+        newer = materialize(staging.superseding_versions(records, current))
+        changed = Merge(newer, KEY, is_computed=True)
         touched = broadcast_if_small(changed.keys().union(reviewed_keys).distinct())
 
         vacated = blocks_of(current.join(changed.rows, KEY, "semi"))
-        moved = Merge(blocks_of(changed.rows), [*BLOCK, *KEY], removed=vacated, by=BLOCK)
+        moved = Merge(blocks_of(newer), [*BLOCK, *KEY], removed=vacated, by=BLOCK, is_computed=True)
         blocks = blocks_of(current.unionByName(changed.rows)).select(*BLOCK)
         nearby = warehouse.fetch(by_block, blocks, like=moved.rows)
         # The blocks as they were name every item that may be outdated, so the list isn't searched.

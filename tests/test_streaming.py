@@ -132,6 +132,16 @@ def test_suspects_leave_the_open_list_without_it_being_searched(
     assert read_whole == [tables.OPEN_SUSPECTS] * 2
 
 
+def test_a_batch_is_not_copied_again_for_each_table(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("kinfold.sources.warehouse.PART_BYTES", 1)
+    monkeypatch.setattr("kinfold.sources.warehouse.MAX_PARTS", 3)
+    monkeypatch.delattr("kinfold.sources.warehouse.stash")
+    for name, make in {"first": erp, "second": crm}.items():
+        deliver_rows(tmp_path, name, [make("1", email="a")])
+        golden = stream_golden_customers(spark, str(tmp_path), warehouse.root, pace=ONE_BATCH)
+    assert rows_of(golden, "email_source_system", "key_count") == [("CRM", 2)]
+
+
 def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, warehouse, tmp_path):
     def wait_for(condition):
         deadline = time.monotonic() + 120
