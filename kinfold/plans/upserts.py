@@ -1,16 +1,17 @@
 """Jobs that apply batches of records to stored tables, writing only what changes."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold import tables
 from kinfold.functions.sql import literal
-from kinfold.model import BLOCK, KEY
+from kinfold.model import ATTRIBUTES, BLOCK, KEY
 from kinfold.operators import entities, identity, incremental, staging, survivorship
 from kinfold.operators.identity import LINK
 from kinfold.operators.incremental import HAS_MOVED
-from kinfold.operators.joins import lookup
+from kinfold.operators.joins import lookup, per_group
 from kinfold.plans.build import Build, read_staged
 from kinfold.plans.schedule import LAST_MONTH, YEAR_END, loaded_before
 from kinfold.scratch import materialize, stash
@@ -70,13 +71,19 @@ def current_records(
 def _keys_within(
     warehouse: Warehouse, keys: DataFrame, new_seats: DataFrame, hops: int
 ) -> DataFrame:
-    """Some keys, and all that so many steps through stored or new link blocks lead to."""
-    for _ in range(hops):
-        seats = warehouse.fetch(tables.LINKS_BY_KEY, keys, like=new_seats).unionByName(new_seats)
+    """Some keys, and all that so many steps through stored or new link blocks lead to.
+
+    Each step starts only from the keys that the step before it found.
+    """
+    frontier = keys
+    for hop in range(hops):
+        seats = warehouse.fetch(tables.LINKS_BY_KEY, frontier, like=new_seats)
+        seats = seats if hop else seats.unionByName(new_seats)
         others = warehouse.fetch(tables.LINKS_BY_BLOCK, seats.select(*BLOCK), like=new_seats)
-        known, keys = keys.count(), stash(keys.union(others.select(*KEY)).distinct())
-        if keys.count() == known:
+        frontier = stash(others.select(*KEY).distinct().join(keys, KEY, "anti"))
+        if frontier.isEmpty():
             break
+        keys = keys.union(frontier)
     return keys
 
 
@@ -98,14 +105,16 @@ def upsert_golden(
     if warehouse.has(tables.RECORDS) and fresh.isEmpty():
         return
 
-    def rows_of(keys: DataFrame) -> DataFrame:
-        return warehouse.fetch(tables.RECORDS, keys.select(*KEY), like=fresh).unionByName(fresh)
+    def rows_of(keys: DataFrame, *columns: str) -> DataFrame:
+        rows = warehouse.fetch(tables.RECORDS, keys.select(*KEY), like=fresh).unionByName(fresh)
+        return rows.select(*KEY, *columns)
 
     seats = materialize(incremental.link_seats(fresh, settings))
     delivered = stash(staging.record_keys(fresh))
     hops = settings.link_limit if warehouse.has(tables.RECORDS) else 0
     movable = _keys_within(warehouse, delivered, seats, hops)
-    around = Build(materialize(rows_of(_keys_within(warehouse, movable, seats, hops))), settings)
+    in_reach = _keys_within(warehouse, movable, seats, hops)
+    around = Build(materialize(rows_of(in_reach, *staging.MATCH_INPUTS)), settings)
     placed = entities.with_entities(movable, around.labels, settings).select(*LINK)
     old_ids = warehouse.fetch(tables.CROSSWALK, movable, like=placed)
     keys = placed.join(old_ids.selectExpr(*KEY, "golden_id AS old_golden_id"), KEY, "left")
@@ -116,7 +125,8 @@ def upsert_golden(
     regrouping = Merge(moved.select(*LINK), LINK, removed=left, by=["golden_id"])
     touched = incremental.touched_ids(keys.where(f"is_delivered OR {HAS_MOVED}"))
     links = stash(regrouping.applied_to(warehouse.fetch(tables.ENTITY_KEYS, touched, like=placed)))
-    winners = survivorship.survivors(lookup(rows_of(links), links, KEY), settings)
+    members = materialize(lookup(rows_of(links, "source_updated_ts", *ATTRIBUTES), links, KEY))
+    winners = per_group(members, ["golden_id"], partial(survivorship.survivors, settings=settings))
     rebuilt = survivorship.golden_records(survivorship.golden_values(winners), run_ts)
     before = warehouse.fetch(tables.GOLDEN, touched, like=rebuilt)
     changes = incremental.golden_changes(before, rebuilt)

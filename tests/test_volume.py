@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 
 from kinfold import tables
-from kinfold.model import BLOCK
-from kinfold.operators import blocking, joins
+from kinfold.model import BLOCK, KEY
+from kinfold.operators import blocking, incremental, joins
 from kinfold.plans import upserts
 from kinfold.plans.build import Backfill
 from kinfold.plans.schedule import QUARTERLY_RUNS
@@ -163,3 +163,23 @@ def test_new_current_records_are_not_copied_before_their_merge(spark, warehouse,
         upserts.upsert_current_records(warehouse, build_of(spark, rows).staged)
     assert rows_of(warehouse.read(tables.CURRENT_RECORDS), "city") == [("y",), ("z",)]
     assert second_copies == []
+
+
+def test_the_search_around_a_batch_starts_from_each_key_once(spark, warehouse, monkeypatch):
+    def seats_of(rows):
+        return materialize(incremental.link_seats(build_of(spark, rows).staged, STANDARD))
+
+    chain = seats_of([crm(str(n), email=str(n + step)) for n in range(1, 6) for step in (0, 1)])
+    warehouse.publish({tables.LINKS_BY_KEY: chain, tables.LINKS_BY_BLOCK: chain})
+    asked, fetch = [], warehouse.fetch
+
+    def noted(name, wanted, like):
+        if name == tables.LINKS_BY_KEY:
+            asked.extend(row.source_record_id for row in wanted.collect())
+        return fetch(name, wanted, like)
+
+    monkeypatch.setattr(warehouse, "fetch", noted)
+    new = seats_of([erp("0", email="1")])
+    found = upserts._keys_within(warehouse, new.select(*KEY), new, 3)
+    assert rows_of(found, "source_record_id") == [(n,) for n in "0123"]
+    assert asked == list("012")
