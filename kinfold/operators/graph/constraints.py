@@ -14,6 +14,8 @@ So no cluster uses a link while a better one is open to it. Passes run as joins
 has many open seats, and a task carries on with the very same passes once it has few.
 """
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import DataFrame
 
@@ -46,16 +48,16 @@ def constrained_clusters(links: DataFrame, forbidden: DataFrame) -> DataFrame:
         (``entity_key``).
     """
     components = materialize(links.selectExpr("node", "entity_key").distinct())
-    one_end = lookup(both_ways(forbidden).where("node != neighbour"), components, ["node"])
+    one_end = _join(both_ways(forbidden).where("node != neighbour"), components, ["node"])
     other_end = components.selectExpr("node AS neighbour", "entity_key")
-    conflicts = materialize(lookup(one_end, other_end, ["neighbour", "entity_key"]).distinct())
-    contested = lookup(links, conflicts.selectExpr("entity_key").distinct(), ["entity_key"], "semi")
+    conflicts = materialize(_join(one_end, other_end, ["neighbour", "entity_key"]).distinct())
+    contested = _join(links, conflicts.selectExpr("entity_key").distinct(), ["entity_key"], "semi")
 
     problem = materialize(stacked([contested, conflicts]))
     clusters = stash(aggregate(problem, ["node"], f"{_STANDING} AS cluster"))
-    enemies = lookup(conflicts, clusters.toDF("neighbour", "enemy"), ["neighbour"])
+    enemies = _join(conflicts, clusters.toDF("neighbour", "enemy"), ["neighbour"])
     state = stacked([problem.where("neighbour IS NULL"), enemies])
-    state = lookup(state, clusters, ["node"]).select("entity_key", *_SEAT, "enemy")
+    state = _join(state, clusters, ["node"]).select("entity_key", *_SEAT, "enemy")
     while state is not None:
         moves, large = by_size(stash(state), _passes_in_task(), _MOVES)
         state = None
@@ -65,46 +67,55 @@ def constrained_clusters(links: DataFrame, forbidden: DataFrame) -> DataFrame:
         clusters = stash(_moved(clusters, moves))
 
     names = aggregate(clusters, ["cluster"], "min(node) AS lowest")
-    return components.join(lookup(clusters, names, ["cluster"]), "node", "left").selectExpr(
+    return _join(components, _join(clusters, names, ["cluster"]), ["node"], "left").selectExpr(
         "node", "entity_key AS component_key", "coalesce(lowest, entity_key) AS entity_key"
     )
 
 
+def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A ``lookup`` that is never broadcast.
+
+    These tables grow with the graph, but compress so well that Spark takes them for small and
+    would send them through the driver, several times in each pass.
+    """
+    return lookup(rows, table.hint("merge"), on, how)
+
+
 def _pass_with_joins(state: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One pass over seats and enmities. Returns what is left open, and who joined which leader."""
     seats = state.where("enemy IS NULL").drop("enemy")
     enemies = state.where("enemy IS NOT NULL").select("entity_key", "cluster", "enemy")
     leaders, moves = _recruit(seats, enemies.drop("entity_key"))
-    seats = lookup(seats, leaders.where("guests = 0"), ["cluster", "rule_rank"], "anti")
+    seats = _join(seats, leaders.where("guests = 0"), ["cluster", "rule_rank"], "anti")
     seats = stash(_moved(seats, moves).distinct())
     is_open = "min(cluster) < max(cluster) AND min(source_system) < max(source_system) AS is_open"
     groups = aggregate(seats, ["link_group"], is_open).where("is_open")
-    seats = stash(lookup(seats, groups, ["link_group"], "semi"))
+    seats = stash(_join(seats, groups, ["link_group"], "semi"))
 
     seated = seats.select("cluster").distinct()
     for _ in range(2):
-        enemies = lookup(_moved(enemies, moves), seated, ["cluster"], "semi")
+        enemies = _join(_moved(enemies, moves), seated, ["cluster"], "semi")
         enemies = enemies.selectExpr("entity_key", "enemy AS cluster", "cluster AS enemy")
     return stacked([seats, enemies.distinct()]), moves
 
 
 def _recruit(seats: DataFrame, enemies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The leaders with their level and ``guests``, and the moves ``(cluster, leader)``."""
-    seats = lookup(seats, aggregate(seats, ["cluster"], "min(rule_rank) AS level"), ["cluster"])
+    seats = _join(seats, aggregate(seats, ["cluster"], "min(rule_rank) AS level"), ["cluster"])
     firsts = aggregate(seats, ["link_group"], "min(struct(level, cluster)).cluster AS leader")
-    seats = stash(lookup(seats.where("rule_rank = level"), firsts, ["link_group"]))
+    seats = stash(_join(seats.where("rule_rank = level"), firsts, ["link_group"]))
     leads = aggregate(seats, ["cluster", "rule_rank"], "bool_and(cluster = leader) AS leads")
     leads = leads.where("leads")
-    hosts = lookup(seats, leads, ["cluster"], "semi")
+    hosts = _join(seats, leads, ["cluster"], "semi")
     hosts = hosts.selectExpr("link_group", "source_system AS host")
-    invited = lookup(seats.where("cluster != leader"), hosts, ["link_group"])
+    invited = _join(seats.where("cluster != leader"), hosts, ["link_group"])
     invited = invited.where("source_system != host").select("cluster", "leader").distinct()
-    guests = stash(invited.join(enemies.toDF("cluster", "leader"), ["cluster", "leader"], "anti"))
+    guests = stash(_join(invited, enemies.toDF("cluster", "leader"), ["cluster", "leader"], "anti"))
 
     chosen = aggregate(guests, ["cluster"], "min(leader) AS leader")
-    rivals = lookup(enemies.where("enemy < cluster"), chosen, ["cluster"])
-    held_back = lookup(rivals, chosen.toDF("enemy", "leader"), ["enemy", "leader"])
-    moves = chosen.join(held_back.select("cluster").distinct(), "cluster", "anti")
+    rivals = _join(enemies.where("enemy < cluster"), chosen, ["cluster"])
+    held_back = _join(rivals, chosen.toDF("enemy", "leader"), ["enemy", "leader"])
+    moves = _join(chosen, held_back.select("cluster").distinct(), ["cluster"], "anti")
 
     answers = stacked([leads, guests.toDF("guest", "cluster")])
     figures = ["max(rule_rank) AS rule_rank", "count(guest) AS guests"]
@@ -112,7 +123,7 @@ def _recruit(seats: DataFrame, enemies: DataFrame) -> tuple[DataFrame, DataFrame
 
 
 def _moved(rows: DataFrame, moves: DataFrame) -> DataFrame:
-    return lookup(rows, moves, ["cluster"], "left").selectExpr(
+    return _join(rows, moves, ["cluster"], "left").selectExpr(
         "* EXCEPT (cluster, leader)", "coalesce(leader, cluster) AS cluster"
     )
 

@@ -21,7 +21,7 @@ def links_by_component(links: DataFrame, systems: Sequence[str]) -> DataFrame:
     """The distinct rows of groups that link something, with their component's ``entity_key``."""
     linking = materialize(with_lowest_nodes(links.distinct(), systems))
     labels = connected_components(linking.selectExpr("node", "array_min(lowest) AS neighbour"))
-    return materialize(lookup(linking.drop("lowest"), labels, ["node"]))
+    return materialize(lookup(linking.drop("lowest"), labels.hint("merge"), ["node"]))
 
 
 def shortest_path_tree(links: DataFrame, systems: Sequence[str]) -> DataFrame:

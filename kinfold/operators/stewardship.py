@@ -187,7 +187,7 @@ def split_components(
 ) -> DataFrame:
     """``constrained_entities`` for a caller who already has the ``links_by_component``."""
     clusters = constrained_clusters(components, pair_edges(forbidden_pairs))
-    return nodes.join(clusters, "node", "left").selectExpr(
+    return nodes.join(clusters.hint("merge"), "node", "left").selectExpr(
         *KEY,
         "coalesce(component_key, node) AS component_key",
         "coalesce(entity_key, node) AS entity_key",

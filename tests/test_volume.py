@@ -9,6 +9,7 @@ import pytest
 from kinfold import tables
 from kinfold.model import BLOCK, KEY
 from kinfold.operators import blocking, incremental, joins
+from kinfold.operators.graph import constraints, dispatch
 from kinfold.plans import upserts
 from kinfold.plans.build import Backfill
 from kinfold.plans.schedule import QUARTERLY_RUNS
@@ -183,3 +184,20 @@ def test_the_search_around_a_batch_starts_from_each_key_once(spark, warehouse, m
     found = upserts._keys_within(warehouse, new.select(*KEY), new, 3)
     assert rows_of(found, "source_record_id") == [(n,) for n in "0123"]
     assert asked == list("012")
+
+
+def test_a_large_contested_component_is_not_broadcast(spark, monkeypatch, plans):
+    monkeypatch.setattr(dispatch, "MAX_TASK_COMPONENT", 5)
+    links = spark.range(8).selectExpr(
+        "'shared' AS link_group",
+        "0 AS rule_rank",
+        "string(id % 2) AS source_system",
+        "string(id) AS node",
+        "'0' AS entity_key",
+    )
+    forbidden = spark.range(1).selectExpr("'0' AS node", "'1' AS neighbour")
+    clusters = constraints.constrained_clusters(materialize(links), materialize(forbidden))
+    entity = dict(rows_of(clusters, "node", "entity_key"))
+    assert len(entity) == 8 and entity["0"] != entity["1"]
+    broadcast = re.findall(r"BroadcastExchange\nInput.*", "".join([*plans, plan_of(clusters)]))
+    assert not re.search("node|cluster", "".join(broadcast))
