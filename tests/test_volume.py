@@ -201,3 +201,16 @@ def test_a_large_contested_component_is_not_broadcast(spark, monkeypatch, plans)
     assert len(entity) == 8 and entity["0"] != entity["1"]
     broadcast = re.findall(r"BroadcastExchange\nInput.*", "".join([*plans, plan_of(clusters)]))
     assert not re.search("node|cluster", "".join(broadcast))
+
+
+def test_the_nodes_that_carry_labels_are_found_without_moving_the_graph(
+    spark, session_options, plans
+):
+    session_options({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [crm("1", email="a"), erp("1", email="a"), crm("2", email="b")]
+    rows.append(erp("1", email="b", loaded="05-01"))
+    runs = Backfill(build_of(spark, rows).staged, STANDARD, QUARTERLY_RUNS[:2])
+    labels = rows_of(runs.labels.where("node = 'CRM:2'"), "run_ts", "entity_key")
+    assert labels == [(QUARTERLY_RUNS[1], "CRM:1")]
+    searches = [plan for plan in plans if "LeftSemi" in plan]
+    assert searches and shuffles_of("node", searches) == 0
