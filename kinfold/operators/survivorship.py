@@ -20,7 +20,7 @@ from kinfold.model import (
     NAME_ATTRIBUTES,
     PRIORITY_THEN_RECENCY,
 )
-from kinfold.operators.joins import aggregate, first_rows, last_rows, lookup
+from kinfold.operators.joins import aggregate, first_rows, last_rows, lookup, per_group
 from kinfold.settings import Settings
 
 # The columns that say where golden values came from. Of several names, the last system counts.
@@ -225,8 +225,12 @@ def whole_addresses(members: DataFrame, settings: Settings) -> DataFrame:
 def attribute_conflicts(members: DataFrame, settings: Settings) -> DataFrame:
     """The contests with several values: the survivor and its best-supported rival.
 
-    Only the values of such contests are unpivoted. The members are read twice.
+    Only the values of such contests are unpivoted. The members are read several times.
     """
+    return per_group(members, ["golden_id"], lambda rows: _conflicts(rows, settings))
+
+
+def _conflicts(members: DataFrame, settings: Settings) -> DataFrame:
     disputes = [f"min({name}) < max({name}) AS {name}_is_disputed" for name in ATTRIBUTES]
     survived = survivors(members, settings, figures=disputes).selectExpr(
         "golden_id",

@@ -8,7 +8,7 @@ import pytest
 
 from kinfold import tables
 from kinfold.model import BLOCK, KEY
-from kinfold.operators import blocking, incremental, joins
+from kinfold.operators import blocking, incremental, joins, survivorship
 from kinfold.operators.graph import constraints, dispatch
 from kinfold.plans import upserts
 from kinfold.plans.build import Backfill
@@ -214,3 +214,12 @@ def test_the_nodes_that_carry_labels_are_found_without_moving_the_graph(
     assert labels == [(QUARTERLY_RUNS[1], "CRM:1")]
     searches = [plan for plan in plans if "LeftSemi" in plan]
     assert searches and shuffles_of("node", searches) == 0
+
+
+def test_conflicts_are_sought_in_more_tasks_the_more_rows_there_are(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+    rows = [crm(str(n), city=city) for n in range(1000) for city in "xy"]
+    conflicts = survivorship.attribute_conflicts(build_of(spark, rows).contenders, STANDARD)
+    assert rows_of(conflicts, "surviving_value", "rival_value") == [("x", "y")] * 1000
+    assert shuffles_of("min", [plan_of(conflicts)]) == 0
+    assert conflicts.rdd.getNumPartitions() >= 40
