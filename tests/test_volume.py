@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 
 from kinfold import tables
+from kinfold.functions.sql import literal
 from kinfold.model import BLOCK, KEY
-from kinfold.operators import blocking, incremental, joins, survivorship
+from kinfold.operators import blocking, history, incremental, joins, survivorship
 from kinfold.operators.graph import constraints, dispatch
 from kinfold.plans import upserts
 from kinfold.plans.build import Backfill
@@ -223,3 +224,14 @@ def test_conflicts_are_sought_in_more_tasks_the_more_rows_there_are(spark, monke
     assert rows_of(conflicts, "surviving_value", "rival_value") == [("x", "y")] * 1000
     assert shuffles_of("min", [plan_of(conflicts)]) == 0
     assert conflicts.rdd.getNumPartitions() >= 40
+
+
+def test_a_snapshot_does_not_shuffle_versions_once_they_are_paired(spark, session_options):
+    session_options({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = None
+    for run_ts in QUARTERLY_RUNS[:2]:
+        current = spark.range(2).selectExpr("id", "0 AS n", f"{literal(run_ts)} AS updated")
+        changes = history.snapshot_changes(stored, current, ["id"], "updated", version_column="n")
+        stored = materialize(changes.rows)
+    assert rows_of(stored, "id", "n") == [(0, 1), (0, 2), (1, 1), (1, 2)]
+    assert shuffles_of("old", [plan_of(changes.rows)]) == 1
