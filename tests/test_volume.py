@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from kinfold import tables
+from kinfold.catalog import jobs
 from kinfold.functions.sql import literal
 from kinfold.model import BLOCK, KEY
 from kinfold.operators import blocking, history, incremental, joins, survivorship
@@ -235,3 +236,11 @@ def test_a_snapshot_does_not_shuffle_versions_once_they_are_paired(spark, sessio
         stored = materialize(changes.rows)
     assert rows_of(stored, "id", "n") == [(0, 1), (0, 2), (1, 1), (1, 2)]
     assert shuffles_of("old", [plan_of(changes.rows)]) == 1
+
+
+def test_snapshots_reach_their_partitions_without_a_shuffle(spark, tmp_path, partitioned, plans):
+    folder = write_tables(tmp_path, [crm("1", email="a"), erp("1", email="a")])
+    versions = jobs()["snapshot_golden"](spark, folder, run_times=QUARTERLY_RUNS[:2])
+    first, second = QUARTERLY_RUNS[:2]
+    assert rows_of(versions, "valid_from", "valid_to") == [(first, second), (second, None)]
+    assert shuffles_of("part", plans) == 0
