@@ -14,12 +14,13 @@ from kinfold.operators import blocking, history, incremental, joins, survivorshi
 from kinfold.operators.graph import constraints, dispatch
 from kinfold.plans import upserts
 from kinfold.plans.build import Backfill
+from kinfold.plans.loading import Loader
 from kinfold.plans.schedule import QUARTERLY_RUNS
 from kinfold.scratch import materialize
 from kinfold.settings import STANDARD
 from kinfold.sources import warehouse as warehouse_module
 from kinfold.sources.warehouse import Append, Merge
-from tests.support import build_of, crm, erp, golden_id_of, rows_of
+from tests.support import build_of, crm, erp, golden_id_of, landed_file, rows_of, write_tables
 
 
 @pytest.fixture
@@ -244,3 +245,12 @@ def test_snapshots_reach_their_partitions_without_a_shuffle(spark, tmp_path, par
     first, second = QUARTERLY_RUNS[:2]
     assert rows_of(versions, "valid_from", "valid_to") == [(first, second), (second, None)]
     assert shuffles_of("part", plans) == 0
+
+
+def test_raw_tables_are_partitioned_without_a_shuffle(warehouse, tmp_path, partitioned, plans):
+    landed = landed_file("new.json", "CRM", ['{"customer_id": "2"}'])
+    folder = write_tables(tmp_path, [crm("1"), *landed])
+    loader = Loader.of_tables(warehouse, folder, STANDARD, QUARTERLY_RUNS[-1])
+    loader.load_all()
+    assert rows_of(loader.staged(), "source_record_id") == [("1",), ("2",)]
+    assert shuffles_of("part", plans) == 0
