@@ -16,8 +16,8 @@ from kinfold.functions.cleaning import folded
 from kinfold.functions.identifiers import golden_id
 from kinfold.functions.sql import first_case, literal, total, translated
 from kinfold.model import KEY, PAIR
-from kinfold.operators import scoring, stewardship
-from kinfold.operators.graph.links import graph_nodes, pair_groups
+from kinfold.operators import blocking, scoring, stewardship
+from kinfold.operators.graph.links import graph_nodes, pair_groups, per_system
 from kinfold.operators.graph.paths import links_by_component
 from kinfold.operators.joins import aggregate, broadcast_if_small, lookup, with_pair_columns
 from kinfold.operators.staging import qualified_record_id
@@ -207,7 +207,7 @@ def learned_entities(model: MatchModel, features: DataFrame, settings: Settings)
     links = materialize(pair_groups(likely, "int(100 * (1 - match_probability))"))
     components = links_by_component(links, settings.systems)
 
-    labels = components.select("node", "entity_key").distinct()
+    labels = _loosely_linked(components, settings.systems)
     chained = materialize(qualified_record_id(features, "node").join(labels, "node"))
     rescored = model.score_matches(chained, settings, within=["entity_key"])
     unlikely = materialize(rescored.where(f"match_probability <= {literal(APART_UP_TO)}"))
@@ -215,3 +215,15 @@ def learned_entities(model: MatchModel, features: DataFrame, settings: Settings)
     return grouped.selectExpr(
         *KEY, "entity_key", f"{golden_id('entity_key', settings.id_width)} AS golden_id"
     )
+
+
+def _loosely_linked(components: DataFrame, systems: Sequence[str]) -> DataFrame:
+    """The labelled nodes of components in which some cross-source pair is not itself a link."""
+    nodes = aggregate(components, ["entity_key", "source_system", "node"], "count(*) AS links")
+    nodes = materialize(nodes)
+    sizes = f"{per_system('count', 'node', systems)} AS sizes"
+    possible = blocking.cross_source_pair_count(systems, "double")
+    totals = aggregate(nodes, ["entity_key"], sizes, "sum(links) AS ends")
+    return lookup(nodes, totals.where(f"ends < 2 * {possible}"), ["entity_key"], "semi").select(
+        "node", "entity_key"
+    )

@@ -10,7 +10,7 @@ from kinfold import tables
 from kinfold.catalog import jobs
 from kinfold.functions.sql import literal
 from kinfold.model import BLOCK, KEY
-from kinfold.operators import blocking, history, incremental, joins, survivorship
+from kinfold.operators import blocking, history, incremental, joins, learning, survivorship
 from kinfold.operators.graph import constraints, dispatch
 from kinfold.plans import upserts
 from kinfold.plans.build import Backfill
@@ -20,7 +20,16 @@ from kinfold.scratch import materialize
 from kinfold.settings import STANDARD
 from kinfold.sources import warehouse as warehouse_module
 from kinfold.sources.warehouse import Append, Merge
-from tests.support import build_of, crm, erp, golden_id_of, landed_file, rows_of, write_tables
+from tests.support import (
+    build_of,
+    crm,
+    erp,
+    golden_id_of,
+    landed_file,
+    rows_of,
+    stripe,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -254,3 +263,21 @@ def test_raw_tables_are_partitioned_without_a_shuffle(warehouse, tmp_path, parti
     loader.load_all()
     assert rows_of(loader.staged(), "source_record_id") == [("1",), ("2",)]
     assert shuffles_of("part", plans) == 0
+
+
+def test_only_keys_of_loosely_linked_components_are_scored_twice(spark, monkeypatch):
+    rows = [crm("1", email="a"), erp("1", email="a"), stripe("2", email="b")]
+    rows += [crm("2", email="b", date_of_birth="1950-01-01")]
+    rows += [erp("2", email="b", date_of_birth="1988-12-24")]
+    features = learning.record_features(build_of(spark, rows).current)
+    model = learning.MatchModel({("email", "rare"): 4.0, ("birth_date", "differs"): -8.0})
+    scored, score = [], learning.MatchModel.score_matches
+
+    def noted(own, keys, *others, **options):
+        scored.append(keys.count())
+        return score(own, keys, *others, **options)
+
+    monkeypatch.setattr(learning.MatchModel, "score_matches", noted)
+    grouped = learning.learned_entities(model, features, STANDARD).where("source_system = 'ERP'")
+    assert rows_of(grouped, "entity_key") == [("CRM:1",), ("ERP:2",)]
+    assert scored == [5, 3]
