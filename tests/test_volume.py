@@ -4,6 +4,7 @@ import re
 import time
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from kinfold import tables
@@ -11,7 +12,7 @@ from kinfold.catalog import jobs
 from kinfold.functions.sql import literal
 from kinfold.model import BLOCK, KEY
 from kinfold.operators import blocking, history, incremental, joins, learning, survivorship
-from kinfold.operators.graph import constraints, dispatch
+from kinfold.operators.graph import components, constraints, dispatch
 from kinfold.plans import upserts
 from kinfold.plans.build import Backfill
 from kinfold.plans.loading import Loader
@@ -281,3 +282,11 @@ def test_only_keys_of_loosely_linked_components_are_scored_twice(spark, monkeypa
     grouped = learning.learned_entities(model, features, STANDARD).where("source_system = 'ERP'")
     assert rows_of(grouped, "entity_key") == [("CRM:1",), ("ERP:2",)]
     assert scored == [5, 3]
+
+
+def test_edges_with_long_names_are_contracted_a_few_at_a_time():
+    batch = pa.record_batch({"node": ["a" * 5000] * 100, "neighbour": ["b" * 5000] * 100})
+    waiting = iter([batch] * 100)
+    contract = components._contraction(components.EDGES_PER_CHUNK, components.BYTES_PER_CHUNK)
+    assert next(contract(waiting))["piece"].to_pylist() == ["a" * 5000] * 2
+    assert len(list(waiting)) > 90
