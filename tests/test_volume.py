@@ -2,6 +2,8 @@
 
 import re
 import time
+from dataclasses import replace
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,6 +17,7 @@ from kinfold.operators import blocking, history, incremental, joins, learning, s
 from kinfold.operators.graph import components, constraints, dispatch
 from kinfold.plans import upserts
 from kinfold.plans.build import Backfill
+from kinfold.plans.history import golden_snapshot, merge_runs
 from kinfold.plans.loading import Loader
 from kinfold.plans.schedule import QUARTERLY_RUNS
 from kinfold.scratch import materialize
@@ -22,6 +25,8 @@ from kinfold.settings import STANDARD
 from kinfold.sources import warehouse as warehouse_module
 from kinfold.sources.warehouse import Append, Merge
 from tests.support import (
+    assert_as_stated,
+    at,
     build_of,
     crm,
     erp,
@@ -257,6 +262,71 @@ def test_snapshots_reach_their_partitions_without_a_shuffle(spark, tmp_path, par
     assert shuffles_of("part", plans) == 0
 
 
+def test_a_snapshot_neither_shuffles_nor_copies_golden_values(
+    spark, warehouse, session_options, second_copies, plans
+):
+    session_options({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    first, second, third = QUARTERLY_RUNS[:3]
+    ids = {first: (0, 200), second: (100, 300), third: (0, 150)}
+
+    def changes(stored, run_ts):
+        columns = ["id AS golden_id", "md5(string(id)) AS email", f"{literal(run_ts)} updated_ts"]
+        return golden_snapshot(stored, spark.range(*ids[run_ts]).selectExpr(*columns))
+
+    versions = merge_runs(warehouse, "t", [first, second, second, third, first], changes)
+    runs_of = {n: [run_ts for run_ts in ids if n in range(*ids[run_ts])] for n in range(300)}
+    expected = [(n, *span) for n, runs in runs_of.items() for span in pairwise([*runs, None])]
+    assert rows_of(versions, "golden_id", "valid_from", "valid_to") == sorted(expected, key=repr)
+    assert versions.where("email IS DISTINCT FROM md5(string(golden_id))").isEmpty()
+    assert not [plan for plan in plans if "email" in plan and "hashpartitioning" in plan]
+    assert second_copies == []
+
+
+@pytest.mark.parametrize("options", [{}, {"compare": ["n"], "close_vanished_at": at("09-01")}])
+def test_a_stored_history_changes_as_any_other(spark, warehouse, options):
+    def current(start, step):
+        updated = f"make_timestamp_ntz(2024, nullif(int(id % {step}), 0), 1, 0, 0, 0) AS updated"
+        rows = spark.range(start, start + 200, numPartitions=2)
+        return rows.selectExpr("nullif(id, 101) AS k", f"id % {step - 3} AS n", updated)
+
+    stored = warehouse.replace("t", history.snapshot_scd2(None, current(0, 5), ["k"], "updated"))
+    plain, in_place = (
+        history.snapshot_changes(stored, current(50, 7), ["k"], "updated", is_stored=way, **options)
+        for way in (False, True)
+    )
+    assert in_place.is_computed and rows_of(in_place.rows) == rows_of(plain.rows)
+
+
+def test_a_sieve_keeps_every_partner_and_few_other_rows(spark):
+    keys = spark.range(0, 20_000, 10).selectExpr("xxhash64(id) AS digest")
+    likely, others = joins.sieved(spark.range(20_000), "xxhash64(id)", keys)
+    assert others.where("id % 10 = 0").isEmpty()
+    assert 20_000 - others.count() == likely.count() < 3000
+
+
+@pytest.mark.parametrize("limit", [16, 4000, 10**7])
+def test_a_sparse_lookup_is_a_left_join_however_full_its_sieve(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    rows = spark.range(2000).selectExpr("nullif(id % 900, 0) AS k", "id")
+    table = spark.range(0, 1500, 3).selectExpr("nullif(id % 1200, 0) AS k", "id AS found")
+    assert rows_of(joins.sparse_lookup(rows, table, ["k"])) == rows_of(rows.join(table, "k", "left"))
+
+
+def test_links_find_their_lowest_nodes_in_one_shuffle(spark, session_options, plans):
+    session_options({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [crm("1", email="a"), erp("1", email="a"), crm("2", email="b")]
+    labels = build_of(spark, rows, replace(STANDARD, link_limit=1)).labels
+    assert rows_of(labels) == [("CRM:1", "CRM:1"), ("ERP:1", "CRM:1")]
+    assert shuffles_of("link_group", plans) == 1
+
+
+@pytest.mark.parametrize("name", ["snapshot_golden"])
+def test_sieves_and_crowded_groups_give_the_same_results(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 500)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 30)
+    assert_as_stated(jobs()[name](spark, awkward_dir), name, awkward_dir)
+
+
 def test_raw_tables_are_partitioned_without_a_shuffle(warehouse, tmp_path, partitioned, plans):
     landed = landed_file("new.json", "CRM", ['{"customer_id": "2"}'])
     folder = write_tables(tmp_path, [crm("1"), *landed])
