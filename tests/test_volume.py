@@ -7,6 +7,7 @@ from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from kinfold import tables
@@ -309,7 +310,8 @@ def test_a_sparse_lookup_is_a_left_join_however_full_its_sieve(spark, monkeypatc
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     rows = spark.range(2000).selectExpr("nullif(id % 900, 0) AS k", "id")
     table = spark.range(0, 1500, 3).selectExpr("nullif(id % 1200, 0) AS k", "id AS found")
-    assert rows_of(joins.sparse_lookup(rows, table, ["k"])) == rows_of(rows.join(table, "k", "left"))
+    expected = rows_of(rows.join(table, "k", "left"))
+    assert rows_of(joins.sparse_lookup(rows, table, ["k"])) == expected
 
 
 def test_links_find_their_lowest_nodes_in_one_shuffle(spark, session_options, plans):
@@ -320,7 +322,7 @@ def test_links_find_their_lowest_nodes_in_one_shuffle(spark, session_options, pl
     assert shuffles_of("link_group", plans) == 1
 
 
-@pytest.mark.parametrize("name", ["snapshot_golden"])
+@pytest.mark.parametrize("name", ["snapshot_golden", "master_landed_files"])
 def test_sieves_and_crowded_groups_give_the_same_results(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 500)
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 30)
@@ -336,6 +338,27 @@ def test_raw_tables_are_partitioned_without_a_shuffle(warehouse, tmp_path, parti
     assert shuffles_of("part", plans) == 0
 
 
+def test_raw_tables_are_copied_straight_into_their_partitions(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "PART_BYTES", 20_000)
+    folder = write_tables(tmp_path, [crm(str(n), file_id=str(n % 100)) for n in range(3000)])
+    Loader.of_tables(warehouse, folder, STANDARD, QUARTERLY_RUNS[-1]).load_all()
+    parts = warehouse.folders(tables.raw(STANDARD.sources[0]))
+    ever_written = Path(parts[0]).parents[1].rglob("*.parquet")
+    assert len(parts) > 2
+    assert sum(pq.read_metadata(file).num_rows for file in ever_written) == 3000
+
+
+def test_lineage_and_golden_records_come_from_one_shuffle(spark, session_options):
+    session_options({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    build = build_of(spark, [crm("1", email="a", city="x")] * 2 + [erp("1", email="a", city="y")])
+    cities = build.lineage.where("attribute_name = 'CITY'").select("attribute_value", "is_survivor")
+    assert rows_of(cities) == [("x", False), ("x", True), ("y", False)]
+    assert rows_of(build.golden, "city") == [("x",)]
+    assert "Exchange" not in plan_of(build.lineage) + plan_of(build.golden)
+    judged = survivorship.judged_members(build.contenders, STANDARD, ["min(entity_key) AS anchor"])
+    assert len(judged.collect()) == 3 and "ReusedExchange" in plan_of(judged)
+
+
 def test_only_keys_of_loosely_linked_components_are_scored_twice(spark, monkeypatch):
     rows = [crm("1", email="a"), erp("1", email="a"), stripe("2", email="b")]
     rows += [crm("2", email="b", date_of_birth="1950-01-01")]
