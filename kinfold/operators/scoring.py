health_metrics: count decisions once for all runs

Symptom: The job shuffled 1,322 MB for 55 MB of input.
Evidence: 801 MB of that went into counting decisions, where block members were copied per run before each join and all compared values were shuffled twice, mostly for records without a partner.
Fix: Keep one member row with a row count per run, list small blocks' pairs once, and leave out unpaired records and name blocks that one email or phone already decides. New ids come from one aggregate instead of a self-join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3275 -> 3358 s, shuffle 14.03 -> 8.61 GB, spill 0.00 -> 0.00 GB, read 2.51 -> 2.00 GB, longest task 16 -> 28 s, peak JVM execution memory of a task 738 -> 671 MB; at 6 GB of input CPU 14113 -> 12356 s, shuffle 85.44 -> 52.14 GB, spill 0.04 -> 0.05 GB, read 15.02 -> 11.99 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 1376 -> 1376 MB; with hot keys, at 1 GB of input CPU 3592 -> 2623 s, shuffle 13.49 -> 8.34 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.00 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 738 -> 671 MB.

@@ -100,10 +100,15 @@ def version_blocks(versions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return blocking.block_rows(versions, _EXACT_KEYS, [*scope, *KEY]).distinct()
 
 
-def pairing_blocks(versions: DataFrame, systems: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    """The key of each of the ``distinct_versions`` in each exact block that can yield a pair."""
-    members = blocking.block_rows(versions, _EXACT_KEYS, [*carry, *KEY])
-    return blocking.across_systems(members, systems)
+def pairing_blocks(
+    values: DataFrame, systems: Sequence[str], carry: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The key of each of the ``compared_values`` in each exact block that can yield a pair.
+
+    The members of crowded blocks come first, then the others. The values are read twice.
+    """
+    members = blocking.block_rows(values, _EXACT_KEYS, [*carry, *KEY])
+    return blocking.by_crowding(members, BLOCK, systems)
 
 
 def match_evidence(pairs: DataFrame, records: DataFrame, eager: bool = True) -> DataFrame:

@@ -14,7 +14,7 @@ from kinfold import tables
 from kinfold.catalog import jobs
 from kinfold.functions.sql import literal
 from kinfold.model import BLOCK, KEY
-from kinfold.operators import blocking, history, incremental, joins, learning, survivorship
+from kinfold.operators import audit, blocking, history, incremental, joins, learning, survivorship
 from kinfold.operators.graph import components, constraints, dispatch
 from kinfold.plans import upserts
 from kinfold.plans.build import Backfill
@@ -91,6 +91,43 @@ def test_past_runs_shuffle_a_row_once_per_entity(spark, plans):
     assert runs.contenders.count() == 3
 
 
+def decision_figures_of(spark, rows):
+    runs = Backfill(build_of(spark, rows).staged, STANDARD, QUARTERLY_RUNS)
+    return audit.decision_figures(runs.records_with_runs, STANDARD, QUARTERLY_RUNS)
+
+
+def test_only_undecided_pairs_are_counted_run_by_run(spark, monkeypatch):
+    person = {"first_name": "Test", "last_name": "User", "date_of_birth": "1900-01-01"}
+    rows = [crm("1", email="a", **person), erp("1", email="a", loaded="05-01", **person)]
+    rows += [crm("1", email="b", loaded="08-01")]
+    rows += [make("2", **person | {"last_name": "Other"}) for make in (crm, erp)]
+    repeated, count_pairs, census = {}, audit.distinct_pair_counts, audit.Census.of
+
+    def noted(name, step):
+        def call(members, *others, **options):
+            repeated[name] = {row.source_record_id for row in members.collect()}
+            return step(members, *others, **options)
+
+        return call
+
+    monkeypatch.setattr(audit, "distinct_pair_counts", noted("pairs", count_pairs))
+    monkeypatch.setattr(audit.Census, "of", noted("names", census))
+    figures = decision_figures_of(spark, rows).orderBy("run_ts").drop("run_ts").collect()
+    assert list(map(tuple, figures)) == [(1, 0, 1), (2, 1, 1), (3, 1, 1), (3, 1, 1)]
+    assert repeated == {"pairs": set(), "names": {"2"}}
+
+
+def test_health_figures_count_repeated_and_blank_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(blocking, "exceeds_tile", lambda pairs: f"{pairs} > 4")
+    filler = {"phone": "000-000-0000"}
+    rows = [make(n, email=n, **filler) for make in (crm, erp) for n in "123"]
+    rows += [stripe("4", email="1", loaded="05-01")] * 2 + [crm("0", email="2", loaded="11-01")]
+    rows += [crm(None, email="1", **filler), erp("5"), erp("5", loaded="08-01", **filler)]
+    rows += [crm("", email=""), stripe("", email="", loaded="08-01"), stripe("6")]
+    folder = write_tables(tmp_path, rows)
+    assert_as_stated(jobs()["health_metrics"](spark, folder), "health_metrics", folder)
+
+
 def test_blocks_within_one_system_are_left_out(spark):
     rows = [crm("1", email="a"), erp("2", email="a"), crm("3", email="b"), crm("4", email="b")]
     members = blocking.block_rows(build_of(spark, rows).records)
