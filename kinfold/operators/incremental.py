@@ -10,7 +10,7 @@ from kinfold.operators import blocking, entities, history, scoring, stewardship,
 from kinfold.operators.staging import normalized_records
 from kinfold.scratch import materialize
 from kinfold.settings import Settings
-from kinfold.sources.warehouse import Merge
+from kinfold.sources.warehouse import Append, Merge, Swap
 
 HAS_MOVED = "NOT golden_id <=> old_golden_id"
 EMAIL_HOLDER = ["email", *KEY]
@@ -34,8 +34,13 @@ def golden_merge(changes: DataFrame, run_ts: datetime) -> Merge:
     """``golden_changes`` as a merge into the golden table. Other rows keep their timestamps."""
     written = changes.where("change_type != 'DELETE'").drop("change_type")
     rows = survivorship.golden_records(written, run_ts)
-    deleted = changes.where("change_type = 'DELETE'")
-    return Merge(rows, ["golden_id"], removed=deleted, is_computed=True)
+    outdated = changes.where("change_type != 'INSERT'")
+    return Swap(rows, ["golden_id"], removed=outdated, is_computed=True)
+
+
+def key_merge(rows: DataFrame, keys: DataFrame) -> Merge:
+    """Merge the ``rows`` of some computed keys. Those with an ``old_golden_id`` are stored."""
+    return Swap(rows, KEY, removed=keys.where("old_golden_id IS NOT NULL"), is_computed=True)
 
 
 def link_seats(staged: DataFrame, settings: Settings) -> DataFrame:
@@ -45,12 +50,14 @@ def link_seats(staged: DataFrame, settings: Settings) -> DataFrame:
     return blocks.select(*KEY, *BLOCK).distinct()
 
 
-def email_changes(changed: DataFrame) -> Merge:
-    """What new latest versions, each with its ``old_email``, change in the holders of emails."""
-    moved = changed.where("NOT email <=> old_email")
-    held = moved.select(*EMAIL_HOLDER).where("email IS NOT NULL")
-    given_up = moved.selectExpr("old_email AS email", *KEY).where("email IS NOT NULL")
-    return Merge(held, EMAIL_HOLDER, removed=given_up, by=["email"], is_computed=True)
+def email_changes(changed: DataFrame) -> Append:
+    """What new latest versions, each with its ``old_email``, add to the holders of emails.
+
+    Former holders stay listed, so that the list is never rewritten. Fetch versions by email and
+    key together to leave them out.
+    """
+    taken = changed.where("email IS NOT NULL AND NOT email <=> old_email")
+    return Append(taken.select(*EMAIL_HOLDER), by=["email"])
 
 
 def regrouped_by_email(changed: DataFrame, holders: DataFrame, settings: Settings) -> DataFrame:

@@ -105,9 +105,11 @@ def stream_golden_customers(
         now, version = utc_now(), batch.selectExpr("*", "'' AS golden_id")
         current = warehouse.fetch(latest, batch.select(*KEY), like=version)
         changed = materialize(staging.superseding_versions(batch, current, ["email", "golden_id"]))
-        emails = changed.selectExpr("explode(array(email, old_email)) AS email")
-        keys = warehouse.fetch(by_email, emails, like=batch.select(*EMAIL_HOLDER))
-        holders = warehouse.fetch(latest, keys.select(*KEY), like=version)
+        wanted = changed.selectExpr("explode(array(email, old_email)) AS email")
+        # The list of holders serves to skip partitions, so a batch in all of them does without.
+        if warehouse.has(latest) and not warehouse.is_spread_over(latest, changed):
+            wanted = warehouse.fetch(by_email, wanted, like=batch.select(*EMAIL_HOLDER))
+        holders = warehouse.fetch(latest, wanted, like=version)
         members = incremental.regrouped_by_email(changed, holders, settings)
 
         survivors = partial(survivorship.survivors, settings=settings)
@@ -117,10 +119,10 @@ def stream_golden_customers(
         golden = incremental.golden_changes(stored, rebuilt)
         updated, moved = members.where(f"is_changed OR {HAS_MOVED}"), members.where(HAS_MOVED)
         return {
-            latest: Merge(updated.selectExpr(*current.columns), KEY, is_computed=True),
+            latest: incremental.key_merge(updated.selectExpr(*current.columns), updated),
             by_email: incremental.email_changes(changed),
-            tables.IDENTITY: Merge(identity.identity(updated, now), KEY, is_computed=True),
-            tables.CROSSWALK: Merge(identity.crosswalk(moved, now), KEY, is_computed=True),
+            tables.IDENTITY: incremental.key_merge(identity.identity(updated, now), updated),
+            tables.CROSSWALK: incremental.key_merge(identity.crosswalk(moved, now), moved),
             tables.GOLDEN: incremental.golden_merge(golden, now),
         }
 

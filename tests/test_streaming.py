@@ -142,6 +142,31 @@ def test_a_batch_is_not_copied_again_for_each_table(spark, warehouse, tmp_path,
     assert rows_of(golden, "email_source_system", "key_count") == [("CRM", 2)]
 
 
+@pytest.mark.parametrize("is_spread", [True, False])
+def test_email_holders_are_read_only_to_skip_partitions(
+    spark, warehouse, tmp_path, monkeypatch, is_spread
+):
+    scanned, scan = [], Warehouse._scan
+
+    def recorded(own, name, table, folders):
+        scanned.append(name)
+        return scan(own, name, table, folders)
+
+    def arrive(name, rows):
+        deliver_rows(tmp_path, name, rows)
+        return stream_golden_customers(spark, str(tmp_path), warehouse.root, pace=ONE_BATCH)
+
+    monkeypatch.setattr(Warehouse, "_scan", recorded)
+    monkeypatch.setattr(Warehouse, "is_spread_over", lambda *_: is_spread, raising=False)
+    first = [erp("1", email="a"), crm("2", email="b"), crm("3", city="x"), crm(None, email="a")]
+    arrive("first", first * 2)
+    arrive("second", [erp("1", email="b", updated="2024-02-01"), erp("3", city="y")])
+    golden = arrive("third", [stripe("4", email="a"), *first])
+    assert rows_of(golden, "email", "key_count") == [("a", 1), ("b", 2), (None, 1), (None, 1)]
+    assert warehouse.read(tables.IDENTITY).count() == 5
+    assert sum(name.endswith("email_holders") for name in scanned) == (0 if is_spread else 2)
+
+
 def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, warehouse, tmp_path):
     def wait_for(condition):
         deadline = time.monotonic() + 120

@@ -14,7 +14,7 @@ from kinfold.sources import configuration
 from kinfold.sources import warehouse as warehouse_module
 from kinfold.sources.configuration import ConfigurationError
 from kinfold.sources.filesystem import Location
-from kinfold.sources.warehouse import Append, Merge, Warehouse
+from kinfold.sources.warehouse import Append, Merge, Swap, Warehouse
 from tests.support import frame, rows_of
 
 EXAMPLE_CONFIG = Path(__file__).parents[1] / "config"
@@ -68,6 +68,18 @@ def test_a_small_batch_reads_and_rewrites_one_partition(spark, warehouse, monkey
     assert rows_of(warehouse.read("t"), "count(*)", "count_if(v = 'new')") == [(20_000, 1)]
 
 
+def test_a_swap_rewrites_only_the_partitions_of_stored_keys(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "PART_BYTES", 50_000)
+    rows = spark.range(10_100).selectExpr("id AS k", "md5(string(id)) AS v")
+    warehouse.publish({"t": Merge(rows.where("k < 10000"), ["k"])})
+    before, arriving = warehouse.folders("t"), rows.where("k >= 9999")
+    replaced = rows.where("k = 9999")
+    assert warehouse.is_spread_over("t", arriving) and not warehouse.is_spread_over("t", replaced)
+    warehouse.publish({"t": Swap(arriving, ["k"], removed=replaced)})
+    assert len(set(before) - set(warehouse.folders("t"))) == 1
+    assert rows_of(warehouse.read("t")) == rows_of(rows)
+
+
 def test_final_rows_are_never_rewritten(warehouse, pairs):
     warehouse.publish({"t": Merge(pairs("a9", "b1"), ["k"], final="n = 9")})
     first = warehouse.folders("t")
