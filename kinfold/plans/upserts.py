@@ -11,13 +11,13 @@ from kinfold.model import ATTRIBUTES, BLOCK, KEY
 from kinfold.operators import entities, identity, incremental, staging, survivorship
 from kinfold.operators.identity import LINK
 from kinfold.operators.incremental import HAS_MOVED
-from kinfold.operators.joins import lookup, per_group
+from kinfold.operators.joins import aggregate, lookup, per_group, stacked
 from kinfold.plans.build import Build, read_staged
 from kinfold.plans.schedule import LAST_MONTH, YEAR_END, loaded_before
 from kinfold.scratch import materialize, stash
 from kinfold.settings import STANDARD, Settings
 from kinfold.sources.systems import LOADER_COLUMNS
-from kinfold.sources.warehouse import Append, Merge, Warehouse
+from kinfold.sources.warehouse import Append, Merge, Swap, Warehouse
 
 # Rows that agree on these are copies of one delivered row.
 DELIVERY = ["source_system", *LOADER_COLUMNS]
@@ -73,9 +73,10 @@ def _keys_within(
 ) -> DataFrame:
     """Some keys, and all that so many steps through stored or new link blocks lead to.
 
-    Each step starts only from the keys that the step before it found.
+    Each step starts only from the keys that the step before it found. Other columns of the given
+    keys are null on the found ones.
     """
-    frontier = keys
+    frontier = keys.select(*KEY)
     for hop in range(hops):
         seats = warehouse.fetch(tables.LINKS_BY_KEY, frontier, like=new_seats)
         seats = seats if hop else seats.unionByName(new_seats)
@@ -83,48 +84,72 @@ def _keys_within(
         frontier = stash(others.select(*KEY).distinct().join(keys, KEY, "anti"))
         if frontier.isEmpty():
             break
-        keys = keys.union(frontier)
+        keys = stacked([keys, frontier])
     return keys
 
 
+def _neighbourhood(
+    warehouse: Warehouse, delivered: DataFrame, new_seats: DataFrame, hops: int
+) -> tuple[DataFrame, DataFrame]:
+    """Keys that include all whose entity a batch can change, and the keys needed to place those.
+
+    A batch that is in every partition would read the stored links whole at each step. But a chain
+    only goes on through keys that sit in several blocks, so one step from those and the delivered
+    keys finds a set that no link leaves. This is done if the batch has at least as many keys.
+    """
+    if not warehouse.has(tables.RECORDS):
+        return delivered, delivered
+    if warehouse.is_spread_over(tables.LINKS_BY_KEY, delivered):
+        block = f"xxhash64({', '.join(BLOCK)})"
+        links = warehouse.read(tables.LINKS_BY_KEY)
+        keys = aggregate(links, KEY, f"min({block}) < max({block}) AS in_several")
+        junctions = materialize(keys.where("in_several").select(*KEY).join(delivered, KEY, "anti"))
+        if junctions.count() <= delivered.count():
+            closed = _keys_within(warehouse, stacked([delivered, junctions]), new_seats, 1)
+            return closed, closed
+    movable = _keys_within(warehouse, delivered, new_seats, hops)
+    return movable, _keys_within(warehouse, movable, new_seats, hops)
+
+
 def upsert_golden(
     warehouse: Warehouse, batch: DataFrame, settings: Settings, run_ts: datetime
 ) -> None:
     """Apply staged rows to the stored golden and crosswalk tables, and log the golden changes.
 
     Only keys within the link limit of the batch can change entity, and what they change to lies
-    within that limit of them. So just this neighbourhood is fetched and resolved again.
+    within that limit of them. So just a ``_neighbourhood`` is fetched and resolved again.
 
     Raises:
         SharedTablesError: If another job has written the golden or crosswalk table.
     """
     warehouse.require_in_step(tables.RECORDS, tables.CROSSWALK, tables.GOLDEN)
-    batch = batch.where(staging.HAS_ID)
-    stored = warehouse.fetch(tables.RECORDS, batch.select(*KEY), like=batch)
-    fresh = materialize(_not_yet_stored(batch, stored))
-    if warehouse.has(tables.RECORDS) and fresh.isEmpty():
-        return
+    # Left as a union of sources, the batch would be joined to the stored rows once for each.
+    fresh = materialize(batch.where(staging.HAS_ID))
+    if warehouse.has(tables.RECORDS):
+        stored = warehouse.fetch(tables.RECORDS, fresh.select(*KEY), like=fresh)
+        fresh = materialize(_not_yet_stored(fresh, stored))
+        if fresh.isEmpty():
+            return
 
     def rows_of(keys: DataFrame, *columns: str) -> DataFrame:
         rows = warehouse.fetch(tables.RECORDS, keys.select(*KEY), like=fresh).unionByName(fresh)
         return rows.select(*KEY, *columns)
 
     seats = materialize(incremental.link_seats(fresh, settings))
-    delivered = stash(staging.record_keys(fresh))
-    hops = settings.link_limit if warehouse.has(tables.RECORDS) else 0
-    movable = _keys_within(warehouse, delivered, seats, hops)
-    in_reach = _keys_within(warehouse, movable, seats, hops)
+    delivered = materialize(staging.record_keys(fresh)).selectExpr("*", "true AS is_delivered")
+    movable, in_reach = _neighbourhood(warehouse, delivered, seats, settings.link_limit)
     around = Build(materialize(rows_of(in_reach, *staging.MATCH_INPUTS)), settings)
-    placed = entities.with_entities(movable, around.labels, settings).select(*LINK)
-    old_ids = warehouse.fetch(tables.CROSSWALK, movable, like=placed)
-    keys = placed.join(old_ids.selectExpr(*KEY, "golden_id AS old_golden_id"), KEY, "left")
-    keys = materialize(keys.join(delivered.selectExpr("*", "true AS is_delivered"), KEY, "left"))
+    placed = entities.with_entities(movable, around.labels, settings).select(*LINK, "is_delivered")
+    like = placed.select(*LINK)
+    old_ids = warehouse.fetch(tables.CROSSWALK, movable.select(*KEY), like)
+    old_ids = old_ids.selectExpr(*KEY, "golden_id AS old_golden_id")
+    keys = materialize(placed.join(old_ids, KEY, "left"))
 
     moved = keys.where(HAS_MOVED)
-    left = moved.selectExpr("old_golden_id AS golden_id", *KEY)
-    regrouping = Merge(moved.select(*LINK), LINK, removed=left, by=["golden_id"])
+    left = moved.where("old_golden_id IS NOT NULL").selectExpr("old_golden_id AS golden_id", *KEY)
+    regrouping = Swap(moved.select(*LINK), LINK, removed=left, by=["golden_id"], is_computed=True)
     touched = incremental.touched_ids(keys.where(f"is_delivered OR {HAS_MOVED}"))
-    links = stash(regrouping.applied_to(warehouse.fetch(tables.ENTITY_KEYS, touched, like=placed)))
+    links = materialize(regrouping.applied_to(warehouse.fetch(tables.ENTITY_KEYS, touched, like)))
     members = materialize(lookup(rows_of(links, "source_updated_ts", *ATTRIBUTES), links, KEY))
     winners = per_group(members, ["golden_id"], partial(survivorship.survivors, settings=settings))
     rebuilt = survivorship.golden_records(survivorship.golden_values(winners), run_ts)
@@ -137,7 +162,7 @@ def upsert_golden(
             tables.LINKS_BY_KEY: Append(seats, by=KEY),
             tables.LINKS_BY_BLOCK: Append(seats, by=BLOCK),
             tables.ENTITY_KEYS: regrouping,
-            tables.CROSSWALK: Merge(identity.crosswalk(moved, run_ts), KEY),
+            tables.CROSSWALK: incremental.key_merge(identity.crosswalk(moved, run_ts), moved),
             tables.GOLDEN: incremental.golden_merge(changes, run_ts),
             tables.GOLDEN_CHANGES: Append(logged),
         }

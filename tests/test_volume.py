@@ -242,6 +242,27 @@ def test_the_search_around_a_batch_starts_from_each_key_once(spark, warehouse, m
     assert asked == list("012")
 
 
+@pytest.mark.parametrize("strangers", [0, 8])
+def test_a_large_batch_searches_the_stored_links_in_one_step(
+    spark, tmp_path, monkeypatch, strangers
+):
+    makers = [crm, erp] * 3
+    rows = [make(f"k{n}", email=str(n + step)) for n, make in enumerate(makers) for step in (0, 1)]
+    batch = [crm("a", email="6", loaded="12-15")] * 2 + [crm(None, email="3", loaded="12-15")]
+    batch += [stripe(str(n), loaded="12-15") for n in range(strangers)]
+    folder = write_tables(tmp_path, [*rows, erp("blank"), *batch])
+    fetched, fetch = [], warehouse_module.Warehouse.fetch
+
+    def noted(own, name, wanted, like):
+        fetched.append(name)
+        return fetch(own, name, wanted, like)
+
+    monkeypatch.setattr(warehouse_module.Warehouse, "fetch", noted)
+    changes = upserts.incremental_golden_upsert(spark, folder)
+    assert_as_stated(changes, "incremental_golden_upsert", folder)
+    assert fetched.count(tables.LINKS_BY_BLOCK) == (1 if strangers else 6)
+
+
 def test_a_large_contested_component_is_not_broadcast(spark, monkeypatch, plans):
     monkeypatch.setattr(dispatch, "MAX_TASK_COMPONENT", 5)
     links = spark.range(8).selectExpr(
